@@ -4,6 +4,7 @@ Spark's calendar functions and casts read an instant in the session's zone. Thes
 its microseconds since the epoch instead and hand on zoneless values, which no setting can shift.
 """
 
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, SparkSession
@@ -26,6 +27,11 @@ MICROSECOND_SQL = "INTERVAL '0.000001' SECOND"
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
 
+def midnight(day: date) -> Column:
+    """The instant at which a UTC day begins."""
+    return F.timestamp_micros(F.lit((day - date(1970, 1, 1)).days * DAY))
+
+
 def clock_from_micros(micros: Column) -> Column:
     """The zoneless time that lies so many microseconds after the epoch."""
     return F.expr(EPOCH_SQL) + micros * F.expr(MICROSECOND_SQL)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vouchguard.functions.times import DAY, HOUR, seconds_between
 from vouchguard.operators.joins import lookup_join
 from vouchguard.operators.scans import first_row, previous_row, running_count, scan
-from vouchguard.operators.temporal import trailing_counts
+from vouchguard.operators.temporal import events_ahead, trailing_counts
 from vouchguard.plans.cleaning import clean_tables
 from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals, load_enriched
 from vouchguard.plans.verdicts import judge
@@ -86,3 +86,25 @@ def referral_velocity(spark: SparkSession, input_dir: str) -> DataFrame:
     referrals = load_table(spark, input_dir, "user_referrals").select("referral_id", "referrer_id", "referral_at")
     spans = {"in_hour": HOUR, "in_day": DAY, "in_30_days": 30 * DAY}
     return trailing_counts(referrals.dropna(), ["referrer_id"], "referral_at", spans, row_id="referral_id")
+
+
+@job
+def missing_transaction_candidates(spark: SparkSession, input_dir: str, within_hours: int = 24) -> DataFrame:
+    """For referrals without a transaction id, the unclaimed payment that followed soonest at the referrer's club."""
+    tables = clean_tables(load_tables(spark, input_dir, ["user_referrals", "user_logs", "paid_transactions"]))
+    referrals = tables["user_referrals"]
+    clubs = tables["user_logs"].selectExpr("user_id AS referrer_id", "homeclub")
+    unpaid = lookup_join(referrals.where("transaction_id IS NULL"), clubs, ["referrer_id"], "referral_id", "inner")
+    claimed = referrals.select("transaction_id").distinct()
+    unclaimed = tables["paid_transactions"].join(claimed, "transaction_id", "left_anti")
+    proposals = events_ahead(
+        unpaid.select("referral_id", "homeclub", "referral_at").dropna(),
+        unclaimed.selectExpr("transaction_location AS homeclub", "transaction_at", "transaction_id").dropna(),
+        by=["homeclub"],
+        probe_at="referral_at",
+        event_at="transaction_at",
+        span=within_hours * HOUR,
+    )
+    return proposals.selectExpr(
+        "referral_id", "homeclub", "transaction_id", "transaction_at", "event_count AS candidate_count"
+    )

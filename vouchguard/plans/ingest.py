@@ -1,6 +1,6 @@
 """From raw CSV exports to typed tables, with every line either accepted or quarantined with a reason."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -71,8 +71,14 @@ def ingest(lines: DataFrame, output_dir: str) -> Ingested:
     return Ingested(dict(zip(SOURCES, accepted, strict=True)), quarantine)
 
 
-def load_summary(spark: SparkSession, input_dir: str, required: Collection[str], optional: Collection[str]) -> DataFrame:
-    """Load the named tables and give control totals for each: rows, null cells and characters of text."""
+@job
+def load_source_tables(
+    spark: SparkSession, input_dir: str, required: Sequence[str] = tuple(SOURCES), optional: Sequence[str] = ()
+) -> DataFrame:
+    """Load the named tables and give control totals for each: rows, null cells and characters of text.
+
+    A missing required table is an error that names it; a missing optional one gets a warning and no totals.
+    """
     tables = load_tables(spark, input_dir, required, optional)
     skipped = ((name, False) for name in optional if name not in tables)
     totals = [literal_table(spark, skipped, "table_name string, is_loaded boolean")]

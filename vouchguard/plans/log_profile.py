@@ -1,12 +1,10 @@
 """A profile of the reward log that is extended month by month instead of being computed anew."""
 
-from datetime import UTC, date, datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchguard.functions.times import month_label, utc_month
+from vouchguard.functions.times import midnight, month_label, utc_month
 from vouchguard.operators.cells import IS_FILLED, SLOTS, Cells
 from vouchguard.operators.joins import union_all
 from vouchguard.registry import job
@@ -39,11 +37,11 @@ class MonthlyProfile:
         unseen = log.where(at.isNotNull())
         if self._state.next_number():
             (closed,) = self._state.read().where("cells IS NOT NULL").agg(F.add_months(F.max("month"), 1)).first()
-            unseen = unseen.where(at >= _midnight(closed))
+            unseen = unseen.where(at >= midnight(closed))
         first, latest = unseen.agg(utc_month(F.min(at)), utc_month(F.max(at))).first()
         if first != latest:
-            self._state.commit(self._state.next_number(), self._additions(unseen.where(at < _midnight(latest))))
-            unseen = unseen.where(at >= _midnight(latest))
+            self._state.commit(self._state.next_number(), self._additions(unseen.where(at < midnight(latest))))
+            unseen = unseen.where(at >= midnight(latest))
         still_open = self._additions(unseen.unionByName(log.where(at.isNull())))
         totals = _running_totals(self._state.read().unionByName(still_open))
         profile = Cells({"log": log}).named(totals).select("log_month", "column_name", *totals.columns[2:])
@@ -60,10 +58,6 @@ class MonthlyProfile:
         return union_all([first_sights.join(known, "value", "left_anti").select("month", "value.*"), counts])
 
 
-def _midnight(day: date) -> datetime:
-    return datetime(day.year, day.month, day.day, tzinfo=UTC)
-
-
 def _running_totals(state: DataFrame) -> DataFrame:
     months = state.groupBy("month", "column_no").agg(
         F.sum("cells").alias("cells"), F.sum("nulls").alias("nulls"), F.expr(f"count_if({IS_FILLED}) AS new_values")

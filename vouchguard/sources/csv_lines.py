@@ -18,7 +18,7 @@ from vouchguard.operators.scans import running_sum, scan
 from vouchguard.sources.catalog import SOURCES, declared_schema, key_column
 from vouchguard.sources.files import FileStore
 from vouchguard.sources.loading import MissingSourceError
-from vouchguard.workspace import store
+from vouchguard.workspace import Keep, store
 
 FILE = ["source_table", "file_name"]
 LINE = ["line_id", *FILE]
@@ -61,19 +61,19 @@ def file_lines(text: DataFrame, source: str, file_name: Column | None = None) ->
     )
 
 
-def number_lines(labelled: DataFrame, within: Sequence[str]) -> DataFrame:
+def number_lines(labelled: DataFrame, within: Sequence[str], keep: Keep = store) -> DataFrame:
     """Give lines that are still in reading order a ``line_id`` from 1, within their file or their source.
 
     A task reads a block of a file from its start to its end, so a line's number is its place in the
     block plus the lines of the blocks before. The lines themselves are never sorted.
     """
-    placed = store(labelled.withColumn("place", F.monotonically_increasing_id()))
+    placed = keep(labelled.withColumn("place", F.monotonically_increasing_id()))
     block = [*FILE, "block_start"]
     blocks = placed.groupBy(*block).agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
     counted = scan(blocks, within, [name for name in block if name not in within], through=running_sum(F.col("lines")))
     shifts = counted.select(*block, F.expr("through - lines + 1 - first_place AS shift"))
     shifted = lookup_join(placed, shifts, block, spread_by="place")
-    return shifted.select(F.expr("place + shift AS line_id"), *FILE, "line_text")
+    return keep(shifted.select(F.expr("place + shift AS line_id"), *FILE, "line_text"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

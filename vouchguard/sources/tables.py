@@ -62,13 +62,9 @@ class BatchTable:
         """The rows of one batch."""
         return self._scan(_BATCH, [number])
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a batch, as a replay of that batch needs them."""
-        return self._scan(_BATCH, self._committed(_BATCH, before))
-
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch."""
-        return self.history(before)
+        """The table as it is, or as it was before a batch, which a replay of that batch needs."""
+        return self._scan(_BATCH, self._committed(_BATCH, before))
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self._path}/{kind}-{number:010d}"
