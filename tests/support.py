@@ -4,12 +4,14 @@ import csv
 import importlib
 import importlib.util
 import math
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from vouchguard.sources.catalog import TABLES
 
@@ -113,3 +115,13 @@ def assert_matches_sql(frame, statement, folder):
     for found_row, expected_row in zip(found, expected, strict=False):
         assert all(map(_same, found_row, expected_row)), f"{found_row} instead of {expected_row}"
     assert len(found) == len(expected)
+
+
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(frame):
+    """The share of a result's rows that its busiest task produces."""
+    sizes = Counter(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()

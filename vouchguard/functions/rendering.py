@@ -22,17 +22,12 @@ def clock_text(clock: Column, digits_per_step: int) -> Column:
 
 
 def double_text(number: Column) -> Column:
-    """The shortest text that reads back as the same double, with a decimal point and no exponent."""
-    text = F.abs(number).cast("string")
+    """The shortest text that reads back as the same double, with an exponent only below 1e-04 and from 1e+16."""
+    text = F.replace(number.cast("string"), F.lit("Infinity"), F.lit("inf"))
     exponent = F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), F.lit("0"))
-    unsigned = (
-        F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
-        .when(exponent > 0, F.overlay(padded, F.lit("."), exponent + 2, 0))
-        .otherwise(text)
-    )
-    return F.concat(F.when(number < 0, "-").otherwise(""), unsigned)
+    spelled_out = F.regexp_replace(text.try_cast("decimal(38, 21)").cast("string"), r"(?<=[0-9])0+\z", "")
+    scientific = F.format_string("%se%+03d", F.regexp_replace(text, r"(\.0)?E.*", ""), exponent)
+    return F.when(exponent.isNull(), text).when(exponent.between(-4, 15), spelled_out).otherwise(scientific)
 
 
 def csv_record(names: Sequence[str]) -> Column:

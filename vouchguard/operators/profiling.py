@@ -36,13 +36,20 @@ def _cells_without_markers(tables: Mapping[str, DataFrame], text_only: bool = Fa
     return Cells({name: normalize_nulls(rows, nan_is_null=True) for name, rows in tables.items()}, text_only)
 
 
-def _statistics(value_counts: DataFrame, column: Sequence[str]) -> DataFrame:
+def _statistics(value_counts: DataFrame, column: Sequence[str], decimals: Sequence[tuple[int, str]] = ()) -> DataFrame:
+    """Counts and extremes per column. ``decimals`` gives number and type of the columns that a double can't hold."""
+
+    def extreme(pick: str) -> str:
+        exact = [f"string({pick}(try_cast(text AS {kind})) FILTER (WHERE column_no = {no}))" for no, kind in decimals]
+        text = f"coalesce({', '.join([*exact, 'string(NULL)'])})"
+        return f"struct({pick}(whole) AS whole, {pick}(real) AS real, {text} AS text)"
+
     return value_counts.groupBy(*column).agg(
         F.expr("sum(cell_count) AS row_count"),
         F.expr(f"sum(cell_count) FILTER (WHERE {IS_FILLED}) AS filled_count"),
         F.expr(f"count_if({IS_FILLED}) AS distinct_value_count"),
-        F.expr("struct(min(whole) AS whole, min(real) AS real, CAST(NULL AS STRING) AS text) AS lowest"),
-        F.expr("struct(max(whole) AS whole, max(real) AS real, CAST(NULL AS STRING) AS text) AS highest"),
+        F.expr(f"{extreme('min')} AS lowest"),
+        F.expr(f"{extreme('max')} AS highest"),
     )
 
 
@@ -86,9 +93,10 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     cells = _cells_without_markers(tables)
     counts = cells.value_counts()
+    decimals = [(number, kind) for number, (_, _, kind) in enumerate(cells.columns) if kind.startswith("decimal")]
     return _profile_rows(
         cells.catalogue()
-        .join(F.broadcast(_statistics(counts, ["column_no"])), "column_no", "left")
+        .join(F.broadcast(_statistics(counts, ["column_no"], decimals)), "column_no", "left")
         .join(F.broadcast(_most_frequent(counts, ["column_no"], SAMPLE_SIZE)), "column_no", "left")
     )
 

@@ -23,7 +23,7 @@ def text_cells(tables: Iterable[str]) -> str:
     )
 
 
-def _profile(cells: str, type_name: str) -> str:
+def _profile(value_counts: str, type_name: str) -> str:
     worded = _WORDINGS.get(type_name, "{}::VARCHAR").format
     has_range = type_name not in ("string", "boolean")
     return f"""
@@ -31,17 +31,20 @@ SELECT column_name, '{type_name}' AS data_type, count(value) AS distinct_value_c
        coalesce({worded(f"max(value) FILTER ({has_range})")}, '') AS max_value,
        coalesce({worded(f"min(value) FILTER ({has_range})")}, '') AS min_value,
        sum(if(value IS NULL, cells, 0))::BIGINT AS null_count,
-       round(100 * null_count / sum(cells), 2) AS null_percentage, sum(cells)::BIGINT AS row_count,
+       round(100 * null_count / greatest(sum(cells), 1), 2) AS null_percentage, sum(cells)::BIGINT AS row_count,
        coalesce(array_to_string(
            (list({worded("value")} ORDER BY cells DESC, value) FILTER (value IS NOT NULL))[:3], ' | '), '')
            AS sample_values,
        table_name
-FROM (SELECT table_name, column_name, value, count(*) AS cells FROM ({cells}) GROUP BY ALL)
-GROUP BY table_name, column_name"""
+FROM ({value_counts}) counted(table_name, column_name, value, cells) GROUP BY table_name, column_name"""
 
 
 PROFILE_SOURCE_TABLES = CLEANED + " UNION ALL ".join(
-    _profile(f"SELECT '{table}' AS table_name, '{name}' AS column_name, {name} AS value FROM loaded_{table}", type_name)
+    _profile(
+        f"SELECT '{table}', '{name}', {name}, count(*) FROM loaded_{table} GROUP BY {name}"
+        f" UNION ALL SELECT '{table}', '{name}', NULL, 0",
+        type_name,
+    )
     for table, columns in SOURCES.items()
     for name, type_name in columns.items()
 )
@@ -62,7 +65,10 @@ SELECT column_name, 'string' AS data_type, 0 AS distinct_value_count, '' AS max_
        0 AS null_percentage, 0 AS row_count, '' AS sample_values, source_table AS table_name
 FROM names ANTI JOIN data_lines USING (source_table)
 UNION ALL """ + " UNION ALL ".join(
-    _profile(f"SELECT *, {typed('text', name)} AS value FROM cells WHERE fit = '{name}'", name)
+    _profile(
+        f"SELECT table_name, column_name, {typed('text', name)}, count(*) FROM cells WHERE fit = '{name}' GROUP BY ALL",
+        name,
+    )
     for name in _INFERRED_TYPES
 )
 

@@ -34,7 +34,9 @@ REFERRAL_RULE_FLAGS = JUDGED + "FROM flags"
 REFERRAL_VERDICTS = JUDGED + "SELECT referral_id, is_business_logic_valid, fraud_reason FROM judged"
 
 RULE_OVERLAP_MATRIX = f"""{JUDGED},
-held AS (FROM flags UNPIVOT (holds FOR rule IN (COLUMNS('valid_'))))
+held AS (
+    FROM (FROM flags UNION ALL BY NAME SELECT '' AS referral_id)
+    UNPIVOT INCLUDE NULLS (holds FOR rule IN (COLUMNS('valid_'))))
 SELECT a.rule AS rule_a, b.rule AS rule_b, count(*) FILTER (a.holds AND b.holds) AS both_count,
        both_count / nullif(count(*) FILTER (a.holds), 0) AS share_of_a
 FROM held a JOIN held b USING (referral_id) GROUP BY a.rule, b.rule

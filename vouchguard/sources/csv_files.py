@@ -3,6 +3,7 @@
 import shutil
 from collections.abc import Sequence
 from itertools import accumulate
+from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -103,13 +104,13 @@ def write_single_file(records: DataFrame, header: str, path: str) -> None:
     files = FileStore(spark, path)
     staging = f"{path}.parts"
     records.write.mode("overwrite").text(staging, compression="none", lineSep="\n")
-    parts = {name: size for name, size in _part_files(files, staging).items() if size}
-    first_line = header + "\n"
-    files.write(f"{staging}/whole", first_line)
-    if parts and (mounted := files.mounted_path(staging)):
-        offsets = accumulate(parts.values(), initial=len(first_line.encode()))
+    files.write(f"{staging}/header", header + "\n")
+    sizes = {"header": len(header.encode()) + 1, **_part_files(files, staging)}
+    parts = {name: size for name, size in sizes.items() if size}
+    if mounted := files.mounted_path(staging):
+        offsets = accumulate(parts.values(), initial=0)
         _copy_into(spark, f"{mounted}/whole", [(f"{mounted}/{name}", next(offsets)) for name in parts])
-    elif parts:
+    else:
         files.concatenate(f"{staging}/whole", [f"{staging}/{name}" for name in parts])
     files.publish(f"{staging}/whole", path)
     files.remove(staging)
@@ -122,4 +123,5 @@ def _copy_into(spark: SparkSession, target: str, placed_parts: Sequence[tuple[st
             whole.seek(offset)
             shutil.copyfileobj(source, whole)
 
+    Path(target).touch()
     spark.sparkContext.parallelize(placed_parts, len(placed_parts)).foreach(copy)

@@ -42,7 +42,8 @@ class FileStore:
             stream.close()
 
     def concatenate(self, target: str, parts: Sequence[str]) -> None:
-        """Move the blocks of the parts to the end of a file without copying them, as HDFS can."""
+        """Make a new file of the blocks of the parts without copying them, as HDFS can."""
+        self.write(target)
         self._system.concat(self._path(target), self._array(self._path, [self._path(part) for part in parts]))
 
     def publish(self, finished: str, path: str) -> None:
