@@ -25,6 +25,8 @@ STARTS += ["2026-02-03T10:00", "1969-12-31T23:10"]
 STEPS = [timedelta(hours=hours) for hours in (0, 0, 0, 0.25, 0.5, 1, 1.5, 24, 25, 168, 720, 744)]
 NUDGES = [timedelta(microseconds=micros) for micros in (0, 0, 0, 0, 1, -1, 250_000)]
 
+REFERRAL_SOURCES = ["Lead", "Lead", "User Sign Up", "Draft Transaction", "lead", "kiosk"]
+REWARD_IDS = ["1", "1", "2", " 2 ", "01", "+3", "promo", "1.0", "\t1", *"456789"]
 REWARDS = ["14 days", "7 days", "003 Days", "free towel", "-5 days", "1.5 months", "2147483648 days", "null", "٣ or 9"]
 STATUSES = ["Berhasil", "Menunggu", "Tidak Berhasil", "BERHASIL", "tidak berhasil", "Menunggu ", "Ditinjau", "null"]
 
@@ -61,8 +63,8 @@ class _Maker:
             "referee_id": self.key("lead", self.size // 6),
             "referee_name": self.text(self.pick(NAMES)),
             "referee_phone": self.key("x", self.size // 2),
-            "referral_reward_id": self.text(self.pick(["1", "1", "2", " 2 ", "01", "+3", "promo", "1.0", "\t1", *"456789"])),
-            "referral_source": self.text(self.pick(["Lead", "Lead", "User Sign Up", "Draft Transaction", "lead", "kiosk"])),
+            "referral_reward_id": self.text(self.pick(REWARD_IDS)),
+            "referral_source": self.text(self.pick(REFERRAL_SOURCES)),
             "referrer_id": self.key("member", self.size // 3 + 5),
             "transaction_id": self.text(self.key("x", self.size * 2)),
             "updated_at": self.time(self.maybe(made_at)),
@@ -168,9 +170,13 @@ def awkward_tables(seed=0, size=300):
         "user_referrals": referrals,
         "user_logs": [make.member_record(number) for number in make.random.sample(range(-9, 9 * size), 2 * size)],
         "lead_log": [make.lead_record(number) for number in make.random.sample(range(9 * size), size)],
-        "paid_transactions": make.with_copies([make.payment(f"x{n}", referred_at.get(f"x{n}")) for n in range(size * 3 // 2)]),
+        "paid_transactions": make.with_copies(
+            [make.payment(f"x{n}", referred_at.get(f"x{n}")) for n in range(size * 3 // 2)]
+        ),
         "user_referral_logs": make.with_copies([make.log_entry(number) for number in range(4 * size)]),
-        "referral_rewards": [{"id": n, "reward_value": text, "reward_type": n % 3} for n, text in enumerate(REWARDS, 1)],
+        "referral_rewards": [
+            {"id": n, "reward_value": text, "reward_type": n % 3} for n, text in enumerate(REWARDS, 1)
+        ],
         "user_referral_statuses": [{"id": n, "description": text} for n, text in enumerate(STATUSES, 1)],
         "referral_updates": make.with_copies(updates),
         "referral_reviews": [

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from vouchguard.sources.catalog import TABLES
 
+# Settings under which small inputs take the paths of large ones.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
     "spark.vouchguard.skew.sampleFraction": "1.0",
+    "spark.vouchguard.graph.edgesPerTask": "100",
 }
 
 _ARROW_TYPES = {

@@ -65,7 +65,8 @@ def test_estimated_quantiles_are_real_delays_near_their_rank(spark, folder):
 
 
 def test_the_sample_covers_every_reason_in_proportion(spark, folder):
-    invalid = dict(exact_rows(f"{JUDGED} SELECT referral_id, fraud_reason FROM judged WHERE fraud_reason != ''", folder))
+    statement = f"{JUDGED} SELECT referral_id, fraud_reason FROM judged WHERE fraud_reason != ''"
+    invalid = dict(exact_rows(statement, folder))
     drawn = rows_of(review_sample(spark, folder))
     assert len({row[0] for row in drawn}) == len(drawn)
     assert all(invalid[referral_id] == reason for referral_id, reason, _, _ in drawn)

@@ -42,7 +42,7 @@ def test_people_are_linked_and_shared_numbers_link_nobody(either_spark, tmp_path
             {"id": number, "user_id": user_id, "name": name, "phone_number": phone}
             for number, (user_id, name, phone) in enumerate(MEMBERS)
         ],
-        "lead_log": [{"id": 1, "lead_id": "ana lead"}, {"id": 2, "lead_id": "ana lead"}, {"id": 3, "lead_id": "ivy lead"}],
+        "lead_log": [{"id": n, "lead_id": lead_id} for n, lead_id in enumerate(["ana lead", "ana lead", "ivy lead"])],
     }
     found, truth = defaultdict(set), defaultdict(set)
     resolved = rows_of(resolve_referee_identities(either_spark, write_tables(tmp_path, tables)))

@@ -79,3 +79,13 @@ def test_the_log_profile_is_extended_without_the_rows_of_closed_months(spark, aw
         assert_matches_sql(take_in("2025-03-01", "2026-01-01"), statement_of(profile_incremental_merge), awkward_dir)
     assert_matches_sql(take_in("2025-01-01", "2026-01-01"), statement_of(profile_incremental_merge), awkward_dir)
     assert len(list(Path(tmp_path, "reward_log_profile/state").glob("batch-*"))) == 2
+
+
+def test_late_rows_count_while_their_month_is_open(spark, awkward_dir, tmp_path):
+    log = TABLES["user_referral_logs"]
+    on_time = [row for row in log if not row["created_at"] or row["created_at"].month != 3 or row["id"] % 2]
+    for rows in (on_time, log):
+        folder = write_tables(tmp_path / "input", {"user_referral_logs": rows})
+        profile = profile_incremental_merge(spark, folder, str(tmp_path), open_months=2)
+    assert len(on_time) < len(log)
+    assert_matches_sql(profile, statement_of(profile_incremental_merge), awkward_dir)

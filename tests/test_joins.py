@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import AT_SCALE, largest_partition_share, physical_plan, rows_of, session_with
 from vouchguard.operators.dedupe import collapse_log, keep_first, keep_last, keep_top
 from vouchguard.operators.joins import Lookup, RepeatedKeyError, check_joins, enrich, lookup_join, require_unique
-from vouchguard.operators.skew import hot_key_test
+from vouchguard.operators.skew import find_hot_keys
 
 
 def skewed_rows(spark, size=30_000):
@@ -23,7 +23,8 @@ def even_keys(spark, size=30_000):
 def test_every_strategy_gives_the_plain_join(spark, how, broadcast_limit):
     session = session_with(spark, AT_SCALE | {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     rows, lookup = skewed_rows(session, 1000), even_keys(session)
-    assert rows_of(lookup_join(rows, lookup, ["key"], "id", how)) == rows_of(rows.join(lookup, "key", how))
+    joined = lookup_join(rows, lookup, ["key"], spread_by="id", how=how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_hot_and_null_keys_are_spread_over_tasks(spark_at_scale):
@@ -32,15 +33,36 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark_at_scale):
     assert largest_partition_share(lookup_join(rows, lookup, ["key"], spread_by="id")) < 0.3
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_rows_without_a_key_are_scattered_and_match_nothing(spark_at_scale, how):
+    # Half of the stand-ins equal a key of the lookup.
+    rows = spark_at_scale.range(9000).selectExpr("id", "if(id % 3 = 0, string(id), NULL) AS key")
+    lookup = even_keys(spark_at_scale).groupBy(F.col("key").cast("string")).agg(F.max("payload"))
+    joined = lookup_join(rows, lookup, ["key"], spread_by="id", how=how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert largest_partition_share(joined) < 0.3
+    assert physical_plan(joined.select("*")).count("Exchange") == 2
+
+
+def test_a_hot_key_gets_slices_in_proportion_to_its_rows(spark_at_scale):
+    rows = spark_at_scale.range(8000).selectExpr("CASE WHEN id < 4000 THEN 0 WHEN id < 5000 THEN 1 ELSE id END AS key")
+    assert sorted(find_hot_keys(rows, ["key"]).slices.values()) == [20, 80]
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="key"):
+        lookup_join(skewed_rows(spark), spark.range(5).selectExpr("int(id) AS key"), ["key"], spread_by="id")
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"})
     rows = skewed_rows(session)
-    assert "Broadcast" in physical_plan(lookup_join(rows, even_keys(session, 100), ["key"], "id"))
-    assert "Broadcast" not in physical_plan(lookup_join(rows, even_keys(session), ["key"], "id"))
+    assert "Broadcast" in physical_plan(lookup_join(rows, even_keys(session, 100), ["key"], spread_by="id"))
+    assert "Broadcast" not in physical_plan(lookup_join(rows, even_keys(session), ["key"], spread_by="id"))
 
 
 def test_even_keys_are_not_hot(spark_at_scale):
-    assert hot_key_test(spark_at_scale.range(30_000).selectExpr("id % 100 AS key"), ["key"]) is None
+    assert find_hot_keys(spark_at_scale.range(30_000).selectExpr("id % 100 AS key"), ["key"]) is None
 
 
 def test_enrichment_keeps_every_fact_and_fills_the_gaps(either_spark):
@@ -65,7 +87,7 @@ def test_a_join_is_predicted_without_running_it(spark):
 def test_whole_rows_are_kept_and_null_keys_form_a_group(spark):
     rows = [(3, "a", "late"), (1, "a", None), (2, None, "first"), (4, None, "second"), (5, "A", "only")]
     table = spark.createDataFrame(rows, "id int, key string, note string")
-    assert rows_of(keep_first(table, ["key"], ["id"])) == [(1, "a", None), (2, None, "first"), (5, "A", "only")]
+    assert rows_of(keep_first(table, ["key"], "id")) == [(1, "a", None), (2, None, "first"), (5, "A", "only")]
     assert rows_of(keep_last(table, ["key"], ["id"])) == [(3, "a", "late"), (4, None, "second"), (5, "A", "only")]
 
 

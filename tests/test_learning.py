@@ -8,7 +8,13 @@ import pytest
 
 from tests.made_up import awkward_tables
 from tests.support import instant, rows_of, run_sql, write_tables
-from vouchguard.learning.behaviour import FEATURES, learn_referrer_segments, referrer_anomaly_scores, segment, squared_mahalanobis
+from vouchguard.learning.behaviour import (
+    FEATURES,
+    learn_referrer_segments,
+    referrer_anomaly_scores,
+    segment,
+    squared_mahalanobis,
+)
 from vouchguard.learning.forecast import forecast_daily_counts, forecast_referral_volume
 from vouchguard.learning.fraud import learn_fraud_score
 from vouchguard.learning.rule_mining import mine_rules, suggest_audit_rules
@@ -42,7 +48,8 @@ def with_changes(tmp_path, table, time_column, start, change):
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.7), ("sf0.1", 0.8)])
 def test_fraud_scores_rank_later_findings(spark, data_dir, tmp_path, scale, least_area):
     scores = table_of(learn_fraud_score(spark, str(data_dir / scale), str(tmp_path)))
-    assert sorted(scores.referral_id) == sorted(pd.read_parquet(data_dir / scale / "user_referrals.parquet").referral_id)
+    referrals = pd.read_parquet(data_dir / scale / "user_referrals.parquet")
+    assert sorted(scores.referral_id) == sorted(referrals.referral_id)
     assert scores.fraud_score.between(0, 1).all()
     findings = scores.merge(pd.read_parquet(data_dir / scale / "referral_reviews.parquet").dropna())
     assert len(findings) == (scores.split != "unlabelled").sum()
@@ -74,7 +81,8 @@ def test_success_predictions_rank_and_match_later_outcomes(spark, data_dir, tmp_
 def test_later_outcomes_do_not_sway_success_predictions(spark, awkward_dir, tmp_path):
     outcome = {"user_referral_status_id": 2, "referral_reward_id": None, "transaction_id": None, "updated_at": None}
     hidden = with_changes(tmp_path, "user_referrals", "referral_at", CUTOFF, lambda _: outcome)
-    assert_same_scores(*(learn_referral_success(spark, folder).drop("is_successful") for folder in (hidden, awkward_dir)))
+    found, expected = (learn_referral_success(spark, folder) for folder in (hidden, awkward_dir))
+    assert_same_scores(found.drop("is_successful"), expected.drop("is_successful"))
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +108,8 @@ def test_segments_are_tight_and_their_centres_stored(spark, sample_dir, behaviou
 
 
 def test_five_different_rows_use_five_segments_despite_a_constant_feature(spark, tmp_path):
-    rows = spark.range(500).selectExpr("array(0D, 0.001D, 1D, 50D, 51D)[int(least(id, 4))] AS varied", "0.3D AS constant")
+    varied = "array(0D, 0.001D, 1D, 50D, 51D)[int(least(id, 4))] AS varied"
+    rows = spark.range(500).selectExpr(varied, "0.3D AS constant")
     segments = rows_of(segment(rows, ["varied", "constant"], 5, str(tmp_path)).distinct())
     assert sorted(row[-1] for row in segments) == [0, 1, 2, 3, 4]
 
@@ -112,7 +121,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, sample_dir, behaviour):
 
 
 def test_the_mean_anomaly_score_is_the_rank_of_the_covariance(spark):
-    rows = spark.range(300).selectExpr("id % 7 / 7 AS a", "id % 3 / 3 AS b", "1 - id % 7 / 7 AS mirror", "1 / 3 AS flat")
+    columns = ["id % 7 / 7 AS a", "id % 3 / 3 AS b", "1 - id % 7 / 7 AS mirror", "1 / 3 AS flat"]
+    rows = spark.range(300).selectExpr(*columns)
     for features, rank in ((["a", "b", "mirror", "flat"], 2), (["flat"], 0)):
         assert np.mean(rows_of(rows.select(squared_mahalanobis(rows, features)))) == pytest.approx(rank)
 
@@ -129,12 +139,14 @@ def test_the_forecast_beats_a_flat_one(spark, data_dir):
 
 
 def test_later_referrals_do_not_sway_the_forecast(spark, awkward_dir, tmp_path):
-    fewer = with_changes(tmp_path, "user_referrals", "referral_at", instant("2026-02-01"), lambda _: {"referral_at": None})
+    start = instant("2026-02-01")
+    fewer = with_changes(tmp_path, "user_referrals", "referral_at", start, lambda _: {"referral_at": None})
     assert_same_scores(*(forecast_referral_volume(spark, folder).drop("actual") for folder in (fewer, awkward_dir)))
 
 
 def test_a_falling_forecast_stops_at_zero(spark):
-    history = spark.range(1, 141).selectExpr("'a' AS club", "DATE '2026-02-01' - int(id) AS referral_day", "id AS actual")
+    columns = ["'a' AS club", "DATE '2026-02-01' - int(id) AS referral_day", "id AS actual"]
+    history = spark.range(1, 141).selectExpr(*columns)
     forecasts = [row[-1] for row in rows_of(forecast_daily_counts(history, date(2026, 2, 1), 28))]
     assert forecasts == [0.0] * 28
 

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from tests.support import AT_SCALE, in_order, instant, largest_partition_share, rows_of, session_with
 from vouchguard.functions.times import MINUTE
 from vouchguard.operators.numbering import number_rows
-from vouchguard.operators.scans import first_row, group_sum, last_known, next_row, previous_row, running_sum, scan
+from vouchguard.operators.scans import (
+    first_row,
+    group_sum,
+    last_known,
+    next_row,
+    previous_row,
+    running_max,
+    running_sum,
+    scan,
+)
 from vouchguard.operators.statistics import exact_percentiles, heavy_hitters, stratified_sample
 from vouchguard.operators.temporal import as_of_join, bursts, events_ahead, trailing_counts
 
@@ -22,9 +31,9 @@ def minutes(count):
 
 def events(seed, size=300):
     """Rows of id, key and time, with many ties, on both sides of the epoch. Half have one key."""
-    pick = random.Random(seed)
+    pick, start = random.Random(seed), instant("1969-12-31T20:00")
     return [
-        (number, pick.choice(["hot", f"k{pick.randrange(25)}"]), instant("1969-12-31T20:00") + minutes(5 * pick.randrange(99)))
+        (number, pick.choice(["hot", f"k{pick.randrange(25)}"]), start + minutes(5 * pick.randrange(99)))
         for number in range(size)
     ]
 
@@ -75,6 +84,15 @@ def test_a_hot_group_is_scanned_by_many_tasks(spark):
     assert largest_partition_share(scan(rows, ["key"], ["id"], total=running_sum(F.col("id")))) < 0.3
 
 
+def test_a_running_maximum_passes_over_nulls(either_spark):
+    pick = random.Random(11)
+    values = [None, *(pick.choice([None, number + pick.randrange(90)]) for number in range(300))]
+    rows = either_spark.createDataFrame([("hot", *row) for row in enumerate(values)], "key string, id int, value int")
+    found = scan(rows, ["key"], ["id"], peak=running_max(F.col("value"))).select("id", "peak")
+    expected = [max((v for v in values[: n + 1] if v is not None), default=None) for n in range(len(values))]
+    assert rows_of(found) == list(enumerate(expected))
+
+
 def test_as_of_join_takes_the_version_in_force(either_spark):
     probes, versions = events(4), {(key, at): number for number, key, at in events(5, size=80)}
     joined = as_of_join(
@@ -84,10 +102,10 @@ def test_as_of_join_takes_the_version_in_force(either_spark):
         "at",
         "since",
     )
-    expected = [
-        (number, key, at, *max([(t, n) for (k, t), n in versions.items() if k == key and t <= at], default=(None, None)))
-        for number, key, at in probes
-    ]
+    expected = []
+    for number, key, at in probes:
+        earlier = [(t, n) for (k, t), n in versions.items() if k == key and t <= at]
+        expected.append((number, key, at, *max(earlier, default=(None, None))))
     assert rows_of(joined) == expected
 
 
@@ -145,7 +163,8 @@ def test_percentiles_interpolate_like_numpy(either_spark):
 
 
 def test_a_sample_is_exact_repeatable_and_even(either_spark):
-    rows = either_spark.range(40_022).selectExpr("id", "CASE WHEN id < 1 THEN 'a' WHEN id < 22 THEN 'b' ELSE 'c' END AS s")
+    stratum = "CASE WHEN id < 1 THEN 'a' WHEN id < 22 THEN 'b' ELSE 'c' END AS s"
+    rows = either_spark.range(40_022).selectExpr("id", stratum)
     drawn = rows_of(stratified_sample(rows, "s", "id", one_in=20))
     assert Counter(row[1:] for row in drawn) == {("a", 1, 1.0): 1, ("b", 21, 10.5): 2, ("c", 40_000, 20.0): 2000}
     assert all(400 < count < 600 for count in Counter(row[0] * 4 // 40_022 for row in drawn).values())

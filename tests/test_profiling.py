@@ -61,3 +61,9 @@ def test_inclusions_among_more_columns_than_a_word_has_bits(spark):
     columns = (f"concat('{number % 69}-', id % {10 if number < 69 else 5}) AS c{number}" for number in range(70))
     found = inclusion_dependencies({"wide": spark.range(20).selectExpr(*columns)})
     assert rows_of(found) == [("wide.c0", "wide.c69", 10, 5, 0.5), ("wide.c69", "wide.c0", 5, 5, 1.0)]
+
+
+def test_markers_can_be_taken_for_values(spark):
+    names = {"names": spark.sql("SELECT * FROM VALUES ('Null'), (NULL) AS names(name)")}
+    assert rows_of(profile_tables(names).select("null_count", "sample_values")) == [(2, "")]
+    assert rows_of(profile_tables(names, markers_are_null=False).select("null_count", "sample_values")) == [(1, "Null")]

@@ -134,6 +134,13 @@ def test_a_backfill_touches_only_unfinished_and_named_months(spark, awkward_dir,
     assert touched == {"2025-03", "2025-04", "unknown"}
 
 
+def test_redoing_a_month_finds_the_referrals_on_its_borders(spark, awkward_dir, tmp_path):
+    whole = rows_of(report_monthly_backfill(spark, awkward_dir, str(tmp_path)))
+    for months in (["2025-02", "2025-12"], ["2025-01", "2026-01"], []):
+        assert set(months) <= {row[0] for row in whole}
+        assert rows_of(report_monthly_backfill(spark, awkward_dir, str(tmp_path), redo=months)) == whole
+
+
 def test_redoing_a_month_that_lost_its_referrals_empties_it(spark, awkward_dir, tmp_path):
     whole = rows_of(report_monthly_backfill(spark, awkward_dir, str(tmp_path)))
     dated = [row for row in awkward_tables()["user_referrals"] if row["referral_at"]]
@@ -148,7 +155,13 @@ def test_the_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path,
     options = ["--input-dir", awkward_dir, "--per-club", "1", "--save-result", f"{tmp_path}/result"]
     assert main(["top_suspect_referrers", *options]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/result").select("club_rank").distinct()) == [(1,)]
-    assert main(["referral_audit_report", "--input-dir", str(tmp_path)]) == 1
+    assert main(["referral_audit_report", "--input-dir", str(tmp_path), "--output-dir", str(tmp_path)]) == 1
+
+
+def test_the_command_line_wants_to_know_where_to_publish(capsys):
+    with pytest.raises(SystemExit):
+        main(["referral_audit_report", "--input-dir", "anywhere"])
+    assert "required: --output-dir" in capsys.readouterr().err
 
 
 def test_the_help_lists_every_job():

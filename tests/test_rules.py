@@ -67,7 +67,8 @@ CASES = {
 def cases_dir(tmp_path_factory):
     rows = []
     for number, (name, (change, _)) in enumerate(CASES.items()):
-        ids = dict.fromkeys(["referral_id", "user_referral_id", "referrer_id", "user_id", "transaction_id", "claimed"], name)
+        id_columns = ["referral_id", "user_referral_id", "referrer_id", "user_id", "transaction_id", "claimed"]
+        ids = dict.fromkeys(id_columns, name)
         rows.append({"id": number, **ids, **SOUND, **change})
     statuses = {SUCCESSFUL: "BERHASIL", WAITING: "Menunggu", FAILED: "tidak berhasil"}
     tables = dict.fromkeys(["user_logs", "paid_transactions", "user_referral_logs"], rows) | {

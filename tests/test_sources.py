@@ -24,7 +24,8 @@ def test_tables_survive_the_way_through_csv(spark, awkward_dir, tmp_path):
 
 
 def test_csv_columns_are_found_by_name_and_bad_fields_keep_their_row(spark, tmp_path):
-    lines = ["created_at,extra,id", "2025-03-07T09:15:02.25Z,x,1", "yesterday,x,2", "null,x,three", "2025-03-07 09:15:02"]
+    records = ["2025-03-07T09:15:02.25Z,x,1", "yesterday,x,2", "null,x,three", "2025-03-07 09:15:02"]
+    lines = ["created_at,extra,id", *records]
     (tmp_path / "user_referral_statuses.csv").write_text("\r\n".join(lines))
     assert rows_of(load_table(spark, str(tmp_path), "user_referral_statuses")) == [
         (None, None, None),
@@ -56,7 +57,10 @@ def test_missing_tables_are_named(spark, awkward_dir, caplog):
 
 
 def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
-    files = {"lead_log-a +1%.csv": [f"a{number}" for number in range(3000)], "lead_log-b.csv": ["", "with\rreturn", "z"]}
+    files = {
+        "lead_log-a +1%.csv": [f"a{number}" for number in range(3000)],
+        "lead_log-b.csv": ["", "with\rreturn", "z"],
+    }
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
     (tmp_path / "notes.csv").write_text("ignored")
@@ -65,10 +69,11 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
     assert rows_of(read_export(session, str(tmp_path))) == [(n, *line) for n, line in enumerate(expected, start=1)]
 
 
-@pytest.mark.parametrize("count", [0, 1000])
-def test_one_file_is_put_together_from_many_parts(spark, tmp_path, count):
+@pytest.mark.parametrize("earlier_parts", [1, 8])
+@pytest.mark.parametrize("count", [0, 1, 1000])
+def test_one_file_is_put_together_from_many_parts(spark, tmp_path, count, earlier_parts):
     path = tmp_path / "with space" / "whole.csv"
-    write_single_file(spark.range(5000).selectExpr("'earlier'"), "old", str(path))
+    write_single_file(spark.range(0, 5000, 1, earlier_parts).selectExpr("'earlier'"), "old", str(path))
     write_single_file(spark.range(0, count, 1, 13).selectExpr("concat('é', id)"), "größe", str(path))
     assert csv_rows(path) == [["größe"], *([f"é{number}"] for number in range(count))]
     assert [file.name for file in path.parent.glob("[!.]*")] == ["whole.csv"]
@@ -78,10 +83,18 @@ def test_one_file_is_put_together_from_many_parts(spark, tmp_path, count):
 def test_a_store_that_concatenates_puts_the_file_together_itself(spark, tmp_path, monkeypatch):
     raw = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
     monkeypatch.setattr(FileStore, "mounted_path", lambda self, path: None)
-    write_single_file(session_with(spark, raw).range(0, 50, 1, 7).selectExpr("string(id)"), "id", f"{tmp_path}/whole.csv")
+    records = session_with(spark, raw).range(0, 50, 1, 7).selectExpr("string(id)")
+    write_single_file(records, "id", f"{tmp_path}/whole.csv")
     assert csv_rows(tmp_path / "whole.csv") == [["id"], *([str(number)] for number in range(50))]
 
 
+def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(spark, tmp_path):
+    (tmp_path / "whole.csv").write_text("earlier")
+    with pytest.raises(Exception, match="on purpose"):
+        write_single_file(spark.range(9).selectExpr("string(raise_error('on purpose'))"), "id", f"{tmp_path}/whole.csv")
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"whole.csv": "earlier"}
+
+
 def test_a_batch_is_visible_entirely_or_not_at_all(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.commit(0, spark.range(2))

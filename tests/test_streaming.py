@@ -17,7 +17,7 @@ from tests.support import (
     write_rows,
     write_tables,
 )
-from vouchguard.sources.csv_lines import parse_lines, read_export
+from vouchguard.sources.csv_lines import parse_lines, read_export, typed_rows
 from vouchguard.sources.files import FileStore
 from vouchguard.sources.tables import BatchTable
 from vouchguard.streaming import referrals, reward_log
@@ -85,13 +85,14 @@ def test_an_alert_needs_no_further_entry_and_a_timely_grant_withdraws_it(file_by
     folder, ids = write_tables(tmp_path / "input", standing), count()
 
     def alerts_after(referral_id, time, flag):
-        entry = {"id": next(ids), "user_referral_id": referral_id, "created_at": instant(time), "is_reward_granted": flag}
+        entry = dict(id=next(ids), user_referral_id=referral_id, created_at=instant(time), is_reward_granted=flag)
         write_rows(f"{folder}/user_referral_logs.parquet/{entry['id']}.parquet", "user_referral_logs", [entry])
         return rows_of(reward_log.stream_overdue_grants(file_by_file, folder, str(tmp_path)))
 
     assert alerts_after("quiet", "2025-03-01", "FALSE") == []
     assert alerts_after("other", "2025-03-08", "FALSE") == []
-    assert alerts_after(None, "2025-03-08T00:00:01", "FALSE") == [("quiet", instant("2025-03-01"), instant("2025-03-08"), None)]
+    alert = ("quiet", instant("2025-03-01"), instant("2025-03-08"), None)
+    assert alerts_after(None, "2025-03-08T00:00:01", "FALSE") == [alert]
     assert alerts_after("quiet", "2025-03-08", "TRUE") == []
 
 
@@ -117,8 +118,9 @@ def test_landed_files_are_loaded_once(file_by_file, tmp_path, monkeypatch):
     counts = run_after(others)
 
     parsed = parse_lines(read_export(file_by_file, write_tables(tmp_path / "input", {"export_lines": lines})), [source])
-    entries, quarantine = (BatchTable(file_by_file, f"{tmp_path}/landed_log/{name}") for name in ("entries", "quarantine"))
-    assert rows_of(entries.read()) == rows_of(parsed.where("defect IS NULL").select(f"{source}.*", "file_name"))
+    entries = BatchTable(file_by_file, f"{tmp_path}/landed_log/entries")
+    quarantine = BatchTable(file_by_file, f"{tmp_path}/landed_log/quarantine")
+    assert rows_of(entries.read()) == rows_of(typed_rows(parsed.where("defect IS NULL"), source, "file_name"))
     rejected = rows_of(quarantine.read())
     assert len(rejected) == parsed.where("defect IS NOT NULL").count()
     assert all(files[name].split("\n")[number - 1] == text for name, number, _, text in rejected)

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from vouchguard.workspace import SHARED_FOLDER_SETTING, run_together, scratch, shared_folder, store
+from vouchguard.workspace import SHARED_FOLDER_SETTING, run_together, scratch, shared_folder, store, temporary_stages
 
 
 def session_without_shared_folder(master):
@@ -28,10 +28,21 @@ def test_a_local_session_may_use_a_temporary_folder(tmp_path, monkeypatch):
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
-def test_scratch_copies_go_and_stored_ones_stay(spark):
-    def files_of(frame):
-        return [Path(name.removeprefix("file://")) for name in frame.inputFiles()]
+def files_of(frame):
+    return [Path(name.removeprefix("file://")) for name in frame.inputFiles()]
+
+
+def test_only_the_stages_of_a_block_go_with_it(spark):
+    before = store(spark.range(10))
+    with temporary_stages(spark):
+        (within,) = run_together(spark, [lambda: files_of(store(before))])
+        assert all(file.exists() for file in within)
+    after = store(before)
+    assert not any(file.exists() for file in within)
+    assert before.count() == after.count() == 10
 
+
+def test_scratch_copies_go_and_stored_ones_stay(spark):
     with scratch(spark) as keep:
         step = keep(spark.range(10))
         step_files, result = files_of(step), store(step)

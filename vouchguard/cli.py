@@ -9,9 +9,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from vouchguard.operators.joins import RepeatedKeyError
 from vouchguard.registry import Job, all_jobs
 from vouchguard.session import build_session
 from vouchguard.sources.loading import MissingSourceError
+from vouchguard.workspace import temporary_stages
 
 log = logging.getLogger("vouchguard")
 
@@ -27,7 +29,8 @@ _OPTION_KINDS = {
 
 def _add_options(command: argparse.ArgumentParser, function: Job) -> None:
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
-        is_required = parameter.default is parameter.empty
+        # A library call may leave its output in the shared folder; on the command line nobody would find it.
+        is_required = parameter.default is parameter.empty or parameter.name.endswith("_dir")
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
             required=is_required,
@@ -44,7 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, function in all_jobs().items():
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=function)
         _add_options(command, function)
     return parser
@@ -56,13 +60,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run, result_folder = options.pop("job"), options.pop("save_result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    try:
-        result = run(build_session(), **options)
-    except MissingSourceError as error:
-        log.error("%s", error)
-        return 1
-    if result_folder:
-        result.write.parquet(result_folder)
-    else:
-        result.show(_PREVIEW_ROWS, truncate=40)
+    spark = build_session()
+    with temporary_stages(spark):
+        try:
+            result = run(spark, **options)
+        except (MissingSourceError, RepeatedKeyError) as error:
+            log.error("%s", error)
+            return 1
+        if result_folder:
+            result.write.parquet(result_folder)
+        else:
+            result.show(_PREVIEW_ROWS, truncate=40)
     return 0

@@ -10,7 +10,8 @@ NULL_MARKERS = ("null", "NULL", "Null", "NaN", "nan", "")
 
 
 def _marker_test(name: str) -> str:
-    return f"trim({identifier(name)}) IN ({literals(NULL_MARKERS)})"
+    # Every text column gets this test, and it generates much less code than an IN list.
+    return f"array_contains(array({literals(NULL_MARKERS)}), trim({identifier(name)}))"
 
 
 def is_marker(name: str) -> Column:

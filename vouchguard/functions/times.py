@@ -11,6 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.functions.sqltext import identifier, literals
+from vouchguard.jvm import zone_ids
 
 # Lengths of time in microseconds.
 SECOND = 1_000_000
@@ -80,9 +81,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 @cache
 def _zone_names() -> tuple[str, ...]:
-    jvm = SparkSession.active()._jvm
-    listed = jvm.java.lang.String.join(",", jvm.java.time.ZoneId.getAvailableZoneIds()).split(",")
-    return tuple(sorted({name for name in listed if not name.startswith("SystemV/")}.union(_UNLISTED_ZONES)))
+    listed = {name for name in zone_ids(SparkSession.active()) if not name.startswith("SystemV/")}
+    return tuple(sorted(listed.union(_UNLISTED_ZONES)))
 
 
 def known_zone(name: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vouchguard.plans.verdicts import is_invalid, is_successful, load_judged, meets
 from vouchguard.registry import job
 from vouchguard.sources.tables import literal_table, write_table
-from vouchguard.workspace import fresh_folder, run_together, store
+from vouchguard.workspace import output_path, run_together, store
 
 FEATURES = ("log_referrals", "success_share", "reward_share", "invalid_share")
 
@@ -76,7 +76,8 @@ def segment(rows: DataFrame, features: Sequence[str], count: int, folder: str) -
     kmeans = KMeans(k=count, weightCol="count", predictionCol="segment", initSteps=count, maxIter=100, tol=1e-3)
     models = run_together(spark, [partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(_KMEANS_STARTS)])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    description = zip(features, means.tolist(), factors.tolist(), np.transpose(best.clusterCenters()).tolist(), strict=True)
+    centres = np.transpose(best.clusterCenters())
+    description = zip(features, means.tolist(), factors.tolist(), centres.tolist(), strict=True)
     schema = "feature string, mean double, scale_factor double, scaled_centres array<double>"
     write_table(literal_table(spark, description, schema), folder)
     return best.transform(rows.withColumn("features", scaled)).drop("features")
@@ -90,7 +91,7 @@ def learn_referrer_segments(
 
     Each feature's scaling and its value in every segment's centre go to ``<output_dir>/referrer_segments``.
     """
-    folder = f"{output_dir or fresh_folder(spark)}/referrer_segments"
+    folder = output_path(spark, output_dir, "referrer_segments")
     return segment(load_behaviour(spark, input_dir).drop("referrals"), FEATURES, segments, folder)
 
 

@@ -13,7 +13,7 @@ from vouchguard.learning.evidence import EVIDENCE, HELD_OUT_FROM, load_evidence
 from vouchguard.learning.models import fit_and_store, report_quality
 from vouchguard.operators.skew import shuffle_partitions
 from vouchguard.registry import job
-from vouchguard.workspace import fresh_folder
+from vouchguard.workspace import output_path
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def learn_fraud_score(
     A random forest learns from the findings made before ``held_out_from``. It is stored in
     ``<output_dir>/fraud_score``, together with its quality on the later findings.
     """
-    folder = f"{output_dir or fresh_folder(spark)}/fraud_score"
+    folder = output_path(spark, output_dir, "fraud_score")
     evidence = load_evidence(spark, input_dir, held_out_from)
     numbers = {name: F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in EVIDENCE}
     rows = evidence.withColumns({**numbers, "label": F.col("is_fraud").cast("double")})

@@ -1,4 +1,4 @@
-"""What the learning jobs share: a split in time, stored models and a report of their quality."""
+"""What the learning jobs share: stored models and a report of their quality."""
 
 import logging
 

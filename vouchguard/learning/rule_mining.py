@@ -1,6 +1,6 @@
 """Short, readable rules that would catch fraud which the audit passes as valid."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import combinations
 
@@ -35,6 +35,15 @@ SIGNALS = (
 _MAX_SIGNALS_PER_RULE = 3
 _Z_95 = 1.96
 
+# What is counted for each rule.
+_TALLIES = {
+    "referrals": "true",
+    "train_reviews": "split = 'train'",
+    "train_frauds": "split = 'train' AND is_fraud",
+    "test_reviews": "split = 'test'",
+    "test_frauds": "split = 'test' AND is_fraud",
+}
+
 
 def _precision_at_least(hits: Column, trials: Column) -> Column:
     """The lower end of Wilson's 95% interval, which keeps lucky rules with few matches from winning."""
@@ -42,34 +51,19 @@ def _precision_at_least(hits: Column, trials: Column) -> Column:
     return (hits + _Z_95**2 / 2 - spread) / (trials + _Z_95**2)
 
 
-def mine_rules(cases: DataFrame, signals: tuple[str, ...], min_precision: float) -> DataFrame:
-    """An ordered list of conjunctions of signals that point to ``is_fraud``, by sequential covering.
-
-    Cases are first counted per pattern of signals, so the search doesn't grow with their number. Each
-    step takes the rule that catches the most remaining fraud of the 'train' ``split`` among those whose
-    precision is credibly ``min_precision`` or more. A rule's counts leave out the cases of earlier rules.
-    """
-    pattern = " + ".join(f"if({signal}, {1 << bit}L, 0L)" for bit, signal in enumerate(signals))
-    tallies: Mapping[str, str] = {
-        "referrals": "true",
-        "train_reviews": "split = 'train'",
-        "train_frauds": "split = 'train' AND is_fraud",
-        "test_reviews": "split = 'test'",
-        "test_frauds": "split = 'test' AND is_fraud",
-    }
-    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items())
-    patterns = store(cases.groupBy(F.expr(pattern).alias("pattern")).agg(*counts))
-    wordings = {
+def _candidate_rules(signals: Sequence[str]) -> dict[int, str]:
+    """The wording of every short conjunction, by the bit set of its signals."""
+    return {
         sum(1 << bit for bit in bits): " AND ".join(signals[bit] for bit in bits)
         for size in range(1, _MAX_SIGNALS_PER_RULE + 1)
         for bits in combinations(range(len(signals)), size)
     }
-    candidates = F.explode(F.expr(f"array({', '.join(f'{rule}L' for rule in wordings)})"))
 
-    chosen: list[int] = []
-    remaining = patterns.where("train_reviews > 0")
-    while best := (
-        remaining.withColumn("rule", candidates)
+
+def _best_rule(patterns: DataFrame, candidates: Collection[int], min_precision: float) -> int | None:
+    """The candidate that catches the most fraud, weighed by its precision, if any is precise enough."""
+    best = (
+        patterns.withColumn("rule", F.explode(F.expr(f"array({', '.join(f'{rule}L' for rule in candidates)})")))
         .where("pattern & rule = rule")
         .groupBy("rule")
         .agg(F.sum("train_frauds").alias("frauds"), F.sum("train_reviews").alias("reviews"))
@@ -77,14 +71,33 @@ def mine_rules(cases: DataFrame, signals: tuple[str, ...], min_precision: float)
         .where(F.col("precision") >= min_precision)
         .orderBy((F.col("frauds") * F.col("precision")).desc(), F.bit_count("rule"), "rule")
         .first()
-    ):
-        chosen.append(best.rule)
-        remaining = remaining.where(f"pattern & {best.rule} != {best.rule}")
-
-    numbered = list(enumerate(chosen, start=1))
-    first_match = F.coalesce(*(F.expr(f"if(pattern & {rule} = {rule}, {no}, NULL)") for no, rule in numbered), F.lit(0))
-    caught = patterns.groupBy(first_match.alias("rule_no")).agg(*(F.sum(name).alias(name) for name in tallies))
-    rules = literal_table(cases.sparkSession, ((no, wordings[rule]) for no, rule in numbered), "rule_no int, rule string")
+    )
+    return best.rule if best else None
+
+
+def mine_rules(cases: DataFrame, signals: Sequence[str], min_precision: float) -> DataFrame:
+    """An ordered list of conjunctions of signals that point to ``is_fraud``, by sequential covering.
+
+    Cases are first counted per pattern of signals, so the search doesn't grow with their number. Each
+    step takes the rule that catches the most remaining fraud of the 'train' ``split`` among those whose
+    precision is credibly ``min_precision`` or more. A rule's counts leave out the cases of earlier rules.
+    """
+    pattern = " + ".join(f"if({signal}, {1 << bit}L, 0L)" for bit, signal in enumerate(signals))
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _TALLIES.items())
+    patterns = store(cases.groupBy(F.expr(pattern).alias("pattern")).agg(*counts))
+
+    wordings = _candidate_rules(signals)
+    chosen: dict[int, int] = {}
+    remaining = patterns.where("train_reviews > 0")
+    while rule := _best_rule(remaining, wordings, min_precision):
+        chosen[len(chosen) + 1] = rule
+        remaining = remaining.where(f"pattern & {rule} != {rule}")
+
+    matches = (F.expr(f"if(pattern & {rule} = {rule}, {number}, NULL)") for number, rule in chosen.items())
+    first_match = F.coalesce(*matches, F.lit(0)).alias("rule_no")
+    caught = patterns.groupBy(first_match).agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    worded = ((number, wordings[rule]) for number, rule in chosen.items())
+    rules = literal_table(cases.sparkSession, worded, "rule_no int, rule string")
     precisions = (f"try_divide({split}_frauds, {split}_reviews) AS {split}_precision" for split in ("train", "test"))
     return rules.join(caught, "rule_no").selectExpr("*", *precisions)
 

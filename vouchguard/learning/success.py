@@ -17,7 +17,7 @@ from vouchguard.operators.joins import Lookup, enrich
 from vouchguard.plans.enrichment import load_enriched
 from vouchguard.plans.verdicts import is_successful
 from vouchguard.registry import job
-from vouchguard.workspace import fresh_folder, store
+from vouchguard.workspace import output_path, store
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,35 @@ def _log_odds(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
 
 
+def _load_dated_referrals(spark: SparkSession, input_dir: str, held_out_from: date) -> DataFrame:
+    """Each referral that has a time, with its outcome and its ``fold``. Held-out referrals are the last fold."""
+    fold = F.when(F.col("referral_at") < midnight(held_out_from), F.pmod(F.hash("referral_id"), F.lit(_FOLDS)))
+    enriched = load_enriched(spark, input_dir, ["user_logs", "lead_log", "user_referral_statuses"])
+    return enriched.where("referral_at IS NOT NULL").select(
+        "referral_id",
+        "referral_source",
+        "referral_source_category",
+        "referrer_id",
+        "referrer_homeclub",
+        F.isnotnull("referrer_record_id").alias("is_member"),
+        is_successful().alias("is_successful"),
+        fold.otherwise(_FOLDS).alias("fold"),
+    )
+
+
+def _with_features(referrals: DataFrame, training: DataFrame, overall_rate: Column) -> DataFrame:
+    """The referrals with a ``label`` and the features, among them the smoothed odds of club and referrer."""
+    club_rate = _smoothed_rate("referrer_homeclub", overall_rate, _CLUB_SMOOTHING)
+    referrer_rate = _smoothed_rate("referrer_id", club_rate, _REFERRER_SMOOTHING)
+    records = [_track_record(training, key) for key in ("referrer_homeclub", "referrer_id")]
+    return (
+        enrich(referrals, records, fact_key="referral_id")
+        .withColumns({"club_odds": _log_odds(club_rate), "referrer_odds": _log_odds(referrer_rate)})
+        .withColumn("label", F.col("is_successful").cast("double"))
+        .select("referral_id", "is_successful", "fold", "label", *_FEATURES)
+    )
+
+
 @job
 def learn_referral_success(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
@@ -58,41 +87,24 @@ def learn_referral_success(
     training referral sees those records without its own fold, so its outcome never predicts itself.
     Model and quality are stored in ``<output_dir>/referral_success``.
     """
-    folder = f"{output_dir or fresh_folder(spark)}/referral_success"
+    folder = output_path(spark, output_dir, "referral_success")
     is_training = F.col("fold") < _FOLDS
-    fold = F.when(F.col("referral_at") < midnight(held_out_from), F.pmod(F.hash("referral_id"), F.lit(_FOLDS)))
-    referrals = store(
-        load_enriched(spark, input_dir, ["user_logs", "lead_log", "user_referral_statuses"])
-        .where("referral_at IS NOT NULL")
-        .select(
-            "referral_id",
-            "referral_source",
-            "referral_source_category",
-            "referrer_id",
-            "referrer_homeclub",
-            F.isnotnull("referrer_record_id").alias("is_member"),
-            is_successful().alias("is_successful"),
-            fold.otherwise(_FOLDS).alias("fold"),
-        )
-    )
+    referrals = store(_load_dated_referrals(spark, input_dir, held_out_from))
     training = referrals.where(is_training)
     successes, total = training.agg(F.count_if("is_successful"), F.count("*")).first()
     overall_rate = F.lit((successes + 1) / (total + 2))
     if successes in (0, total):
         log.warning("The referrals before %s don't show both outcomes; predicting their overall rate", held_out_from)
-        return referrals.where(~is_training).select("referral_id", "is_successful", overall_rate.alias("success_probability"))
+        return _predictions(referrals.where(~is_training), overall_rate)
 
-    club_rate = _smoothed_rate("referrer_homeclub", overall_rate, _CLUB_SMOOTHING)
-    referrer_rate = _smoothed_rate("referrer_id", club_rate, _REFERRER_SMOOTHING)
-    records = [_track_record(training, key) for key in ("referrer_homeclub", "referrer_id")]
-    rows = store(
-        enrich(referrals, records, fact_key="referral_id")
-        .withColumns({"club_odds": _log_odds(club_rate), "referrer_odds": _log_odds(referrer_rate)})
-        .select("referral_id", "is_successful", "fold", *_FEATURES, F.col("is_successful").cast("double").alias("label"))
-    )
+    rows = store(_with_features(referrals, training, overall_rate))
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1024)
     stages = Pipeline(stages=[hasher, LogisticRegression(regParam=0.01, tol=1e-5)])
-    predicted = fit_and_store(stages, rows.where(is_training), f"{folder}/model").transform(rows.where(~is_training))
-    scored = predicted.select("referral_id", "is_successful", vector_to_array("probability")[1].alias("success_probability"))
+    model = fit_and_store(stages, rows.where(is_training), f"{folder}/model")
+    scored = _predictions(model.transform(rows.where(~is_training)), vector_to_array("probability")[1])
     report_quality(scored, "is_successful", "success_probability", f"{folder}/quality")
     return scored
+
+
+def _predictions(held_out: DataFrame, probability: Column) -> DataFrame:
+    return held_out.select("referral_id", "is_successful", probability.alias("success_probability"))

@@ -4,7 +4,7 @@ Every task reduces its own rows before the shuffle, so a key with a third of all
 than any other. Rows with a null key form one group.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,20 +16,21 @@ def _struct(names: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(map(identifier, names))})")
 
 
-def _keep(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(_struct(others), _struct(order)).alias("_kept"))
-    return picked.selectExpr(*(("" if name in keys else "_kept.") + identifier(name) for name in rows.columns))
-
+def keep_first(rows: DataFrame, keys: Sequence[str], record_id: str) -> DataFrame:
+    """Each key's whole row with the lowest ``record_id``, which is never null and equal only in copies.
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole first row by ``order``, nulls first. Only copies may tie."""
-    return _keep(rows, keys, order, F.min_by)
+    Columns are picked one by one, so that those which nobody selects later aren't even read.
+    """
+    others = [identifier(name) for name in rows.columns if name not in keys]
+    picks = [F.expr(f"min_by({name}, {identifier(record_id)}) AS {name}") for name in others]
+    return rows.groupBy(*keys).agg(*picks).selectExpr(*map(identifier, rows.columns))
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole last row by ``order``, nulls first. Only copies may tie."""
-    return _keep(rows, keys, order, F.max_by)
+    """Each key's whole last row by the columns in ``order``, in which null is lowest. Only copies may tie."""
+    others = [name for name in rows.columns if name not in keys]
+    picked = rows.groupBy(*keys).agg(F.max_by(_struct(others), _struct(order)).alias("_kept"))
+    return picked.select(*keys, "_kept.*").selectExpr(*map(identifier, rows.columns))
 
 
 def keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

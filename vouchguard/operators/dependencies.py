@@ -6,8 +6,10 @@ from itertools import combinations, permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchguard.functions.sqltext import identifier, literals
+from vouchguard.functions.sqltext import identifier, literal, literals
 from vouchguard.operators.cells import SLOTS, Cells, slot_sql
+from vouchguard.operators.joins import union_all
+from vouchguard.operators.scans import Scan, within_groups
 from vouchguard.sources.tables import literal_table
 
 _WORD_BITS = 64
@@ -18,24 +20,38 @@ def _exact_text(name: str, type_name: str) -> str:
     return f"coalesce({', '.join(slots)})"
 
 
-def functional_dependencies(rows: DataFrame) -> DataFrame:
+def _value_pairs(records: DataFrame) -> DataFrame:
+    """Per pair of columns ``a`` < ``b`` and of their values: its ``rows``, and the most ``copies`` of one record.
+
+    Column 0 identifies the records. Its values are left out, since every pair with it would be a row of its own.
+    """
+    texts = records.selectExpr(*(f"{_exact_text(*column)} AS v{no}" for no, column in enumerate(records.dtypes)))
+    values = ["NULL", *texts.columns[1:]]
+    pairs = [f"{a}, {b}, {values[a]}, {values[b]}" for a, b in combinations(range(len(values)), 2)]
+    return (
+        texts.groupBy(*texts.columns)
+        .count()
+        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, a_value, b_value)", "count")
+        .groupBy("a", "b", "a_value", "b_value")
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("copies"))
+    )
+
+
+def functional_dependencies(rows: DataFrame, record_id: str) -> DataFrame:
     """For each ordered pair of columns, how far the ``determinant`` fixes the ``dependent``.
 
     Counts the determinant's non-null values, those that occur with several dependent values (null is
     one), and the fewest rows whose removal would leave none such. Value pairs are counted once and
-    then read in both directions.
+    then read in both directions. The column ``record_id`` is never null, and equal only in copies.
     """
-    positions = range(len(rows.columns))
-    texts = rows.selectExpr(*(f"{_exact_text(*column)} AS v{number}" for number, column in enumerate(rows.dtypes)))
-    pairs = [f"{a}, {b}, v{a}, v{b}" for a, b in combinations(positions, 2)]
+    names = [record_id, *(name for name in rows.columns if name != record_id)]
     measured = (
-        texts.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, a_value, b_value)")
-        .groupBy("a", "b", "a_value", "b_value")
-        .agg(F.count("*").alias("together"))
-        .selectExpr("stack(2, a, b, a_value, b, a, b_value) AS (a, b, key_value)", "together")
+        _value_pairs(rows.selectExpr(*map(identifier, names)))
+        .withColumn("agreeing", F.expr("if(a = 0, copies, rows)"))
+        .selectExpr("stack(2, a, b, a_value, b, a, b_value) AS (a, b, key_value)", "rows", "agreeing")
         .where("key_value IS NOT NULL")
         .groupBy("a", "b", "key_value")
-        .agg(F.expr("sum(together) - max(together) AS dissenting"))
+        .agg(F.expr("sum(rows) - max(agreeing) AS dissenting"))
         .groupBy("a", "b")
         .agg(
             F.count("*").alias("key_values"),
@@ -43,35 +59,41 @@ def functional_dependencies(rows: DataFrame) -> DataFrame:
             F.sum("dissenting").alias("rows_to_drop"),
         )
     )
-    names = [(a, b, rows.columns[a], rows.columns[b]) for a, b in permutations(positions, 2)]
-    every_pair = literal_table(rows.sparkSession, names, "a int, b int, determinant string, dependent string")
-    return every_pair.join(F.broadcast(measured), ["a", "b"], "left").drop("a", "b").fillna(0)
+    of_record_id = rows.agg(F.count_distinct(identifier(record_id)).alias("key_values")).select(
+        F.lit(0).alias("a"), F.explode(F.lit(list(range(1, len(names))))).alias("b"), "key_values"
+    )
+    named = [(a, b, names[a], names[b]) for a, b in permutations(range(len(names)), 2)]
+    every_pair = literal_table(rows.sparkSession, named, "a int, b int, determinant string, dependent string")
+    findings = F.broadcast(union_all([measured, of_record_id]))
+    return every_pair.join(findings, ["a", "b"], "left").drop("a", "b").fillna(0)
 
 
 def inclusion_dependencies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each ordered pair of text columns that share values, how much of the first lies in the second.
 
     No column is joined to another. One shuffle gives each distinct value the bit set of the columns
-    that hold it, and all pairs are read off the counts of those sets.
+    that hold it, and all pairs of columns are read off the counts of those sets.
     """
     cells = Cells(tables, text_only=True)
-    count = len(cells.columns)
     words = (
         f"bit_or(if(column_no DIV {_WORD_BITS} = {word}, shiftleft(1L, column_no % {_WORD_BITS}), 0L))"
-        for word in range(count // _WORD_BITS + 1)
+        for word in range(len(cells.columns) // _WORD_BITS + 1)
     )
-    names = f"array({literals(f'{table}.{name}' for table, name, _ in cells.columns)})"
-    holders = f"filter({names}, (name, n) -> bit_get(bits[CAST(n DIV {_WORD_BITS} AS INT)], n % {_WORD_BITS}) = 1)"
-    overlaps = (
+    values_per_set = (
         cells.rows()
         .where("text IS NOT NULL")
         .groupBy("text")
         .agg(F.expr(f"array({', '.join(words)}) AS bits"))
         .groupBy("bits")
         .agg(F.count("*").alias("value_count"))
-        .selectExpr(f"{holders} AS holders", "value_count")
-        .withColumn("from_column", F.explode("holders"))
-        .withColumn("to_column", F.explode("holders"))
+    )
+    names = f"array({literals(f'{table}.{name}' for table, name, _ in cells.columns)})"
+    holders = f"filter({names}, (name, n) -> bit_get(bits[CAST(n DIV {_WORD_BITS} AS INT)], n % {_WORD_BITS}) = 1)"
+    # From a plain explode Spark would infer a filter, and decode the bits of every single value for it.
+    overlaps = (
+        values_per_set.selectExpr(f"{holders} AS holders", "value_count")
+        .withColumn("from_column", F.explode_outer("holders"))
+        .withColumn("to_column", F.explode_outer("holders"))
         .groupBy("from_column", "to_column")
         .agg(F.sum("value_count").alias("shared_values"))
     )
@@ -87,17 +109,21 @@ def conflicting_values(records: DataFrame, key: str, order: str, compared: Colle
 
     ``kept_value`` and ``latest_value`` are those of the first and the last record by ``order``.
     """
-    texts = records.select(key, order, *(F.col(name).cast("string") for name in compared))
-    return (
-        texts.unpivot([key, order], list(compared), "column_name", "value")
-        .groupBy(key, "column_name", "value")
-        .agg(F.count("*").alias("records"), F.min(order).alias("first_seen"), F.max(order).alias("last_seen"))
-        .groupBy(key, "column_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.sum("records").alias("record_count"),
-            F.min_by("value", "first_seen").alias("kept_value"),
-            F.max_by("value", "last_seen").alias("latest_value"),
+    cells = ", ".join(f"{literal(name)}, CAST({identifier(name)} AS STRING)" for name in compared)
+
+    def compare(groups: DataFrame, _: Scan) -> DataFrame:
+        return (
+            groups.select(key, order, F.expr(f"stack({len(compared)}, {cells}) AS (column_name, value)"))
+            .groupBy(key, "column_name", "value")
+            .agg(F.count("*").alias("records"), F.min(order).alias("first_seen"), F.max(order).alias("last_seen"))
+            .groupBy(key, "column_name")
+            .agg(
+                F.count("*").alias("value_count"),
+                F.sum("records").alias("record_count"),
+                F.min_by("value", "first_seen").alias("kept_value"),
+                F.max_by("value", "last_seen").alias("latest_value"),
+            )
+            .where("value_count > 1")
         )
-        .where("value_count > 1")
-    )
+
+    return within_groups(records, [key], compare)

@@ -1,0 +1,58 @@
+"""The last step of the component algorithms: pieces of a graph that are known to be small, one task each."""
+
+import sys
+from collections import defaultdict
+from collections.abc import Hashable, Iterator, Mapping
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Tasks carry these functions with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def components_of_pieces(edges: DataFrame) -> DataFrame:
+    """Each ``node`` on a cycle within its ``piece``, with the smallest node of its strong ``component``.
+
+    The caller must have checked that every piece fits into a task.
+    """
+    node_type = edges.schema["src"].dataType.simpleString()
+    pieces = edges.select("piece", "src", "dst").groupBy("piece")
+    return pieces.applyInArrow(_strong_components, f"node {node_type}, component {node_type}")
+
+
+def _strong_components(edges: pa.Table) -> pa.Table:
+    """Kosaraju's algorithm: search against the edges, starting from the nodes that a search along them left last."""
+    onward, backward = defaultdict(list), defaultdict(list)
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist(), strict=True):
+        onward[src].append(dst)
+        backward[dst].append(src)
+    seen = set()
+    left = [node for start in list(onward) for node in _search(start, onward, seen)]
+    seen.clear()
+    labels = {}
+    for start in reversed(left):
+        component = list(_search(start, backward, seen))
+        if len(component) > 1:
+            labels.update(dict.fromkeys(component, min(component)))
+    schema = pa.schema({"node": edges["src"].type, "component": edges["src"].type})
+    return pa.table({"node": list(labels), "component": list(labels.values())}, schema=schema)
+
+
+def _search(start: Hashable, neighbours: Mapping[Hashable, list], seen: set) -> Iterator[Hashable]:
+    """The unseen nodes that ``start`` reaches, in the order in which a depth-first search leaves them."""
+    if start in seen:
+        return
+    seen.add(start)
+    path = [(start, iter(neighbours[start]))]
+    while path:
+        node, untried = path[-1]
+        for neighbour in untried:
+            if neighbour not in seen:
+                seen.add(neighbour)
+                path.append((neighbour, iter(neighbours[neighbour])))
+                break
+        else:
+            path.pop()
+            yield node

@@ -1,19 +1,26 @@
-"""Graph algorithms as joins and aggregations, in a number of passes that grows with the logarithm of path length.
+"""Components and roots of graphs, in a number of passes that grows with the logarithm of path length.
 
 Every pass is stored in the shared folder, which cuts its lineage and tells its size to the next one.
 All joins are lookups, so a node with a third of the edges is salted like any hot key. The loops run
 until the result is exact; none has a limit. Edges have the non-null columns ``src`` and ``dst``.
+
+The component algorithms shrink the graph with each pass. Once the rest, or a piece of it, is counted
+and found to fit into a task, that task finishes it: further passes would be all overhead.
 """
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchguard.operators.graph_pieces import components_of_pieces
 from vouchguard.operators.joins import lookup_join, union_all
 from vouchguard.operators.skew import is_small, reusable
 from vouchguard.workspace import Keep, scratch, store
 
+# The most edges that one task may be given to finish by itself.
+EDGES_PER_TASK_SETTING = "spark.vouchguard.graph.edgesPerTask"
+
 _OTHER_END = {"src": "dst", "dst": "src"}
 
 # A step through a broadcast table needs no shuffle, so a pass over a small table takes several.
@@ -23,6 +30,10 @@ _BROADCAST_STEPS = 7
 _WORTHWHILE_TRIM = 0.25
 
 
+def _edges_per_task(spark: SparkSession) -> int:
+    return max(int(spark.conf.get(EDGES_PER_TASK_SETTING, "100000")), 1)
+
+
 def _priority(node: str, seed: int) -> Column:
     """A pseudo-random total order of the nodes, so that no numbering of a path makes it slow."""
     return F.struct(F.xxhash64(F.lit(seed), node).alias("ticket"), F.col(node).alias("node"))
@@ -32,7 +43,8 @@ def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from a table of nodes and their labels."""
     labelled = edges
     for end, other in _OTHER_END.items():
-        labelled = lookup_join(labelled, labels.toDF(end, f"{end}_label"), [end], other, "inner", key_source=edges)
+        end_labels = labels.toDF(end, f"{end}_label")
+        labelled = lookup_join(labelled, end_labels, [end], spread_by=other, how="inner", key_source=edges)
     return labelled
 
 
@@ -40,12 +52,6 @@ def _steps_per_pass(table: DataFrame) -> int:
     return _BROADCAST_STEPS if is_small(table) else 1
 
 
-def _follow_leaders(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace each node's leader by that leader's own, where it has one."""
-    followed = lookup_join(nodes, leaders.toDF("leader", "next"), ["leader"], spread_by="node")
-    return followed.selectExpr("node", "coalesce(next, leader) AS leader")
-
-
 def star_edges(ties: DataFrame) -> DataFrame:
     """Edges that connect all of the ``node``s that agree in the other columns: each to the smallest."""
     shared = ties.drop("node").columns
@@ -58,36 +64,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with a ``component`` label: one node of its component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the first of its
-    neighbours and itself in a random order, which shrinks the graph by a constant factor, until no
-    edge is left. The merges are then composed from the last to the first.
+    neighbours and itself in a random order, which shrinks the graph by a constant factor. The merges
+    are then composed from the last to the first.
     """
-    with scratch(edges.sparkSession) as keep:
-        edges = keep(edges.select("src", "dst").where("src != dst"))
+    spark = edges.sparkSession
+    with scratch(spark) as keep:
+        edges = keep(_undirected(edges, "src", "dst"))
         merges = []
-        while not edges.isEmpty():
-            seed = len(merges)
-            leaders = keep(
-                edges.withColumn("first", F.least(_priority("src", seed), _priority("dst", seed)))
-                .select(F.explode(F.array("src", "dst")).alias("node"), "first")
-                .groupBy("node")
-                .agg(F.min("first")["node"].alias("leader"))
-            )
-            merged = leaders
-            for _ in range(_steps_per_pass(leaders)):
-                merged = _follow_leaders(merged, leaders)
-            merges.append(keep(merged))
-            edges = keep(
-                _label_ends(edges, merges[-1])
-                .where("src_label != dst_label")
-                .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-                .distinct()
-            )
-        components = merges.pop() if merges else edges
+        # The finishing task gets every edge in both directions.
+        while 2 * edges.count() > _edges_per_task(spark):
+            merges.append(_choose_leaders(edges, len(merges), keep))
+            edges = keep(_undirected(_label_ends(edges, merges[-1]), "src_label", "dst_label"))
+        components = components_of_pieces(edges.selectExpr("0 AS piece", "stack(2, src, dst, dst, src) AS (src, dst)"))
         for merged in reversed(merges):
-            components = keep(_follow_leaders(merged, components))
+            components = _follow_leaders(merged, keep(components))
         return store(components.toDF("node", "component"))
 
 
+def _undirected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    ends = edges.select(F.least(one_end, other_end).alias("src"), F.greatest(one_end, other_end).alias("dst"))
+    return ends.where("src != dst").distinct()
+
+
+def _choose_leaders(edges: DataFrame, seed: int, keep: Keep) -> DataFrame:
+    """Each ``node`` with the ``leader`` that it merges into."""
+    leaders = keep(
+        edges.withColumn("first", F.least(_priority("src", seed), _priority("dst", seed)))
+        .select(F.explode(F.array("src", "dst")).alias("node"), "first")
+        .groupBy("node")
+        .agg(F.min("first")["node"].alias("leader"))
+    )
+    merged = leaders
+    for _ in range(_steps_per_pass(leaders)):
+        merged = _follow_leaders(merged, leaders)
+    return keep(merged)
+
+
+def _follow_leaders(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace each node's leader by that leader's own, where it has one."""
+    followed = lookup_join(nodes, leaders.toDF("leader", "next"), ["leader"], spread_by="node")
+    return followed.selectExpr("node", "coalesce(next, leader) AS leader")
+
+
 def trace_to_roots(parents: DataFrame) -> DataFrame:
     """Follow each ``node`` through its ``parent``, itself a node or null, to its ``root`` at some ``depth``.
 
@@ -106,7 +124,7 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
             )
         )
         rooted = []
-        while latest.select("is_rooted").distinct().count() == 2:
+        while latest.selectExpr("any(is_rooted) AND NOT every(is_rooted)").first()[0]:
             known = union_all([*rooted, latest])
             ahead = known.selectExpr("node AS ancestor", "struct(ancestor, depth, is_rooted) AS ahead")
             rooted.append(latest.where("is_rooted"))
@@ -125,34 +143,52 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     After dead ends are trimmed, every node learns the first node, in a random order, that reaches it
     and the first that it reaches. Where both are the same, that is its component. The nodes of any
-    component agree in both, so edges between nodes that don't are cut and the rest is worked on again.
+    component agree in both, so edges between nodes that don't are cut. The graph falls into pieces,
+    and only the large ones are worked on again.
     """
-    with scratch(edges.sparkSession) as keep:
-        edges = keep(edges.select("src", "dst").where("src != dst").distinct())
-        found = [edges.limit(0).toDF("node", "component")]
+    spark = edges.sparkSession
+    limit = _edges_per_task(spark)
+    with scratch(spark) as keep:
+        edges = edges.select("src", "dst").where("src != dst").distinct()
+        found = []
         for seed in count():
-            edges = _trim(edges, keep)
-            if edges.isEmpty():
-                return store(union_all(found))
-            inner = keep(_label_ends(edges, _first_reached(edges, seed, keep)).where("src_label = dst_label"))
+            edges, size = _trim(keep(edges), limit, keep)
+            if size <= limit:
+                return store(union_all([*found, components_of_pieces(edges.withColumn("piece", F.lit(0)))]))
+            uncut = keep(_label_ends(edges, _first_reached(edges, seed, keep)).where("src_label = dst_label"))
             is_settled = F.expr("src_label.upstream = src_label.downstream")
-            found.append(inner.where(is_settled).selectExpr("src AS node", "src_label.upstream AS component").distinct())
-            edges = inner.where(~is_settled).select("src", "dst")
+            settled = uncut.where(is_settled).selectExpr("src AS node", "src_label.upstream AS component")
+            small, edges = _split_off_small_pieces(uncut.where(~is_settled), size, limit, keep)
+            found += [settled.distinct(), components_of_pieces(small)]
+
 
+def _trim(edges: DataFrame, limit: int, keep: Keep) -> tuple[DataFrame, int]:
+    """Drop edges out of nodes that nothing enters and into nodes that nothing leaves, while that pays.
 
-def _trim(edges: DataFrame, keep: Keep) -> DataFrame:
-    """Drop edges out of nodes that nothing enters and into nodes that nothing leaves, while that pays."""
+    Returns the remaining edges and their number.
+    """
     size = edges.count()
-    while size:
+    while size > limit:
         trimmed = edges
         for end, other in _OTHER_END.items():
             passable = edges.select(F.col(other).alias(end)).distinct()
-            trimmed = lookup_join(trimmed, passable, [end], other, "left_semi", key_source=edges)
+            trimmed = lookup_join(trimmed, passable, [end], spread_by=other, how="left_semi", key_source=edges)
         edges, before = keep(trimmed.select("src", "dst")), size
         size = edges.count()
         if size > before * (1 - _WORTHWHILE_TRIM):
             break
-    return edges
+    return edges, size
+
+
+def _split_off_small_pieces(labelled: DataFrame, size: int, limit: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Pack up to ``size`` edges by label into pieces; return the edges of those within ``limit``, and the rest."""
+    piece = F.pmod(F.xxhash64("src_label"), F.lit(2 * size // limit))
+    packed = labelled.select("src", "dst", piece.alias("piece"))
+    small = keep(packed.groupBy("piece").count().where(F.col("count") <= limit))
+    return (
+        lookup_join(packed, small, ["piece"], spread_by="src", how="left_semi"),
+        lookup_join(packed, small, ["piece"], spread_by="src", how="left_anti").drop("piece"),
+    )
 
 
 def _first_reached(edges: DataFrame, seed: int, keep: Keep) -> DataFrame:
@@ -163,7 +199,8 @@ def _first_reached(edges: DataFrame, seed: int, keep: Keep) -> DataFrame:
     """
     channels = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (is_forward, sender, node)")
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    labels = keep(nodes.select(F.explode(F.lit([True, False])).alias("is_forward"), "node", _priority("node", seed).alias("label")))
+    directions = F.explode(F.lit([True, False])).alias("is_forward")
+    labels = keep(nodes.select(directions, "node", _priority("node", seed).alias("label")))
     while True:
         listeners = channels.unionByName(labels.selectExpr("is_forward", "label.node AS sender", "node"))
         offers = labels.selectExpr("is_forward", "node AS sender", "label")
@@ -175,34 +212,6 @@ def _first_reached(edges: DataFrame, seed: int, keep: Keep) -> DataFrame:
         )
         if labels.where("has_changed").isEmpty():
             break
-    ends = "max(label.node) FILTER (WHERE is_forward) AS upstream, max(label.node) FILTER (WHERE NOT is_forward) AS downstream"
-    return labels.groupBy("node").agg(F.expr(f"struct({ends}) AS label"))
-
-
-def diffuse(scores: DataFrame, links: DataFrame, passes: int, own_weight: float) -> DataFrame:
-    """Spread each ``node``'s ``own_score`` through distinct ``links`` from nodes to ``item``s; adds ``score``.
-
-    In each pass an item takes the mean score of its nodes, and a node then mixes its own score with
-    the mean over its items. A node that shares no item never changes and is left out of the passes.
-    The items that a node has to itself all behave alike and are folded into one weighted link.
-    """
-    with scratch(links.sparkSession) as keep:
-        shared_items = links.groupBy("item").count().where("count > 1").selectExpr("item", "item AS shared_item")
-        folded = keep(
-            lookup_join(links, shared_items, ["item"], spread_by="node")
-            .groupBy("node", "shared_item")
-            .agg(F.count("*").alias("items"))
-        )
-        sharing = folded.groupBy("node").agg(F.count("shared_item").alias("shared")).where("shared > 0")
-        current = keep(scores.join(sharing, "node", "left_semi").selectExpr("node", "own_score AS score"))
-        weighted = keep(
-            lookup_join(folded, current.toDF("node", "own_score"), ["node"], "shared_item", "inner").selectExpr(
-                "node", "own_score", "items", "struct(shared_item, if(shared_item IS NULL, node, NULL) AS owner) AS item"
-            )
-        )
-        mixed = own_weight * F.max("own_score") + (1 - own_weight) * F.expr("sum(items * mean) / sum(items)")
-        for _ in range(passes):
-            scored = lookup_join(weighted, current, ["node"], spread_by="item")
-            means = keep(scored.groupBy("item").agg(F.avg("score").alias("mean")))
-            current = keep(lookup_join(weighted, means, ["item"], spread_by="node").groupBy("node").agg(mixed.alias("score")))
-        return store(scores.join(current, "node", "left").withColumn("score", F.coalesce("score", "own_score")))
+    upstream = F.expr("max(label.node) FILTER (WHERE is_forward) AS upstream")
+    downstream = F.expr("max(label.node) FILTER (WHERE NOT is_forward) AS downstream")
+    return labels.groupBy("node").agg(upstream, downstream).selectExpr("node", "struct(upstream, downstream) AS label")

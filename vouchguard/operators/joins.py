@@ -1,18 +1,18 @@
 """Many-to-one joins that stay balanced when one key, or null, has a large share of the rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vouchguard.operators.cleaning import Placeholder, fill_placeholders
-from vouchguard.operators.skew import hot_key_test, is_small, shuffle_partitions
+from vouchguard.operators.skew import HotKeys, find_hot_keys, is_small
 from vouchguard.sources.tables import literal_table
 
-# More slices than partitions, since hashing deals slices out unevenly.
-_SLICES_PER_PARTITION = 4
+Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class RepeatedKeyError(ValueError):
@@ -33,36 +33,62 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _join_salted(rows: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: str, how: str) -> DataFrame:
+    """Deal the rows of each hot key out to slices, and give every slice a copy of the key's lookup row."""
+    slices = hot.slice_count()
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(copied, [*hot.keys, "_salt"], how).drop("_salt")
+
+
+def _join_scattering_nulls(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str) -> DataFrame:
+    """Shuffle the rows without a key by a stand-in. Unlike salting, this leaves a grouped lookup where it is."""
+    stand_in = F.coalesce(key, F.col(spread_by).cast("string"))
+    joined = rows.join(lookup.withColumnRenamed(key, "_key"), (stand_in == F.col("_key")) & F.isnotnull(key), how)
+    return joined.select(key, *joined.drop(key, "_key").columns)
+
+
+def choose_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> Join:
+    """Measure two tables and give a function that joins them, or others with the same keys and like sizes.
+
+    A small lookup is broadcast. If only the rows are small, their keys are broadcast to thin out the
+    lookup ahead of its shuffle. Otherwise both are shuffled, with hot keys spread out: adaptive execution
+    doesn't split a skewed join whose other side comes straight from an aggregation, as lookups do.
+    """
+    on = list(on)
+    key_types = [rows.schema[name].dataType for name in on]
+    if [kind.simpleString() for kind in key_types] != [lookup.schema[name].dataType.simpleString() for name in on]:
+        raise TypeError(f"The two sides of the join on {', '.join(on)} differ in the types of these columns")
+    if is_small(lookup):
+        return lambda many, one: many.join(F.broadcast(one), on, how)
+    if is_small(rows):
+        wanted = F.broadcast(rows.select(on))
+        return lambda many, one: many.join(one.join(wanted, on, "left_semi"), on, how)
+    keeps_unmatched = how in ("left", "left_anti")
+    hot = None if on == [spread_by] else find_hot_keys(rows if keeps_unmatched else rows.dropna(subset=on), on)
+    if hot is None:
+        return lambda many, one: many.join(one, on, how)
+    if hot.is_only_null and key_types == [StringType()]:
+        return partial(_join_scattering_nulls, key=on[0], spread_by=spread_by, how=how)
+    return partial(_join_salted, hot=hot, spread_by=spread_by, how=how)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
+    *,
     spread_by: str,
     how: str = "left",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup with unique keys; ``how`` is left, inner, left_semi or left_anti.
 
-    A small lookup is broadcast. If only the rows are small, their keys are broadcast to thin out the
-    lookup ahead of its shuffle. Otherwise both are shuffled, with hot keys salted: adaptive execution
-    doesn't split a skewed join whose other side comes straight from an aggregation, as lookups do.
-
-    ``spread_by`` names a column that varies among the rows of a key. ``key_source`` holds the same
-    keys as ``rows`` and is measured in their place, where it is cheaper to read.
+    ``spread_by`` names a column that varies among the rows of a key, or the key itself if it never
+    repeats. ``key_source`` holds the same keys as ``rows`` and is measured in their place, where it is
+    cheaper to read. :func:`choose_join` tells which strategies there are.
     """
-    on = list(on)
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    keys = (rows if key_source is None else key_source).select(on)
-    if is_small(keys):
-        return rows.join(lookup.join(F.broadcast(keys), on, "left_semi"), on, how)
-    is_hot = None if on == [spread_by] else hot_key_test(keys, on)
-    if is_hot is None:
-        return rows.join(lookup, on, how)
-    slices = F.when(is_hot, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return choose_join(rows if key_source is None else key_source, lookup, on, spread_by, how)(rows, lookup)
 
 
 def enrich(facts: DataFrame, lookups: Sequence[Lookup], fact_key: str) -> DataFrame:

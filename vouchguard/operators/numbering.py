@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchguard.workspace import checkpoint
+from vouchguard.workspace import checkpoint, store
 
 # The documented layout of monotonically_increasing_id: a partition number above 33 bits of row number.
 _PARTITION = "CAST(shiftright(_place, 33) AS INT)"
@@ -15,21 +15,25 @@ _ROW_IN_PARTITION = f"(_place & {2**33 - 1})"
 
 
 class Numbered(NamedTuple):
-    """Numbered rows, which lie in their partitions in the order of the numbers, and how many they are."""
+    """Numbered rows, and how many they are."""
 
     rows: DataFrame
     total: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1, in_order: bool = True) -> Numbered:
     """Add a first column ``name`` that counts from ``start`` along ``order``, which must have no ties.
 
-    The rows are sorted into ranges and checkpointed, so that every later read sees the same ranges.
-    A row's number is its place in its range plus the sizes of the earlier ranges; only those sizes,
-    one per partition, are collected.
+    The rows are sorted into ranges and saved, so that every later read sees the same ranges. A row's
+    number is its place in its range plus the sizes of the earlier ranges; only those sizes, one per
+    partition, are collected.
+
+    With ``in_order`` the result's partitions follow the numbers, ready for an ordered write. Without
+    it the rows are saved by column, which is cheaper to filter and to join.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    save = checkpoint if in_order else store
+    placed = save(ranged.withColumn("_place", F.monotonically_increasing_id()))
     sizes = dict(placed.groupBy(F.expr(_PARTITION)).count().collect())
     firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)
     number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[{_PARTITION}] + {_ROW_IN_PARTITION}")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchguard.functions.nulls import without_marker
@@ -36,30 +36,55 @@ def _cells_without_markers(tables: Mapping[str, DataFrame], text_only: bool = Fa
     return Cells({name: normalize_nulls(rows, nan_is_null=True) for name, rows in tables.items()}, text_only)
 
 
-def _statistics(value_counts: DataFrame, column: Sequence[str], decimals: Sequence[tuple[int, str]] = ()) -> DataFrame:
-    """Counts and extremes per column. ``decimals`` gives number and type of the columns that a double can't hold."""
+def _statistics(decimals: Mapping[int, str] | None = None) -> list[Column]:
+    """Aggregates of one column's value counts: its sizes and extremes.
+
+    ``decimals`` maps the numbers of decimal columns, whose extremes a double can't hold, to their types.
+    """
 
     def extreme(pick: str) -> str:
-        exact = [f"string({pick}(try_cast(text AS {kind})) FILTER (WHERE column_no = {no}))" for no, kind in decimals]
+        exact = [
+            f"string({pick}(try_cast(text AS {type_name})) FILTER (WHERE column_no = {number}))"
+            for number, type_name in (decimals or {}).items()
+        ]
         text = f"coalesce({', '.join([*exact, 'string(NULL)'])})"
         return f"struct({pick}(whole) AS whole, {pick}(real) AS real, {text} AS text)"
 
-    return value_counts.groupBy(*column).agg(
+    return [
         F.expr("sum(cell_count) AS row_count"),
         F.expr(f"sum(cell_count) FILTER (WHERE {IS_FILLED}) AS filled_count"),
         F.expr(f"count_if({IS_FILLED}) AS distinct_value_count"),
         F.expr(f"{extreme('min')} AS lowest"),
         F.expr(f"{extreme('max')} AS highest"),
-    )
+    ]
 
 
-def _most_frequent(value_counts: DataFrame, column: Sequence[str], count: int) -> DataFrame:
+def _most_frequent(
+    value_counts: DataFrame, column: Sequence[str], count: int, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per column, the array ``top`` of its most frequent values. ``carried`` fields are constant in a column."""
     # Null is ranked last rather than filtered out: a filter would be pushed below the shuffle of the
     # value counts, which Spark could then no longer share with the statistics.
     order = [F.expr(IS_FILLED).desc(), F.desc("cell_count"), *SLOTS]
     ranked = keep_top(value_counts, column, order, count, "value_rank")
     top = f"array_sort(collect_list(struct(value_rank, cell_count, {_CELL} AS cell)) FILTER (WHERE {IS_FILLED}))"
-    return ranked.groupBy(*column).agg(F.expr(top).alias("top"))
+    return ranked.groupBy(*column).agg(F.expr(top).alias("top"), *(F.first(name).alias(name) for name in carried))
+
+
+def _column_summaries(cells: Cells, count: int) -> DataFrame:
+    """Per column that has cells, its statistics and its ``count`` most frequent values.
+
+    Values are dealt out to ``count`` lots. A value that is rarer than the most frequent one of every lot
+    can't be among the top, which spares most values the sort.
+    """
+    lot = f"pmod(hash({', '.join(SLOTS)}), {count})"
+    peaks = (f"max(if({IS_FILLED} AND {lot} = {number}, cell_count, 0))" for number in range(count))
+    entry_count = F.expr(f"array_min(array({', '.join(peaks)})) AS entry_count")
+    decimals = {number: kind for number, (_, _, kind) in enumerate(cells.columns) if kind.startswith("decimal")}
+    value_counts = cells.value_counts()
+    statistics = value_counts.groupBy("column_no").agg(entry_count, *_statistics(decimals))
+    contenders = value_counts.join(F.broadcast(statistics), "column_no").where("cell_count >= entry_count")
+    return _most_frequent(contenders, ["column_no"], count, statistics.drop("column_no", "entry_count").columns)
 
 
 def _profile_rows(columns: DataFrame) -> DataFrame:
@@ -86,25 +111,20 @@ def _profile_rows(columns: DataFrame) -> DataFrame:
     )
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+def profile_tables(tables: Mapping[str, DataFrame], markers_are_null: bool = True) -> DataFrame:
     """One row per column: type, nulls, exact distinct count, range and its most frequent values as samples.
 
-    Null markers and NaN count as null.
+    Null markers and NaN count as null. Switch that off for cleaned tables, in which 'Null' is a capitalised name.
     """
-    cells = _cells_without_markers(tables)
-    counts = cells.value_counts()
-    decimals = [(number, kind) for number, (_, _, kind) in enumerate(cells.columns) if kind.startswith("decimal")]
-    return _profile_rows(
-        cells.catalogue()
-        .join(F.broadcast(_statistics(counts, ["column_no"], decimals)), "column_no", "left")
-        .join(F.broadcast(_most_frequent(counts, ["column_no"], SAMPLE_SIZE)), "column_no", "left")
-    )
+    cells = _cells_without_markers(tables) if markers_are_null else Cells(tables)
+    summaries = F.broadcast(_column_summaries(cells, SAMPLE_SIZE))
+    return _profile_rows(cells.catalogue().join(summaries, "column_no", "left"))
 
 
 def profile_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A profile for programs rather than readers: exact counts, with extremes as numbers and times."""
     cells = _cells_without_markers(tables)
-    statistics = F.broadcast(_statistics(cells.value_counts(), ["column_no"]))
+    statistics = F.broadcast(cells.value_counts().groupBy("column_no").agg(*_statistics()))
     is_number, is_time = is_number_type(F.col("data_type")), is_time_type(F.col("data_type"))
     ends = {"min": F.col("lowest"), "max": F.col("highest")}
     return (
@@ -148,9 +168,7 @@ def estimate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def top_text_values(tables: Mapping[str, DataFrame], count: int = SAMPLE_SIZE) -> DataFrame:
     """The most frequent values of every text column, with their share of its filled cells."""
     cells = _cells_without_markers(tables, text_only=True)
-    counts = cells.value_counts()
-    columns = _most_frequent(counts, ["column_no"], count).join(_statistics(counts, ["column_no"]), "column_no")
-    ranked = columns.select("column_no", "filled_count", F.inline("top")).selectExpr(
+    ranked = _column_summaries(cells, count).select("column_no", "filled_count", F.inline("top")).selectExpr(
         "column_no",
         "value_rank",
         "cell.text AS value",
@@ -183,7 +201,7 @@ def profile_untyped(fields: DataFrame, columns: DataFrame) -> DataFrame:
     )
     return _profile_rows(
         columns.join(types, _COLUMN, "left")
-        .join(_statistics(counts, _COLUMN).drop("row_count"), _COLUMN, "left")
+        .join(counts.groupBy(*_COLUMN).agg(*_statistics()).drop("row_count"), _COLUMN, "left")
         .join(_most_frequent(counts, _COLUMN, SAMPLE_SIZE), _COLUMN, "left")
         .fillna("string", ["data_type"])
     )

@@ -3,6 +3,9 @@
 A plain window sends each group to one task. :func:`scan` does that only for ordinary groups. Hot
 groups are sorted into ranges that many tasks work on, and each range then learns what it needs to
 know about the others from one summary row per range.
+
+The input is read more than once, so pass the result of a join or an aggregation through
+:func:`vouchguard.operators.skew.reusable` first.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,9 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchguard.operators.skew import hot_key_test, reusable
+from vouchguard.operators.skew import find_hot_keys, shuffle_partitions
 from vouchguard.workspace import store
 
+# A function with the parameters of scan.
+Scan = Callable[..., DataFrame]
+
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -30,6 +36,7 @@ def _place_of(value: Column) -> Column:
 
 
 _SUM = _Fold(F.sum, F.sum)
+_MAX = _Fold(F.max, F.max)
 _FIRST = _Fold(lambda value: F.first(value, ignorenulls=True), lambda value: F.min_by(value, _place_of(value)))
 _LAST = _Fold(lambda value: F.last(value, ignorenulls=True), lambda value: F.max_by(value, _place_of(value)))
 
@@ -55,6 +62,11 @@ def running_count() -> Measure:
     return running_sum(F.lit(1))
 
 
+def running_max(value: Column) -> Measure:
+    """The greatest value in this row and those before it."""
+    return Measure(value, _MAX, (_START, 0), (_START, -1), F.greatest)
+
+
 def group_sum(value: Column) -> Measure:
     """The sum over the whole group."""
     return Measure(value, _SUM, (_START, _END), (_START, _END), lambda _, whole: whole)
@@ -82,25 +94,38 @@ def next_row(*names: str) -> Measure:
 
 def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups if there are any."""
-    rows = reusable(rows)
-    is_hot = hot_key_test(rows, by)
-    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+    hot = find_hot_keys(rows, by)
+    return (rows, None) if hot is None else (rows.where(~hot.matches()), rows.where(hot.matches()))
+
+
+def within_groups(rows: DataFrame, by: Sequence[str], steps: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+    """Apply ``steps``, any aggregations and scans that stay within a group, with as few shuffles as is safe.
+
+    Ordinary groups are shuffled once for all steps. Hot groups are never brought together: each of
+    their steps spreads them anew. ``steps`` gets each kind of group with the scan that suits it.
+    """
+    ordinary, hot = split_hot_groups(rows, by)
+    done = steps(ordinary.repartition(*by), _scan_whole_groups)
+    return done if hot is None else done.unionByName(steps(hot, scan_in_ranges))
 
 
 def scan(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
     """Add one column per measure, computed along ``order`` within each group. The order must have no ties."""
-    ordinary, hot = split_hot_groups(rows, by)
-    scanned = ordinary.withColumns(_over_rows(measures, by, order))
-    return scanned if hot is None else scanned.unionByName(scan_hot_groups(hot, by, order, **measures))
+    return within_groups(rows, by, lambda groups, scan_groups: scan_groups(groups, by, order, **measures))
 
 
-def scan_hot_groups(
+def _scan_whole_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
+    return rows.withColumns(_over_rows(measures, by, order))
+
+
+def scan_in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
     """:func:`scan` for the few large groups that :func:`split_hot_groups` sets apart."""
     in_ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     ranged = store(in_ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
     piece = F.struct("_range", *by).alias("_piece")
+
     summaries = ranged.groupBy("_range", *by).agg(
         *(measure.fold.over_range(measure.value).alias(name) for name, measure in measures.items())
     )
@@ -111,7 +136,9 @@ def scan_hot_groups(
     ]
     # At most one row per shuffle partition plus one per hot key, whatever the size of the data.
     carries = F.broadcast(summaries.select(piece, F.struct(*carried).alias("_carried")))
-    within = ranged.withColumns(_over_rows(measures, ["_range", *by], ["_place"])).select("*", piece)
+
+    one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    within = _scan_whole_groups(one_range_per_task, ["_range", *by], ["_place"], **measures).select("*", piece)
     merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
     return within.join(carries, "_piece").withColumns(merged).drop("_piece", "_range", "_place", "_carried")
 

@@ -3,24 +3,35 @@
 Both only choose how work is spread. A wrong answer costs time and never changes a result.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.functions.sqltext import identifier
-from vouchguard.workspace import store
+from vouchguard.jvm import broadcast_limit, estimated_bytes
+from vouchguard.workspace import Keep, store
 
 # The share of rows that is looked at to find hot keys. Very large tables do with much less.
 SAMPLE_SETTING = "spark.vouchguard.skew.sampleFraction"
 
-MAX_HOT_KEYS = 4096
+# A key that doesn't make this list has less than one in so many of the rows, and is handled like any other.
+_MAX_HOT_KEYS = 4096
 _MIN_SAMPLED_ROWS = 10
 
+# A slice of a hot key is this much smaller than a partition, since hashing deals slices out unevenly.
+_SLICES_PER_PARTITION = 32
+
+# xxhash64 passes over nulls, which leaves its seed.
+_NULL_HASH = 42
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which a shuffle starts."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -29,30 +40,57 @@ def is_small(rows: DataFrame) -> bool:
     No job runs. The estimate starts from file sizes and takes no credit for filters or grouping, and
     it multiplies the sides of a join, so the result of a join is rarely small until it is stored.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    limit = broadcast_limit(rows.sparkSession)
+    return limit >= 0 and estimated_bytes(rows) <= limit
 
 
-def reusable(rows: DataFrame) -> DataFrame:
+def reusable(rows: DataFrame, keep: Keep = store) -> DataFrame:
     """Rows that are cheap to read several times and whose size is known: stored, unless they are small."""
-    return rows if is_small(rows) else store(rows)
+    return rows if is_small(rows) else keep(rows)
+
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(identifier, keys))})"
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys that would overload a task, or None if there are none.
 
-    A key, null included, is hot if it has at least half the rows of an average shuffle partition.
-    The condition lists the hashes of the hottest keys as constants, so it holds for the same keys in
-    every table and on every retry.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``keys`` that would overload a task: their hashes, and how many slices each needs.
+
+    The hashes go into plans as constants, so the same keys are hot in every table and on every retry.
     """
+
+    keys: Sequence[str]
+    slices: Mapping[int, int]
+
+    @property
+    def is_only_null(self) -> bool:
+        """Whether no value is hot, but the rows without a key are many."""
+        return set(self.slices) == {_NULL_HASH}
+
+    def matches(self) -> Column:
+        """Whether a row's key is hot; never null."""
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{value}L' for value in self.slices)})")
+
+    def slice_count(self) -> Column:
+        """The number of slices for a row's key, which is 1 unless the key is hot."""
+        entries = ", ".join(f"{value}L, {count}" for value, count in self.slices.items())
+        return F.when(self.matches(), F.expr(f"map({entries})[{_key_hash(self.keys)}]")).otherwise(1)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys, null included, that have half the rows of an average shuffle partition or more, if any do."""
     if is_small(rows):
         return None
     spark = rows.sparkSession
-    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
     sample = rows.select(*keys).sample(float(spark.conf.get(SAMPLE_SETTING, "0.01")), seed=0)
-    counts = sample.selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
+    counts = sample.selectExpr(f"{_key_hash(keys)} AS key_hash").rollup("key_hash").count()
     frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    sampled = dict(frequent.take(MAX_HOT_KEYS + 1))
-    threshold = sampled.pop(None, 0) / (2 * shuffle_partitions(spark))
-    hot = [f"{value}L" for value, count in sampled.items() if count >= threshold]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    sampled = dict(frequent.take(_MAX_HOT_KEYS + 1))
+    rows_per_partition = sampled.pop(None, 0) / shuffle_partitions(spark)
+    slices = {
+        value: math.ceil(_SLICES_PER_PARTITION * count / rows_per_partition)
+        for value, count in sampled.items()
+        if count >= rows_per_partition / 2
+    }
+    return HotKeys(keys, slices) if slices else None

@@ -20,7 +20,7 @@ def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, fractions:
     """
     counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_copies"))
     copies = F.col("_copies")
-    ranked = scan(counts, by, [value], _through=running_sum(copies), value_count=group_sum(copies))
+    ranked = scan(reusable(counts), by, [value], _through=running_sum(copies), value_count=group_sum(copies))
 
     def percentile(fraction: float) -> Column:
         position = (F.col("value_count") - 1) * fraction

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from vouchguard.functions.times import micros_between, slot_start
 from vouchguard.operators.joins import lookup_join, union_all
-from vouchguard.operators.scans import last_known, running_sum, scan, scan_hot_groups, split_hot_groups
+from vouchguard.operators.scans import last_known, running_sum, scan, scan_in_ranges, split_hot_groups
+from vouchguard.operators.skew import reusable
 
 
 def as_of_join(events: DataFrame, versions: DataFrame, by: Sequence[str], event_at: str, version_at: str) -> DataFrame:
@@ -26,7 +27,7 @@ def as_of_join(events: DataFrame, versions: DataFrame, by: Sequence[str], event_
         ]
     )
     # A version's null tie-breaker sorts it before the events of its instant.
-    scanned = scan(timeline, by, ["_at", "_tie"], _in_force=last_known(F.col("_version")))
+    scanned = scan(reusable(timeline), by, ["_at", "_tie"], _in_force=last_known(F.col("_version")))
     return scanned.where("_tie IS NOT NULL").select(*events.columns, "_in_force.*")
 
 
@@ -49,7 +50,7 @@ def events_ahead(
         ]
     ).fillna(0, ["_side"])
     scanned = scan(
-        timeline,
+        reusable(timeline),
         by,
         [F.desc("_at"), "_side", F.desc("_event"), "_tie"],
         _passed=running_sum(F.expr("if(_side = 0, 1, 0)")),
@@ -83,7 +84,7 @@ def trailing_counts(rows: DataFrame, by: Sequence[str], at: str, spans: Mapping[
     instants = hot.groupBy(*by, at).agg(F.count("*").alias("_rows"))
     readings = instants.withColumn("_back", F.explode(F.lit(sorted({0, *spans.values()}))))
     timeline = readings.withColumn("_at", F.unix_micros(at) - F.col("_back"))
-    scanned = scan_hot_groups(timeline, by, ["_at", "_back"], _total=running_sum(F.expr("if(_back = 0, _rows, 0)")))
+    scanned = scan_in_ranges(timeline, by, ["_at", "_back"], _total=running_sum(F.expr("if(_back = 0, _rows, 0)")))
     counts = scanned.groupBy(*by, at).agg(
         *(
             F.expr(f"sum(CASE _back WHEN 0 THEN _total WHEN {span} THEN -_total END)").alias(name)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from vouchguard.functions.times import DAY, HOUR, seconds_between
 from vouchguard.operators.joins import lookup_join
 from vouchguard.operators.scans import first_row, previous_row, running_count, scan
+from vouchguard.operators.skew import reusable
 from vouchguard.operators.temporal import events_ahead, trailing_counts
 from vouchguard.plans.cleaning import clean_tables
 from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals, load_enriched
-from vouchguard.plans.verdicts import judge
+from vouchguard.plans.verdicts import judge, meets
 from vouchguard.registry import job
 from vouchguard.sources.loading import load_table, load_tables
 from vouchguard.workspace import store
@@ -60,6 +61,30 @@ def repeat_referees(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
+def duplicate_submissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Forms that were sent again under another id, which the audit would judge, and reward, as two referrals.
+
+    Referrals are one form if they have the same referee phone, the same time and the same or no
+    referrer. The original is that with the smallest id; the result has one row for each of the others.
+    """
+    forms = (
+        load_enriched(spark, input_dir, ["referral_rewards"])
+        .dropna(subset=["referee_phone", "referral_at"])
+        .select("referral_id", "num_reward_days", F.struct("referee_phone", "referral_at", "referrer_id").alias("form"))
+    )
+    resent = forms.groupBy("form").agg(
+        F.min("referral_id").alias("original_referral_id"),
+        F.count("*").alias("submissions"),
+        F.count_if(meets("reward")).alias("rewarded_submissions"),
+    )
+    return (
+        lookup_join(forms, reusable(resent.where("submissions > 1")), ["form"], spread_by="referral_id", how="inner")
+        .where("referral_id != original_referral_id")
+        .select("referral_id", "original_referral_id", "num_reward_days", "submissions", "rewarded_submissions")
+    )
+
+
 @job
 def self_referrals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Referrals of a phone found in any record of the referrer, and whether the audit lets them pass."""
@@ -69,7 +94,8 @@ def self_referrals(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(F.col("user_id").alias("referrer_id"), F.col("phone_number").alias("referee_phone"))
         .agg(F.min("id").alias("matching_record_id"))
     )
-    own = lookup_join(tables["user_referrals"], own_phones, ["referrer_id", "referee_phone"], "referral_id", "inner")
+    key = ["referrer_id", "referee_phone"]
+    own = lookup_join(tables["user_referrals"], own_phones, key, spread_by="referral_id", how="inner")
     return judge(enrich_referrals(store(own), clean_tables(tables))).selectExpr(
         "referral_id",
         "referrer_id",
@@ -94,7 +120,8 @@ def missing_transaction_candidates(spark: SparkSession, input_dir: str, within_h
     tables = clean_tables(load_tables(spark, input_dir, ["user_referrals", "user_logs", "paid_transactions"]))
     referrals = tables["user_referrals"]
     clubs = tables["user_logs"].selectExpr("user_id AS referrer_id", "homeclub")
-    unpaid = lookup_join(referrals.where("transaction_id IS NULL"), clubs, ["referrer_id"], "referral_id", "inner")
+    without_id = referrals.where("transaction_id IS NULL")
+    unpaid = lookup_join(without_id, clubs, ["referrer_id"], spread_by="referral_id", how="inner")
     claimed = referrals.select("transaction_id").distinct()
     unclaimed = tables["paid_transactions"].join(claimed, "transaction_id", "left_anti")
     proposals = events_ahead(

@@ -25,6 +25,13 @@ FROM referrals WHERE referee_phone IS NOT NULL AND referral_at IS NOT NULL
 WINDOW in_order AS (PARTITION BY referee_phone ORDER BY referral_at, referral_id) QUALIFY repeat_no > 1
 """
 
+DUPLICATE_SUBMISSIONS = f"""{ENRICHED}
+SELECT referral_id, min(referral_id) OVER form AS original_referral_id, num_reward_days,
+       count(*) OVER form AS submissions, count(*) FILTER (num_reward_days > 0) OVER form AS rewarded_submissions
+FROM enriched WHERE referee_phone IS NOT NULL AND referral_at IS NOT NULL
+WINDOW form AS (PARTITION BY referee_phone, referral_at, referrer_id) QUALIFY referral_id != original_referral_id
+"""
+
 SELF_REFERRALS = f"""{JUDGED}
 SELECT referral_id, referrer_id,
        EXISTS (FROM members WHERE user_id = referrer_id AND phone_number = referee_phone) AS in_first_record,

@@ -15,7 +15,7 @@ from vouchguard.registry import job
 from vouchguard.sources.catalog import SOURCES
 from vouchguard.sources.loading import Tables, load_table, read_tables
 from vouchguard.sources.tables import write_table
-from vouchguard.workspace import fresh_folder, run_together
+from vouchguard.workspace import output_path, run_together
 
 # The column by which each cleaned source is looked up.
 LOOKUP_KEYS = {
@@ -40,12 +40,12 @@ def is_denial() -> Column:
 
 def first_member_records(user_logs: DataFrame) -> DataFrame:
     """Each member's record with the lowest id, its deletion flag as a boolean."""
-    return keep_first(user_logs, ["user_id"], ["id"]).withColumn("is_deleted", parse_flag("is_deleted"))
+    return keep_first(user_logs.withColumn("is_deleted", parse_flag("is_deleted")), ["user_id"], "id")
 
 
 def first_lead_records(lead_log: DataFrame) -> DataFrame:
     """Each lead's record with the lowest id, which need not be the earliest."""
-    return keep_first(lead_log, ["lead_id"], ["id"])
+    return keep_first(lead_log, ["lead_id"], "id")
 
 
 def unique_payments(paid_transactions: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def clean_source_tables(spark: SparkSession, input_dir: str, output_dir: str | N
     The tables replace earlier ones in ``<output_dir>/cleaned``.
     """
     raw = read_tables(spark, input_dir, SOURCES)
-    folder = f"{output_dir or fresh_folder(spark)}/cleaned"
+    folder = output_path(spark, output_dir, "cleaned")
     stored = write_cleaned_tables(spark, {name: normalize_nulls(rows) for name, rows in raw.items()}, folder)
     require_unique({name: stored[name].select(key) for name, key in LOOKUP_KEYS.items()})
 

@@ -11,7 +11,7 @@ from vouchguard.registry import job
 from vouchguard.sources.catalog import SOURCES
 from vouchguard.sources.loading import load_tables, read_tables
 from vouchguard.sources.tables import write_table
-from vouchguard.workspace import fresh_folder
+from vouchguard.workspace import output_path
 
 JOIN_COLUMNS = (
     ("user_referral_logs", "user_referral_id"),
@@ -45,13 +45,13 @@ def approx_hot_keys(spark: SparkSession, input_dir: str, min_share: float = 0.01
 @job
 def approx_payment_delay_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated quantiles of the time from referral to payment, for each source category."""
-    fractions = [percent / 100 for percent in DELAY_PERCENTS]
+    quantiles = F.percentile_approx("delay", [percent / 100 for percent in DELAY_PERCENTS], _QUANTILE_ACCURACY)
     return (
         load_enriched(spark, input_dir, ["lead_log", "paid_transactions"])
         .select("referral_source_category", micros_between("referral_at", "transaction_at").alias("delay"))
         .where("delay IS NOT NULL")
         .groupBy("referral_source_category")
-        .agg(F.count("*").alias("referrals"), F.percentile_approx("delay", fractions, _QUANTILE_ACCURACY).alias("delay"))
+        .agg(F.count("*").alias("referrals"), quantiles.alias("delay"))
         .withColumn("pct", F.lit(list(DELAY_PERCENTS)))
         .select("referral_source_category", "referrals", F.inline(F.arrays_zip("pct", "delay")))
         .select("referral_source_category", "pct", "referrals", (F.col("delay") / SECOND).alias("delay_seconds"))
@@ -88,4 +88,4 @@ def approx_referee_reach(spark: SparkSession, input_dir: str, output_dir: str |
         .groupBy(F.col("referrer_homeclub").alias("club"), utc_month("referral_at").alias("referral_month"))
         .agg(F.count("*").alias("referrals"), F.hll_sketch_agg("referee_phone", _REACH_SKETCH_BITS).alias("phones"))
     )
-    return reach_from_sketches(write_table(sketches, f"{output_dir or fresh_folder(spark)}/reach_sketches"))
+    return reach_from_sketches(write_table(sketches, output_path(spark, output_dir, "reach_sketches")))

@@ -14,7 +14,7 @@ a person, and no two records are ever compared with each other.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchguard.operators.graphs import connected_components, star_edges
+from vouchguard.operators.graphs import connected_components
 from vouchguard.operators.joins import lookup_join, union_all
 from vouchguard.plans.enrichment import referred_lead
 from vouchguard.registry import job
@@ -39,65 +39,76 @@ def name_key(name: Column | str) -> Column:
 
 
 def _sightings(tables: Tables) -> DataFrame:
-    """Every name, phone and lead id under which a record appears."""
-
-    def node(record_type: str, record_id: str) -> Column:
-        return F.struct(F.lit(record_type).alias("record_type"), F.col(record_id).alias("record_id")).alias("node")
-
-    referees = tables["user_referrals"].select(
-        node("referee", "referral_id"),
-        name_key("referee_name").alias("name"),
-        F.trim("referee_phone").alias("phone"),
-        referred_lead().alias("lead_id"),
+    """Every name, phone and lead id under which a record appears. Its ``node`` reads like member:1f44."""
+
+    def record(record_type: str, record_id: str) -> list[Column]:
+        return [F.lit(record_type).alias("record_type"), F.concat(F.lit(f"{record_type}:"), record_id).alias("node")]
+
+    def contact(name: str, phone: str) -> list[Column]:
+        return [name_key(name).alias("name"), F.trim(phone).alias("phone")]
+
+    referees = tables["user_referrals"].withColumn("lead_id", referred_lead())
+    members = tables["user_logs"].where("user_id IS NOT NULL").select("user_id", "name", "phone_number").distinct()
+    leads = tables["lead_log"].where("lead_id IS NOT NULL").select("lead_id").distinct()
+    return union_all(
+        [
+            referees.select(*record("referee", "referral_id"), *contact("referee_name", "referee_phone"), "lead_id"),
+            members.select(*record("member", "user_id"), *contact("name", "phone_number")),
+            leads.select(*record("lead", "lead_id"), "lead_id"),
+        ]
     )
-    members = tables["user_logs"].where("user_id IS NOT NULL")
-    members = members.select(node("member", "user_id"), name_key("name").alias("name"), F.trim("phone_number").alias("phone"))
-    leads = tables["lead_log"].where("lead_id IS NOT NULL").select(node("lead", "lead_id"), "lead_id")
-    return union_all([referees, members.distinct(), leads.distinct()])
 
 
-def resolve_identities(tables: Tables) -> DataFrame:
-    """One row per referee, lead and member, with a ``person_id`` and that person's number of records."""
-    sightings = store(_sightings(tables))
+def _ties(sightings: DataFrame) -> DataFrame:
+    """Edges from each record to the first record that shares a trusted clue with it."""
     # The variant is what must not vary much for a clue to be trusted.
     clues = sightings.selectExpr(
+        "record_type",
         "node",
         """stack(4,
             'name and phone', name || '/' || phone, NULL,
             'lead', lead_id, NULL,
-            'phone', phone, if(node.record_type = 'referee', name, NULL),
+            'phone', phone, if(record_type = 'referee', name, NULL),
             'name', name, phone
         ) AS (kind, clue, variant)""",
     ).where("clue IS NOT NULL")
-    member = "if(node.record_type = 'member', node.record_id, NULL)"
+    key = ["kind", "clue"]
+    # Most clues occur once. Counting is cheap, and spares them the closer look.
+    repeated = clues.groupBy(*key).count().where("count > 1")
+    shared = store(lookup_join(clues, repeated, key, spread_by="node", how="left_semi"))
+    member = "if(record_type = 'member', node, NULL)"
     trusted = (
-        clues.groupBy("kind", "clue")
+        shared.groupBy(*key)
         .agg(
-            F.count("*").alias("sightings"),
+            F.min("node").alias("dst"),
             F.count_distinct("variant").alias("variants"),
             F.expr(f"min({member}) <=> max({member}) AS has_one_member_at_most"),
-            F.expr("bool_or(node.record_type = 'lead') AS has_lead"),
+            F.expr("bool_or(record_type = 'lead') AS has_lead"),
         )
         .where(
-            f"""sightings > 1 AND CASE kind
+            f"""CASE kind
                 WHEN 'lead' THEN has_lead
                 WHEN 'phone' THEN has_one_member_at_most AND variants <= 1
                 WHEN 'name' THEN has_one_member_at_most AND variants <= {_MAX_PHONES_PER_NAME}
                 ELSE true END"""
         )
     )
-    ties = lookup_join(clues, trusted, ["kind", "clue"], spread_by="node", how="left_semi").drop("variant")
-    people = connected_components(star_edges(ties))
-    records = store(
-        sightings.select("node")
-        .distinct()
-        .join(people, "node", "left")
-        .selectExpr("node.*", "coalesce(component, node) AS person")
-    )
-    persons = records.groupBy("person").agg(
-        F.expr("min(record_type || ':' || record_id) AS person_id"), F.count("*").alias("person_records")
+    return lookup_join(shared, trusted, key, spread_by="node", how="inner").selectExpr("node AS src", "dst")
+
+
+def resolve_identities(tables: Tables) -> DataFrame:
+    """One row per referee, lead and member, with a ``person_id`` and that person's number of records."""
+    sightings = store(_sightings(tables))
+    linked = connected_components(_ties(sightings))
+    persons = linked.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("person_records"))
+    described = lookup_join(linked, persons, ["component"], spread_by="node")
+    records = sightings.groupBy("node").agg(F.first("record_type").alias("record_type"))
+    return records.join(described, "node", "left").selectExpr(
+        "record_type",
+        "substring(node, length(record_type) + 2) AS record_id",
+        "coalesce(person_id, node) AS person_id",
+        "coalesce(person_records, 1) AS person_records",
     )
-    return lookup_join(records, persons, ["person"], spread_by="record_id").drop("person")
 
 
 @job

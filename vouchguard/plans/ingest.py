@@ -12,7 +12,16 @@ from vouchguard.operators.joins import lookup_join, union_all
 from vouchguard.plans.report import build_report, publish_report
 from vouchguard.registry import job
 from vouchguard.sources.catalog import SOURCES
-from vouchguard.sources.csv_lines import BAD_VALUE, FIELD_COUNT, FILE, LINE, file_headers, parse_lines, read_export
+from vouchguard.sources.csv_lines import (
+    BAD_VALUE,
+    FIELD_COUNT,
+    FILE,
+    LINE,
+    file_headers,
+    parse_lines,
+    read_export,
+    typed_rows,
+)
 from vouchguard.sources.loading import Tables, check_presence, load_tables
 from vouchguard.sources.tables import literal_table, write_table
 from vouchguard.workspace import fresh_folder, run_together, scratch
@@ -51,7 +60,7 @@ def ingest(lines: DataFrame, output_dir: str) -> Ingested:
     """
     spark = lines.sparkSession
     with scratch(spark) as keep:
-        parsed = keep(parse_lines(lines, SOURCES))
+        parsed = keep(parse_lines(lines, SOURCES, keep), partition_by=["source_table"])
         repeated_keys = keep(
             parsed.where("defect IS NULL")
             .groupBy("source_table", "key")
@@ -64,8 +73,7 @@ def ingest(lines: DataFrame, output_dir: str) -> Ingested:
         is_accepted = F.col("outcome") == ACCEPTED
         outputs = {"quarantine": sorted_out.where(~is_accepted).select(*LINE, "outcome", "line_text")}
         for source in SOURCES:
-            typed = sorted_out.where(is_accepted & (F.col("source_table") == source)).select(f"{source}.*", *LINE)
-            outputs[f"tables/{source}.parquet"] = typed
+            outputs[f"tables/{source}.parquet"] = typed_rows(sorted_out.where(is_accepted), source, *LINE)
         writes = [partial(write_table, rows, f"{output_dir}/{name}") for name, rows in outputs.items()]
         quarantine, *accepted = run_together(spark, writes)
     return Ingested(dict(zip(SOURCES, accepted, strict=True)), quarantine)
@@ -117,7 +125,8 @@ def csv_permissive_read(spark: SparkSession, input_dir: str, source: str = "user
     """Every data line of a source's raw files as a typed row; fields that can't be read become null."""
     is_malformed = F.coalesce(F.col("defect").isin(FIELD_COUNT, BAD_VALUE), F.lit(False))
     parsed = parse_lines(read_export(spark, input_dir), [source])
-    return parsed.select("line_id", f"{source}.*", is_malformed.alias("is_malformed"))
+    typed = typed_rows(parsed, source, "line_id", is_malformed.alias("is_malformed"))
+    return typed.select("line_id", *SOURCES[source], "is_malformed")
 
 
 @job

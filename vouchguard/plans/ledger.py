@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchguard.functions.times import MINUTE, seconds_between
+from vouchguard.functions.times import DAY, MINUTE, micros_between, seconds_between
 from vouchguard.operators.joins import lookup_join
+from vouchguard.operators.scans import running_max, scan_in_ranges, within_groups
 from vouchguard.operators.skew import reusable
 from vouchguard.operators.statistics import exact_percentiles
 from vouchguard.operators.temporal import bursts
@@ -78,11 +79,13 @@ def repeated_grants(spark: SparkSession, input_dir: str) -> DataFrame:
             F.max("created_at").alias("last_granted_at"),
         )
     )
+    first_grants = granted.select(*key, "first_granted_at")
+    denials = entries.where(is_denial()).select(*key, "id", "created_at").distinct()
     denied_later = (
-        lookup_join(entries.where(is_denial()), granted.select(*key, "first_granted_at"), key, "id", "inner")
+        lookup_join(denials, first_grants, key, spread_by="id", how="inner")
         .where("created_at > first_granted_at")
         .groupBy(*key)
-        .agg(F.count_distinct("id").alias("later_denials"))
+        .agg(F.count("*").alias("later_denials"))
     )
     findings = granted.join(denied_later, key, "left").fillna(0, ["later_denials"])
     return findings.where("grant_count > 1 OR later_denials > 0")
@@ -92,9 +95,10 @@ def repeated_grants(spark: SparkSession, input_dir: str) -> DataFrame:
 def reward_log_bursts(spark: SparkSession, input_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each referral's log cut into bursts of activity, to find retry storms and see if they led to a grant."""
     entries = _load_entries(spark, input_dir).where("created_at IS NOT NULL")
-    once = entries.select("id", "user_referral_id", "created_at", is_grant().alias("is_grant")).distinct()
+    entries = entries.select("id", "user_referral_id", "created_at", is_grant().alias("is_grant"))
+    key, gap = ["user_referral_id"], gap_minutes * MINUTE
     counted = {"entries": F.lit(True), "grants": F.col("is_grant")}
-    return bursts(once, ["user_referral_id"], "created_at", gap_minutes * MINUTE, counted)
+    return within_groups(entries, key, lambda groups, _: bursts(groups.distinct(), key, "created_at", gap, counted))
 
 
 @job
@@ -105,3 +109,20 @@ def grant_delay_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     fractions = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99, "max_seconds": 1.0}
     return exact_percentiles(delays, ["club"], "delay", fractions).withColumnRenamed("value_count", "referrals")
+
+
+@job
+def reward_log_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How late log entries arrive, which tells how long a period must stay open before its totals are final.
+
+    Ids rise with arrival, so an entry is as late as it is older than the newest entry before it. There is
+    one row for each number of days, rounded up, by which entries were late; 0 means on time.
+    """
+    entries = load_table(spark, input_dir, "user_referral_logs").select("id", "created_at").dropna().distinct()
+    # The whole log is one sequence, and so one hot group.
+    whole_log = entries.withColumn("log", F.lit(0))
+    in_order = scan_in_ranges(whole_log, ["log"], ["id"], newest=running_max(F.col("created_at")))
+    late_days = F.ceil(micros_between("created_at", "newest") / DAY)
+    return in_order.groupBy(late_days.alias("late_days")).agg(
+        F.count("*").alias("entries"), F.max(seconds_between("created_at", "newest")).alias("max_late_seconds")
+    )

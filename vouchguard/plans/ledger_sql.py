@@ -51,3 +51,11 @@ SELECT club, count(*) AS referrals, quantile_cont(delay, 0.5) AS p50_seconds, qu
        quantile_cont(delay, 0.99) AS p99_seconds, max(delay) AS max_seconds
 FROM delays WHERE delay IS NOT NULL GROUP BY ALL
 """
+
+REWARD_LOG_LATENESS = f"""{CLEANED},
+delays AS (
+    SELECT (max(epoch_us(created_at)) OVER (ORDER BY id) - epoch_us(created_at)) / 1e6 AS late_seconds
+    FROM entries WHERE created_at IS NOT NULL)
+SELECT ceil(late_seconds / 86400)::BIGINT AS late_days, count(*) AS entries, max(late_seconds) AS max_late_seconds
+FROM delays GROUP BY ALL
+"""

@@ -4,63 +4,80 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vouchguard.functions.sqltext import identifier
 from vouchguard.functions.times import midnight, month_label, utc_month
 from vouchguard.operators.cells import IS_FILLED, SLOTS, Cells
-from vouchguard.operators.joins import union_all
+from vouchguard.operators.joins import lookup_join, union_all
+from vouchguard.operators.skew import reusable
 from vouchguard.registry import job
 from vouchguard.sources.loading import load_table
 from vouchguard.sources.tables import BatchTable, write_table
-from vouchguard.workspace import fresh_folder
+from vouchguard.workspace import output_path
 
 _VALUE = ["column_no", *SLOTS]
 
 # A row is either a distinct value with the month of its first sight, or a month's counts for a column.
 _STATE_SCHEMA = "month date, column_no int, whole bigint, real double, text string, cells bigint, nulls bigint"
+_IS_VALUE = "cells IS NULL"
 
 
 class MonthlyProfile:
     """The running profile of a log, with the state to extend it kept in ``folder``.
 
-    A month is closed once the log has rows of a later one. Closed months are added to the state once,
-    in a single commit, and never read again; rows that arrive for them afterwards aren't counted. The
-    latest month and the rows without a time can still grow, so each run measures them afresh.
+    The latest ``open_months`` months and the rows without a time can still grow, so each run measures
+    them afresh. Earlier months are closed: they are added to the state once, in a single commit, and
+    never read again. Rows that arrive for a closed month aren't counted, so keep as many months open
+    as rows can be late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, at: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, at: str, open_months: int) -> None:
+        if open_months < 1:
+            raise ValueError("At least the latest month must stay open")
         self._folder = folder
         self._at = at
+        self._open_months = open_months
         self._state = BatchTable(spark, f"{folder}/state", StructType.fromDDL(_STATE_SCHEMA))
 
     def take_in(self, log: DataFrame) -> DataFrame:
         """Extend the profile by the months of the log that it lacks, store it and return it."""
         at = F.col(self._at)
-        unseen = log.where(at.isNotNull())
-        if self._state.next_number():
-            (closed,) = self._state.read().where("cells IS NOT NULL").agg(F.add_months(F.max("month"), 1)).first()
-            unseen = unseen.where(at >= midnight(closed))
-        first, latest = unseen.agg(utc_month(F.min(at)), utc_month(F.max(at))).first()
-        if first != latest:
-            self._state.commit(self._state.next_number(), self._additions(unseen.where(at < midnight(latest))))
-            unseen = unseen.where(at >= midnight(latest))
-        still_open = self._additions(unseen.unionByName(log.where(at.isNull())))
-        totals = _running_totals(self._state.read().unionByName(still_open))
+        if self._state.has(0):
+            (first_open,) = self._state.read().where(f"NOT {_IS_VALUE}").agg(F.add_months(F.max("month"), 1)).first()
+            log = log.where(at.isNull() | (at >= midnight(first_open)))
+        months = log.where(at.isNotNull()).select(utc_month(at).alias("month")).distinct()
+        latest = [month for (month,) in months.orderBy(F.desc("month")).take(self._open_months + 1)]
+        if len(latest) > self._open_months:
+            open_from = midnight(latest[self._open_months - 1])
+            self._state.commit(self._state.next_number(), self._additions(log.where(at < open_from)))
+            log = log.where(at.isNull() | (at >= open_from))
+        totals = _running_totals(self._state.read().unionByName(self._additions(log)))
         profile = Cells({"log": log}).named(totals).select("log_month", "column_name", *totals.columns[2:])
         return write_table(profile, f"{self._folder}/profile")
 
     def _additions(self, rows: DataFrame) -> DataFrame:
-        cells = Cells({"log": rows}).rows(month=utc_month(self._at))
-        counts = cells.groupBy("month", "column_no").agg(
-            F.count("*").alias("cells"), F.expr(f"count_if(NOT {IS_FILLED}) AS nulls")
+        """What some log rows add to the state."""
+        month = utc_month(self._at)
+        nulls = F.array(*(F.count_if(F.isnull(identifier(name))) for name in rows.columns))
+        counts = (
+            rows.groupBy(month.alias("month"))
+            .agg(F.count("*").alias("cells"), nulls.alias("nulls"))
+            .select("month", "cells", F.posexplode("nulls").alias("column_no", "nulls"))
         )
+        cells = Cells({"log": rows}).rows(month=month)
+        first_sights = cells.where(IS_FILLED).groupBy(*_VALUE).agg(F.min("month").alias("month"))
+        return union_all([self._unknown(first_sights) if self._state.has(0) else first_sights, counts])
+
+    def _unknown(self, sights: DataFrame) -> DataFrame:
+        # Within a struct, the empty slots of two equal values compare as equal.
         value = F.struct(*_VALUE).alias("value")
-        known = self._state.read().where(IS_FILLED).select(value)
-        first_sights = cells.where(IS_FILLED).groupBy(value).agg(F.min("month").alias("month"))
-        return union_all([first_sights.join(known, "value", "left_anti").select("month", "value.*"), counts])
+        known = self._state.read().where(_IS_VALUE).select(value)
+        seen = reusable(sights).select("month", value)
+        return lookup_join(seen, known, ["value"], spread_by="value", how="left_anti").select("month", "value.*")
 
 
 def _running_totals(state: DataFrame) -> DataFrame:
     months = state.groupBy("month", "column_no").agg(
-        F.sum("cells").alias("cells"), F.sum("nulls").alias("nulls"), F.expr(f"count_if({IS_FILLED}) AS new_values")
+        F.sum("cells").alias("cells"), F.sum("nulls").alias("nulls"), F.expr(f"count_if({_IS_VALUE}) AS new_values")
     )
     so_far = Window.partitionBy("column_no").orderBy(F.asc_nulls_last("month"))
     return months.select(
@@ -74,11 +91,13 @@ def _running_totals(state: DataFrame) -> DataFrame:
 
 
 @job
-def profile_incremental_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_incremental_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, open_months: int = 1
+) -> DataFrame:
     """Keep the reward log's profile current: running counts and new values per UTC month and column.
 
     State and profile lie in ``<output_dir>/reward_log_profile``. A later run reads only the log rows of
-    months that weren't closed before.
+    new months and of the ``open_months`` latest ones that it had seen; raise that number if rows come late.
     """
-    profile = MonthlyProfile(spark, f"{output_dir or fresh_folder(spark)}/reward_log_profile", "created_at")
+    profile = MonthlyProfile(spark, output_path(spark, output_dir, "reward_log_profile"), "created_at", open_months)
     return profile.take_in(load_table(spark, input_dir, "user_referral_logs"))

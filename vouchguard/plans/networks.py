@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.operators.dedupe import keep_top
-from vouchguard.operators.graphs import connected_components, diffuse, star_edges, strong_components, trace_to_roots
+from vouchguard.operators.diffusion import diffuse
+from vouchguard.operators.graphs import connected_components, star_edges, strong_components, trace_to_roots
 from vouchguard.operators.joins import lookup_join
 from vouchguard.plans.abuse import SENIORITY
 from vouchguard.plans.cleaning import first_member_records
@@ -26,14 +27,15 @@ def _load_members(spark: SparkSession, input_dir: str) -> DataFrame:
 def _load_member_referrals(spark: SparkSession, input_dir: str, members: DataFrame) -> DataFrame:
     """The referrals that a member made of some phone, with that member's ``referrer_phone``."""
     referrals = load_table(spark, input_dir, "user_referrals").where("referee_phone IS NOT NULL")
-    return lookup_join(referrals, members.toDF("referrer_id", "referrer_phone"), ["referrer_id"], "referral_id", "inner")
+    referrers = members.toDF("referrer_id", "referrer_phone")
+    return lookup_join(referrals, referrers, ["referrer_id"], spread_by="referral_id", how="inner")
 
 
 @job
 def referrer_rings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each referrer's ring: all who are tied to them, directly or not, by shared referee phones or payments."""
     referrals = load_table(spark, input_dir, "user_referrals").where("referrer_id IS NOT NULL")
-    ties = referrals.select(F.col("referrer_id").alias("node"), F.posexplode(F.array("referee_phone", "transaction_id")))
+    ties = referrals.selectExpr("referrer_id AS node", "stack(2, 'phone', referee_phone, 'payment', transaction_id)")
     components = connected_components(star_edges(ties.dropna())).toDF("referrer_id", "ring")
     referrers = store(
         referrals.groupBy("referrer_id")
@@ -96,7 +98,8 @@ def referral_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
         .distinct()
     )
     circles = inside.groupBy("phones").agg(F.min("user_id").alias("circle_id"), F.count("*").alias("circle_size"))
-    return lookup_join(inside, circles.where("circle_size > 1"), ["phones"], "user_id", "inner").drop("phones")
+    circles = circles.where("circle_size > 1")
+    return lookup_join(inside, circles, ["phones"], spread_by="user_id", how="inner").drop("phones")
 
 
 @job
@@ -106,7 +109,8 @@ def suspicion_propagation(spark: SparkSession, input_dir: str, passes: int = 10)
     In each pass a referrer's suspicion becomes half their own share and half the mean over their phones.
     """
     judged = load_judged(spark, input_dir).where("referrer_id IS NOT NULL")
-    own_scores = judged.groupBy(F.col("referrer_id").alias("node")).agg(F.avg(is_invalid().cast("int")).alias("own_score"))
+    invalid_share = F.avg(is_invalid().cast("int"))
+    own_scores = judged.groupBy(F.col("referrer_id").alias("node")).agg(invalid_share.alias("own_score"))
     links = load_table(spark, input_dir, "user_referrals").selectExpr("referrer_id AS node", "referee_phone AS item")
     spread = diffuse(store(own_scores), links.dropna().distinct(), passes, own_weight=0.5)
     return spread.selectExpr("node AS referrer_id", "own_score", "score AS suspicion")

@@ -1,27 +1,26 @@
 """The main entry point: profile the sources, then audit them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchguard.operators.joins import union_all
-from vouchguard.plans.profiles import COMBINED_PROFILE, PROFILE_PREFIX, PROFILES_FOLDER, profile_source_tables
+from vouchguard.plans.profiles import PROFILES_FOLDER, profile_source_tables
 from vouchguard.plans.report import REPORT_NAME, referral_audit_report
 from vouchguard.registry import job
-from vouchguard.sources.catalog import SOURCES
 from vouchguard.sources.csv_files import read_csv_text
-from vouchguard.workspace import fresh_folder, run_together
+from vouchguard.workspace import fresh_folder
+
+
+def _count_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    published = read_csv_text(spark, folder)
+    name = F.regexp_replace("_metadata.file_name", r"\.csv\z", "")
+    counts = published.select(name.alias("output_name")).groupBy("output_name").agg(F.count("*").alias("row_count"))
+    return counts.withColumn("column_count", F.lit(len(published.columns)))
 
 
-def _read_back(spark: SparkSession, step: int, name: str, path: str) -> DataFrame:
-    published = read_csv_text(spark, path)
-    return published.select(
-        F.lit(name).alias("output_name"),
-        F.lit(step).alias("step"),
-        F.count("*").alias("row_count"),
-        F.lit(len(published.columns)).alias("column_count"),
-    )
+def _count_report(spark: SparkSession, folder: str) -> DataFrame:
+    published = read_csv_text(spark, folder)
+    counts = published.select(F.lit(REPORT_NAME).alias("output_name"), F.count("*").alias("row_count"))
+    return counts.withColumn("column_count", F.lit(len(published.columns)))
 
 
 @job
@@ -37,7 +36,6 @@ def profile_then_audit_run(
     profile_source_tables(spark, input_dir, profile_dir)
     referral_audit_report(spark, input_dir, report_dir)
 
-    profiles = [*(PROFILE_PREFIX + source for source in SOURCES), COMBINED_PROFILE]
-    outputs = [(1, name, f"{profile_dir}/{PROFILES_FOLDER}/{name}.csv") for name in profiles]
-    outputs.append((2, REPORT_NAME, f"{report_dir}/{REPORT_NAME}"))
-    return union_all(run_together(spark, [partial(_read_back, spark, *output) for output in outputs]))
+    profiles = _count_profiles(spark, f"{profile_dir}/{PROFILES_FOLDER}").withColumn("step", F.lit(1))
+    report = _count_report(spark, f"{report_dir}/{REPORT_NAME}").withColumn("step", F.lit(2))
+    return profiles.unionByName(report).select("output_name", "step", "row_count", "column_count")

@@ -18,7 +18,7 @@ from vouchguard.operators.text_census import null_spellings, text_formats
 from vouchguard.plans.ingest import sources_with_files
 from vouchguard.registry import job
 from vouchguard.sources.catalog import SOURCES
-from vouchguard.sources.csv_files import write_named_csvs
+from vouchguard.sources.csv_files import add_summary_csvs, write_summary_csv
 from vouchguard.sources.csv_lines import file_headers, named_fields, read_export
 from vouchguard.sources.loading import check_presence, load_table, read_tables
 from vouchguard.sources.tables import literal_table
@@ -35,9 +35,10 @@ def publish_profile(profile: DataFrame, output_dir: str) -> DataFrame:
     The files replace all earlier ones in ``<output_dir>/profiles``.
     """
     stored = store(profile)
-    own_file = F.when(F.col("table_name").isin(*SOURCES), F.concat(F.lit(PROFILE_PREFIX), "table_name"))
-    filed = stored.withColumn("output", F.explode(F.array_compact(F.array(own_file, F.lit(COMBINED_PROFILE)))))
-    write_named_csvs(filed, f"{output_dir}/{PROFILES_FOLDER}", "output", ["table_name", "column_name"])
+    folder = f"{output_dir}/{PROFILES_FOLDER}"
+    write_summary_csv(stored, folder, COMBINED_PROFILE, ["table_name", "column_name"])
+    of_sources = stored.where(F.col("table_name").isin(*SOURCES))
+    add_summary_csvs(of_sources, folder, F.concat(F.lit(PROFILE_PREFIX), "table_name"), ["column_name"])
     return stored
 
 

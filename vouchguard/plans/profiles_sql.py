@@ -7,7 +7,7 @@ from vouchguard.plans.ingest_sql import SPLIT, typed
 from vouchguard.sources.catalog import SOURCES
 
 _WORDINGS = {
-    "timestamp": "replace(strftime({}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')",
+    **dict.fromkeys(["timestamp", "timestamp_ntz"], "replace(strftime({}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"),
     "boolean": "CASE {} WHEN true THEN 'True' WHEN false THEN 'False' END",
 }
 
@@ -39,12 +39,17 @@ SELECT column_name, '{type_name}' AS data_type, count(value) AS distinct_value_c
 FROM ({value_counts}) counted(table_name, column_name, value, cells) GROUP BY table_name, column_name"""
 
 
-PROFILE_SOURCE_TABLES = CLEANED + " UNION ALL ".join(
-    _profile(
-        f"SELECT '{table}', '{name}', {name}, count(*) FROM loaded_{table} GROUP BY {name}"
+def column_profile(table: str, relation: str, name: str, type_name: str) -> str:
+    """SQL for the profile row of one column of a relation, shown under the name ``table``."""
+    return _profile(
+        f"SELECT '{table}', '{name}', {name}, count(*) FROM {relation} GROUP BY {name}"
         f" UNION ALL SELECT '{table}', '{name}', NULL, 0",
         type_name,
     )
+
+
+PROFILE_SOURCE_TABLES = CLEANED + " UNION ALL ".join(
+    column_profile(table, f"loaded_{table}", name, type_name)
     for table, columns in SOURCES.items()
     for name, type_name in columns.items()
 )

@@ -13,6 +13,7 @@ from vouchguard.operators.skew import reusable
 from vouchguard.plans.cleaning import LOOKUP_KEYS, clean_tables
 from vouchguard.plans.enrichment import LEAD_SOURCE, SOURCE_CATEGORIES, enrich_referrals
 from vouchguard.registry import job
+from vouchguard.sources.catalog import key_column
 from vouchguard.sources.loading import load_table, load_tables
 from vouchguard.sources.tables import write_table
 from vouchguard.workspace import fresh_folder, run_together
@@ -104,7 +105,8 @@ def column_dependencies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which columns of the large lookups determine which, to see what keeping one record per key loses."""
     tables = load_tables(spark, input_dir, ["user_logs", "lead_log", "paid_transactions"])
     return union_all(
-        functional_dependencies(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+        functional_dependencies(rows, key_column(name)).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
     )
 
 

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchguard.functions.times import month_label
+from vouchguard.functions.times import month_label, utc_date
+from vouchguard.operators.joins import lookup_join
 from vouchguard.operators.numbering import Numbered, number_rows
 from vouchguard.operators.rules import RuleSet
 from vouchguard.plans.cleaning import clean_tables
@@ -18,7 +20,7 @@ from vouchguard.sources.csv_files import csv_records, write_csv, write_single_fi
 from vouchguard.sources.loading import Tables, load_table, load_tables
 from vouchguard.sources.partitions import backfill
 from vouchguard.sources.tables import literal_table
-from vouchguard.workspace import fresh_folder
+from vouchguard.workspace import fresh_folder, output_path
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +61,21 @@ def report_rows(
     return with_local_times(judge(enrich_referrals(referrals, cleaned), rules)).select(*REPORT_COLUMNS, *keep)
 
 
-def number_report(rows: DataFrame, start: int = 1) -> Numbered:
-    """Number rows in the order of their referral ids."""
-    return number_rows(rows, ["referral_id"], REPORT_NUMBER, start)
+def report_numbers(referrals: DataFrame, start: int = 1) -> DataFrame:
+    """The number of each referral, in the order of the ids. Only the ids are read and sorted."""
+    numbered = number_rows(referrals.select("referral_id"), ["referral_id"], REPORT_NUMBER, start, in_order=False)
+    return numbered.rows.select("referral_id", REPORT_NUMBER)
+
+
+def with_numbers(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Put each referral's number in front of its row, for reports whose rows may lie in any order."""
+    return lookup_join(rows, numbers, ["referral_id"], spread_by="referral_id").select(REPORT_NUMBER, *rows.columns)
 
 
 def build_report(tables: Tables, rules: RuleSet = REWARD_RULES) -> Numbered:
-    """The whole audit of the seven loaded sources."""
-    return number_report(report_rows(tables["user_referrals"], clean_tables(tables), rules=rules))
+    """The whole audit of the seven loaded sources, numbered and in order."""
+    rows = report_rows(tables["user_referrals"], clean_tables(tables), rules=rules)
+    return number_rows(rows, ["referral_id"], REPORT_NUMBER)
 
 
 def publish_report(report: Numbered, output_dir: str) -> DataFrame:
@@ -80,8 +89,7 @@ def publish_report(report: Numbered, output_dir: str) -> DataFrame:
 @job
 def referral_surrogate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """The referrals numbered from 1 without gaps, in the order of their ids."""
-    ids = load_table(spark, input_dir, "user_referrals").select("referral_id")
-    return number_report(ids).rows.select("referral_id", REPORT_NUMBER)
+    return report_numbers(load_table(spark, input_dir, "user_referrals"))
 
 
 @job
@@ -103,12 +111,22 @@ def report_csv_file(spark: SparkSession, input_dir: str, output_dir: str | None
     report = build_report(load_tables(spark, input_dir, SOURCES))
     header = ",".join(report.rows.columns)
     records = csv_records(report.rows, REPORT_NUMBER)
-    path = f"{output_dir or fresh_folder(spark)}/{REPORT_NAME}.csv"
+    path = output_path(spark, output_dir, f"{REPORT_NAME}.csv")
     write_single_file(records.select("record_text"), header, path)
     log.info("Wrote %d report rows to %s", report.total, path)
     return literal_table(spark, [(0, header)], records.schema).unionByName(records)
 
 
+def _report_by_month(tables: Tables, settled: Sequence[str]) -> DataFrame:
+    """Report rows with their ``report_month``. Referrals that surely fall into settled months aren't judged."""
+    referrals = tables["user_referrals"]
+    # The local day is known only after the join with the members, but is at most one off the UTC day.
+    earliest, latest = (month_label(F.date_add(utc_date("referral_at"), days)) for days in (-1, 1))
+    due = referrals.where(~(earliest.isin(settled) & latest.isin(settled)))
+    report = with_numbers(report_rows(due, clean_tables(tables)), report_numbers(referrals))
+    return report.withColumn("report_month", month_label(F.col("referral_at")))
+
+
 @job
 def report_monthly_backfill(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, redo: Sequence[str] = ()
@@ -116,11 +134,10 @@ def report_monthly_backfill(
     """Store the audit report by local month, going on where an earlier run stopped, and sum up each month.
 
     The table is ``<output_dir>/audit_report_by_month``. Finished months stay untouched unless they are
-    named in ``redo``, like 2025-03 or unknown.
+    named in ``redo``, like 2025-03 or unknown, and only the referrals of the other months are judged.
     """
-    report = build_report(load_tables(spark, input_dir, SOURCES)).rows
-    by_month = report.withColumn("report_month", month_label(F.col("referral_at")))
-    stored = backfill(by_month, f"{output_dir or fresh_folder(spark)}/{REPORT_NAME}_by_month", "report_month", redo)
+    build = partial(_report_by_month, load_tables(spark, input_dir, SOURCES))
+    stored = backfill(spark, build, output_path(spark, output_dir, f"{REPORT_NAME}_by_month"), "report_month", redo)
     return stored.groupBy("report_month").agg(
         F.count("*").alias("referrals"),
         F.count_if(is_invalid()).alias("invalid_referrals"),

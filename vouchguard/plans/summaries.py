@@ -7,11 +7,12 @@ from vouchguard.functions.times import month_label, utc_month
 from vouchguard.operators.dedupe import keep_top
 from vouchguard.operators.joins import lookup_join
 from vouchguard.operators.scans import previous_row, running_sum, scan
+from vouchguard.operators.skew import reusable
 from vouchguard.operators.statistics import stratified_sample
 from vouchguard.plans.enrichment import load_enriched, local_time, referred_lead
 from vouchguard.plans.verdicts import is_invalid, is_successful, load_judged, meets, reward_days_if
 from vouchguard.registry import job
-from vouchguard.sources.loading import load_tables
+from vouchguard.sources.loading import load_table, load_tables
 
 # The stages of the funnel after the referral itself, each with the condition that it adds.
 _FUNNEL = {"with_transaction": "transaction_id", "paid": "paid", "successful": "status", "granted": "granted"}
@@ -29,6 +30,25 @@ def audit_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
+def verdicts_against_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each verdict and reason, how often staff found fraud: which rules cry wolf, and what passes as valid.
+
+    Undecided findings don't count. ``fraud_share`` is null where staff have decided no case.
+    """
+    findings = load_table(spark, input_dir, "referral_reviews").select("referral_id", "is_fraud")
+    return (
+        lookup_join(load_judged(spark, input_dir), findings, ["referral_id"], spread_by="referral_id")
+        .groupBy("is_business_logic_valid", "fraud_reason")
+        .agg(
+            F.count("*").alias("referrals"),
+            F.count("is_fraud").alias("findings"),
+            F.count_if("is_fraud").alias("frauds"),
+        )
+        .withColumn("fraud_share", F.try_divide("frauds", "findings"))
+    )
+
+
 @job
 def referrer_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per referrer: activity, success, invalid referrals and the free days received."""
@@ -93,8 +113,9 @@ def reward_days_running_total(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each referrer's statement of granted free days, with running totals and the part that the audit disputes."""
     judged = load_judged(spark, input_dir)
     granted = judged.where(meets("reward") & F.isnotnull("referrer_id") & F.isnotnull("reward_granted_at"))
+    columns = ["referral_id", "referrer_id", "reward_granted_at", "num_reward_days", "is_business_logic_valid"]
     statement = scan(
-        granted.select("referral_id", "referrer_id", "reward_granted_at", "num_reward_days", "is_business_logic_valid"),
+        reusable(granted.select(columns)),
         ["referrer_id"],
         ["reward_granted_at", "referral_id"],
         total_days=running_sum(F.col("num_reward_days")),

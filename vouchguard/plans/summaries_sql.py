@@ -11,6 +11,12 @@ SELECT referral_status, is_business_logic_valid, fraud_reason, count(*) AS refer
 FROM judged GROUP BY ALL
 """
 
+VERDICTS_AGAINST_FINDINGS = f"""{JUDGED}
+SELECT is_business_logic_valid, fraud_reason, count(*) AS referrals, count(is_fraud) AS findings,
+       count(*) FILTER (is_fraud) AS frauds, avg(is_fraud::INT) AS fraud_share
+FROM judged LEFT JOIN loaded_referral_reviews USING (referral_id) GROUP BY ALL
+"""
+
 REFERRER_SCORECARD = f"""{JUDGED}
 SELECT referrer_id, referrer_homeclub, count(*) AS referrals,
        count(*) FILTER (referral_status = 'Berhasil') AS successful_referrals,

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from vouchguard.operators.dedupe import keep_last
 from vouchguard.operators.joins import enrich, lookup_join
-from vouchguard.operators.scans import next_row, previous_row, running_count, scan
+from vouchguard.operators.scans import Scan, next_row, previous_row, running_count, within_groups
 from vouchguard.operators.temporal import as_of_join
 from vouchguard.plans.cleaning import clean_tables, is_grant
 from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals, status_lookup
-from vouchguard.plans.report import REPORT_COLUMNS, REPORT_NUMBER, number_report, report_rows
+from vouchguard.plans.report import REPORT_COLUMNS, REPORT_NUMBER, report_numbers, report_rows, with_numbers
 from vouchguard.plans.verdicts import is_successful, judge
 from vouchguard.registry import job
 from vouchguard.sources.catalog import SOURCES
 from vouchguard.sources.loading import Tables, load_tables
 from vouchguard.sources.tables import KeyedTable, write_table
-from vouchguard.workspace import fresh_folder, store
+from vouchguard.workspace import output_path, store
 
 VERSION = ["updated_at", "update_id"]
 VERSIONED_TABLES = ("user_referrals", "referral_updates")
@@ -59,12 +59,28 @@ def _in_order_of_arrival(updates: DataFrame, batches: int) -> Iterator[DataFrame
             yield updates.where(F.col("update_id").between(start, min(start + width - 1, last)))
 
 
-def status_versions(tables: Tables) -> DataFrame:
-    """The status that each referral had from each instant at which it was changed."""
+def _dated_versions(tables: Tables) -> DataFrame:
     columns = ["referral_id", *VERSION, "user_referral_status_id"]
     versions = as_originals(tables["user_referrals"]).select(columns).union(tables["referral_updates"].select(columns))
-    dated = versions.where("updated_at IS NOT NULL")
-    return keep_last(dated, ["referral_id", "updated_at"], ["update_id"]).drop("update_id")
+    return versions.where("updated_at IS NOT NULL")
+
+
+def _status_per_instant(versions: DataFrame) -> DataFrame:
+    """The status that each referral had from each instant at which it was changed."""
+    return keep_last(versions, ["referral_id", "updated_at"], ["update_id"]).drop("update_id")
+
+
+def _status_periods(versions: DataFrame, scan: Scan) -> DataFrame:
+    by, order = ["referral_id"], ["updated_at"]
+    compared = scan(_status_per_instant(versions), by, order, before=previous_row("user_referral_status_id"))
+    changes = compared.where("before IS DISTINCT FROM struct(user_referral_status_id)").drop("before")
+    return scan(changes, by, order, period_no=running_count(), after=next_row("updated_at")).selectExpr(
+        "referral_id",
+        "period_no",
+        "user_referral_status_id",
+        "updated_at AS valid_from",
+        "after.updated_at AS valid_to",
+    )
 
 
 class StoredReport:
@@ -78,10 +94,12 @@ class StoredReport:
         self._cleaned = clean_tables(tables)
         self._table = KeyedTable(spark, path, ["referral_id"])
         if not self._table.has(0):
-            self._table.commit(0, number_report(self._judge(as_originals(tables["user_referrals"]))).rows)
+            referrals = tables["user_referrals"]
+            self._table.commit(0, self._judge(as_originals(referrals), report_numbers(referrals)))
 
-    def _judge(self, versions: DataFrame, *keep: str) -> DataFrame:
-        return report_rows(versions.withColumn("version", F.struct(*VERSION)), self._cleaned, ["version", *keep])
+    def _judge(self, versions: DataFrame, numbers: DataFrame) -> DataFrame:
+        versioned = versions.withColumn("version", F.struct(*VERSION))
+        return with_numbers(report_rows(versioned, self._cleaned, keep=["version"]), numbers)
 
     def refresh(self, updates: DataFrame) -> None:
         """Judge the referrals that the updates change or add. New ones are numbered after all others."""
@@ -90,9 +108,9 @@ class StoredReport:
         if changes.isEmpty():
             return
         (last_number,) = stored.agg(F.max(REPORT_NUMBER)).first()
-        added = number_report(changes.where("replaced IS NULL"), start=(last_number or 0) + 1).rows
-        changed = changes.where("replaced IS NOT NULL").withColumn(REPORT_NUMBER, F.col("replaced")[REPORT_NUMBER])
-        self._table.commit(self._table.next_number(), self._judge(changed.unionByName(added), REPORT_NUMBER))
+        added = report_numbers(changes.where("replaced IS NULL"), start=(last_number or 0) + 1)
+        kept = changes.where("replaced IS NOT NULL").select("referral_id", f"replaced.{REPORT_NUMBER}")
+        self._table.commit(self._table.next_number(), self._judge(changes, kept.unionByName(added)))
 
     def read(self) -> DataFrame:
         """The current report."""
@@ -107,7 +125,7 @@ def referral_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
     commits, in their order of arrival; a stop leaves the table as the last commit left it.
     """
     tables = load_tables(spark, input_dir, VERSIONED_TABLES)
-    table = KeyedTable(spark, f"{output_dir or fresh_folder(spark)}/referrals", ["referral_id"])
+    table = KeyedTable(spark, output_path(spark, output_dir, "referrals"), ["referral_id"])
     table.commit(0, as_originals(tables["user_referrals"]).withColumn("action", F.lit("kept")))
     for updates in _in_order_of_arrival(tables["referral_updates"], batches):
         merge_updates(table, updates)
@@ -118,7 +136,7 @@ def referral_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
 def audit_incremental_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the report in ``<output_dir>/current_report`` up to date, judging only changed and new referrals."""
     tables = load_tables(spark, input_dir, [*SOURCES, "referral_updates"])
-    report = StoredReport(spark, f"{output_dir or fresh_folder(spark)}/current_report", tables)
+    report = StoredReport(spark, output_path(spark, output_dir, "current_report"), tables)
     report.refresh(tables["referral_updates"])
     return report.read()
 
@@ -153,18 +171,9 @@ def audit_verdict_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def referral_status_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each referral's periods of one status in ``<output_dir>/status_history``; ``valid_to`` is exclusive."""
-    versions = status_versions(load_tables(spark, input_dir, VERSIONED_TABLES))
-    compared = scan(versions, ["referral_id"], ["updated_at"], before=previous_row("user_referral_status_id"))
-    changes = compared.where("before IS DISTINCT FROM struct(user_referral_status_id)").drop("before")
-    periods = scan(changes, ["referral_id"], ["updated_at"], period_no=running_count(), after=next_row("updated_at"))
-    history = periods.selectExpr(
-        "referral_id",
-        "period_no",
-        "user_referral_status_id",
-        "updated_at AS valid_from",
-        "after.updated_at AS valid_to",
-    )
-    return write_table(history, f"{output_dir or fresh_folder(spark)}/status_history")
+    versions = _dated_versions(load_tables(spark, input_dir, VERSIONED_TABLES))
+    history = within_groups(versions, ["referral_id"], _status_periods)
+    return write_table(history, output_path(spark, output_dir, "status_history"))
 
 
 @job
@@ -174,7 +183,7 @@ def status_at_grant(spark: SparkSession, input_dir: str) -> DataFrame:
     entries = tables["user_referral_logs"].where(is_grant())
     grants = entries.selectExpr("id AS log_id", "user_referral_id", "created_at AS granted_at").dropna().distinct()
     names = {"referral_id": "user_referral_id", "updated_at": "version_at"}
-    versions = status_versions(tables).withColumnsRenamed(names)
+    versions = _status_per_instant(_dated_versions(tables)).withColumnsRenamed(names)
     in_force = as_of_join(grants, versions, ["user_referral_id"], "granted_at", "version_at")
     described = enrich(in_force, [status_lookup(tables["user_referral_statuses"])], fact_key="log_id")
     return described.select(*in_force.columns, is_successful().alias("was_successful"))

@@ -1,11 +1,12 @@
 """CSV tables with headers, read and written without losing a character."""
 
+import posixpath
 import shutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from pathlib import Path
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -46,7 +47,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark).csv(path)
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession) -> DataFrameReader:
     multiline = spark.conf.get(MULTILINE_SETTING, "true")
     return spark.read.options(**_DIALECT, mode="PERMISSIVE", enforceSchema=False, multiLine=multiline)
 
@@ -73,17 +74,26 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     _writer(rows).csv(folder)
 
 
-def write_named_csvs(rows: DataFrame, folder: str, name_column: str, order: Sequence[str]) -> None:
-    """Write small summaries in one job, each to ``<its name>.csv``, in the place of earlier ones."""
-    ordered = rows.repartition(name_column).sortWithinPartitions(name_column, *order)
-    _writer(ordered).option("maxRecordsPerFile", 0).partitionBy(name_column).csv(folder)
+def _name_only_part(files: FileStore, folder: str, path: str) -> None:
+    (part,) = _part_files(files, folder)
+    files.rename(f"{folder}/{part}", path)
+
+
+def write_summary_csv(rows: DataFrame, folder: str, name: str, order: Sequence[str]) -> None:
+    """Write a small summary, such as one row per column, as ``<name>.csv``, in the place of a folder's content."""
+    _writer(rows.repartition(1).sortWithinPartitions(*order)).option("maxRecordsPerFile", 0).csv(folder)
+    _name_only_part(FileStore(rows.sparkSession, folder), folder, f"{folder}/{name}.csv")
+
+
+def add_summary_csvs(rows: DataFrame, folder: str, name: Column, order: Sequence[str]) -> None:
+    """Add small summaries to a folder in one job, each as ``<name>.csv``. Names must be plain words."""
     files = FileStore(rows.sparkSession, folder)
-    for written in files.listing(folder):
-        column, _, name = written.partition("=")
-        if column == name_column:
-            (part,) = _part_files(files, f"{folder}/{written}")
-            files.publish(f"{folder}/{written}/{part}", f"{folder}/{name}.csv")
-            files.remove(f"{folder}/{written}")
+    ordered = rows.withColumn("file", name).repartition("file").sortWithinPartitions("file", *order)
+    with files.working_folder(folder) as staging:
+        _writer(ordered).option("maxRecordsPerFile", 0).partitionBy("file").csv(staging)
+        for written in files.listing(staging):
+            if written.startswith("file="):
+                _name_only_part(files, f"{staging}/{written}", f"{folder}/{written.removeprefix('file=')}.csv")
 
 
 def csv_records(rows: DataFrame, position: str) -> DataFrame:
@@ -102,26 +112,41 @@ def write_single_file(records: DataFrame, header: str, path: str) -> None:
     """
     spark = records.sparkSession
     files = FileStore(spark, path)
-    staging = f"{path}.parts"
-    records.write.mode("overwrite").text(staging, compression="none", lineSep="\n")
-    files.write(f"{staging}/header", header + "\n")
-    sizes = {"header": len(header.encode()) + 1, **_part_files(files, staging)}
-    parts = {name: size for name, size in sizes.items() if size}
-    if mounted := files.mounted_path(staging):
-        offsets = accumulate(parts.values(), initial=0)
-        _copy_into(spark, f"{mounted}/whole", [(f"{mounted}/{name}", next(offsets)) for name in parts])
+    text = F.col(identifier(records.columns[0]))
+    headed = F.when(F.monotonically_increasing_id() == 0, F.concat(F.lit(header + "\n"), text)).otherwise(text)
+    with files.working_folder(posixpath.dirname(path) or ".") as staging:
+        records.select(headed).write.text(staging, compression="none", lineSep="\n")
+        sizes = {name: size for name, size in _part_files(files, staging).items() if size}
+        if not any(name.startswith("part-00000-") for name in sizes):
+            # The first partition has no record that could carry the header.
+            files.write(f"{staging}/header", header + "\n")
+            sizes = {"header": len(header.encode()) + 1, **sizes}
+        files.publish(_put_together(spark, files, staging, sizes), path)
+
+
+def _put_together(spark: SparkSession, files: FileStore, folder: str, sizes: Mapping[str, int]) -> str:
+    """The path of a file that holds the named parts of a folder, one after the other."""
+    first, *others = sizes
+    if mounted := files.mounted_path(folder):
+        # The first part grows into the whole file. Renamed by Hadoop, it would take its checksum along.
+        Path(mounted, first).rename(f"{mounted}/whole")
+        offsets = accumulate(sizes.values())
+        _copy_into(spark, f"{mounted}/whole", [(f"{mounted}/{name}", next(offsets)) for name in others])
+    elif others:
+        files.concatenate(f"{folder}/whole", [f"{folder}/{name}" for name in sizes])
     else:
-        files.concatenate(f"{staging}/whole", [f"{staging}/{name}" for name in parts])
-    files.publish(f"{staging}/whole", path)
-    files.remove(staging)
+        return f"{folder}/{first}"
+    return f"{folder}/whole"
 
 
 def _copy_into(spark: SparkSession, target: str, placed_parts: Sequence[tuple[str, int]]) -> None:
+    """Copy each part to its offset in the target, in a task of its own. A retry writes the same bytes again."""
+
     def copy(placed_part: tuple[str, int]) -> None:
         part, offset = placed_part
         with open(part, "rb") as source, open(target, "r+b") as whole:
             whole.seek(offset)
             shutil.copyfileobj(source, whole)
 
-    Path(target).touch()
-    spark.sparkContext.parallelize(placed_parts, len(placed_parts)).foreach(copy)
+    if placed_parts:
+        spark.sparkContext.parallelize(placed_parts, len(placed_parts)).foreach(copy)

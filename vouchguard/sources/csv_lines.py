@@ -5,17 +5,19 @@ No record spans lines. A file's header is its first line that is neither null no
 found by an aggregation and joined back, so the lines of one file are parsed by many tasks.
 """
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.functions.nulls import without_marker
 from vouchguard.functions.parsing import parse_as, split_csv
-from vouchguard.functions.sqltext import literal, literals
+from vouchguard.functions.sqltext import literal
 from vouchguard.operators.joins import lookup_join, union_all
 from vouchguard.operators.scans import running_sum, scan
-from vouchguard.sources.catalog import SOURCES, declared_schema, key_column
+from vouchguard.operators.skew import reusable
+from vouchguard.sources.catalog import SOURCES, declared_schema
 from vouchguard.sources.files import FileStore
 from vouchguard.sources.loading import MissingSourceError
 from vouchguard.workspace import Keep, store
@@ -88,9 +90,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines below the headers that aren't blank, with their ``fields`` and their file's header row."""
+    """The lines below the headers that aren't blank, with their ``fields`` and their file's header row.
+
+    Pass stored headers: their size is then known, and they travel to the lines instead of the other way round.
+    """
     with_headers = lookup_join(lines.where("line_text != ''"), headers, FILE, spread_by="line_id", how="inner")
-    return with_headers.where("line_id > header_line_id").withColumn("fields", split_csv(F.col("line_text")))
+    # Were the fields nullable, Spark would split each line once more just to test for null.
+    fields = F.coalesce(split_csv(F.col("line_text")), F.array())
+    return with_headers.where("line_id > header_line_id").withColumn("fields", fields)
 
 
 def named_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -102,53 +109,63 @@ def named_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _by_source(options: dict[str, str]) -> Column:
-    return F.expr(f"CASE source_table {' '.join(f'WHEN {literal(name)} THEN {sql}' for name, sql in options.items())} END")
+def _slots(source: str) -> dict[str, str]:
+    """The column that each slot holds for a source; ``timestamp_2`` holds its second timestamp column."""
+    taken: Counter[str] = Counter()
+    columns = {}
+    for name, type_name in SOURCES[source].items():
+        taken[type_name] += 1
+        columns[f"{type_name}_{taken[type_name]}"] = name
+    return columns
 
 
-def _defect(source: str) -> str:
-    unreadable = " OR ".join(
-        f"(text_{slot} IS NOT NULL AND {source}.{name} IS NULL)"
-        for slot, (name, type_name) in enumerate(SOURCES[source].items())
-        if type_name != "string"
-    )
-    return (
-        f"CASE WHEN size(fields) != width THEN {literal(FIELD_COUNT)} WHEN {unreadable} THEN {literal(BAD_VALUE)} "
-        f"WHEN {source}.{key_column(source)} IS NULL THEN {literal(MISSING_KEY)} END"
-    )
+def _by_source(options: Mapping[str, str]) -> Column:
+    branches = " ".join(f"WHEN {literal(source)} THEN {sql}" for source, sql in options.items())
+    return F.expr(f"CASE source_table {branches} END")
+
+
+def _file_layouts(headers: DataFrame, sources: Collection[str], slots: Sequence[str]) -> DataFrame:
+    """Per file, its header's ``width`` and the ``places`` of the fields that go into the slots."""
 
+    def names_by_slot(source: str) -> str:
+        columns = _slots(source)
+        return f"array({', '.join(literal(columns[slot]) if slot in columns else 'NULL' for slot in slots)})"
 
-def parse_lines(lines: DataFrame, sources: Collection[str]) -> DataFrame:
+    names = _by_source({source: names_by_slot(source) for source in sources})
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    return headers.select(*FILE, "header_line_id", F.size("header").alias("width"), places.alias("places"))
+
+
+def parse_lines(lines: DataFrame, sources: Collection[str], keep: Keep = store) -> DataFrame:
     """Parse the data lines of the named sources in one pass, matching fields to columns by header name.
 
-    Each line gains one struct per source, of which only that of its own source is filled; ``key``, its
-    typed key as text; and its ``defect``, if any. Markers, absent and unreadable fields are null.
+    Each line gains ``key``, its typed key as text; its ``defect``, if any; and its values, which
+    :func:`typed_rows` takes out. Markers, absent and unreadable fields are null.
+
+    The values lie in typed slots that all sources share. With columns of their own, the code that Spark
+    generates for a line would be too long for the JVM to compile, and several times slower.
     """
     lines = lines.where(F.col("source_table").isin(*sources))
-    declared = _by_source({source: f"array({literals(SOURCES[source])})" for source in sources})
-    layouts = file_headers(lines).select(
-        *FILE,
-        "header_line_id",
-        F.size("header").alias("width"),
-        F.transform(declared, lambda name: F.array_position("header", name).cast("int") - 1).alias("places"),
+    slot_types = {slot: SOURCES[source][name] for source in sources for slot, name in _slots(source).items()}
+    layouts = _file_layouts(reusable(file_headers(lines), keep), sources, list(slot_types))
+    fields = {slot: F.expr(f"get(fields, get(places, {number}))") for number, slot in enumerate(slot_types)}
+    texts = {f"{slot}_text": without_marker(slot) for slot in slot_types}
+    values = {slot: parse_as(F.col(f"{slot}_text"), type_name) for slot, type_name in slot_types.items()}
+    # A source's key is its first column.
+    key = _by_source({source: f"CAST({next(iter(_slots(source)))} AS STRING)" for source in sources})
+    is_unreadable = " OR ".join(
+        f"({slot}_text IS NOT NULL AND {slot} IS NULL)" for slot, kind in slot_types.items() if kind != "string"
     )
-    texts = [f"text_{slot}" for slot in range(max(len(SOURCES[source]) for source in sources))]
-
-    def record(source: str) -> Column:
-        columns = zip(texts, SOURCES[source].items(), strict=False)
-        typed = (parse_as(F.col(text), type_name).alias(name) for text, (name, type_name) in columns)
-        return F.when(F.col("source_table") == source, F.struct(*typed))
-
-    return (
-        data_lines(lines, layouts)
-        .withColumns({text: F.expr(f"get(fields, get(places, {slot}))") for slot, text in enumerate(texts)})
-        .withColumns({text: without_marker(text) for text in texts})
-        .withColumns({source: record(source) for source in sources})
-        .select(
-            *LINE,
-            "line_text",
-            *sources,
-            _by_source({source: f"CAST({source}.{key_column(source)} AS STRING)" for source in sources}).alias("key"),
-            _by_source({source: _defect(source) for source in sources}).alias("defect"),
-        )
+    defect = (
+        F.when(F.size("fields") != F.col("width"), FIELD_COUNT)
+        .when(F.expr(is_unreadable), BAD_VALUE)
+        .when(F.isnull("key"), MISSING_KEY)
     )
+    parsed = data_lines(lines, layouts).withColumns(fields).withColumns(texts).withColumns(values)
+    return parsed.withColumn("key", key).select(*LINE, "line_text", *slot_types, "key", defect.alias("defect"))
+
+
+def typed_rows(parsed: DataFrame, source: str, *others: Column | str) -> DataFrame:
+    """The parsed lines of one source with its declared columns, followed by any others."""
+    declared = [F.col(slot).alias(name) for slot, name in _slots(source).items()]
+    return parsed.where(F.col("source_table") == source).select(*declared, *others)

@@ -1,22 +1,23 @@
 """File operations on any store that Spark can reach: mounted disks, HDFS or object stores."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from vouchguard.jvm import hadoop_settings, java_array, java_class
+
 
 class FileStore:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._gateway = spark.sparkContext._gateway
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop("Path")
+        self._spark = spark
+        self._settings = hadoop_settings(spark)
+        self._path = java_class(spark, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(self._settings)
 
-    def _hadoop(self, class_name: str):
-        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{class_name}")
-
     def exists(self, path: str) -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))
@@ -44,20 +45,26 @@ class FileStore:
     def concatenate(self, target: str, parts: Sequence[str]) -> None:
         """Make a new file of the blocks of the parts without copying them, as HDFS can."""
         self.write(target)
-        self._system.concat(self._path(target), self._array(self._path, [self._path(part) for part in parts]))
+        paths = java_array(self._spark, self._path, [self._path(part) for part in parts])
+        self._system.concat(self._path(target), paths)
+
+    def rename(self, file: str, path: str) -> None:
+        """Give a file a name that isn't taken."""
+        if self.exists(path) or not self._system.rename(self._path(file), self._path(path)):
+            raise OSError(f"Couldn't rename {file} to {path}")
 
     def publish(self, finished: str, path: str) -> None:
         """Give a finished file its final name, in the place of any earlier edition."""
-        option = self._hadoop("Options$Rename")
-        context = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._settings)
-        context.rename(self._path(finished), self._path(path), self._array(option, [option.OVERWRITE]))
-
-    def remove(self, folder: str) -> None:
-        """Remove a working folder that the caller itself has just made."""
-        self._system.delete(self._path(folder), True)
-
-    def _array(self, java_class, items: Sequence):
-        array = self._gateway.new_array(java_class, len(items))
-        for position, item in enumerate(items):
-            array[position] = item
-        return array
+        option = java_class(self._spark, "org.apache.hadoop.fs.Options$Rename")
+        contexts = java_class(self._spark, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._system.getUri(), self._settings)
+        context.rename(self._path(finished), self._path(path), java_array(self._spark, option, [option.OVERWRITE]))
+
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """A new folder with a random name, removed when the block ends. The library removes nothing else."""
+        folder = f"{parent}/work-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -2,9 +2,9 @@
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.sources.files import FileStore
@@ -14,30 +14,38 @@ log = logging.getLogger(__name__)
 _FINISHED = "_FINISHED"
 
 
-def backfill(rows: DataFrame, path: str, column: str, redo: Collection[str] = ()) -> DataFrame:
+def _partition_files(files: FileStore, path: str, column: str) -> dict[str, set[str]]:
+    """The names of the files in each partition, by its label."""
+    prefix = f"{column}="
+    folders = (name for name in files.listing(path) if name.startswith(prefix))
+    return {name.removeprefix(prefix): set(files.listing(f"{path}/{name}")) for name in folders}
+
+
+def backfill(
+    spark: SparkSession, build: Callable[[list[str]], DataFrame], path: str, column: str, redo: Collection[str] = ()
+) -> DataFrame:
     """Write the partitions that aren't finished, and those in ``redo``; return the stored table.
 
-    ``column`` holds a modest number of plain labels, such as months. A partition is finished once it
-    has a marker, which is set after its files and goes with them when the partition is overwritten.
-    All due partitions are written in one pass over the rows.
+    ``build`` is told the labels that will be left alone, so that it needn't compute their rows.
+    ``column`` holds a modest number of plain labels, such as months, and no null. A partition is
+    finished once it has a marker, which is set after its files and goes with them when the partition
+    is overwritten. All due partitions are written in one pass.
     """
-    spark = rows.sparkSession
-    files = FileStore(spark, path)
-    filled = {label for (label,) in rows.select(column).distinct().collect()}
-    if unfit := [label for label in filled.union(redo) if not re.fullmatch(r"[\w+-]+", label or "")]:
+    if unfit := [label for label in redo if not re.fullmatch(r"[\w+-]+", label)]:
         raise ValueError(f"Not usable as partition labels: {unfit}")
-
-    def folder(label: str) -> str:
-        return f"{path}/{column}={label}"
-
-    due = sorted(label for label in filled if label in redo or not files.exists(f"{folder(label)}/{_FINISHED}"))
-    if due or not files.exists(path):
-        writer = rows.where(F.col(column).isin(due)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy=column)
-    for label in due:
-        files.write(f"{folder(label)}/{_FINISHED}")
-    # A dynamic overwrite passes over partitions that have lost all their rows.
-    for emptied in filter(files.exists, map(folder, set(redo) - filled)):
-        rows.drop(column).limit(0).write.parquet(emptied, mode="overwrite")
-    log.info("Wrote %d of %d partitions to %s", len(due), len(filled), path)
+    files = FileStore(spark, path)
+    before = _partition_files(files, path, column)
+    settled = sorted(label for label, names in before.items() if _FINISHED in names and label not in redo)
+
+    rows = build(settled).where(~F.col(column).isin(settled))
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
+
+    due = {label: names for label, names in _partition_files(files, path, column).items() if label not in settled}
+    for label, names in due.items():
+        folder = f"{path}/{column}={label}"
+        if names == before.get(label):
+            # A dynamic overwrite passes over a partition that has lost all its rows.
+            rows.drop(column).limit(0).write.parquet(folder, mode="overwrite")
+        files.write(f"{folder}/{_FINISHED}")
+    log.info("Wrote %d partitions to %s and left %d as they were", len(due), path, len(settled))
     return spark.read.schema(rows.schema).parquet(path)

@@ -8,7 +8,7 @@ from vouchguard.operators.joins import union_all
 from vouchguard.plans.cleaning import is_grant
 from vouchguard.registry import job
 from vouchguard.sources.catalog import declared_schema
-from vouchguard.sources.csv_lines import TEXT_OPTIONS, file_lines, number_lines, parse_lines
+from vouchguard.sources.csv_lines import FILE, TEXT_OPTIONS, file_lines, number_lines, parse_lines, typed_rows
 from vouchguard.sources.tables import BatchTable
 from vouchguard.streaming.runner import run_stream, stream_reader
 from vouchguard.workspace import fresh_folder, scratch
@@ -32,8 +32,8 @@ def ingest_landed_files(
 
     def load(batch: DataFrame, number: int) -> None:
         with scratch(spark) as keep:
-            parsed = keep(parse_lines(number_lines(batch, ["source_table", "file_name"], keep), [_SOURCE]))
-            entries.commit(number, parsed.where("defect IS NULL").select(f"{_SOURCE}.*", "file_name"))
+            parsed = keep(parse_lines(number_lines(batch, FILE, keep), [_SOURCE], keep))
+            entries.commit(number, typed_rows(parsed.where("defect IS NULL"), _SOURCE, "file_name"))
             quarantine.commit(number, parsed.where("defect IS NOT NULL"))
 
     text = stream_reader(spark).options(**TEXT_OPTIONS, recursiveFileLookup=True).text(landing_dir)

@@ -1,11 +1,13 @@
 """Live views of the referrals, their payments and their changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.functions.times import DAY, utc_month
 from vouchguard.operators.joins import enrich, lookup_join, union_all
-from vouchguard.operators.skew import reusable
+from vouchguard.operators.skew import is_small, reusable
 from vouchguard.plans.cleaning import LOOKUP_KEYS, clean_tables
 from vouchguard.plans.enrichment import status_lookup
 from vouchguard.plans.report import report_rows
@@ -13,8 +15,8 @@ from vouchguard.plans.updates import VERSION, as_originals, winning_updates
 from vouchguard.registry import job
 from vouchguard.sources.loading import load_tables
 from vouchguard.sources.tables import BatchTable, KeyedTable, literal_table
-from vouchguard.streaming.runner import first_arrivals, run_into, run_stream, stream_table
-from vouchguard.workspace import fresh_folder
+from vouchguard.streaming.runner import run_into, run_stream, stream_table
+from vouchguard.workspace import output_path, run_together
 
 
 @job
@@ -23,9 +25,10 @@ def stream_referral_audit(spark: SparkSession, input_dir: str, output_dir: str |
 
     The other six sources are cleaned once at the start and stand still until the job is started again.
     """
-    folder = f"{output_dir or fresh_folder(spark)}/live_report"
+    folder = output_path(spark, output_dir, "live_report")
     cleaned = clean_tables(load_tables(spark, input_dir, LOOKUP_KEYS))
-    standing = {name: reusable(rows) for name, rows in cleaned.items()}
+    stored = run_together(spark, [partial(reusable, rows) for rows in cleaned.values()])
+    standing = dict(zip(cleaned, stored, strict=True))
     referrals = stream_table(spark, input_dir, "user_referrals")
     report = BatchTable(spark, f"{folder}/report")
     run_into(referrals, folder, report, prepare=lambda batch, _: report_rows(batch, standing))
@@ -40,7 +43,7 @@ def stream_referrer_burst_alerts(
 
     The hours slide by UTC quarters of an hour, and a late referral updates the alerts of its own hours.
     """
-    folder = f"{output_dir or fresh_folder(spark)}/burst_alerts"
+    folder = output_path(spark, output_dir, "burst_alerts")
     changes = (
         stream_table(spark, input_dir, "user_referrals")
         .where("referrer_id IS NOT NULL")
@@ -61,11 +64,18 @@ def stream_referrer_burst_alerts(
     return alerts.read()
 
 
-def _pairs(referral_side: DataFrame, payment_side: DataFrame, reach: int) -> DataFrame:
-    referrals = referral_side.where("referral_id IS NOT NULL")
-    payments = payment_side.where("referral_id IS NULL").selectExpr("transaction_id", "at AS paid_at")
+def _new_pairs(new: DataFrame, earlier: DataFrame, reach: int) -> DataFrame:
+    """The pairs that new arrivals complete. Arrivals without a ``referral_id`` are payments, and may be copies."""
+    arrivals = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    referrals = arrivals.where("referral_id IS NOT NULL")
+    payments = (
+        arrivals.where("referral_id IS NULL")
+        .groupBy("transaction_id")
+        .agg(F.min("at").alias("paid_at"), F.every("is_new").alias("is_new_payment"))
+    )
     return (
         lookup_join(referrals, payments, ["transaction_id"], spread_by="referral_id", how="inner")
+        .where("is_new OR is_new_payment")
         .where(F.abs(F.col("paid_at") - F.col("at")) <= reach)
         .selectExpr(
             "referral_id",
@@ -87,7 +97,7 @@ def stream_referral_payment_match(
     Spark's stream-stream join would keep all referrals of one transaction id in one task. Instead both
     sides are stored, and each micro-batch is joined to the stored rows that are near it in time.
     """
-    folder = f"{output_dir or fresh_folder(spark)}/payment_matches"
+    folder = output_path(spark, output_dir, "payment_matches")
     reach = within_days * DAY
     referrals = stream_table(spark, input_dir, "user_referrals").selectExpr(
         "referral_id", "transaction_id", "unix_micros(referral_at) AS at"
@@ -95,17 +105,19 @@ def stream_referral_payment_match(
     payments = stream_table(spark, input_dir, "paid_transactions").selectExpr(
         "transaction_id", "unix_micros(transaction_at) AS at"
     )
-    both = union_all([referrals.dropna(), first_arrivals(payments.dropna())])
+    both = union_all([referrals.dropna(), payments.dropna()])
     arrivals = BatchTable(spark, f"{folder}/arrivals", both.schema)
     matches = BatchTable(spark, f"{folder}/matches")
 
     def match(new: DataFrame, number: int) -> None:
         earliest, latest = new.agg(F.min("at"), F.max("at")).fillna(0).first()
         near = arrivals.read(before=number).where(F.col("at").between(earliest - reach, latest + reach))
-        matches.commit(number, _pairs(new, new.union(near), reach).union(_pairs(near, new, reach)))
+        if is_small(new):
+            near = near.join(F.broadcast(new), "transaction_id", "left_semi")
+        matches.commit(number, _new_pairs(new, near, reach))
 
     run_into(both, folder, arrivals, then=match)
-    return matches.read() if matches.has(0) else _pairs(arrivals.read(), arrivals.read(), reach)
+    return matches.read() if matches.has(0) else _new_pairs(arrivals.read(), arrivals.read(), reach)
 
 
 def _count_moves(versions: DataFrame, earlier_counts: DataFrame | None = None) -> DataFrame:
@@ -129,7 +141,7 @@ def stream_status_counts(spark: SparkSession, input_dir: str, output_dir: str |
     Edition 0 of the counts is that of user_referrals. Each micro-batch publishes the next by moving
     the referrals whose version it replaces; nothing is recounted.
     """
-    folder = f"{output_dir or fresh_folder(spark)}/status_counts"
+    folder = output_path(spark, output_dir, "status_counts")
     tables = load_tables(spark, input_dir, ["user_referrals", "user_referral_statuses"])
     statuses = status_lookup(tables["user_referral_statuses"])
     versions = KeyedTable(spark, f"{folder}/versions", ["referral_id"])

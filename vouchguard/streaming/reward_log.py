@@ -1,6 +1,8 @@
 """Live views of the reward log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,8 +13,8 @@ from vouchguard.plans.enrichment import load_enriched
 from vouchguard.plans.verdicts import is_successful
 from vouchguard.registry import job
 from vouchguard.sources.tables import BatchTable, KeyedTable
-from vouchguard.streaming.runner import first_arrivals, run_into, stream_table
-from vouchguard.workspace import fresh_folder, scratch
+from vouchguard.streaming.runner import run_into, stream_table
+from vouchguard.workspace import output_path, scratch
 
 _BEFORE_ALL_TIME = -(2**62)
 
@@ -20,7 +22,7 @@ _BEFORE_ALL_TIME = -(2**62)
 @job
 def stream_reward_state(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each referral's grant state current from the stream of log entries, in ``<output_dir>/reward_state``."""
-    folder = f"{output_dir or fresh_folder(spark)}/reward_state"
+    folder = output_path(spark, output_dir, "reward_state")
     entries = stream_table(spark, input_dir, "user_referral_logs").where("user_referral_id IS NOT NULL")
     changes = grant_states(entries, overall={"last_logged_at": "created_at"})
     states = KeyedTable(spark, f"{folder}/states", ["user_referral_id"], changes.schema)
@@ -28,35 +30,42 @@ def stream_reward_state(spark: SparkSession, input_dir: str, output_dir: str | N
     return states.read()
 
 
+def _id_bitmaps(entries: DataFrame, counted: Mapping[str, Column]) -> DataFrame:
+    """Per hour and run of 64 ids, one bitmap for each condition, of the ids that meet it.
+
+    Setting a bit twice changes nothing, so redelivered entries need no de-duplication. Since ids rise
+    with time, the state also has far fewer rows than the log.
+    """
+    own_bit = F.expr("shiftleft(1L, CAST(id & 63 AS INT))")
+    bitmaps = [F.bit_or(F.when(condition, own_bit).otherwise(0)).alias(name) for name, condition in counted.items()]
+    hour, run = slot_start("created_at", HOUR), F.shiftright("id", 6)
+    return entries.groupBy(hour.alias("hour_start"), run.alias("id_run")).agg(*bitmaps)
+
+
 @job
 def stream_log_hourly_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count entries, grants and defects per UTC hour in ``<output_dir>/hourly_counts``, redeliveries once."""
-    folder = f"{output_dir or fresh_folder(spark)}/hourly_counts"
+    folder = output_path(spark, output_dir, "hourly_counts")
     counted = {
         "entries": F.lit(True),
         "grants": is_grant(),
         "unclear_flags": ~F.coalesce(is_grant() | is_denial(), F.lit(False)),
         "missing_referrals": F.isnull("user_referral_id"),
     }
-    entries = first_arrivals(
-        stream_table(spark, input_dir, "user_referral_logs")
-        .where("created_at IS NOT NULL")
-        .withColumns({"hour_start": slot_start("created_at", HOUR), **counted})
-        .select("id", "hour_start", *counted)
-    )
+    changes = _id_bitmaps(stream_table(spark, input_dir, "user_referral_logs").where("created_at IS NOT NULL"), counted)
 
-    def per_hour(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("hour_start").agg(*(F.count_if(name).alias(name) for name in counted))
+    def per_hour(runs: DataFrame) -> DataFrame:
+        return runs.groupBy("hour_start").agg(*(F.sum(F.bit_count(name)).alias(name) for name in counted))
 
-    hours = KeyedTable(spark, f"{folder}/hours", ["hour_start"], per_hour(entries).schema)
+    bitmaps = KeyedTable(spark, f"{folder}/bitmaps", ["hour_start", "id_run"], changes.schema)
+    hours = KeyedTable(spark, f"{folder}/hours", ["hour_start"], per_hour(changes).schema)
 
-    def new_totals(batch: DataFrame, number: int) -> DataFrame:
-        added = per_hour(batch).withColumn("is_new", F.lit(True))
-        both = added.unionByName(hours.read(before=number), allowMissingColumns=True)
-        totals = [F.sum(name).alias(name) for name in counted]
-        return both.groupBy("hour_start").agg(F.bool_or("is_new").alias("is_new"), *totals).where("is_new")
+    def recount(changed: DataFrame, number: int) -> None:
+        (earliest,) = changed.agg(F.min(F.unix_micros("hour_start"))).fillna(0).first()
+        recent = bitmaps.read(before=number + 1).where(F.col("hour_start") >= F.timestamp_micros(F.lit(earliest)))
+        hours.commit(number, per_hour(recent).join(changed.select("hour_start").distinct(), "hour_start"))
 
-    run_into(entries, folder, hours, prepare=new_totals)
+    run_into(changes, folder, bitmaps, then=recount)
     return hours.read()
 
 
@@ -70,7 +79,7 @@ def stream_overdue_grants(
     entries for, which may withdraw an alert, and at those whose deadline the clock has just passed.
     The alerts lie in ``<output_dir>/overdue_grants``.
     """
-    folder = f"{output_dir or fresh_folder(spark)}/overdue_grants"
+    folder = output_path(spark, output_dir, "overdue_grants")
     key = ["referral_id"]
     watched = load_enriched(spark, input_dir, ["user_referral_statuses"]).where(is_successful()).select(key)
     # Entries without a referral still move the clock. They go under an id that no referral can have.
@@ -95,7 +104,8 @@ def stream_overdue_grants(
         falling_due = deadlines.read(before=number).where(F.col("due").between(before, now - 1))
         with scratch(spark) as keep:
             affected = keep(changed.unionByName(falling_due.join(changed, key, "left_anti"))) if number else changed
-            alerts.commit(number, _alerts(lookup_join(affected, watched, key, "referral_id", "left_semi"), now))
+            of_watched = lookup_join(affected, watched, key, spread_by="referral_id", how="left_semi")
+            alerts.commit(number, _alerts(of_watched, now))
 
     run_into(changes, folder, deadlines, then=update_alerts)
     return alerts.read().where("is_open").drop("is_open")

@@ -5,14 +5,13 @@ in RocksDB rather than on the heap. Handlers commit to stored tables under the m
 which makes the replay after a stop harmless.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from vouchguard.operators.cleaning import normalize_nulls
+from vouchguard.session import default_settings
 from vouchguard.sources.catalog import declared_schema
 from vouchguard.sources.files import FileStore
 from vouchguard.sources.loading import MissingSourceError
@@ -29,6 +28,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Handler = Callable[[DataFrame, int], object]
@@ -48,36 +49,13 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return normalize_nulls(stream_reader(spark).schema(declared_schema(name)).parquet(f"{folder}/{name}.{{parquet}}"))
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives.
-
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them first.
-    """
-    # In a stream, current_timestamp is the micro-batch's own time, which a replay keeps.
-    stamped = stream.withColumn("_arrived", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(_arrived) = max(_arrived) AS _is_new"))
-    return seen.where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def run_stream(stream: DataFrame, folder: str, handler: Handler) -> None:
     """Call the handler with the new or changed rows of each micro-batch, going on from ``<folder>/progress``."""
     spark = stream.sparkSession
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handler).outputMode("update").trigger(**trigger)
-    with _defaults(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=f"{folder}/progress")
     query.awaitTermination()
 

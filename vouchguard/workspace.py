@@ -7,21 +7,31 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
-from typing import TypeVar
+from typing import Protocol, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vouchguard.session import default_settings
 from vouchguard.sources.files import FileStore
 from vouchguard.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+# Set only within a block of temporary_stages.
+_STAGE_FOLDER_SETTING = "spark.vouchguard.stageFolder"
+
 _CONCURRENT_ACTIONS = 8
 
-Keep = Callable[[DataFrame], DataFrame]
 Result = TypeVar("Result")
 
 
+class Keep(Protocol):
+    """Computes rows once and gives back a stored copy, as :func:`store` does."""
+
+    def __call__(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame: ...
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -35,14 +45,28 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}"
+
+
 def fresh_folder(spark: SparkSession, label: str = "output") -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job puts its output ``name``: in ``output_dir``, or in a fresh folder if none is given."""
+    return f"{output_dir or fresh_folder(spark)}/{name}"
 
 
 def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once and go on from a Parquet copy, which has a known size and prunable columns."""
-    return write_table(rows, fresh_folder(rows.sparkSession, "stage"), partition_by)
+    """Compute rows once and go on from a Parquet copy, which has a known size and prunable columns.
+
+    A job's result may still read the copy, so it stays, unless it is made within :func:`temporary_stages`.
+    """
+    spark = rows.sparkSession
+    parent = spark.conf.get(_STAGE_FOLDER_SETTING, None) or _application_folder(spark)
+    return write_table(rows, f"{parent}/stage-{uuid.uuid4().hex}", partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,15 +75,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that :func:`store` makes during the block when it ends. Use up results before that."""
+    parent = _application_folder(spark)
+    with FileStore(spark, parent).working_folder(parent) as folder:
+        with default_settings(spark, {_STAGE_FOLDER_SETTING: folder}):
+            yield
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Give a :func:`store` whose copies are removed when the block ends, for the steps of a loop."""
-    folder = fresh_folder(spark, "scratch")
+    parent = _application_folder(spark)
     steps = itertools.count()
-    try:
-        yield lambda rows: write_table(rows, f"{folder}/{next(steps)}")
-    finally:
-        FileStore(spark, folder).remove(folder)
+    with FileStore(spark, parent).working_folder(parent) as folder:
+        yield lambda rows, partition_by=(): write_table(rows, f"{folder}/{next(steps)}", partition_by)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
