@@ -8,8 +8,9 @@ import pytest
 from tests.support import csv_rows, rows_of
 from vouchguard.plans.dictionary import report_data_dictionary
 from vouchguard.plans.ingest import audit_csv_export
+from vouchguard.plans.nightly import profile_then_audit_run
 from vouchguard.plans.profiles import profile_csv_export, profile_source_tables
-from vouchguard.plans.report import referral_audit_report, report_csv_file
+from vouchguard.plans.report import referral_audit_report
 
 FILES = {
     "user_referrals": [
@@ -68,7 +69,8 @@ def csv_dir(tmp_path_factory):
 
 
 def test_the_report_file(spark, csv_dir, tmp_path):
-    report_csv_file(spark, csv_dir, str(tmp_path))
+    outputs = profile_then_audit_run(spark, csv_dir, str(tmp_path), str(tmp_path), single_file=True)
+    assert rows_of(outputs)[:2] == [("audit_report", 2, 3, 23), ("profile_all_tables", 1, 44, 10)]
     assert (tmp_path / "audit_report.csv").read_text().splitlines()[1:] == REPORT
 
 

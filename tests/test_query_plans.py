@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import AT_SCALE, physical_plan, session_with
 from vouchguard.operators.profiling import profile_tables
-from vouchguard.plans.cleaning import clean_tables
+from vouchguard.plans.enrichment import prepare_lookups
 from vouchguard.plans.ledger import reward_log_bursts
 from vouchguard.plans.report import report_rows
 from vouchguard.plans.verdicts import referral_verdicts
@@ -20,7 +20,7 @@ COMPILABLE_BYTES = 8000
 
 def audit(spark, folder):
     tables = load_tables(spark, folder, SOURCES)
-    return report_rows(tables["user_referrals"], clean_tables(tables))
+    return report_rows(tables["user_referrals"], prepare_lookups(tables))
 
 
 def profile(spark, folder):

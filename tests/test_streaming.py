@@ -22,7 +22,7 @@ from vouchguard.sources.files import FileStore
 from vouchguard.sources.tables import BatchTable
 from vouchguard.streaming import referrals, reward_log
 from vouchguard.streaming.landing import stream_csv_ingest
-from vouchguard.streaming.runner import FILES_PER_BATCH_SETTING
+from vouchguard.streaming.runner import FILES_PER_BATCH_SETTING, MAX_LATENESS_SETTING
 
 TABLES = awkward_tables(seed=2)
 PARTS = 3
@@ -96,6 +96,25 @@ def test_an_alert_needs_no_further_entry_and_a_timely_grant_withdraws_it(file_by
     assert alerts_after("quiet", "2025-03-08", "TRUE") == []
 
 
+def test_hourly_counts_tell_apart_ids_of_any_size_and_sign(spark, tmp_path):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 127, 2**63 - 1]
+    entries = [{"id": number, "created_at": instant("2025-03-01T10:59")} for number in ids * 2]
+    counts = reward_log.stream_log_hourly_counts(spark, write_tables(tmp_path, {"user_referral_logs": entries}))
+    assert rows_of(counts) == [(instant("2025-03-01T10:00"), 9, 0, 9, 9)]
+
+
+@pytest.mark.parametrize("job", [reward_log.stream_log_hourly_counts, referrals.stream_referrer_burst_alerts])
+def test_a_bound_on_lateness_closes_only_older_periods(spark, tmp_path, job):
+    session = session_with(spark, {MAX_LATENESS_SETTING: "5 days", "spark.sql.shuffle.partitions": "2"})
+    (table,) = STREAMED_TABLES[job]
+    for part, days in enumerate([[20], [10, 18]]):
+        times = {10 * day + n: instant(f"2025-03-{day}T12:00") for day in days for n in range(3)}
+        rows = [{"id": n, "created_at": at, "referrer_id": "busy", "referral_at": at} for n, at in times.items()]
+        write_rows(f"{tmp_path}/input/{table}.parquet/{part}.parquet", table, rows)
+        periods = job(session, f"{tmp_path}/input", str(tmp_path))
+    assert {start.day for (start,) in rows_of(periods.select(periods.colRegex("`.*_start`")))} == {18, 20}
+
+
 def test_landed_files_are_loaded_once(file_by_file, tmp_path, monkeypatch):
     source, landing = "user_referral_logs", tmp_path / "landing"
     lines = [line | {"file_name": f"log {line['file_name']}"} for line in TABLES["export_lines"]]

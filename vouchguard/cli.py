@@ -20,6 +20,7 @@ log = logging.getLogger("vouchguard")
 _PREVIEW_ROWS = 20
 
 _OPTION_KINDS = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},

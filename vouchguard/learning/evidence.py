@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.functions.times import HOUR, local_clock, midnight, seconds_between, slot_start
-from vouchguard.operators.joins import Lookup, enrich
-from vouchguard.plans.cleaning import clean_tables
-from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals
+from vouchguard.operators.joins import Lookup
+from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals, prepare_lookups
 from vouchguard.plans.verdicts import is_successful, judge
 from vouchguard.sources.loading import load_tables
 from vouchguard.workspace import store
@@ -41,23 +40,32 @@ def _sharing(referrals: DataFrame, value: str, uses: str, users: str) -> Lookup:
     return Lookup(counts, value, {uses: 0, users: 0})
 
 
-def _with_activity(referrals: DataFrame) -> DataFrame:
-    """Add how busy each referral's referrer and hour are, and how widely its phone and payment are shared."""
+def _referrer_hour() -> Column:
+    """A referral's referrer and hour as one key; null if either is missing."""
     hour = F.struct("referrer_id", slot_start("referral_at", HOUR).alias("start"))
-    keyed = referrals.withColumn("hour", F.when(F.isnotnull("referrer_id") & F.isnotnull("referral_at"), hour))
-    hours = keyed.groupBy("referrer_id", "hour").agg(F.count("*").alias("referrals_in_hour"))
+    return F.when(F.isnotnull("referrer_id") & F.isnotnull("referral_at"), hour)
+
+
+def _activity(referrals: DataFrame) -> list[Lookup]:
+    """How busy each referrer and ``referrer_hour`` is, and how widely each phone and payment is shared."""
+    hours = referrals.groupBy("referrer_id", "referrer_hour").agg(F.count("*").alias("referrals_in_hour"))
     referrers = hours.groupBy("referrer_id").agg(
         F.sum("referrals_in_hour").alias("referrer_referrals"),
         F.max("referrals_in_hour").alias("referrer_busiest_hour"),
         (1 - F.count("*") / F.sum("referrals_in_hour")).alias("referrer_burst_share"),
     )
-    lookups = [
-        Lookup(hours.where("hour IS NOT NULL").drop("referrer_id"), "hour", {"referrals_in_hour": 0}),
+    return [
+        Lookup(hours.dropna().drop("referrer_id"), "referrer_hour", {"referrals_in_hour": 0}),
         Lookup(referrers, "referrer_id", dict.fromkeys(referrers.columns[1:], 0)),
         _sharing(referrals, "referee_phone", "phone_referrals", "phone_referrers"),
         _sharing(referrals, "transaction_id", "payment_claims", "payment_claimants"),
     ]
-    return enrich(keyed, lookups, fact_key="referral_id").drop("hour")
+
+
+def _findings(reviews: DataFrame, held_out_from: date) -> Lookup:
+    split = F.when(F.col("reviewed_at") < midnight(held_out_from), "train").otherwise("test")
+    decided = reviews.dropna().select("referral_id", "is_fraud", split.alias("split"))
+    return Lookup(decided, "referral_id", {"split": "unlabelled"})
 
 
 def load_evidence(spark: SparkSession, input_dir: str, held_out_from: date) -> DataFrame:
@@ -67,7 +75,9 @@ def load_evidence(spark: SparkSession, input_dir: str, held_out_from: date) -> D
     'unlabelled' without a dated finding. No evidence depends on any finding.
     """
     tables = load_tables(spark, input_dir, ["user_referrals", *RULE_SOURCES, "referral_reviews"])
-    judged = judge(enrich_referrals(store(_with_activity(tables["user_referrals"])), clean_tables(tables)))
+    referrals = tables["user_referrals"].withColumn("referrer_hour", _referrer_hour())
+    extra = [*_activity(referrals), _findings(tables["referral_reviews"], held_out_from)]
+    judged = judge(enrich_referrals(referrals, prepare_lookups(tables), extra))
     evidence = judged.withColumns(
         {
             "payment_delay_seconds": seconds_between("referral_at", "transaction_at"),
@@ -76,7 +86,5 @@ def load_evidence(spark: SparkSession, input_dir: str, held_out_from: date) -> D
             "is_member": F.isnotnull("referrer_record_id"),
             "is_successful": is_successful(),
         }
-    ).select("referral_id", *EVIDENCE)
-    split = F.when(F.col("reviewed_at") < midnight(held_out_from), "train").otherwise("test")
-    findings = tables["referral_reviews"].dropna().select("referral_id", "is_fraud", split.alias("split"))
-    return store(evidence.join(findings, "referral_id", "left").fillna("unlabelled", ["split"]))
+    )
+    return store(evidence.select("referral_id", *EVIDENCE, "is_fraud", "split"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from vouchguard.functions.sqltext import identifier, literal, literals
 from vouchguard.operators.cells import SLOTS, Cells, slot_sql
-from vouchguard.operators.joins import union_all
 from vouchguard.operators.scans import Scan, within_groups
 from vouchguard.sources.tables import literal_table
 
@@ -20,20 +19,23 @@ def _exact_text(name: str, type_name: str) -> str:
     return f"coalesce({', '.join(slots)})"
 
 
-def _value_pairs(records: DataFrame) -> DataFrame:
-    """Per pair of columns ``a`` < ``b`` and of their values: its ``rows``, and the most ``copies`` of one record.
+def _value_pairs(rows: DataFrame) -> DataFrame:
+    """Per pair of columns ``a`` < ``b`` and of their values: its ``rows``, ``records`` and most ``copies`` of one.
 
-    Column 0 identifies the records. Its values are left out, since every pair with it would be a row of its own.
+    Column 0 identifies the records. All its values are taken as one, since every pair with it would
+    be a row of its own. Records that differ in nothing else are then paired up only once.
     """
-    texts = records.selectExpr(*(f"{_exact_text(*column)} AS v{no}" for no, column in enumerate(records.dtypes)))
-    values = ["NULL", *texts.columns[1:]]
+    texts = rows.selectExpr(*(f"{_exact_text(*column)} AS v{number}" for number, column in enumerate(rows.dtypes)))
+    values = ["''", *texts.columns[1:]]
     pairs = [f"{a}, {b}, {values[a]}, {values[b]}" for a, b in combinations(range(len(values)), 2)]
     return (
         texts.groupBy(*texts.columns)
         .count()
-        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, a_value, b_value)", "count")
+        .groupBy(*texts.columns[1:])
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("records"), F.max("count").alias("copies"))
+        .select("*", F.expr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, a_value, b_value)"))
         .groupBy("a", "b", "a_value", "b_value")
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("copies"))
+        .agg(F.sum("rows").alias("rows"), F.sum("records").alias("records"), F.max("copies").alias("copies"))
     )
 
 
@@ -47,25 +49,23 @@ def functional_dependencies(rows: DataFrame, record_id: str) -> DataFrame:
     names = [record_id, *(name for name in rows.columns if name != record_id)]
     measured = (
         _value_pairs(rows.selectExpr(*map(identifier, names)))
-        .withColumn("agreeing", F.expr("if(a = 0, copies, rows)"))
-        .selectExpr("stack(2, a, b, a_value, b, a, b_value) AS (a, b, key_value)", "rows", "agreeing")
+        .selectExpr("stack(2, a, b, a_value, b, a, b_value) AS (a, b, key_value)", "rows", "records", "copies")
         .where("key_value IS NOT NULL")
         .groupBy("a", "b", "key_value")
-        .agg(F.expr("sum(rows) - max(agreeing) AS dissenting"))
+        .agg(
+            F.expr("if(a = 0, sum(records), 1) AS key_values"),
+            F.expr("if(a = 0, 0, sum(rows) - max(if(b = 0, copies, rows))) AS dissenting"),
+        )
         .groupBy("a", "b")
         .agg(
-            F.count("*").alias("key_values"),
+            F.sum("key_values").alias("key_values"),
             F.expr("count_if(dissenting > 0) AS conflicting_values"),
             F.sum("dissenting").alias("rows_to_drop"),
         )
     )
-    of_record_id = rows.agg(F.count_distinct(identifier(record_id)).alias("key_values")).select(
-        F.lit(0).alias("a"), F.explode(F.lit(list(range(1, len(names))))).alias("b"), "key_values"
-    )
     named = [(a, b, names[a], names[b]) for a, b in permutations(range(len(names)), 2)]
     every_pair = literal_table(rows.sparkSession, named, "a int, b int, determinant string, dependent string")
-    findings = F.broadcast(union_all([measured, of_record_id]))
-    return every_pair.join(findings, ["a", "b"], "left").drop("a", "b").fillna(0)
+    return every_pair.join(F.broadcast(measured), ["a", "b"], "left").drop("a", "b").fillna(0)
 
 
 def inclusion_dependencies(tables: Mapping[str, DataFrame]) -> DataFrame:

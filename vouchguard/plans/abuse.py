@@ -8,8 +8,7 @@ from vouchguard.operators.joins import lookup_join
 from vouchguard.operators.scans import first_row, previous_row, running_count, scan
 from vouchguard.operators.skew import reusable
 from vouchguard.operators.temporal import events_ahead, trailing_counts
-from vouchguard.plans.cleaning import clean_tables
-from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals, load_enriched
+from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals, load_enriched, prepare_lookups
 from vouchguard.plans.verdicts import judge, meets
 from vouchguard.registry import job
 from vouchguard.sources.loading import load_table, load_tables
@@ -96,7 +95,7 @@ def self_referrals(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     key = ["referrer_id", "referee_phone"]
     own = lookup_join(tables["user_referrals"], own_phones, key, spread_by="referral_id", how="inner")
-    return judge(enrich_referrals(store(own), clean_tables(tables))).selectExpr(
+    return judge(enrich_referrals(store(own), prepare_lookups(tables))).selectExpr(
         "referral_id",
         "referrer_id",
         "matching_record_id = referrer_record_id AS in_first_record",
@@ -117,7 +116,7 @@ def referral_velocity(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def missing_transaction_candidates(spark: SparkSession, input_dir: str, within_hours: int = 24) -> DataFrame:
     """For referrals without a transaction id, the unclaimed payment that followed soonest at the referrer's club."""
-    tables = clean_tables(load_tables(spark, input_dir, ["user_referrals", "user_logs", "paid_transactions"]))
+    tables = prepare_lookups(load_tables(spark, input_dir, ["user_referrals", "user_logs", "paid_transactions"]))
     referrals = tables["user_referrals"]
     clubs = tables["user_logs"].selectExpr("user_id AS referrer_id", "homeclub")
     without_id = referrals.where("transaction_id IS NULL")

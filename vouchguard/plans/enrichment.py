@@ -5,7 +5,7 @@ names its own placeholders. Club names keep their case. Ids and times never get
 an invented one would sway the rules.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from vouchguard.functions.parsing import parse_id
 from vouchguard.functions.times import known_zone, local_clock
 from vouchguard.operators.cleaning import capitalise
 from vouchguard.operators.joins import Lookup, enrich
-from vouchguard.plans.cleaning import clean_tables
+from vouchguard.plans.cleaning import clean_tables, is_grant
 from vouchguard.registry import job
 from vouchguard.sources.loading import Tables, load_tables
 
@@ -112,8 +112,8 @@ def status_lookup(statuses: DataFrame) -> Lookup:
 
 # In joining order: the large lookups that add the least width first, so that shuffled rows stay narrow.
 _LOOKUPS = {
-    "lead_log": _lead_lookup,
     "user_referral_logs": _grant_lookup,
+    "lead_log": _lead_lookup,
     "paid_transactions": _payment_lookup,
     "user_logs": _referrer_lookup,
     "referral_rewards": _reward_lookup,
@@ -126,8 +126,18 @@ def referred_lead() -> Column:
     return F.when(F.col("referral_source") == LEAD_SOURCE, F.col("referee_id"))
 
 
-def enrich_referrals(referrals: DataFrame, cleaned: Tables) -> DataFrame:
-    """Join whichever cleaned sources are given onto the referrals. Times stay UTC instants."""
+def prepare_lookups(tables: Tables) -> Tables:
+    """Clean the loaded sources for :func:`enrich_referrals`, which needs only the grants of the large reward log."""
+    if "user_referral_logs" in tables:
+        tables = {**tables, "user_referral_logs": tables["user_referral_logs"].where(is_grant())}
+    return clean_tables(tables)
+
+
+def enrich_referrals(referrals: DataFrame, cleaned: Tables, extra: Sequence[Lookup] = ()) -> DataFrame:
+    """Join whichever cleaned sources are given onto the referrals. Times stay UTC instants.
+
+    The ``extra`` lookups are joined first. If the last is by referral_id, it shares the grants' shuffle.
+    """
     fixed_categories = F.create_map(*(F.lit(text) for pair in SOURCE_CATEGORIES.items() for text in pair))
     keyed = referrals.withColumns(
         {
@@ -138,7 +148,7 @@ def enrich_referrals(referrals: DataFrame, cleaned: Tables) -> DataFrame:
         }
     )
     lookups = [lookup(cleaned[name]) for name, lookup in _LOOKUPS.items() if name in cleaned]
-    joined = enrich(capitalise(keyed, ["referral_source", "referee_name"]), lookups, fact_key="referral_id")
+    joined = enrich(capitalise(keyed, ["referral_source", "referee_name"]), [*extra, *lookups], fact_key="referral_id")
     if "lead_log" not in cleaned:
         return joined
     return joined.withColumn("referral_source_category", F.coalesce("fixed_category", "lead_category"))
@@ -147,7 +157,7 @@ def enrich_referrals(referrals: DataFrame, cleaned: Tables) -> DataFrame:
 def load_enriched(spark: SparkSession, input_dir: str, sources: Collection[str]) -> DataFrame:
     """The referrals of an input folder, joined with the named sources."""
     tables = load_tables(spark, input_dir, ["user_referrals", *sources])
-    return enrich_referrals(tables["user_referrals"], clean_tables(tables))
+    return enrich_referrals(tables["user_referrals"], prepare_lookups(tables))
 
 
 def local_time(name: str) -> Column:

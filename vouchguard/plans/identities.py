@@ -11,6 +11,10 @@ Family and front-desk numbers and common names therefore tie nobody by themselve
 a person, and no two records are ever compared with each other.
 """
 
+import re
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +31,19 @@ _NON_NAMES = ("", "a n", "na", "nan", "none", "null", "unknown")
 _MAX_PHONES_PER_NAME = 2
 
 
+@cache
+def _base_letters() -> dict[str, str]:
+    """Each small Latin letter with an accent, stroke or hook, and the plain letter that Unicode names it after."""
+    letters = map(chr, range(0xC0, 0x1F00))
+    matches = {letter: re.match(r"LATIN SMALL LETTER (\w) WITH ", unicodedata.name(letter, "")) for letter in letters}
+    return {letter: match[1].lower() for letter, match in matches.items() if match}
+
+
 def name_key(name: Column | str) -> Column:
     """A name without regard to case, accents, punctuation and the order of its words; null for a non-name."""
-    # Under this collation, letters that differ only in case or accents are the same.
-    letters = F.collate(F.regexp_replace(F.lower(name), r"['’\p{M}]", ""), "UNICODE_CI_AI")
-    alphabet = F.lit("abcdefghijklmnopqrstuvwxyz")
-    unaccented = F.collate(F.call_function("translate", letters, alphabet, alphabet), "UTF8_BINARY")
-    plain = F.when(F.octet_length(name) > F.length(name), unaccented).otherwise(F.replace(F.lower(name), F.lit("'")))
+    bases, lowered = _base_letters(), F.lower(name)
+    unaccented = F.translate(F.regexp_replace(lowered, r"['’\p{M}]", ""), "".join(bases), "".join(bases.values()))
+    plain = F.when(F.octet_length(name) > F.length(name), unaccented).otherwise(F.replace(lowered, F.lit("'")))
     key = F.array_join(F.sort_array(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)), " ")
     return F.when(~key.isin(*_NON_NAMES), key)
 

@@ -4,6 +4,8 @@ People who share a phone or a payment are linked through that value and never pa
 front-desk number with millions of referrals adds only as many edges.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,13 @@ def _load_members(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _load_member_referrals(spark: SparkSession, input_dir: str, members: DataFrame) -> DataFrame:
-    """The referrals that a member made of some phone, with that member's ``referrer_phone``."""
-    referrals = load_table(spark, input_dir, "user_referrals").where("referee_phone IS NOT NULL")
-    referrers = members.toDF("referrer_id", "referrer_phone")
-    return lookup_join(referrals, referrers, ["referrer_id"], spread_by="referral_id", how="inner")
+    """The referrals that a member made of a member's phone, with the referrer's own ``referrer_phone``."""
+    referrals = load_table(spark, input_dir, "user_referrals")
+    join = partial(lookup_join, spread_by="referral_id", key_source=referrals)
+    # Few referees are members, so this join comes first.
+    phones = members.selectExpr("phone_number AS referee_phone").distinct()
+    of_members = join(referrals, phones, ["referee_phone"], how="left_semi")
+    return join(of_members, members.toDF("referrer_id", "referrer_phone"), ["referrer_id"], how="inner")
 
 
 @job

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.plans.profiles import PROFILES_FOLDER, profile_source_tables
-from vouchguard.plans.report import REPORT_NAME, referral_audit_report
+from vouchguard.plans.report import REPORT_FILE, REPORT_NAME, referral_audit_report, report_csv_file
 from vouchguard.registry import job
 from vouchguard.sources.csv_files import read_csv_text
 from vouchguard.workspace import fresh_folder
@@ -17,25 +17,31 @@ def _count_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("column_count", F.lit(len(published.columns)))
 
 
-def _count_report(spark: SparkSession, folder: str) -> DataFrame:
-    published = read_csv_text(spark, folder)
+def _count_report(spark: SparkSession, path: str) -> DataFrame:
+    published = read_csv_text(spark, path)
     counts = published.select(F.lit(REPORT_NAME).alias("output_name"), F.count("*").alias("row_count"))
     return counts.withColumn("column_count", F.lit(len(published.columns)))
 
 
 @job
 def profile_then_audit_run(
-    spark: SparkSession, input_dir: str, profile_dir: str | None = None, report_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    profile_dir: str | None = None,
+    report_dir: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Publish the profiles and then the audit report, and tell what each of the nine outputs holds.
 
-    The audit doesn't start if profiling fails. Each step replaces its outputs whole, so a run that was
-    stopped is simply started again.
+    The report is a folder of ordered parts, or with ``single_file`` the file audit_report.csv. The audit
+    doesn't start if profiling fails. Each step replaces its outputs whole, so a run that was stopped is
+    simply started again.
     """
     profile_dir, report_dir = profile_dir or fresh_folder(spark), report_dir or fresh_folder(spark)
+    audit, report_name = (report_csv_file, REPORT_FILE) if single_file else (referral_audit_report, REPORT_NAME)
     profile_source_tables(spark, input_dir, profile_dir)
-    referral_audit_report(spark, input_dir, report_dir)
+    audit(spark, input_dir, report_dir)
 
     profiles = _count_profiles(spark, f"{profile_dir}/{PROFILES_FOLDER}").withColumn("step", F.lit(1))
-    report = _count_report(spark, f"{report_dir}/{REPORT_NAME}").withColumn("step", F.lit(2))
+    report = _count_report(spark, f"{report_dir}/{report_name}").withColumn("step", F.lit(2))
     return profiles.unionByName(report).select("output_name", "step", "row_count", "column_count")

@@ -10,8 +10,8 @@ from vouchguard.functions.times import known_zone
 from vouchguard.operators.dependencies import conflicting_values, functional_dependencies, inclusion_dependencies
 from vouchguard.operators.joins import check_joins, lookup_join, union_all
 from vouchguard.operators.skew import reusable
-from vouchguard.plans.cleaning import LOOKUP_KEYS, clean_tables
-from vouchguard.plans.enrichment import LEAD_SOURCE, SOURCE_CATEGORIES, enrich_referrals
+from vouchguard.plans.cleaning import LOOKUP_KEYS
+from vouchguard.plans.enrichment import LEAD_SOURCE, SOURCE_CATEGORIES, enrich_referrals, prepare_lookups
 from vouchguard.registry import job
 from vouchguard.sources.catalog import key_column
 from vouchguard.sources.loading import load_table, load_tables
@@ -34,7 +34,7 @@ def referral_validation(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     output_dir = output_dir or fresh_folder(spark)
     tables = load_tables(spark, input_dir, ["user_referrals", "referral_rewards", "user_referral_statuses"])
-    enriched = enrich_referrals(tables["user_referrals"].withColumn("loaded", F.struct("*")), clean_tables(tables))
+    enriched = enrich_referrals(tables["user_referrals"].withColumn("loaded", F.struct("*")), prepare_lookups(tables))
     source = F.col("loaded.referral_source")
     checks = {
         "missing_time": F.isnull("referral_at") | F.isnull("updated_at"),

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.functions.times import month_label, utc_date
-from vouchguard.operators.joins import lookup_join
+from vouchguard.operators.joins import Lookup
 from vouchguard.operators.numbering import Numbered, number_rows
 from vouchguard.operators.rules import RuleSet
-from vouchguard.plans.cleaning import clean_tables
-from vouchguard.plans.enrichment import enrich_referrals, with_local_times
+from vouchguard.plans.enrichment import enrich_referrals, prepare_lookups, with_local_times
 from vouchguard.plans.verdicts import REWARD_RULES, is_invalid, judge
 from vouchguard.registry import job
 from vouchguard.sources.catalog import SOURCES
@@ -25,6 +24,7 @@ from vouchguard.workspace import fresh_folder, output_path
 log = logging.getLogger(__name__)
 
 REPORT_NAME = "audit_report"
+REPORT_FILE = f"{REPORT_NAME}.csv"
 REPORT_NUMBER = "referral_details_id"
 
 # The columns that follow the number, in their established order.
@@ -54,11 +54,9 @@ REPORT_COLUMNS = (
 )
 
 
-def report_rows(
-    referrals: DataFrame, cleaned: Tables, keep: Sequence[str] = (), rules: RuleSet = REWARD_RULES
-) -> DataFrame:
-    """The unnumbered report rows of any referrals, followed by their columns named in ``keep``."""
-    return with_local_times(judge(enrich_referrals(referrals, cleaned), rules)).select(*REPORT_COLUMNS, *keep)
+def report_rows(referrals: DataFrame, cleaned: Tables, rules: RuleSet = REWARD_RULES) -> DataFrame:
+    """The unnumbered report rows of any referrals."""
+    return with_local_times(judge(enrich_referrals(referrals, cleaned), rules)).select(*REPORT_COLUMNS)
 
 
 def report_numbers(referrals: DataFrame, start: int = 1) -> DataFrame:
@@ -67,14 +65,15 @@ def report_numbers(referrals: DataFrame, start: int = 1) -> DataFrame:
     return numbered.rows.select("referral_id", REPORT_NUMBER)
 
 
-def with_numbers(rows: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Put each referral's number in front of its row, for reports whose rows may lie in any order."""
-    return lookup_join(rows, numbers, ["referral_id"], spread_by="referral_id").select(REPORT_NUMBER, *rows.columns)
+def numbered_rows(referrals: DataFrame, cleaned: Tables, numbers: DataFrame, *carried: str) -> DataFrame:
+    """Report rows in any order, with the given numbers in front and the referrals' ``carried`` columns behind."""
+    enriched = enrich_referrals(referrals, cleaned, [Lookup(numbers, "referral_id")])
+    return with_local_times(judge(enriched)).select(REPORT_NUMBER, *REPORT_COLUMNS, *carried)
 
 
 def build_report(tables: Tables, rules: RuleSet = REWARD_RULES) -> Numbered:
     """The whole audit of the seven loaded sources, numbered and in order."""
-    rows = report_rows(tables["user_referrals"], clean_tables(tables), rules=rules)
+    rows = report_rows(tables["user_referrals"], prepare_lookups(tables), rules=rules)
     return number_rows(rows, ["referral_id"], REPORT_NUMBER)
 
 
@@ -111,7 +110,7 @@ def report_csv_file(spark: SparkSession, input_dir: str, output_dir: str | None
     report = build_report(load_tables(spark, input_dir, SOURCES))
     header = ",".join(report.rows.columns)
     records = csv_records(report.rows, REPORT_NUMBER)
-    path = output_path(spark, output_dir, f"{REPORT_NAME}.csv")
+    path = output_path(spark, output_dir, REPORT_FILE)
     write_single_file(records.select("record_text"), header, path)
     log.info("Wrote %d report rows to %s", report.total, path)
     return literal_table(spark, [(0, header)], records.schema).unionByName(records)
@@ -123,7 +122,7 @@ def _report_by_month(tables: Tables, settled: Sequence[str]) -> DataFrame:
     # The local day is known only after the join with the members, but is at most one off the UTC day.
     earliest, latest = (month_label(F.date_add(utc_date("referral_at"), days)) for days in (-1, 1))
     due = referrals.where(~(earliest.isin(settled) & latest.isin(settled)))
-    report = with_numbers(report_rows(due, clean_tables(tables)), report_numbers(referrals))
+    report = numbered_rows(due, prepare_lookups(tables), report_numbers(referrals))
     return report.withColumn("report_month", month_label(F.col("referral_at")))
 
 

@@ -14,9 +14,9 @@ from vouchguard.operators.dedupe import keep_last
 from vouchguard.operators.joins import enrich, lookup_join
 from vouchguard.operators.scans import Scan, next_row, previous_row, running_count, within_groups
 from vouchguard.operators.temporal import as_of_join
-from vouchguard.plans.cleaning import clean_tables, is_grant
-from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals, status_lookup
-from vouchguard.plans.report import REPORT_COLUMNS, REPORT_NUMBER, report_numbers, report_rows, with_numbers
+from vouchguard.plans.cleaning import is_grant
+from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals, prepare_lookups, status_lookup
+from vouchguard.plans.report import REPORT_COLUMNS, REPORT_NUMBER, numbered_rows, report_numbers
 from vouchguard.plans.verdicts import is_successful, judge
 from vouchguard.registry import job
 from vouchguard.sources.catalog import SOURCES
@@ -91,15 +91,14 @@ class StoredReport:
 
     def __init__(self, spark: SparkSession, path: str, tables: Tables) -> None:
         """Open the table, auditing all of ``user_referrals`` first if it is new."""
-        self._cleaned = clean_tables(tables)
+        self._cleaned = prepare_lookups(tables)
         self._table = KeyedTable(spark, path, ["referral_id"])
         if not self._table.has(0):
             referrals = tables["user_referrals"]
             self._table.commit(0, self._judge(as_originals(referrals), report_numbers(referrals)))
 
     def _judge(self, versions: DataFrame, numbers: DataFrame) -> DataFrame:
-        versioned = versions.withColumn("version", F.struct(*VERSION))
-        return with_numbers(report_rows(versioned, self._cleaned, keep=["version"]), numbers)
+        return numbered_rows(versions.withColumn("version", F.struct(*VERSION)), self._cleaned, numbers, "version")
 
     def refresh(self, updates: DataFrame) -> None:
         """Judge the referrals that the updates change or add. New ones are numbered after all others."""
@@ -150,7 +149,7 @@ def audit_verdict_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = load_tables(spark, input_dir, [*VERSIONED_TABLES, *RULE_SOURCES])
     changes = store(winning_updates(as_originals(tables["user_referrals"]), tables["referral_updates"]))
     before = changes.where("replaced IS NOT NULL").select("referral_id", "replaced.*")
-    judged = judge(enrich_referrals(before.unionByName(changes.drop("replaced")), clean_tables(tables)))
+    judged = judge(enrich_referrals(before.unionByName(changes.drop("replaced")), prepare_lookups(tables)))
     verdicts = judged.groupBy("referral_id").agg(
         *(
             F.max(F.when(is_side, F.col(source))).alias(f"{side}_{name}")

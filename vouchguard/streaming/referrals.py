@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from vouchguard.functions.times import DAY, utc_month
 from vouchguard.operators.joins import enrich, lookup_join, union_all
 from vouchguard.operators.skew import is_small, reusable
-from vouchguard.plans.cleaning import LOOKUP_KEYS, clean_tables
-from vouchguard.plans.enrichment import status_lookup
+from vouchguard.plans.cleaning import LOOKUP_KEYS
+from vouchguard.plans.enrichment import prepare_lookups, status_lookup
 from vouchguard.plans.report import report_rows
 from vouchguard.plans.updates import VERSION, as_originals, winning_updates
 from vouchguard.registry import job
 from vouchguard.sources.loading import load_tables
 from vouchguard.sources.tables import BatchTable, KeyedTable, literal_table
-from vouchguard.streaming.runner import run_into, run_stream, stream_table
+from vouchguard.streaming.runner import bound_lateness, run_into, run_stream, stream_table
 from vouchguard.workspace import output_path, run_together
 
 
@@ -26,7 +26,7 @@ def stream_referral_audit(spark: SparkSession, input_dir: str, output_dir: str |
     The other six sources are cleaned once at the start and stand still until the job is started again.
     """
     folder = output_path(spark, output_dir, "live_report")
-    cleaned = clean_tables(load_tables(spark, input_dir, LOOKUP_KEYS))
+    cleaned = prepare_lookups(load_tables(spark, input_dir, LOOKUP_KEYS))
     stored = run_together(spark, [partial(reusable, rows) for rows in cleaned.values()])
     standing = dict(zip(cleaned, stored, strict=True))
     referrals = stream_table(spark, input_dir, "user_referrals")
@@ -46,7 +46,8 @@ def stream_referrer_burst_alerts(
     folder = output_path(spark, output_dir, "burst_alerts")
     changes = (
         stream_table(spark, input_dir, "user_referrals")
-        .where("referrer_id IS NOT NULL")
+        .where("referrer_id IS NOT NULL AND referral_at IS NOT NULL")
+        .transform(bound_lateness, "referral_at")
         .groupBy("referrer_id", F.window("referral_at", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("referrals"), F.min("referral_at").alias("first"), F.max("referral_at").alias("last"))
         .where(F.col("referrals") >= min_referrals)

@@ -13,7 +13,7 @@ from vouchguard.plans.enrichment import load_enriched
 from vouchguard.plans.verdicts import is_successful
 from vouchguard.registry import job
 from vouchguard.sources.tables import BatchTable, KeyedTable
-from vouchguard.streaming.runner import run_into, stream_table
+from vouchguard.streaming.runner import bound_lateness, run_into, stream_table
 from vouchguard.workspace import output_path, scratch
 
 _BEFORE_ALL_TIME = -(2**62)
@@ -38,8 +38,8 @@ def _id_bitmaps(entries: DataFrame, counted: Mapping[str, Column]) -> DataFrame:
     """
     own_bit = F.expr("shiftleft(1L, CAST(id & 63 AS INT))")
     bitmaps = [F.bit_or(F.when(condition, own_bit).otherwise(0)).alias(name) for name, condition in counted.items()]
-    hour, run = slot_start("created_at", HOUR), F.shiftright("id", 6)
-    return entries.groupBy(hour.alias("hour_start"), run.alias("id_run")).agg(*bitmaps)
+    in_hours = bound_lateness(entries.withColumn("hour_start", slot_start("created_at", HOUR)), "hour_start")
+    return in_hours.groupBy("hour_start", F.shiftright("id", 6).alias("id_run")).agg(*bitmaps)
 
 
 @job

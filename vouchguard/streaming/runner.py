@@ -1,6 +1,6 @@
 """Read tables as streams and run a handler on each micro-batch, exactly once in effect.
 
-No job here sets a watermark: rows count however late they are, so state is never dropped and is kept
+Rows count however late they are, unless the session bounds that. State therefore grows, and is kept
 in RocksDB rather than on the heap. Handlers commit to stored tables under the micro-batch's number,
 which makes the replay after a stop harmless.
 """
@@ -23,6 +23,9 @@ FILES_PER_BATCH_SETTING = "spark.vouchguard.stream.filesPerBatch"
 # An interval such as "1 minute" keeps a job running. Unset, it ends when the waiting files are done.
 INTERVAL_SETTING = "spark.vouchguard.stream.interval"
 
+# A delay such as "45 days" lets the jobs that count per period forget older periods, and ignore later rows.
+MAX_LATENESS_SETTING = "spark.vouchguard.stream.maxLateness"
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,6 +52,12 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return normalize_nulls(stream_reader(spark).schema(declared_schema(name)).parquet(f"{folder}/{name}.{{parquet}}"))
 
 
+def bound_lateness(stream: DataFrame, time: str) -> DataFrame:
+    """Put a watermark on the column ``time`` if the session says how late rows can be."""
+    delay = stream.sparkSession.conf.get(MAX_LATENESS_SETTING, None)
+    return stream.withWatermark(time, delay) if delay else stream
+
+
 def run_stream(stream: DataFrame, folder: str, handler: Handler) -> None:
     """Call the handler with the new or changed rows of each micro-batch, going on from ``<folder>/progress``."""
     spark = stream.sparkSession
