@@ -114,6 +114,13 @@ def test_five_different_rows_use_five_segments_despite_a_constant_feature(spark,
     assert sorted(row[-1] for row in segments) == [0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("different", [1, 3])
+def test_fewer_different_rows_than_segments_get_one_each(spark, tmp_path, different):
+    rows = spark.range(30).selectExpr(f"double(id % {different}) AS varied", "0.3D AS constant")
+    segments = rows_of(segment(rows, ["varied", "constant"], 5, str(tmp_path)).distinct())
+    assert sorted(row[-1] for row in segments) == list(range(different))
+
+
 def test_anomaly_scores_are_mahalanobis_distances(spark, sample_dir, behaviour):
     centred = (behaviour - behaviour.mean()).to_numpy()
     expected = (centred @ np.linalg.pinv(behaviour.cov(ddof=0)) * centred).sum(axis=1)

@@ -164,6 +164,6 @@ def test_the_command_line_wants_to_know_where_to_publish(capsys):
     assert "required: --output-dir" in capsys.readouterr().err
 
 
-def test_the_help_lists_every_job():
-    listing = build_parser().format_help()
-    assert all(name in listing for name in all_jobs())
+def test_the_help_and_the_readme_list_every_job():
+    for listing in (build_parser().format_help(), (Path(__file__).parents[1] / "README.md").read_text()):
+        assert all(name in listing for name in all_jobs())

@@ -49,6 +49,17 @@ def test_a_large_csv_file_without_line_breaks_can_be_split(spark, tmp_path):
     assert rows_of(rewards.select("id")) == [(number,) for number in range(5000)]
 
 
+@pytest.mark.parametrize(("odd_one", "is_split"), [('a ""quote""', True), ("two\nlines", False), ("a\rb", False)])
+def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, odd_one, is_split):
+    texts = ["plain"] * 2000 + [odd_one] + ["plain"] * 100
+    records = "".join(f'{number},"{text}"\n' for number, text in enumerate(texts))
+    (tmp_path / "referral_rewards.csv").write_bytes(f"id,reward_value\n{records}".encode())
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
+    rewards = load_table(session, str(tmp_path), "referral_rewards")
+    assert (rewards.rdd.getNumPartitions() > 1) == is_split
+    assert rows_of(rewards.select("id", "reward_value")) == list(enumerate(text.replace('""', '"') for text in texts))
+
+
 def test_missing_tables_are_named(spark, awkward_dir, caplog):
     with pytest.raises(MissingSourceError, match="absent, gone$"):
         load_tables(spark, awkward_dir, ["gone", "user_logs", "absent"])

@@ -17,6 +17,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes`` in bytes: how much of a file one task should read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def hadoop_settings(spark: SparkSession) -> JavaObject:
     """The Hadoop configuration with which the session reads and writes files."""
     return spark._jsparkSession.sessionState().newHadoopConf()

@@ -73,7 +73,10 @@ def segment(rows: DataFrame, features: Sequence[str], count: int, folder: str) -
     if points.isEmpty():
         return rows.withColumn("segment", F.lit(0))
 
-    kmeans = KMeans(k=count, weightCol="count", predictionCol="segment", initSteps=count, maxIter=100, tol=1e-3)
+    # Spark's block solver fails if there are fewer different points than segments.
+    kmeans = KMeans(
+        k=count, weightCol="count", predictionCol="segment", solver="row", initSteps=count, maxIter=100, tol=1e-3
+    )
     models = run_together(spark, [partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(_KMEANS_STARTS)])
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = np.transpose(best.clusterCenters())

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from vouchguard.operators.cleaning import Placeholder, fill_placeholders
 from vouchguard.operators.skew import HotKeys, find_hot_keys, is_small
 from vouchguard.sources.tables import literal_table
+from vouchguard.workspace import run_together
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -93,9 +94,10 @@ def lookup_join(
 
 def enrich(facts: DataFrame, lookups: Sequence[Lookup], fact_key: str) -> DataFrame:
     """Left-join each lookup to the facts and fill in its placeholders; every fact stays one row."""
+    choices = [partial(choose_join, facts, lookup.table, [lookup.on], spread_by=fact_key) for lookup in lookups]
     joined = facts
-    for lookup in lookups:
-        joined = lookup_join(joined, lookup.table, [lookup.on], spread_by=fact_key, key_source=facts)
+    for lookup, join in zip(lookups, run_together(facts.sparkSession, choices), strict=True):
+        joined = join(joined, lookup.table)
     return fill_placeholders(joined, {name: value for item in lookups for name, value in item.placeholders.items()})
 
 

@@ -168,7 +168,8 @@ def estimate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def top_text_values(tables: Mapping[str, DataFrame], count: int = SAMPLE_SIZE) -> DataFrame:
     """The most frequent values of every text column, with their share of its filled cells."""
     cells = _cells_without_markers(tables, text_only=True)
-    ranked = _column_summaries(cells, count).select("column_no", "filled_count", F.inline("top")).selectExpr(
+    tops = _column_summaries(cells, count).select("column_no", "filled_count", F.inline("top"))
+    ranked = tops.selectExpr(
         "column_no",
         "value_rank",
         "cell.text AS value",

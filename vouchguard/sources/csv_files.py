@@ -1,5 +1,6 @@
 """CSV tables with headers, read and written without losing a character."""
 
+import logging
 import posixpath
 import shutil
 from collections.abc import Mapping, Sequence
@@ -12,11 +13,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vouchguard.functions.rendering import boolean_text, clock_text, csv_record
 from vouchguard.functions.sqltext import identifier
+from vouchguard.jvm import split_bytes
 from vouchguard.sources.files import FileStore
 
-# Set to false if no field holds a line break: Spark can then split one large file among many tasks.
+log = logging.getLogger(__name__)
+
+# Whether fields may hold line breaks, which keeps Spark from splitting a file. Unset, large files are searched.
 MULTILINE_SETTING = "spark.vouchguard.csv.multiLine"
 
+# A file is large if it would fill more than so many tasks. Below that, the search costs more than it saves.
+_LARGE_FILE_SPLITS = 4
+
 # Quotes are doubled inside quoted fields, a backslash is plain text, and spaces belong to the value.
 _DIALECT = {
     "header": True,
@@ -35,23 +42,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     fit its type becomes null and its row stays. A file with another header fails the read: files
     whose headers drift are the work of :mod:`vouchguard.sources.csv_lines`.
     """
+    reader = _reader(spark, path)
     if schema is None:
-        return _reader(spark).csv(path, inferSchema=True)
-    header = read_csv_text(spark, path).columns
+        return reader.csv(path, inferSchema=True)
+    header = reader.csv(path).columns
     layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
-    return _reader(spark).csv(path, schema=layout).to(schema)
+    return reader.csv(path, schema=layout).to(schema)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that share a header, with every column as text."""
-    return _reader(spark).csv(path)
+    return _reader(spark, path).csv(path)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    multiline = spark.conf.get(MULTILINE_SETTING, "true")
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    multiline = spark.conf.get(MULTILINE_SETTING, None) or _reads_files_whole(spark, path)
     return spark.read.options(**_DIALECT, mode="PERMISSIVE", enforceSchema=False, multiLine=multiline)
 
 
+def _reads_files_whole(spark: SparkSession, path: str) -> bool:
+    """Whether each file goes to one task: because all are small, or because a record spans lines."""
+    if max(FileStore(spark, path).listing(path).values(), default=0) <= _LARGE_FILE_SPLITS * split_bytes(spark):
+        return True
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    if open_quotes.isEmpty():
+        return False
+    log.warning("The large files of %s can't be split, since fields hold line breaks; export smaller ones", path)
+    return True
+
+
 def _for_readers(rows: DataFrame) -> DataFrame:
     styles = {"boolean": boolean_text, "timestamp_ntz": lambda clock: clock_text(clock, digits_per_step=3)}
     return rows.withColumns(

@@ -72,10 +72,11 @@ def number_lines(labelled: DataFrame, within: Sequence[str], keep: Keep = store)
     placed = keep(labelled.withColumn("place", F.monotonically_increasing_id()))
     block = [*FILE, "block_start"]
     blocks = placed.groupBy(*block).agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
-    counted = scan(blocks, within, [name for name in block if name not in within], through=running_sum(F.col("lines")))
+    order = [name for name in block if name not in within]
+    counted = scan(reusable(blocks, keep), within, order, through=running_sum(F.col("lines")))
     shifts = counted.select(*block, F.expr("through - lines + 1 - first_place AS shift"))
     shifted = lookup_join(placed, shifts, block, spread_by="place")
-    return keep(shifted.select(F.expr("place + shift AS line_id"), *FILE, "line_text"))
+    return shifted.select(F.expr("place + shift AS line_id"), *FILE, "line_text")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
