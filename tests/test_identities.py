@@ -1,10 +1,15 @@
 """Identity resolution on people who are made up for the test."""
 
 from collections import defaultdict
+from itertools import combinations
+from typing import NamedTuple
+
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_sql, write_tables
 from vouchguard.plans.cleaning_sql import CLEANED
 from vouchguard.plans.identities import name_key, resolve_referee_identities
+from vouchguard.sources.loading import load_tables
 
 # Referral id, name, phone and the lead that the referral names. Ids start with the true person.
 REFEREES = [
@@ -54,6 +59,53 @@ def test_people_are_linked_and_shared_numbers_link_nobody(either_spark, tmp_path
     assert all(records == len(found[person_id]) for _, _, person_id, records in resolved)
 
 
+class Sighting(NamedTuple):
+    record: str
+    name: str | None = None
+    phone: str | None = None
+    lead: str | None = None
+
+
+def sightings_in(tables):
+    def contacts(table, record_id, name, phone, *others):
+        return rows_of(tables[table].select(record_id, name_key(name), F.trim(phone), *others).dropna(subset=record_id))
+
+    leads = {lead_id for (lead_id,) in rows_of(tables["lead_log"].select("lead_id").dropna())}
+    found = {Sighting(f"lead:{lead_id}", lead=lead_id) for lead_id in leads}
+    for user_id, name, phone in contacts("user_logs", "user_id", "name", "phone_number"):
+        found.add(Sighting(f"member:{user_id}", name, phone))
+    columns = ["referral_id", "referee_name", "referee_phone", "referral_source", "referee_id"]
+    for referral_id, name, phone, source, lead_id in contacts("user_referrals", *columns):
+        known_lead = lead_id if source == "Lead" and lead_id in leads else None
+        found.add(Sighting(f"referee:{referral_id}", name, phone, known_lead))
+    return found
+
+
+def are_one_person(one, other, everyone):
+    same_name, same_phone, same_lead = (own and own == theirs for own, theirs in zip(one[1:], other[1:], strict=True))
+    if same_lead or (same_name and same_phone):
+        return True
+    if not (same_name or same_phone):
+        return False
+    alike = [seen for seen in everyone if (seen.name == one.name if same_name else seen.phone == one.phone)]
+    if len({seen.record for seen in alike if seen.record.startswith("member:")}) > 1:
+        return False
+    if same_name:
+        return len({seen.phone for seen in alike} - {None}) <= 2
+    return len({seen.name for seen in alike if seen.record.startswith("referee:")} - {None}) <= 1
+
+
+def test_persons_are_those_that_comparing_all_pairs_finds(spark, awkward_dir):
+    everyone = sightings_in(load_tables(spark, awkward_dir, ["user_referrals", "user_logs", "lead_log"]))
+    persons = {seen.record: {seen.record} for seen in everyone}
+    for one, other in combinations(everyone, 2):
+        if other.record not in persons[one.record] and are_one_person(one, other, everyone):
+            merged = persons[one.record] | persons[other.record]
+            persons.update(dict.fromkeys(merged, merged))
+    expected = [(*record.split(":"), min(person), len(person)) for record, person in persons.items()]
+    assert rows_of(resolve_referee_identities(spark, awkward_dir)) == sorted(expected)
+
+
 def test_every_record_gets_a_person_and_the_front_desk_is_not_one(spark, sample_dir):
     resolved = rows_of(resolve_referee_identities(spark, sample_dir))
     statement = f"""{CLEANED} SELECT 'referee' AS kind, referral_id AS id FROM referrals

@@ -24,7 +24,7 @@ def compare(job, spark, folder):
 @pytest.fixture(scope="module")
 def comparisons(request):
     """Start all selected comparisons side by side, since small jobs spend most of their time in planning."""
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     started = {}
     for item in request.session.items:
         if item.module is request.module:

@@ -85,17 +85,22 @@ def test_later_outcomes_do_not_sway_success_predictions(spark, awkward_dir, tmp_
     assert_same_scores(found.drop("is_successful"), expected.drop("is_successful"))
 
 
-@pytest.fixture(scope="module")
-def behaviour(sample_dir):
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def behaviour(folder):
     statement = f"""{JUDGED}
     SELECT referrer_id, ln(count(*)) AS log_referrals, avg((referral_status = 'Berhasil')::INT) AS success_share,
            avg((num_reward_days > 0)::INT) AS reward_share, avg((NOT is_business_logic_valid)::INT) AS invalid_share
     FROM judged WHERE referrer_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""
-    return run_sql(statement, sample_dir).to_pandas().set_index("referrer_id")
+    return run_sql(statement, folder).to_pandas().set_index("referrer_id")
 
 
-def test_segments_are_tight_and_their_centres_stored(spark, sample_dir, behaviour, tmp_path):
-    found = table_of(learn_referrer_segments(spark, sample_dir, str(tmp_path))).set_index("referrer_id").sort_index()
+def test_segments_are_tight_and_their_centres_stored(spark, folder, behaviour, tmp_path):
+    found = table_of(learn_referrer_segments(spark, folder, str(tmp_path))).set_index("referrer_id").sort_index()
     pd.testing.assert_frame_equal(found[list(FEATURES)], behaviour)
     scaled = (behaviour - behaviour.mean()) / behaviour.std(ddof=0)
     centres = scaled.groupby(found.segment).mean()
@@ -121,10 +126,10 @@ def test_fewer_different_rows_than_segments_get_one_each(spark, tmp_path, differ
     assert sorted(row[-1] for row in segments) == list(range(different))
 
 
-def test_anomaly_scores_are_mahalanobis_distances(spark, sample_dir, behaviour):
+def test_anomaly_scores_are_mahalanobis_distances(spark, folder, behaviour):
     centred = (behaviour - behaviour.mean()).to_numpy()
     expected = (centred @ np.linalg.pinv(behaviour.cov(ddof=0)) * centred).sum(axis=1)
-    assert [score for _, _, score in rows_of(referrer_anomaly_scores(spark, sample_dir))] == pytest.approx(expected)
+    assert [score for _, _, score in rows_of(referrer_anomaly_scores(spark, folder))] == pytest.approx(expected)
 
 
 def test_the_mean_anomaly_score_is_the_rank_of_the_covariance(spark):

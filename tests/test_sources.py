@@ -83,6 +83,7 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
 @pytest.mark.parametrize("earlier_parts", [1, 8])
 @pytest.mark.parametrize("count", [0, 1, 1000])
 def test_one_file_is_put_together_from_many_parts(spark, tmp_path, count, earlier_parts):
+    spark = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2k"})
     path = tmp_path / "with space" / "whole.csv"
     write_single_file(spark.range(0, 5000, 1, earlier_parts).selectExpr("'earlier'"), "old", str(path))
     write_single_file(spark.range(0, count, 1, 13).selectExpr("concat('é', id)"), "größe", str(path))

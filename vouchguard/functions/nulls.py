@@ -22,3 +22,8 @@ def is_marker(name: str) -> Column:
 def without_marker(name: str) -> Column:
     """The named text column with markers turned into nulls and all other values untouched."""
     return F.expr(f"if({_marker_test(name)}, NULL, {identifier(name)})")
+
+
+def without_markers(name: str) -> Column:
+    """The named array of texts with its markers turned into nulls."""
+    return F.expr(f"transform({identifier(name)}, text -> if({_marker_test('text')}, NULL, text))")

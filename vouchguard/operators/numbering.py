@@ -1,6 +1,6 @@
 """Gapless row numbers without a single-partition window."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -21,7 +21,14 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1, in_order: bool = True) -> Numbered:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    start: int = 1,
+    in_order: bool = True,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Numbered:
     """Add a first column ``name`` that counts from ``start`` along ``order``, which must have no ties.
 
     The rows are sorted into ranges and saved, so that every later read sees the same ranges. A row's
@@ -29,9 +36,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     partition, are collected.
 
     With ``in_order`` the result's partitions follow the numbers, ready for an ordered write. Without
-    it the rows are saved by column, which is cheaper to filter and to join.
+    it the rows are saved by column, which is cheaper to filter and to join. ``finish`` is any work on
+    single rows. It is done after the shuffle, whose search for the ranges would otherwise run it twice.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order).transform(finish).sortWithinPartitions(*order)
     save = checkpoint if in_order else store
     placed = save(ranged.withColumn("_place", F.monotonically_increasing_id()))
     sizes = dict(placed.groupBy(F.expr(_PARTITION)).count().collect())

@@ -54,9 +54,14 @@ REPORT_COLUMNS = (
 )
 
 
-def report_rows(referrals: DataFrame, cleaned: Tables, rules: RuleSet = REWARD_RULES) -> DataFrame:
+def _present(enriched: DataFrame, columns: Sequence[str] = REPORT_COLUMNS, rules: RuleSet = REWARD_RULES) -> DataFrame:
+    """Judge enriched referrals on their UTC times, and only then show them in local time."""
+    return with_local_times(judge(enriched, rules)).select(*columns)
+
+
+def report_rows(referrals: DataFrame, cleaned: Tables) -> DataFrame:
     """The unnumbered report rows of any referrals."""
-    return with_local_times(judge(enrich_referrals(referrals, cleaned), rules)).select(*REPORT_COLUMNS)
+    return _present(enrich_referrals(referrals, cleaned))
 
 
 def report_numbers(referrals: DataFrame, start: int = 1) -> DataFrame:
@@ -68,13 +73,13 @@ def report_numbers(referrals: DataFrame, start: int = 1) -> DataFrame:
 def numbered_rows(referrals: DataFrame, cleaned: Tables, numbers: DataFrame, *carried: str) -> DataFrame:
     """Report rows in any order, with the given numbers in front and the referrals' ``carried`` columns behind."""
     enriched = enrich_referrals(referrals, cleaned, [Lookup(numbers, "referral_id")])
-    return with_local_times(judge(enriched)).select(REPORT_NUMBER, *REPORT_COLUMNS, *carried)
+    return _present(enriched, [REPORT_NUMBER, *REPORT_COLUMNS, *carried])
 
 
 def build_report(tables: Tables, rules: RuleSet = REWARD_RULES) -> Numbered:
     """The whole audit of the seven loaded sources, numbered and in order."""
-    rows = report_rows(tables["user_referrals"], prepare_lookups(tables), rules=rules)
-    return number_rows(rows, ["referral_id"], REPORT_NUMBER)
+    enriched = enrich_referrals(tables["user_referrals"], prepare_lookups(tables))
+    return number_rows(enriched, ["referral_id"], REPORT_NUMBER, finish=partial(_present, rules=rules))
 
 
 def publish_report(report: Numbered, output_dir: str) -> DataFrame:

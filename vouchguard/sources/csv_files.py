@@ -150,7 +150,8 @@ def _put_together(spark: SparkSession, files: FileStore, folder: str, sizes: Map
         # The first part grows into the whole file. Renamed by Hadoop, it would take its checksum along.
         Path(mounted, first).rename(f"{mounted}/whole")
         offsets = accumulate(sizes.values())
-        _copy_into(spark, f"{mounted}/whole", [(f"{mounted}/{name}", next(offsets)) for name in others])
+        placed_parts = [(f"{mounted}/{name}", next(offsets)) for name in others]
+        _copy_into(spark, f"{mounted}/whole", placed_parts, tasks=sum(sizes.values()) // split_bytes(spark) + 1)
     elif others:
         files.concatenate(f"{folder}/whole", [f"{folder}/{name}" for name in sizes])
     else:
@@ -158,8 +159,8 @@ def _put_together(spark: SparkSession, files: FileStore, folder: str, sizes: Map
     return f"{folder}/whole"
 
 
-def _copy_into(spark: SparkSession, target: str, placed_parts: Sequence[tuple[str, int]]) -> None:
-    """Copy each part to its offset in the target, in a task of its own. A retry writes the same bytes again."""
+def _copy_into(spark: SparkSession, target: str, placed_parts: Sequence[tuple[str, int]], tasks: int) -> None:
+    """Have tasks copy each part to its offset in the target. A retry writes the same bytes again."""
 
     def copy(placed_part: tuple[str, int]) -> None:
         part, offset = placed_part
@@ -168,4 +169,4 @@ def _copy_into(spark: SparkSession, target: str, placed_parts: Sequence[tuple[st
             shutil.copyfileobj(source, whole)
 
     if placed_parts:
-        spark.sparkContext.parallelize(placed_parts, len(placed_parts)).foreach(copy)
+        spark.sparkContext.parallelize(placed_parts, min(tasks, len(placed_parts))).foreach(copy)

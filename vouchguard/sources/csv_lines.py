@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchguard.functions.nulls import without_marker
+from vouchguard.functions.nulls import without_markers
 from vouchguard.functions.parsing import parse_as, split_csv
 from vouchguard.functions.sqltext import literal
 from vouchguard.operators.joins import lookup_join, union_all
@@ -149,8 +149,7 @@ def parse_lines(lines: DataFrame, sources: Collection[str], keep: Keep = store)
     lines = lines.where(F.col("source_table").isin(*sources))
     slot_types = {slot: SOURCES[source][name] for source in sources for slot, name in _slots(source).items()}
     layouts = _file_layouts(reusable(file_headers(lines), keep), sources, list(slot_types))
-    fields = {slot: F.expr(f"get(fields, get(places, {number}))") for number, slot in enumerate(slot_types)}
-    texts = {f"{slot}_text": without_marker(slot) for slot in slot_types}
+    texts = {f"{slot}_text": F.expr(f"get(fields, get(places, {number}))") for number, slot in enumerate(slot_types)}
     values = {slot: parse_as(F.col(f"{slot}_text"), type_name) for slot, type_name in slot_types.items()}
     # A source's key is its first column.
     key = _by_source({source: f"CAST({next(iter(_slots(source)))} AS STRING)" for source in sources})
@@ -162,8 +161,14 @@ def parse_lines(lines: DataFrame, sources: Collection[str], keep: Keep = store)
         .when(F.expr(is_unreadable), BAD_VALUE)
         .when(F.isnull("key"), MISSING_KEY)
     )
-    parsed = data_lines(lines, layouts).withColumns(fields).withColumns(texts).withColumns(values)
-    return parsed.withColumn("key", key).select(*LINE, "line_text", *slot_types, "key", defect.alias("defect"))
+    return (
+        data_lines(lines, layouts)
+        .withColumn("fields", without_markers("fields"))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("key", key)
+        .select(*LINE, "line_text", *slot_types, "key", defect.alias("defect"))
+    )
 
 
 def typed_rows(parsed: DataFrame, source: str, *others: Column | str) -> DataFrame:
