@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from vouchguard.learning.evidence import EVIDENCE, HELD_OUT_FROM, load_evidence
 from vouchguard.learning.models import fit_and_store, report_quality
-from vouchguard.operators.skew import shuffle_partitions
 from vouchguard.registry import job
 from vouchguard.workspace import output_path
 
@@ -20,6 +19,9 @@ log = logging.getLogger(__name__)
 # Below every real value, so that a tree can split missing evidence off.
 _MISSING = -1e18
 
+# Every task sends histograms for all nodes of the forest, which pays only if it has this many rows.
+_FINDINGS_PER_TASK = 25_000
+
 
 @job
 def learn_fraud_score(
@@ -35,7 +37,8 @@ def learn_fraud_score(
     numbers = {name: F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in EVIDENCE}
     rows = evidence.withColumns({**numbers, "label": F.col("is_fraud").cast("double")})
     training = rows.where("split = 'train'")
-    if training.isEmpty():
+    findings = training.count()
+    if not findings:
         log.warning("No findings before %s to learn from; every fraud score is 0.5", held_out_from)
         return rows.select("referral_id", "split", F.lit(0.5).alias("fraud_score"))
 
@@ -43,7 +46,7 @@ def learn_fraud_score(
     forest = RandomForestRegressor(numTrees=40, maxDepth=6, minInstancesPerNode=5, seed=0, predictionCol="fraud_score")
     stages = Pipeline(stages=[VectorAssembler(inputCols=list(EVIDENCE), outputCol="features"), forest])
     # The forest draws its samples by position, so a fixed layout makes the model repeatable.
-    laid_out = training.repartition(shuffle_partitions(spark), "referral_id").sortWithinPartitions("referral_id")
+    laid_out = training.repartition(findings // _FINDINGS_PER_TASK + 1, "referral_id").sortWithinPartitions("referral_id")
     scored = fit_and_store(stages, laid_out, f"{folder}/model").transform(rows)
     report_quality(scored.where("split = 'test'"), "is_fraud", "fraud_score", f"{folder}/quality")
     return scored.select("referral_id", "split", "fraud_score")

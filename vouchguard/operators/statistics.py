@@ -9,8 +9,6 @@ from vouchguard.operators.joins import lookup_join, union_all
 from vouchguard.operators.scans import group_sum, running_sum, scan
 from vouchguard.operators.skew import reusable
 
-_LOT_BITS = 16
-
 
 def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """Per group, its ``value_count`` and the named percentiles, interpolated linearly between neighbours.
@@ -34,10 +32,12 @@ def stratified_sample(rows: DataFrame, stratum: str, row_id: str, one_in: int, s
     """Draw exactly one in ``one_in`` rows of each non-null stratum, rounded up; add its size and a weight.
 
     Every row gets a ticket by hashing its id with the seed, and the lowest tickets win. Tickets are
-    counted in 65,536 lots per stratum, so only the winning lots are shuffled and each is ranked alone.
+    counted in lots, so only the winning lots are shuffled and each is ranked alone. Both the number of
+    lots and their size grow with the square root of the rows.
     """
     ticketed = reusable(rows).withColumn("_ticket", F.xxhash64(F.lit(seed), row_id))
-    in_lots = ticketed.withColumn("_lot", F.shiftright("_ticket", 64 - _LOT_BITS))
+    lot_bits = ticketed.count().bit_length() // 2 + 1
+    in_lots = ticketed.withColumn("_lot", F.shiftright("_ticket", 64 - lot_bits))
     lots = Window.partitionBy(stratum)
     winning_lots = (
         in_lots.groupBy(stratum, "_lot")
