@@ -46,7 +46,8 @@ def learn_fraud_score(
     forest = RandomForestRegressor(numTrees=40, maxDepth=6, minInstancesPerNode=5, seed=0, predictionCol="fraud_score")
     stages = Pipeline(stages=[VectorAssembler(inputCols=list(EVIDENCE), outputCol="features"), forest])
     # The forest draws its samples by position, so a fixed layout makes the model repeatable.
-    laid_out = training.repartition(findings // _FINDINGS_PER_TASK + 1, "referral_id").sortWithinPartitions("referral_id")
+    tasks = findings // _FINDINGS_PER_TASK + 1
+    laid_out = training.repartition(tasks, "referral_id").sortWithinPartitions("referral_id")
     scored = fit_and_store(stages, laid_out, f"{folder}/model").transform(rows)
     report_quality(scored.where("split = 'test'"), "is_fraud", "fraud_score", f"{folder}/quality")
     return scored.select("referral_id", "split", "fraud_score")
