@@ -21,7 +21,6 @@ AT_SCALE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
     "spark.vouchguard.skew.sampleFraction": "1.0",
-    "spark.vouchguard.graph.edgesPerTask": "100",
 }
 
 _ARROW_TYPES = {

@@ -9,8 +9,7 @@ import pytest
 
 from tests.support import rows_of
 from vouchguard.operators.diffusion import diffuse
-from vouchguard.operators.graph_pieces import components_of_pieces
-from vouchguard.operators.graphs import EDGES_PER_TASK_SETTING, connected_components, strong_components, trace_to_roots
+from vouchguard.operators.graphs import connected_components, strong_components, trace_to_roots
 
 
 def mutual_groups(edges):
@@ -43,26 +42,17 @@ def tangled_edges(seed):
     return [*edges, *pairwise(range(400, 700)), (402, 400), (699, 600)]
 
 
-@pytest.fixture(autouse=True)
-def pieces_stay_within_the_limit(monkeypatch):
-    def checked(edges):
-        limit = int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, "100000"))
-        assert all(size <= limit for _, size in rows_of(edges.groupBy("piece").count()))
-        return components_of_pieces(edges)
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
+    assert rows_of(connected_components(chain).groupBy("component").count().select("count")) == [(20_001,)]
 
-    monkeypatch.setattr("vouchguard.operators.graphs.components_of_pieces", checked)
 
-
-def test_pieces_are_solved_each_by_itself(spark):
-    pieces = {seed: [(f"{seed}:{src}", f"{seed}:{dst}") for src, dst in tangled_edges(seed)] for seed in range(20)}
-    rows = [(seed, *edge) for seed, edges in pieces.items() for edge in edges]
-    found = components_of_pieces(spark.createDataFrame(rows, "piece int, src string, dst string"))
-    assert labelled_groups(found) == set().union(*map(mutual_groups, pieces.values()))
-
-
-def test_a_long_cycle_does_not_exhaust_the_stack(spark):
-    cycle = spark.range(20_000).selectExpr("id AS src", "(id + 1) % 20000 AS dst")
-    assert rows_of(strong_components(cycle).groupBy("component").count()) == [(0, 20_000)]
+def test_many_small_circles_in_a_row_and_a_long_one(spark):
+    circles = [range(first, first + 3) for first in range(0, 600, 3)] + [range(1000, 1200)]
+    edges = [edge for circle in circles for edge in pairwise([*circle, circle[0]])]
+    edges += [(first, first + 3) for first in range(0, 600, 3) if first % 15]
+    components = strong_components(spark.createDataFrame(edges, "src int, dst int"))
+    assert labelled_groups(components) == set(map(frozenset, circles))
 
 
 def test_connected_components(either_spark):

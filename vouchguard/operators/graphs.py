@@ -3,37 +3,29 @@
 Every pass is stored in the shared folder, which cuts its lineage and tells its size to the next one.
 All joins are lookups, so a node with a third of the edges is salted like any hot key. The loops run
 until the result is exact; none has a limit. Edges have the non-null columns ``src`` and ``dst``.
-
-The component algorithms shrink the graph with each pass. Once the rest, or a piece of it, is counted
-and found to fit into a task, that task finishes it: further passes would be all overhead.
 """
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchguard.operators.graph_pieces import components_of_pieces
 from vouchguard.operators.joins import lookup_join, union_all
 from vouchguard.operators.skew import is_small, reusable
 from vouchguard.workspace import Keep, scratch, store
 
-# The most edges that one task may be given to finish by itself.
-EDGES_PER_TASK_SETTING = "spark.vouchguard.graph.edgesPerTask"
-
 _OTHER_END = {"src": "dst", "dst": "src"}
 
 # A step through a broadcast table needs no shuffle, so a pass over a small table takes several.
 _BROADCAST_STEPS = 7
 
+# An order that is kept for further passes finishes off stars, which a new order would only halve.
+_PASSES_PER_ORDER = 3
+
 # Trimming goes on while it removes at least this share of the edges.
 _WORTHWHILE_TRIM = 0.25
 
 
-def _edges_per_task(spark: SparkSession) -> int:
-    return max(int(spark.conf.get(EDGES_PER_TASK_SETTING, "100000")), 1)
-
-
 def _priority(node: str, seed: int) -> Column:
     """A pseudo-random total order of the nodes, so that no numbering of a path makes it slow."""
     return F.struct(F.xxhash64(F.lit(seed), node).alias("ticket"), F.col(node).alias("node"))
@@ -67,17 +59,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours and itself in a random order, which shrinks the graph by a constant factor. The merges
     are then composed from the last to the first.
     """
-    spark = edges.sparkSession
-    with scratch(spark) as keep:
+    with scratch(edges.sparkSession) as keep:
         edges = keep(_undirected(edges, "src", "dst"))
         merges = []
-        # The finishing task gets every edge in both directions.
-        while 2 * edges.count() > _edges_per_task(spark):
-            merges.append(_choose_leaders(edges, len(merges), keep))
+        while not edges.isEmpty():
+            merges.append(_choose_leaders(edges, len(merges) // _PASSES_PER_ORDER, keep))
             edges = keep(_undirected(_label_ends(edges, merges[-1]), "src_label", "dst_label"))
-        components = components_of_pieces(edges.selectExpr("0 AS piece", "stack(2, src, dst, dst, src) AS (src, dst)"))
-        for merged in reversed(merges):
-            components = _follow_leaders(merged, keep(components))
+        components = merges.pop() if merges else edges
+        while merges:
+            components = _follow_leaders(merges.pop(), components)
+            components = keep(components) if merges else components
         return store(components.toDF("node", "component"))
 
 
@@ -144,31 +135,28 @@ def strong_components(edges: DataFrame) -> DataFrame:
     After dead ends are trimmed, every node learns the first node, in a random order, that reaches it
     and the first that it reaches. Where both are the same, that is its component. The nodes of any
     component agree in both, so edges between nodes that don't are cut. The graph falls into pieces,
-    and only the large ones are worked on again.
+    which the next pass works on all at once.
     """
-    spark = edges.sparkSession
-    limit = _edges_per_task(spark)
-    with scratch(spark) as keep:
+    with scratch(edges.sparkSession) as keep:
         edges = edges.select("src", "dst").where("src != dst").distinct()
         found = []
         for seed in count():
-            edges, size = _trim(keep(edges), limit, keep)
-            if size <= limit:
-                return store(union_all([*found, components_of_pieces(edges.withColumn("piece", F.lit(0)))]))
+            edges, size = _trim(keep(edges), keep)
+            if not size:
+                return store(union_all([*found, edges.toDF("node", "component")]))
             uncut = keep(_label_ends(edges, _first_reached(edges, seed, keep)).where("src_label = dst_label"))
             is_settled = F.expr("src_label.upstream = src_label.downstream")
-            settled = uncut.where(is_settled).selectExpr("src AS node", "src_label.upstream AS component")
-            small, edges = _split_off_small_pieces(uncut.where(~is_settled), size, limit, keep)
-            found += [settled.distinct(), components_of_pieces(small)]
+            found.append(uncut.where(is_settled).selectExpr("src AS node", "src_label.upstream AS component").distinct())
+            edges = uncut.where(~is_settled).select("src", "dst")
 
 
-def _trim(edges: DataFrame, limit: int, keep: Keep) -> tuple[DataFrame, int]:
+def _trim(edges: DataFrame, keep: Keep) -> tuple[DataFrame, int]:
     """Drop edges out of nodes that nothing enters and into nodes that nothing leaves, while that pays.
 
     Returns the remaining edges and their number.
     """
     size = edges.count()
-    while size > limit:
+    while size:
         trimmed = edges
         for end, other in _OTHER_END.items():
             passable = edges.select(F.col(other).alias(end)).distinct()
@@ -180,17 +168,6 @@ def _trim(edges: DataFrame, limit: int, keep: Keep) -> tuple[DataFrame, int]:
     return edges, size
 
 
-def _split_off_small_pieces(labelled: DataFrame, size: int, limit: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """Pack up to ``size`` edges by label into pieces; return the edges of those within ``limit``, and the rest."""
-    piece = F.pmod(F.xxhash64("src_label"), F.lit(2 * size // limit))
-    packed = labelled.select("src", "dst", piece.alias("piece"))
-    small = keep(packed.groupBy("piece").count().where(F.col("count") <= limit))
-    return (
-        lookup_join(packed, small, ["piece"], spread_by="src", how="left_semi"),
-        lookup_join(packed, small, ["piece"], spread_by="src", how="left_anti").drop("piece"),
-    )
-
-
 def _first_reached(edges: DataFrame, seed: int, keep: Keep) -> DataFrame:
     """Each node with a struct of the first node ``upstream`` and ``downstream`` of it, itself included.
 

@@ -34,6 +34,10 @@ class FileStore:
         uri = self._system.makeQualified(self._path(path)).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def address(self, path: str) -> str:
+        """A name for a path that holds without Hadoop's settings: absolute, and with a scheme unless it is mounted."""
+        return self.mounted_path(path) or self._system.makeQualified(self._path(path)).toString()
+
     def write(self, path: str, text: str = "") -> None:
         """Write a small file, such as a marker or a header."""
         stream = self._system.create(self._path(path))

@@ -21,6 +21,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Set only within a block of temporary_stages.
 _STAGE_FOLDER_SETTING = "spark.vouchguard.stageFolder"
 
+# Without this, shuffle files stay on the executors' disks until the JVM happens to collect its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
@@ -86,10 +89,13 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
-    """Give a :func:`store` whose copies are removed when the block ends, for the steps of a loop."""
+    """Give a :func:`store` whose copies are removed when the block ends, for the steps of a loop.
+
+    The shuffle files behind a step are released as soon as the step is stored.
+    """
     parent = _application_folder(spark)
     steps = itertools.count()
-    with FileStore(spark, parent).working_folder(parent) as folder:
+    with FileStore(spark, parent).working_folder(parent) as folder, default_settings(spark, _RELEASE_SHUFFLES):
         yield lambda rows, partition_by=(): write_table(rows, f"{folder}/{next(steps)}", partition_by)
 
 
