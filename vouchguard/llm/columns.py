@@ -39,9 +39,11 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(*(F.col(identifier(name)) for name in rows.columns))
 
 
-def locator() -> Column:
+def locator(*others: str) -> Column:
     """A key, never null, that finds a document again and sorts by ``doc_id``, nulls last.
 
-    Only rows with the same id and the same text share it.
+    Only rows that are equal in id, text and the ``others`` share it. It has the type in which it comes
+    back from storage, since a join would otherwise convert it and shuffle the texts a second time.
     """
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    fields = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text", *others))
+    return fields.cast("struct<lacks_id: boolean, doc_id: long, content_hash: long>")

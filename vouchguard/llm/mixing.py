@@ -172,7 +172,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     The same rows and seed give the same mix, however they are partitioned. No text is shuffled.
     """
     tokens = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-    sized = docs.select(locator().alias("locator"), "source", tokens.alias("size"))
+    sized = docs.select(locator("source").alias("locator"), "source", tokens.alias("size"))
     documents = store(sized.withColumn("row_id", F.monotonically_increasing_id()))
     sources = _targets(documents, recipe)
     layout = _lay_out(sources, recipe.block_size)
@@ -193,7 +193,6 @@ def mixed_documents(docs: DataFrame, recipe: Recipe, size: Column | None = None)
     The document at which a source's quota ends comes whole. Rows that are equal in id, text and source
     stand in for each other.
     """
-    key = F.struct("locator", "source").alias("key")
-    uses = store(mix_sources(docs, recipe, size).pieces.where("doc_offset = 0").select(key, "row_id"))
-    rows = docs.select(whole_row(docs).alias("row"), locator().alias("locator"), "source").select(key, "row")
-    return lookup_join(uses, rows.dropDuplicates(["key"]), ["key"], spread_by="row_id", how="inner").select("row.*")
+    uses = store(mix_sources(docs, recipe, size).pieces.where("doc_offset = 0").select("locator", "row_id"))
+    once = docs.select(locator("source").alias("locator"), whole_row(docs).alias("row")).dropDuplicates(["locator"])
+    return lookup_join(uses, once, ["locator"], spread_by="row_id", how="inner").select("row.*")

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchguard.llm.arrays import as_binary, as_bytes, scramble, slices
+from vouchguard.llm.arrays import as_binary, scramble, slices
 from vouchguard.llm.columns import locator, whole_row, whole_text
-from vouchguard.llm.shingles import ShingleSets, band_keys, min_max_signatures, overlaps, shingle_sets
+from vouchguard.llm.shingles import band_keys, min_max_signatures, overlaps, shingle_sets
 from vouchguard.operators.graphs import connected_components
 from vouchguard.operators.joins import lookup_join
 from vouchguard.workspace import Keep, scratch, store
@@ -93,24 +93,18 @@ def _neighbourhoods(nodes: DataFrame, tile_size: int, keep: Keep) -> DataFrame:
     return keep(lookup_join(members, keep(sizes), ["leader"], spread_by="node").fillna({"tiles": 1}))
 
 
-def _whole_sets(docs: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``shingles`` of the wanted nodes, made anew from their texts, since few documents need theirs."""
+def _candidate_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``text`` of each wanted ``node``, which is half the size of its set. Repeats of a row never reach the join."""
+    once = docs.select(locator().alias("locator"), "text").dropDuplicates(["locator"])
+    return once.join(wanted, "locator").select("node", whole_text().alias("text"))
 
-    def pack(texts: pa.Array) -> pa.Array:
-        parts = [as_binary(*shingle_sets(texts[part], likeness.words_per_shingle)) for part in slices(texts)]
-        return pa.concat_arrays(parts).cast(pa.binary())
 
-    texts = docs.select(locator().alias("locator"), "text").join(wanted, "locator").select("node", "text")
-    return texts.dropDuplicates(["node"]).select("node", F.arrow_udf(pack, "binary")(whole_text()).alias("shingles"))
-
-
-def _connect(percent: int, members: pa.Table) -> pa.Table:
+def _connect(likeness: Likeness, members: pa.Table) -> pa.Table:
     """Tie each node to the first of those that it reaches by links confirmed on the whole sets."""
     members = members.sort_by("node")
-    data, offsets = as_bytes(members["shingles"])
-    sizes = np.diff(offsets // 8)
-    shared = overlaps(ShingleSets(data.view(np.uint64), offsets // 8))
-    is_linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    sets = shingle_sets(members["text"].combine_chunks(), likeness.words_per_shingle)
+    sizes, shared = np.diff(sets.offsets), overlaps(sets)
+    is_linked = 100 * shared >= likeness.percent * (sizes[:, None] + sizes - shared)
     firsts = np.full(len(sizes), -1)
     for start in range(len(sizes)):
         reached = [start] if firsts[start] < 0 else []
@@ -123,18 +117,18 @@ def _connect(percent: int, members: pa.Table) -> pa.Table:
 
 def _confirm(groups: DataFrame, likeness: Likeness) -> DataFrame:
     """The links among the nodes that agree in ``leader`` and ``cell``."""
-    cells = groups.select("leader", "cell", "node", "shingles").groupBy("leader", "cell")
-    return cells.applyInArrow(lambda members: _connect(likeness.percent, members), "src long, dst long")
+    cells = groups.select("leader", "cell", "node", "text").groupBy("leader", "cell")
+    return cells.applyInArrow(lambda members: _connect(likeness, members), "src long, dst long")
 
 
-def _links_within_tiles(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _links_within_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The leader sits in every tile, so that a family of near copies is connected in this one step."""
     cells = "if(node = leader, sequence(0L, tiles - 1), array(pmod(xxhash64(leader, node), tiles)))"
-    return _confirm(members.join(sets, "node").withColumn("cell", F.explode(F.expr(cells))), likeness)
+    return _confirm(members.join(texts, "node").withColumn("cell", F.explode(F.expr(cells))), likeness)
 
 
 def _links_between_tiles(
-    members: DataFrame, sets: DataFrame, components: DataFrame, likeness: Likeness, keep: Keep
+    members: DataFrame, texts: DataFrame, components: DataFrame, likeness: Likeness, keep: Keep
 ) -> DataFrame:
     """Hold the strays, which lie outside their neighbourhood's main component, against all its other nodes.
 
@@ -151,7 +145,7 @@ def _links_between_tiles(
     tile = "if(component = main, stray_tiles + pmod(xxhash64(node), main_tiles), pmod(xxhash64(node), stray_tiles))"
     others = "sequence(0L, stray_tiles + if(component = main, 0, main_tiles) - 1)"
     cells = tiled.selectExpr("leader", "node", "component", f"{tile} AS tile", f"explode({others}) AS other")
-    filled = cells.withColumn("cell", F.sort_array(F.array("tile", "other"))).join(sets, "node")
+    filled = cells.withColumn("cell", F.sort_array(F.array("tile", "other"))).join(texts, "node")
     return _confirm(filled.withColumn("node", F.col("component")), likeness)
 
 
@@ -162,11 +156,11 @@ def _first_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
         nodes = keep(_distinct_sets(signed))
         members = _neighbourhoods(nodes, likeness.tile_size, keep)
         wanted = keep(nodes.select("node", "locator").join(members, "node", "left_semi"))
-        sets = keep(_whole_sets(docs, wanted, likeness))
-        components = connected_components(_links_within_tiles(members, sets, likeness))
+        texts = keep(_candidate_texts(docs, wanted))
+        components = connected_components(_links_within_tiles(members, texts, likeness))
         crowded = members.where("tiles > 1")
         if not crowded.isEmpty():
-            further = _links_between_tiles(crowded, sets, components, likeness, keep)
+            further = _links_between_tiles(crowded, texts, components, likeness, keep)
             components = connected_components(components.toDF("src", "dst").unionByName(further))
 
         grouped = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
