@@ -5,6 +5,7 @@ import random
 from datetime import date, datetime
 from zoneinfo import ZoneInfo, available_timezones
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,16 +84,18 @@ def test_records_split_back_into_their_fields(spark):
         assert split == fields == next(csv.reader([line]))
 
 
-def test_broken_quoting_loses_no_text(spark):
+def test_an_open_quote_ends_with_its_line_and_other_broken_quoting_is_text(spark):
     # Lines corrupted on purpose for this test.
-    assert_maps(spark, split_csv(F.col(VALUE)), {'a,"b,c': ["a", '"b', "c"], 'a"b,"': ['a"b', '"']})
+    assert_maps(spark, split_csv(F.col(VALUE)), {'a,"b,""c': ["a", 'b,"c'], 'a"b,"': ['a"b', ""], '"a"b,c': ['"a"b', "c"]})
 
 
-def test_doubles_read_as_in_python(spark):
+def test_doubles_have_their_fewest_digits_and_no_exponent(spark):
     pick = random.Random(2)
-    numbers = [2.0, -0.5, 1e7, -12345678.9, 0.0001, 0.00001234, 1e15, 1e16, -1.5e300, float("inf")]
+    numbers = [2.0, -0.5, 1e7, -12345678.9, 0.0001, 0.00001234, 1e15, 1e16, -1.5e300, 0.0, 0.00001, 1e20, 2e23, 0.1 + 0.2]
     numbers += [round(pick.uniform(-1, 1), 6) * 10 ** pick.randrange(-6, 12) for _ in range(200)]
-    assert_maps(spark, double_text(F.col(VALUE)), {number: repr(number) for number in numbers}, "double")
+    expected = {number: np.format_float_positional(number, trim="0") for number in numbers}
+    assert (expected[0.00001], expected[1e20]) == ("0.00001", "100000000000000000000.0")
+    assert_maps(spark, double_text(F.col(VALUE)), expected | {float("inf"): "inf", None: None}, "double")
 
 
 def test_fractions_of_seconds_are_padded_in_steps(spark):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.made_up import awkward_tables
-from tests.support import assert_matches_sql, csv_rows, records_of, rows_of, statement_of, write_tables
+from tests.support import assert_matches_sql, csv_rows, instant, records_of, rows_of, statement_of, write_tables
 from vouchguard.cli import build_parser, main
 from vouchguard.operators.joins import RepeatedKeyError
 from vouchguard.plans.cleaning import clean_source_tables
@@ -19,6 +19,8 @@ from vouchguard.plans.quality import referral_validation
 from vouchguard.plans.report import referral_audit_report, report_csv_file, report_monthly_backfill
 from vouchguard.registry import all_jobs
 from vouchguard.sources.catalog import SOURCES
+from vouchguard.sources.csv_files import UnsuitableStoreError
+from vouchguard.sources.files import FileStore
 from vouchguard.sources.loading import MissingSourceError
 
 
@@ -127,7 +129,7 @@ def test_a_backfill_touches_only_unfinished_and_named_months(spark, awkward_dir,
     whole = rows_of(report_monthly_backfill(spark, awkward_dir, str(tmp_path)))
     files = set(data_files(table))
     shutil.rmtree(table / "report_month=2025-03")
-    (table / "report_month=2025-04/_FINISHED").unlink()
+    next(table.glob("report_month=2025-04/_FINISHED*")).unlink()
     (table / "report_month=2025-04/part-99999.parquet").write_text("half written")
     assert rows_of(report_monthly_backfill(spark, awkward_dir, str(tmp_path), redo=["unknown"])) == whole
     touched = {name.split("/")[0].removeprefix("report_month=") for name in files ^ set(data_files(table))}
@@ -145,11 +147,38 @@ def test_redoing_a_month_that_lost_its_referrals_empties_it(spark, awkward_dir,
     whole = rows_of(report_monthly_backfill(spark, awkward_dir, str(tmp_path)))
     dated = [row for row in awkward_tables()["user_referrals"] if row["referral_at"]]
     redone = report_monthly_backfill(spark, changed_input(tmp_path, user_referrals=dated), str(tmp_path), ["unknown"])
-    assert rows_of(redone) == whole[:-1]
+    assert [row[:4] for row in rows_of(redone)] == [row[:4] for row in whole[:-1]]
+    assert_matches_sql(redone, statement_of(report_monthly_backfill), tmp_path / "input")
     with pytest.raises(ValueError, match="partition labels"):
         report_monthly_backfill(spark, awkward_dir, str(tmp_path), redo=["../elsewhere"])
 
 
+def test_a_redo_on_changed_input_keeps_each_referral_and_each_number_once(spark, tmp_path):
+    table = tmp_path / "audit_report_by_month"
+
+    def redo_april(**months):
+        referrals = [{"referral_id": key, "referral_at": instant(f"2025-0{month}-15")} for key, month in months.items()]
+        report_monthly_backfill(spark, changed_input(tmp_path, user_referrals=referrals), str(tmp_path), ["2025-04"])
+        stored = spark.read.parquet(str(table)).select("referral_details_id", "referral_id", "report_month")
+        assert rows_of(stored) == [(n, key, f"2025-0{month}") for n, (key, month) in enumerate(months.items(), 1)]
+
+    redo_april(a=2, c=3, d=4)
+    february = data_files(table / "report_month=2025-02")
+    redo_april(a=2, b=4, c=3, d=4)
+    redo_april(a=2, b=4, c=4, d=5)
+    assert data_files(table / "report_month=2025-02") == february
+
+
+def test_a_store_that_cannot_join_files_is_refused_before_any_input_is_read(spark, tmp_path, monkeypatch):
+    # Without a mount, Hadoop's checksummed local store can concatenate as little as an object store.
+    monkeypatch.setattr(FileStore, "mounted_path", lambda self, path: None)
+    with pytest.raises(UnsuitableStoreError, match="ordered parts"):
+        report_csv_file(spark, f"{tmp_path}/no input", str(tmp_path))
+    with pytest.raises(UnsuitableStoreError):
+        profile_then_audit_run(spark, f"{tmp_path}/no input", str(tmp_path), str(tmp_path), single_file=True)
+    assert not data_files(tmp_path)
+
+
 def test_the_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("vouchguard.cli.build_session", lambda: spark)
     options = ["--input-dir", awkward_dir, "--per-club", "1", "--save-result", f"{tmp_path}/result"]

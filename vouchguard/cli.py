@@ -12,6 +12,8 @@ from datetime import date
 from vouchguard.operators.joins import RepeatedKeyError
 from vouchguard.registry import Job, all_jobs
 from vouchguard.session import build_session
+from vouchguard.sources.csv_files import UnsuitableStoreError
+from vouchguard.sources.csv_records import DamagedFileError
 from vouchguard.sources.loading import MissingSourceError
 from vouchguard.workspace import temporary_stages
 
@@ -65,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     with temporary_stages(spark):
         try:
             result = run(spark, **options)
-        except (MissingSourceError, RepeatedKeyError) as error:
+        except (MissingSourceError, RepeatedKeyError, DamagedFileError, UnsuitableStoreError) as error:
             log.error("%s", error)
             return 1
         if result_folder:

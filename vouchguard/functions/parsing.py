@@ -24,6 +24,12 @@ _ASCII_WHITE_SPACE = " \t\n\v\f\r"
 # One field and its closing comma. Possessive quantifiers keep long fields from exhausting the stack.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# A line whose last field has a quote that isn't closed, and a line that starts with the rest of such a field.
+_QUOTED = '(?:[^"]++|"")*+'
+_SOUND_FIELD = f'(?:"{_QUOTED}"|[^,"][^,]*+|)'
+OPENS_QUOTE = rf'\A(?:{_SOUND_FIELD},)*+"{_QUOTED}\z'
+CLOSES_QUOTE = rf'\A{_QUOTED}"(?:,{_SOUND_FIELD})*+\r?\z'
+
 
 def parse_as(text: Column, type_name: str) -> Column:
     """Read text in the strict notation of a type; a cast alone would take '2025' for a date."""
@@ -54,11 +60,15 @@ def first_number(text: Column | str) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """All fields of a CSV line, however many. A field with broken quoting is taken as plain text."""
+    """All fields of a CSV line, however many.
+
+    A quote that isn't closed ends with the line. A field with other broken quoting is taken as plain text.
+    """
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)
 
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    closed = F.concat(line, F.when(line.rlike(OPENS_QUOTE), '",').otherwise(","))
+    quoted_fields = F.regexp_extract_all(closed, F.lit(_CSV_FIELD), 1)
     return F.when(line.contains('"'), F.transform(quoted_fields, unquoted)).otherwise(F.split(line, ","))

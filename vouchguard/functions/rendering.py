@@ -22,12 +22,20 @@ def clock_text(clock: Column, digits_per_step: int) -> Column:
 
 
 def double_text(number: Column) -> Column:
-    """The shortest text that reads back as the same double, with an exponent only below 1e-04 and from 1e+16."""
-    text = F.replace(number.cast("string"), F.lit("Infinity"), F.lit("inf"))
-    exponent = F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")
-    spelled_out = F.regexp_replace(text.try_cast("decimal(38, 21)").cast("string"), r"(?<=[0-9])0+\z", "")
-    scientific = F.format_string("%se%+03d", F.regexp_replace(text, r"(\.0)?E.*", ""), exponent)
-    return F.when(exponent.isNull(), text).when(exponent.between(-4, 15), spelled_out).otherwise(scientific)
+    """The fewest digits that read back as the same double, without an exponent and with at least one decimal."""
+
+    def spelled_out(scientific: Column) -> Column:
+        digits = F.regexp_replace(scientific, r"e.*|\D", "")
+        point = F.split_part(scientific, F.lit("e"), F.lit(2)).cast("int") + 1
+        zeros_before, zeros_after = F.repeat(F.lit("0"), 1 - point), F.repeat(F.lit("0"), point + 1 - F.length(digits))
+        unsigned = F.overlay(F.concat(zeros_before, digits, zeros_after), F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
+        return F.concat(F.regexp_extract(scientific, "^-?", 0), unsigned)
+
+    roundings = F.transform(F.lit([f"%.{decimals}e" for decimals in range(17)]), lambda style: F.printf(style, number))
+    shortest = F.slice(F.filter(roundings, lambda text: text.cast("double") == number), 1, 1)
+    is_finite = F.abs(number) < float("inf")
+    other = F.replace(number.cast("string"), F.lit("Infinity"), F.lit("inf"))
+    return F.coalesce(F.when(is_finite, F.get(F.transform(shortest, spelled_out), 0)), other)
 
 
 def csv_record(names: Sequence[str]) -> Column:

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.internal import InternalFunction
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -40,6 +41,18 @@ def java_array(spark: SparkSession, item_class: JavaClass, items: Sequence[JavaO
     return array
 
 
+def parse_csv_records(reader: DataFrameReader, records: DataFrame) -> DataFrame:
+    """Have a CSV reader parse a column of records. The public call would send each through a Python worker."""
+    spark = records.sparkSession
+    texts = getattr(records._jdf, "as")(java_class(spark, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(reader._jreader.csv(texts), spark)
+
+
+def least_values(value: Column, count: int) -> Column:
+    """An aggregate: a group's ``count`` least values, ascending. It keeps a bounded heap, so no rows are sorted."""
+    return InternalFunction.collect_top_k(value, count, True)
+
+
 def zone_ids(spark: SparkSession) -> list[str]:
     """The names of the time zones that the JVM lists."""
     zones = java_class(spark, "java.time.ZoneId").getAvailableZoneIds()

@@ -1,29 +1,24 @@
 """From raw CSV exports to typed tables, with every line either accepted or quarantined with a reason."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchguard.functions.rendering import clock_text
 from vouchguard.functions.sqltext import identifier
+from vouchguard.functions.times import utc_clock
+from vouchguard.operators.cleaning import normalize_nulls
 from vouchguard.operators.joins import lookup_join, union_all
 from vouchguard.plans.report import build_report, publish_report
 from vouchguard.registry import job
 from vouchguard.sources.catalog import SOURCES
-from vouchguard.sources.csv_lines import (
-    BAD_VALUE,
-    FIELD_COUNT,
-    FILE,
-    LINE,
-    file_headers,
-    parse_lines,
-    read_export,
-    typed_rows,
-)
-from vouchguard.sources.loading import Tables, check_presence, load_tables
+from vouchguard.sources.csv_lines import BAD_VALUE, FIELD_COUNT, file_headers, parse_lines, read_export, typed_rows
+from vouchguard.sources.loading import Tables, check_presence, read_tables
 from vouchguard.sources.tables import literal_table, write_table
+from vouchguard.sources.text_lines import FILE, LINE
 from vouchguard.workspace import fresh_folder, run_together, scratch
 
 ACCEPTED = "accepted"
@@ -52,28 +47,28 @@ def sources_with_files(lines: DataFrame) -> set[str]:
     return {source for (source,) in known.distinct().collect()}
 
 
-def ingest(lines: DataFrame, output_dir: str) -> Ingested:
+def ingest(lines: DataFrame, output_dir: str, required: Collection[str] = ()) -> Ingested:
     """Write sound lines to ``tables/<source>.parquet`` and the rest to ``quarantine``, replacing both.
 
     Of the sound lines with one key, that with the lowest ``line_id`` is accepted. The folder ``tables``
-    can serve as the input folder of any other job.
+    can serve as the input folder of any other job. Nothing is written if a ``required`` source has no file.
     """
     spark = lines.sparkSession
     with scratch(spark) as keep:
-        parsed = keep(parse_lines(lines, SOURCES, keep), partition_by=["source_table"])
-        repeated_keys = keep(
-            parsed.where("defect IS NULL")
-            .groupBy("source_table", "key")
-            .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("lines"))
-            .where("lines > 1")
-        )
-        verdict = F.when(F.col("line_id") > F.col("first_line_id"), REPEATED_KEY).otherwise(ACCEPTED)
-        checked = lookup_join(parsed, repeated_keys, ["source_table", "key"], spread_by="line_id")
-        sorted_out = checked.withColumn("outcome", F.coalesce("defect", verdict))
-        is_accepted = F.col("outcome") == ACCEPTED
-        outputs = {"quarantine": sorted_out.where(~is_accepted).select(*LINE, "outcome", "line_text")}
+        headers = file_headers(lines, keep)
+        check_presence(sources_with_files(headers), required, (), "the export")
+        parsed = keep(parse_lines(lines, SOURCES, headers).drop("line_text"), partition_by=["source_table"])
+        sound, key = parsed.where("defect IS NULL"), ["source_table", "key"]
+        repeated_keys = keep(sound.groupBy(*key).agg(F.min("line_id").alias("first_line_id")).where(F.count("*") > 1))
+        claims = lookup_join(sound, repeated_keys, key, spread_by="line_id", how="inner")
+        repeats = keep(claims.where("line_id > first_line_id").select(*LINE, F.lit(REPEATED_KEY).alias("outcome")))
+        rejects = keep(repeats.union(parsed.where("defect IS NOT NULL").select(*LINE, "defect")))
+        rejected = lookup_join(lines, rejects, LINE, spread_by="line_id", how="inner")
+        outputs = {"quarantine": rejected.select(*LINE, "outcome", "line_text")}
         for source in SOURCES:
-            outputs[f"tables/{source}.parquet"] = typed_rows(sorted_out.where(is_accepted), source, *LINE)
+            own_repeats = repeats.where(F.col("source_table") == source)
+            kept = typed_rows(sound, source, *LINE).join(own_repeats, "line_id", "left_anti")
+            outputs[f"tables/{source}.parquet"] = kept.select(*SOURCES[source], *LINE)
         writes = [partial(write_table, rows, f"{output_dir}/{name}") for name, rows in outputs.items()]
         quarantine, *accepted = run_together(spark, writes)
     return Ingested(dict(zip(SOURCES, accepted, strict=True)), quarantine)
@@ -81,13 +76,19 @@ def ingest(lines: DataFrame, output_dir: str) -> Ingested:
 
 @job
 def load_source_tables(
-    spark: SparkSession, input_dir: str, required: Sequence[str] = tuple(SOURCES), optional: Sequence[str] = ()
+    spark: SparkSession,
+    input_dir: str,
+    required: Sequence[str] = tuple(SOURCES),
+    optional: Sequence[str] = (),
+    line_breaks_in: Sequence[str] = (),
 ) -> DataFrame:
     """Load the named tables and give control totals for each: rows, null cells and characters of text.
 
     A missing required table is an error that names it; a missing optional one gets a warning and no totals.
+    In CSV files a record is one line, except in the tables that ``line_breaks_in`` names.
     """
-    tables = load_tables(spark, input_dir, required, optional)
+    raw = read_tables(spark, input_dir, required, optional, line_breaks_in=line_breaks_in)
+    tables = {name: normalize_nulls(rows) for name, rows in raw.items()}
     skipped = ((name, False) for name in optional if name not in tables)
     totals = [literal_table(spark, skipped, "table_name string, is_loaded boolean")]
     for table, rows in tables.items():
@@ -139,6 +140,30 @@ def csv_ingest_quarantine(spark: SparkSession, input_dir: str, output_dir: str |
 def audit_csv_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audit straight from raw files: set bad lines aside, judge the rest, and publish the report."""
     output_dir = output_dir or fresh_folder(spark)
-    lines = read_export(spark, input_dir)
-    check_presence(sources_with_files(lines), SOURCES, (), input_dir)
-    return publish_report(build_report(ingest(lines, output_dir).tables()), output_dir)
+    ingested = ingest(read_export(spark, input_dir), output_dir, required=SOURCES)
+    return publish_report(build_report(ingested.tables()), output_dir)
+
+
+def _row_texts(source: str, rows: DataFrame) -> DataFrame:
+    texts = (
+        clock_text(utc_clock(name), digits_per_step=6) if kind == "timestamp" else F.col(name).cast("string")
+        for name, kind in rows.dtypes
+    )
+    row_text = F.array_join(F.array(*texts), " | ", null_replacement="")
+    return rows.select(F.lit(source).alias("source_table"), row_text.alias("row_text"))
+
+
+@job
+def load_damaged_csv_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load every data line of the raw files into ``<output_dir>/tables``, and show each stored row as text.
+
+    Nothing is rejected, and a bad line harms only itself: a quote that isn't closed ends with its line,
+    line ends may be mixed, and a field that can't be read becomes null.
+    """
+    folder = f"{output_dir or fresh_folder(spark)}/tables"
+    with scratch(spark) as keep:
+        lines = read_export(spark, input_dir)
+        typed = parse_lines(lines, SOURCES, file_headers(lines, keep)).drop("line_text", "key", "defect")
+        parsed = keep(typed, partition_by=["source_table"])
+        writes = [partial(write_table, typed_rows(parsed, source), f"{folder}/{source}.parquet") for source in SOURCES]
+        return union_all(map(_row_texts, SOURCES, run_together(spark, writes)))

@@ -41,8 +41,10 @@ WITH split_lines AS (
     SELECT line_id, source_table, file_name,
            row_number() OVER (PARTITION BY source_table, file_name ORDER BY line_id) = 1 AS is_header,
            [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
-            FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
-    FROM export_lines WHERE line_text != ''),
+            FOR field IN regexp_extract_all(line_text || closing, '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+    FROM (
+        SELECT *, if(regexp_full_match(line_text, '(("([^"]|"")*"|[^,"][^,]*|),)*"([^"]|"")*'), '",', ',') AS closing
+        FROM export_lines WHERE line_text != '')),
 headers AS (SELECT source_table, file_name, fields AS header FROM split_lines WHERE is_header),
 data_lines AS (FROM split_lines JOIN headers USING (source_table, file_name) WHERE NOT is_header)
 """
@@ -77,3 +79,14 @@ AUDIT_CSV_EXPORT = f"""{PARSED},
 {", ".join(f"{source} AS (FROM sorted_{source} WHERE outcome = 'accepted')" for source in SOURCES)}
 FROM ({REFERRAL_AUDIT_REPORT})
 """
+
+
+def _row_text(source: str) -> str:
+    time_text = "replace(strftime({}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
+    texts = ((time_text if kind == "timestamp" else "{}::VARCHAR").format(name) for name, kind in SOURCES[source].items())
+    return " || ' | ' || ".join(f"coalesce({text}, '')" for text in texts)
+
+
+LOAD_DAMAGED_CSV_FILES = PARSED + " UNION ALL ".join(
+    f"SELECT source_table, {_row_text(source)} AS row_text FROM parsed_{source}" for source in SOURCES
+)

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from vouchguard.plans.profiles import PROFILES_FOLDER, profile_source_tables
 from vouchguard.plans.report import REPORT_FILE, REPORT_NAME, referral_audit_report, report_csv_file
 from vouchguard.registry import job
-from vouchguard.sources.csv_files import read_csv_text
+from vouchguard.sources.csv_files import read_csv, read_written_csv, require_single_file_store
 from vouchguard.workspace import fresh_folder
 
 
 def _count_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    published = read_csv_text(spark, folder)
+    published = read_written_csv(spark, folder)
     name = F.regexp_replace("_metadata.file_name", r"\.csv\z", "")
     counts = published.select(name.alias("output_name")).groupBy("output_name").agg(F.count("*").alias("row_count"))
     return counts.withColumn("column_count", F.lit(len(published.columns)))
 
 
-def _count_report(spark: SparkSession, path: str) -> DataFrame:
-    published = read_csv_text(spark, path)
+def _count_report(spark: SparkSession, path: str, single_file: bool) -> DataFrame:
+    published = read_csv(spark, path, line_breaks=True) if single_file else read_written_csv(spark, path)
     counts = published.select(F.lit(REPORT_NAME).alias("output_name"), F.count("*").alias("row_count"))
     return counts.withColumn("column_count", F.lit(len(published.columns)))
 
@@ -39,9 +39,11 @@ def profile_then_audit_run(
     """
     profile_dir, report_dir = profile_dir or fresh_folder(spark), report_dir or fresh_folder(spark)
     audit, report_name = (report_csv_file, REPORT_FILE) if single_file else (referral_audit_report, REPORT_NAME)
+    if single_file:
+        require_single_file_store(spark, report_dir)
     profile_source_tables(spark, input_dir, profile_dir)
     audit(spark, input_dir, report_dir)
 
     profiles = _count_profiles(spark, f"{profile_dir}/{PROFILES_FOLDER}").withColumn("step", F.lit(1))
-    report = _count_report(spark, f"{report_dir}/{report_name}").withColumn("step", F.lit(2))
+    report = _count_report(spark, f"{report_dir}/{report_name}", single_file).withColumn("step", F.lit(2))
     return profiles.unionByName(report).select("output_name", "step", "row_count", "column_count")

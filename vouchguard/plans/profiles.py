@@ -57,7 +57,7 @@ def profile_source_tables(spark: SparkSession, input_dir: str, output_dir: str |
 def profile_csv_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the profile of raw files with unknown schemas, inferring each column's type from all its lines."""
     lines = read_export(spark, input_dir)
-    headers = store(file_headers(lines))
+    headers = file_headers(lines)
     check_presence(sources_with_files(headers), (), SOURCES, input_dir)
     row_counts = headers.groupBy("source_table").agg(F.sum("data_lines").alias("row_count"))
     names = headers.select("source_table", F.explode("header").alias("column_name")).distinct()

@@ -11,11 +11,11 @@ from vouchguard.functions.times import month_label, utc_date
 from vouchguard.operators.joins import Lookup
 from vouchguard.operators.numbering import Numbered, number_rows
 from vouchguard.operators.rules import RuleSet
-from vouchguard.plans.enrichment import enrich_referrals, prepare_lookups, with_local_times
+from vouchguard.plans.enrichment import enrich_referrals, local_time, prepare_lookups, with_local_times
 from vouchguard.plans.verdicts import REWARD_RULES, is_invalid, judge
 from vouchguard.registry import job
 from vouchguard.sources.catalog import SOURCES
-from vouchguard.sources.csv_files import csv_records, write_csv, write_single_file
+from vouchguard.sources.csv_files import csv_records, require_single_file_store, write_csv, write_single_file
 from vouchguard.sources.loading import Tables, load_table, load_tables
 from vouchguard.sources.partitions import backfill
 from vouchguard.sources.tables import literal_table
@@ -110,24 +110,34 @@ def referral_audit_report(spark: SparkSession, input_dir: str, output_dir: str |
 def report_csv_file(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver the audit report as the one file ``<output_dir>/audit_report.csv``.
 
-    Returns the file's records, with the header as number 0.
+    Returns the file's records, with the header as number 0. On a store that can't join files, such as an
+    object store, the job fails before it reads anything.
     """
+    path = output_path(spark, output_dir, REPORT_FILE)
+    require_single_file_store(spark, path)
     report = build_report(load_tables(spark, input_dir, SOURCES))
     header = ",".join(report.rows.columns)
     records = csv_records(report.rows, REPORT_NUMBER)
-    path = output_path(spark, output_dir, REPORT_FILE)
     write_single_file(records.select("record_text"), header, path)
     log.info("Wrote %d report rows to %s", report.total, path)
     return literal_table(spark, [(0, header)], records.schema).unionByName(records)
 
 
-def _report_by_month(tables: Tables, settled: Sequence[str]) -> DataFrame:
+def _month_fingerprints(tables: Tables, numbers: DataFrame) -> dict[str, str]:
+    """For each month of the report, a digest of which referrals it holds under which numbers."""
+    members = prepare_lookups({"user_logs": tables["user_logs"]})
+    placed = enrich_referrals(tables["user_referrals"], members, [Lookup(numbers, "referral_id")])
+    digest = F.hex(F.bit_xor(F.xxhash64("referral_id", REPORT_NUMBER)))
+    return dict(placed.groupBy(month_label(local_time("referral_at"))).agg(digest).collect())
+
+
+def _report_by_month(tables: Tables, numbers: DataFrame, settled: Sequence[str]) -> DataFrame:
     """Report rows with their ``report_month``. Referrals that surely fall into settled months aren't judged."""
     referrals = tables["user_referrals"]
     # The local day is known only after the join with the members, but is at most one off the UTC day.
     earliest, latest = (month_label(F.date_add(utc_date("referral_at"), days)) for days in (-1, 1))
     due = referrals.where(~(earliest.isin(settled) & latest.isin(settled)))
-    report = numbered_rows(due, prepare_lookups(tables), report_numbers(referrals))
+    report = numbered_rows(due, prepare_lookups(tables), numbers)
     return report.withColumn("report_month", month_label(F.col("referral_at")))
 
 
@@ -139,9 +149,13 @@ def report_monthly_backfill(
 
     The table is ``<output_dir>/audit_report_by_month``. Finished months stay untouched unless they are
     named in ``redo``, like 2025-03 or unknown, and only the referrals of the other months are judged.
+    If referrals were added, removed or moved since, every month whose referrals or numbers have changed
+    with that is redone too, so the table always has each referral and each number once.
     """
-    build = partial(_report_by_month, load_tables(spark, input_dir, SOURCES))
-    stored = backfill(spark, build, output_path(spark, output_dir, f"{REPORT_NAME}_by_month"), "report_month", redo)
+    tables = load_tables(spark, input_dir, SOURCES)
+    numbers = report_numbers(tables["user_referrals"])
+    path, build = output_path(spark, output_dir, f"{REPORT_NAME}_by_month"), partial(_report_by_month, tables, numbers)
+    stored = backfill(spark, build, path, "report_month", _month_fingerprints(tables, numbers), redo)
     return stored.groupBy("report_month").agg(
         F.count("*").alias("referrals"),
         F.count_if(is_invalid()).alias("invalid_referrals"),

@@ -1,6 +1,5 @@
 """CSV tables with headers, read and written without losing a character."""
 
-import logging
 import posixpath
 import shutil
 from collections.abc import Mapping, Sequence
@@ -13,17 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vouchguard.functions.rendering import boolean_text, clock_text, csv_record
 from vouchguard.functions.sqltext import identifier
-from vouchguard.jvm import split_bytes
+from vouchguard.jvm import parse_csv_records, split_bytes
+from vouchguard.sources.csv_records import data_records, has_odd_quotes
 from vouchguard.sources.files import FileStore
 
-log = logging.getLogger(__name__)
-
-# Whether fields may hold line breaks, which keeps Spark from splitting a file. Unset, large files are searched.
-MULTILINE_SETTING = "spark.vouchguard.csv.multiLine"
-
-# A file is large if it would fill more than so many tasks. Below that, the search costs more than it saves.
-_LARGE_FILE_SPLITS = 4
-
 # Quotes are doubled inside quoted fields, a backslash is plain text, and spaces belong to the value.
 _DIALECT = {
     "header": True,
@@ -35,40 +27,40 @@ _DIALECT = {
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+class UnsuitableStoreError(OSError):
+    """The store that should hold an output can't do what that takes."""
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
     """Read CSV files that share a header; types are inferred unless ``schema`` declares them.
 
+    Every line is a row, whatever it ends with, so a bad line harms only itself. If ``line_breaks`` says
+    that quoted fields may span lines, a quote that isn't closed is an error instead. Either way a large
+    file is read by many tasks.
+
     Declared columns are found by name, and are null if the header lacks them. A field that doesn't
     fit its type becomes null and its row stays. A file with another header fails the read: files
     whose headers drift are the work of :mod:`vouchguard.sources.csv_lines`.
     """
-    reader = _reader(spark, path)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    header = reader.csv(path).columns
-    layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
-    return reader.csv(path, schema=layout).to(schema)
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share a header, with every column as text."""
-    return _reader(spark, path).csv(path)
+    header = _reader(spark).csv(path).columns
+    reader = _reader(spark).option("inferSchema", True)
+    if schema is not None:
+        fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
+        reader = reader.schema(StructType(fields))
+    if line_breaks and not spark.read.text(path).where(has_odd_quotes("value")).isEmpty():
+        rows = parse_csv_records(reader.option("header", False), data_records(spark, path)).toDF(*header)
+    else:
+        rows = reader.csv(path)
+    return rows if schema is None else rows.to(schema)
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    multiline = spark.conf.get(MULTILINE_SETTING, None) or _reads_files_whole(spark, path)
-    return spark.read.options(**_DIALECT, mode="PERMISSIVE", enforceSchema=False, multiLine=multiline)
+def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read back, as text, files that this module wrote with one task each, again with one task each."""
+    return _reader(spark).csv(path, multiLine=True, lineSep="\n")
 
 
-def _reads_files_whole(spark: SparkSession, path: str) -> bool:
-    """Whether each file goes to one task: because all are small, or because a record spans lines."""
-    if max(FileStore(spark, path).listing(path).values(), default=0) <= _LARGE_FILE_SPLITS * split_bytes(spark):
-        return True
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    if open_quotes.isEmpty():
-        return False
-    log.warning("The large files of %s can't be split, since fields hold line breaks; export smaller ones", path)
-    return True
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, mode="PERMISSIVE", enforceSchema=False)
 
 
 def _for_readers(rows: DataFrame) -> DataFrame:
@@ -122,6 +114,16 @@ def csv_records(rows: DataFrame, position: str) -> DataFrame:
     return fields.select(F.col("_position").alias("record_no"), csv_record(rows.columns).alias("record_text"))
 
 
+def require_single_file_store(spark: SparkSession, path: str) -> None:
+    """Fail unless :func:`write_single_file` can work at a path. Call it ahead of any costly work."""
+    files = FileStore(spark, path)
+    if not (files.mounted_path(path) or files.can_concatenate(path)):
+        raise UnsuitableStoreError(
+            f"The store of {path} can't join parts into one file. Write to HDFS or to a disk that all "
+            "machines mount, or publish ordered parts instead."
+        )
+
+
 def write_single_file(records: DataFrame, header: str, path: str) -> None:
     """Write a header and a text column as one file, in order, without sending it through one task.
 
@@ -130,6 +132,7 @@ def write_single_file(records: DataFrame, header: str, path: str) -> None:
     the place of an earlier edition only once it is complete.
     """
     spark = records.sparkSession
+    require_single_file_store(spark, path)
     files = FileStore(spark, path)
     text = F.col(identifier(records.columns[0]))
     headed = F.when(F.monotonically_increasing_id() == 0, F.concat(F.lit(header + "\n"), text)).otherwise(text)

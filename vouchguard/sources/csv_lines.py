@@ -5,6 +5,7 @@ No record spans lines. A file's header is its first line that is neither null no
 found by an aggregation and joined back, so the lines of one file are parsed by many tasks.
 """
 
+import re
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 
@@ -15,79 +16,48 @@ from vouchguard.functions.nulls import without_markers
 from vouchguard.functions.parsing import parse_as, split_csv
 from vouchguard.functions.sqltext import literal
 from vouchguard.operators.joins import lookup_join, union_all
-from vouchguard.operators.scans import running_sum, scan
-from vouchguard.operators.skew import reusable
 from vouchguard.sources.catalog import SOURCES, declared_schema
 from vouchguard.sources.files import FileStore
 from vouchguard.sources.loading import MissingSourceError
+from vouchguard.sources.text_lines import FILE, LINE, TEXT_OPTIONS, file_lines, number_lines, path_below
 from vouchguard.workspace import Keep, store
 
-FILE = ["source_table", "file_name"]
-LINE = ["line_id", *FILE]
-
 # What can be wrong with a line by itself, in order of precedence.
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 MISSING_KEY = "missing_key"
 
-# Lines end with a line feed; a carriage return elsewhere in a line is part of a value.
-TEXT_OPTIONS = {"lineSep": "\n"}
+# A file or folder named after its source. Spark gives the last form to the folders of a divided table.
+_SOURCE_NAME = re.compile(r"(\w+)(?:-.*)?\.csv|(?:source_table=)?(\w+)")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of ``export_lines.parquet``, or else of the files ``<source>.csv`` and ``<source>-*.csv``."""
+    """The lines of ``export_lines.parquet``, or else of ``<source>.csv``, ``<source>-*.csv`` and ``<source>/**``."""
     files = FileStore(spark, folder)
     if files.exists(table := f"{folder}/export_lines.parquet"):
         return spark.read.schema(declared_schema("export_lines")).parquet(table)
     paths: dict[str, list[str]] = {}
     for name in files.listing(folder):
-        source = name.removesuffix(".csv").partition("-")[0]
-        if name.endswith(".csv") and source in SOURCES:
+        if (match := _SOURCE_NAME.fullmatch(name)) and (source := match[1] or match[2]) in SOURCES:
             paths.setdefault(source, []).append(f"{folder}/{name}")
     if not paths:
         raise MissingSourceError(["export_lines"], folder)
-    texts = (file_lines(spark.read.options(**TEXT_OPTIONS).text(found), source) for source, found in paths.items())
+    reader, file_name = spark.read.options(**TEXT_OPTIONS), path_below(spark, folder)
+    texts = (file_lines(reader.text(found), source, file_name) for source, found in paths.items())
     return number_lines(union_all(texts), within=["source_table"])
 
 
-def file_lines(text: DataFrame, source: str, file_name: Column | None = None) -> DataFrame:
-    """Label the rows of Spark's text reader, batch or stream, for :func:`number_lines`."""
-    if file_name is None:
-        # The reader gives names as parts of a URI, in which a plus sign stands for itself.
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.lit(source).alias("source_table"),
-        file_name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
-
+def file_headers(lines: DataFrame, keep: Keep = store) -> DataFrame:
+    """A stored row per file: ``header_line_id``, the names in its ``header`` (none if it is blank) and ``data_lines``.
 
-def number_lines(labelled: DataFrame, within: Sequence[str], keep: Keep = store) -> DataFrame:
-    """Give lines that are still in reading order a ``line_id`` from 1, within their file or their source.
-
-    A task reads a block of a file from its start to its end, so a line's number is its place in the
-    block plus the lines of the blocks before. The lines themselves are never sorted.
+    The headers are found by their ids and fetched afterwards, since an aggregate of texts would sort all lines.
     """
-    placed = keep(labelled.withColumn("place", F.monotonically_increasing_id()))
-    block = [*FILE, "block_start"]
-    blocks = placed.groupBy(*block).agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
-    order = [name for name in block if name not in within]
-    counted = scan(reusable(blocks, keep), within, order, through=running_sum(F.col("lines")))
-    shifts = counted.select(*block, F.expr("through - lines + 1 - first_place AS shift"))
-    shifted = lookup_join(placed, shifts, block, spread_by="place")
-    return shifted.select(F.expr("place + shift AS line_id"), *FILE, "line_text")
-
-
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``header_line_id``, the names in its ``header`` (none if it is blank) and ``data_lines``."""
     filled_line = "if(line_text != '', line_id, NULL)"
-    firsts = lines.groupBy(*FILE).agg(
-        F.expr(f"min({filled_line}) AS header_line_id"),
-        F.expr(f"min_by(line_text, {filled_line}) AS header"),
-        F.expr(f"greatest(count({filled_line}) - 1, 0) AS data_lines"),
-    )
-    return firsts.withColumn("header", F.coalesce(split_csv(F.col("header")), F.array()))
+    counts = F.expr(f"min({filled_line}) AS line_id"), F.expr(f"greatest(count({filled_line}) - 1, 0) AS data_lines")
+    firsts = keep(lines.groupBy(*FILE).agg(*counts))
+    found = union_all([lookup_join(lines, firsts, LINE, spread_by="line_id", how="inner"), firsts.where("line_id IS NULL")])
+    header = F.coalesce(split_csv(F.col("line_text")), F.array()).alias("header")
+    return keep(found.select(*FILE, F.col("line_id").alias("header_line_id"), header, "data_lines"))
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -137,18 +107,19 @@ def _file_layouts(headers: DataFrame, sources: Collection[str], slots: Sequence[
     return headers.select(*FILE, "header_line_id", F.size("header").alias("width"), places.alias("places"))
 
 
-def parse_lines(lines: DataFrame, sources: Collection[str], keep: Keep = store) -> DataFrame:
+def parse_lines(lines: DataFrame, sources: Collection[str], headers: DataFrame | None = None) -> DataFrame:
     """Parse the data lines of the named sources in one pass, matching fields to columns by header name.
 
     Each line gains ``key``, its typed key as text; its ``defect``, if any; and its values, which
-    :func:`typed_rows` takes out. Markers, absent and unreadable fields are null.
+    :func:`typed_rows` takes out. Markers, absent and unreadable fields are null. Pass the ``headers``
+    if they have been found already.
 
     The values lie in typed slots that all sources share. With columns of their own, the code that Spark
     generates for a line would be too long for the JVM to compile, and several times slower.
     """
     lines = lines.where(F.col("source_table").isin(*sources))
     slot_types = {slot: SOURCES[source][name] for source in sources for slot, name in _slots(source).items()}
-    layouts = _file_layouts(reusable(file_headers(lines), keep), sources, list(slot_types))
+    layouts = _file_layouts(file_headers(lines) if headers is None else headers, sources, list(slot_types))
     texts = {f"{slot}_text": F.expr(f"get(fields, get(places, {number}))") for number, slot in enumerate(slot_types)}
     values = {slot: parse_as(F.col(f"{slot}_text"), type_name) for slot, type_name in slot_types.items()}
     # A source's key is its first column.

@@ -38,6 +38,14 @@ class FileStore:
         """A name for a path that holds without Hadoop's settings: absolute, and with a scheme unless it is mounted."""
         return self.mounted_path(path) or self._system.makeQualified(self._path(path)).toString()
 
+    def depth(self, path: str) -> int:
+        """How many names the absolute form of a path has."""
+        return self._system.makeQualified(self._path(path)).depth()
+
+    def can_concatenate(self, path: str) -> bool:
+        """Whether :meth:`concatenate` works at a path. On object stores it doesn't."""
+        return self._system.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
     def write(self, path: str, text: str = "") -> None:
         """Write a small file, such as a marker or a header."""
         stream = self._system.create(self._path(path))

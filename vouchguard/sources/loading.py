@@ -18,6 +18,9 @@ from vouchguard.workspace import run_together
 
 log = logging.getLogger(__name__)
 
+# The names of the tables whose CSV fields may hold line breaks, separated by commas.
+LINE_BREAKS_SETTING = "spark.vouchguard.csv.lineBreaksIn"
+
 Tables = dict[str, DataFrame]
 
 
@@ -49,9 +52,9 @@ def locate_tables(
     return paths
 
 
-def _read(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: StructType | None, line_breaks: bool) -> DataFrame:
     if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, line_breaks)
     return spark.read.load(path, "parquet", schema)
 
 
@@ -61,14 +64,20 @@ def read_tables(
     required: Collection[str] = (),
     optional: Collection[str] = (),
     declared: bool = True,
+    line_breaks_in: Collection[str] = (),
 ) -> Tables:
     """Read tables with their null markers still in place.
 
     Tables take their declared schemas. If ``declared`` is false, or the catalogue lacks a table, it
-    keeps the types stored in its Parquet files or inferred from its CSV files.
+    keeps the types stored in its Parquet files or inferred from its CSV files. A CSV record may span
+    lines only in the tables that ``line_breaks_in`` or the session names.
     """
     paths = locate_tables(spark, folder, required, optional)
-    reads = [partial(_read, spark, path, declared_schema(name) if declared else None) for name, path in paths.items()]
+    spanning = {*line_breaks_in, *map(str.strip, spark.conf.get(LINE_BREAKS_SETTING, "").split(","))}
+    reads = [
+        partial(_read, spark, path, declared_schema(name) if declared else None, name in spanning)
+        for name, path in paths.items()
+    ]
     return dict(zip(paths, run_together(spark, reads), strict=True))
 
 

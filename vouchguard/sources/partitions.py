@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +22,30 @@ def _partition_files(files: FileStore, path: str, column: str) -> dict[str, set[
 
 
 def backfill(
-    spark: SparkSession, build: Callable[[list[str]], DataFrame], path: str, column: str, redo: Collection[str] = ()
+    spark: SparkSession,
+    build: Callable[[list[str]], DataFrame],
+    path: str,
+    column: str,
+    fingerprints: Mapping[str, str],
+    redo: Collection[str] = (),
 ) -> DataFrame:
     """Write the partitions that aren't finished, and those in ``redo``; return the stored table.
 
     ``build`` is told the labels that will be left alone, so that it needn't compute their rows.
     ``column`` holds a modest number of plain labels, such as months, and no null. A partition is
     finished once it has a marker, which is set after its files and goes with them when the partition
-    is overwritten. All due partitions are written in one pass.
+    is overwritten. The marker bears the partition's fingerprint, a plain word, and no longer counts
+    when ``fingerprints`` has another. All due partitions are written in one pass.
     """
     if unfit := [label for label in redo if not re.fullmatch(r"[\w+-]+", label)]:
         raise ValueError(f"Not usable as partition labels: {unfit}")
+
+    def marker(label: str) -> str:
+        return f"{_FINISHED}-{fingerprints.get(label, 'empty')}"
+
     files = FileStore(spark, path)
     before = _partition_files(files, path, column)
-    settled = sorted(label for label, names in before.items() if _FINISHED in names and label not in redo)
+    settled = sorted(label for label, names in before.items() if marker(label) in names and label not in redo)
 
     rows = build(settled).where(~F.col(column).isin(settled))
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
@@ -46,6 +56,6 @@ def backfill(
         if names == before.get(label):
             # A dynamic overwrite passes over a partition that has lost all its rows.
             rows.drop(column).limit(0).write.parquet(folder, mode="overwrite")
-        files.write(f"{folder}/{_FINISHED}")
+        files.write(f"{folder}/{marker(label)}")
     log.info("Wrote %d partitions to %s and left %d as they were", len(due), path, len(settled))
     return spark.read.schema(rows.schema).parquet(path)

@@ -8,8 +8,9 @@ from vouchguard.operators.joins import union_all
 from vouchguard.plans.cleaning import is_grant
 from vouchguard.registry import job
 from vouchguard.sources.catalog import declared_schema
-from vouchguard.sources.csv_lines import FILE, TEXT_OPTIONS, file_lines, number_lines, parse_lines, typed_rows
+from vouchguard.sources.csv_lines import file_headers, parse_lines, typed_rows
 from vouchguard.sources.tables import BatchTable
+from vouchguard.sources.text_lines import FILE, TEXT_OPTIONS, file_lines, number_lines, path_below
 from vouchguard.streaming.runner import run_stream, stream_reader
 from vouchguard.workspace import fresh_folder, scratch
 
@@ -23,8 +24,8 @@ def ingest_landed_files(
     """Load each new file under ``landing_dir`` once, and count what is stored for every file so far.
 
     A file must be whole when it appears. Its typed rows go to ``<output_dir>/landed_log/entries`` and its
-    bad lines to ``quarantine`` beside that. ``file_name`` may derive a name from ``_metadata``, where
-    the files' own names don't tell them apart.
+    bad lines to ``quarantine`` beside that. A file is known by its path below ``landing_dir``, unless
+    ``file_name`` derives another unique name from ``_metadata``.
     """
     folder = f"{output_dir}/landed_log"
     entries = BatchTable(spark, f"{folder}/entries", declared_schema(_SOURCE).add("file_name", "string"))
@@ -32,12 +33,13 @@ def ingest_landed_files(
 
     def load(batch: DataFrame, number: int) -> None:
         with scratch(spark) as keep:
-            parsed = keep(parse_lines(number_lines(batch, FILE, keep), [_SOURCE], keep))
+            lines = number_lines(batch, FILE, keep)
+            parsed = keep(parse_lines(lines, [_SOURCE], file_headers(lines, keep)))
             entries.commit(number, typed_rows(parsed.where("defect IS NULL"), _SOURCE, "file_name"))
             quarantine.commit(number, parsed.where("defect IS NOT NULL"))
 
-    text = stream_reader(spark).options(**TEXT_OPTIONS, recursiveFileLookup=True).text(landing_dir)
-    run_stream(file_lines(text, _SOURCE, file_name), folder, load)
+    text = stream_reader(spark).options(**TEXT_OPTIONS).text(landing_dir)
+    run_stream(file_lines(text, _SOURCE, path_below(spark, landing_dir) if file_name is None else file_name), folder, load)
     return (
         union_all([entries.read(), quarantine.read()])
         .groupBy("file_name")
