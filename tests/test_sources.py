@@ -6,18 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import csv_rows, instant, rows_of, session_with
+from vouchguard.plans.ingest import load_damaged_csv_files
 from vouchguard.sources.catalog import SOURCES
-from vouchguard.sources.csv_files import MULTILINE_SETTING, write_csv, write_single_file
+from vouchguard.sources.csv_files import write_csv, write_single_file
 from vouchguard.sources.csv_lines import read_export
+from vouchguard.sources.csv_records import DamagedFileError
 from vouchguard.sources.files import FileStore
-from vouchguard.sources.loading import MissingSourceError, load_table, load_tables, read_tables
+from vouchguard.sources.loading import LINE_BREAKS_SETTING, MissingSourceError, load_table, load_tables, read_tables
 from vouchguard.sources.tables import BatchTable, KeyedTable
 
 
 def test_tables_survive_the_way_through_csv(spark, awkward_dir, tmp_path):
     for name, rows in read_tables(spark, awkward_dir, SOURCES).items():
         write_csv(rows.repartition(2), f"{tmp_path}/{name}.csv")
-    from_csv = load_tables(spark, str(tmp_path), SOURCES)
+    from_csv = load_tables(session_with(spark, {LINE_BREAKS_SETTING: ", ".join(SOURCES)}), str(tmp_path), SOURCES)
     for name, original in load_tables(spark, awkward_dir, SOURCES).items():
         assert from_csv[name].dtypes == original.dtypes
         assert rows_of(from_csv[name]) == rows_of(original)
@@ -41,23 +43,56 @@ def test_inferred_types_see_markers_as_text(spark, tmp_path):
     assert types == ["int", "string", "boolean", "date", "timestamp"]
 
 
-def test_a_large_csv_file_without_line_breaks_can_be_split(spark, tmp_path):
-    (tmp_path / "referral_rewards.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(5000)))
-    session = session_with(spark, {MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4k"})
-    rewards = load_table(session, str(tmp_path), "referral_rewards")
-    assert rewards.rdd.getNumPartitions() > 3
-    assert rows_of(rewards.select("id")) == [(number,) for number in range(5000)]
+def load_rewards(spark, folder, fields, ends=("\n", "\n"), split="128m", line_breaks=False):
+    """Load a file of numbered fields whose first half has one line end and whose second half another."""
+    lines = ["id,reward_value", *(f"{number},{field}" for number, field in enumerate(fields))]
+    text = "".join(line + ends[2 * number > len(lines)] for number, line in enumerate(lines))
+    (folder / "referral_rewards.csv").write_bytes(text.encode())
+    settings = {"spark.sql.files.maxPartitionBytes": split, LINE_BREAKS_SETTING: "referral_rewards" * line_breaks}
+    return load_table(session_with(spark, settings), str(folder), "referral_rewards").select("id", "reward_value")
 
 
-@pytest.mark.parametrize(("odd_one", "is_split"), [('a ""quote""', True), ("two\nlines", False), ("a\rb", False)])
-def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, odd_one, is_split):
-    texts = ["plain"] * 2000 + [odd_one] + ["plain"] * 100
-    records = "".join(f'{number},"{text}"\n' for number, text in enumerate(texts))
-    (tmp_path / "referral_rewards.csv").write_bytes(f"id,reward_value\n{records}".encode())
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
-    rewards = load_table(session, str(tmp_path), "referral_rewards")
-    assert (rewards.rdd.getNumPartitions() > 1) == is_split
-    assert rows_of(rewards.select("id", "reward_value")) == list(enumerate(text.replace('""', '"') for text in texts))
+@pytest.mark.parametrize("split", ["200", "128m"])
+@pytest.mark.parametrize("ends", [("\r\n", "\n"), ("\n", "\r\n")])
+def test_an_open_quote_and_mixed_line_ends_lose_no_row_at_any_size(spark, tmp_path, ends, split):
+    rewards = load_rewards(spark, tmp_path, ["plain"] * 9 + ['"cut'] + ["plain"] * 90, ends, split)
+    assert rows_of(rewards) == list(enumerate(["plain"] * 9 + ["cut"] + ["plain"] * 90))
+    assert (rewards.rdd.getNumPartitions() > 3) == (split == "200")
+
+
+@pytest.mark.parametrize("split", ["200", "128m"])
+def test_declared_line_breaks_are_kept_even_where_a_record_spans_tasks(spark, tmp_path, split):
+    texts = ["plain", 'a "quote"', "a\rb", '"\r\n"', "two\nlines", "many\n\n" * 90 + "end"] * 4
+    fields = ['"' + text.replace('"', '""') + '"' for text in texts]
+    rewards = load_rewards(spark, tmp_path, fields, ("\r\n", "\n"), split, line_breaks=True)
+    assert rows_of(rewards) == list(enumerate(texts))
+    assert (rewards.rdd.getNumPartitions() > 3) == (split == "200")
+
+
+@pytest.mark.parametrize("open_quotes", [1, 2])
+def test_an_open_quote_is_an_error_where_records_may_span_lines(spark, tmp_path, open_quotes):
+    with pytest.raises(DamagedFileError, match="Line 3 of .*referral_rewards.csv has a quote"):
+        load_rewards(spark, tmp_path, ["plain", '"cut', "plain"] * open_quotes, line_breaks=True)
+
+
+def test_damaged_lines_harm_only_themselves(spark, tmp_path):
+    files = {
+        "referral_rewards.csv": '\nid,reward_value\r\n1,"cut, here\n2,"a ""b""",more\r\n\r\nthree,null\n4\n4',
+        "referral_rewards/later/x.txt": 'created_at,id\n2025-03-07T09:15:02.25Z,5,"cut\r\n2025-02-30T00:00:00Z,6\r\n',
+    }
+    for name, text in files.items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True)
+        (tmp_path / "raw" / name).write_bytes(text.encode())
+    assert [text for _, text in rows_of(load_damaged_csv_files(spark, f"{tmp_path}/raw", str(tmp_path)))] == [
+        " |  |  | ",
+        "1 | cut, here |  | ",
+        '2 | a "b" |  | ',
+        "4 |  |  | ",
+        "4 |  |  | ",
+        "5 |  | 2025-03-07 09:15:02.250000 | ",
+        "6 |  |  | ",
+    ]
+    assert load_table(spark, f"{tmp_path}/tables", "referral_rewards").count() == 7
 
 
 def test_missing_tables_are_named(spark, awkward_dir, caplog):
@@ -129,3 +164,12 @@ def test_upserts_are_the_same_before_and_after_snapshots(spark, tmp_path):
     assert len(list(Path(tmp_path).glob("snapshot-*"))) == 2
     for number, edition in enumerate(editions):
         assert rows_of(table.read(before=number)) == sorted(edition.items())
+
+
+def test_a_read_opens_few_folders_however_many_batches_there_are(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), sorted_by=["id"], batches_per_snapshot=3)
+    for number in range(13):
+        assert table.next_number() == number
+        table.commit(number, spark.range(number, number + 1, 1, 1))
+    assert rows_of(table.read()) == [(number,) for number in range(13)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3

@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the order of arrival, the batch cuts and the stops."""
 
+import random
 from collections import defaultdict
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
@@ -17,12 +19,13 @@ from tests.support import (
     write_rows,
     write_tables,
 )
+from vouchguard.jvm import java_class
 from vouchguard.sources.csv_lines import parse_lines, read_export, typed_rows
 from vouchguard.sources.files import FileStore
 from vouchguard.sources.tables import BatchTable
 from vouchguard.streaming import referrals, reward_log
 from vouchguard.streaming.landing import stream_csv_ingest
-from vouchguard.streaming.runner import FILES_PER_BATCH_SETTING, MAX_LATENESS_SETTING
+from vouchguard.streaming.runner import FILES_PER_BATCH_SETTING
 
 TABLES = awkward_tables(seed=2)
 PARTS = 3
@@ -103,16 +106,48 @@ def test_hourly_counts_tell_apart_ids_of_any_size_and_sign(spark, tmp_path):
     assert rows_of(counts) == [(instant("2025-03-01T10:00"), 9, 0, 9, 9)]
 
 
-@pytest.mark.parametrize("job", [reward_log.stream_log_hourly_counts, referrals.stream_referrer_burst_alerts])
-def test_a_bound_on_lateness_closes_only_older_periods(spark, tmp_path, job):
-    session = session_with(spark, {MAX_LATENESS_SETTING: "5 days", "spark.sql.shuffle.partitions": "2"})
-    (table,) = STREAMED_TABLES[job]
-    for part, days in enumerate([[20], [10, 18]]):
-        times = {10 * day + n: instant(f"2025-03-{day}T12:00") for day in days for n in range(3)}
-        rows = [{"id": n, "created_at": at, "referrer_id": "busy", "referral_at": at} for n, at in times.items()]
-        write_rows(f"{tmp_path}/input/{table}.parquet/{part}.parquet", table, rows)
-        periods = job(session, f"{tmp_path}/input", str(tmp_path))
-    assert {start.day for (start,) in rows_of(periods.select(periods.colRegex("`.*_start`")))} == {18, 20}
+@pytest.mark.parametrize(
+    "job",
+    [
+        referrals.stream_referral_payment_match,
+        referrals.stream_status_counts,
+        reward_log.stream_log_hourly_counts,
+        reward_log.stream_overdue_grants,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_small_batch_reads_far_less_than_the_stored_history(spark, tmp_path, job):
+    # Small pages and buffers stand in for a long history, and plain reads are the ones that Hadoop counts.
+    buffers = {"io.file.buffer.size": "4096", "fs.file.impl.disable.cache": "true"}
+    pages = {"parquet.page.row.count.limit": "500", "parquet.enable.dictionary": "false"}
+    counted_reads = {"parquet.hadoop.vectored.io.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    session, pick, start = session_with(spark, buffers | pages | counted_reads), random.Random(0), instant("2010-01-01")
+
+    def made_up(number):
+        ids = dict.fromkeys(["referral_id", "user_referral_id", "transaction_id"], f"{pick.getrandbits(128):x}")
+        times = dict.fromkeys(["referral_at", "updated_at", "transaction_at", "created_at"], start + timedelta(hours=number))
+        return {"id": pick.getrandbits(60), "update_id": number, "user_referral_status_id": 1, **ids, **times}
+
+    def bytes_read():
+        return sum(counts.getBytesRead() for counts in java_class(spark, "org.apache.hadoop.fs.FileSystem").getAllStatistics())
+
+    history, streamed = list(map(made_up, range(100_000))), STREAMED_TABLES[job]
+    standing = {"user_referrals": history[:9], "user_referral_statuses": [{"id": 1, "description": "Berhasil"}]}
+    folder = write_tables(tmp_path / "input", {name: rows for name, rows in standing.items() if name not in streamed})
+    for part, rows in enumerate([history, [made_up(3), made_up(100_001)]]):
+        for name in streamed:
+            write_rows(f"{folder}/{name}.parquet/{part}.parquet", name, rows)
+        before = bytes_read()
+        job(session, folder, f"{tmp_path}/output")
+    assert 0 < bytes_read() - before < sum(file.stat().st_size for file in tmp_path.glob("output/**/*.parquet")) / 5
+
+
+def test_files_of_one_name_in_different_folders_keep_their_own_headers(spark, tmp_path):
+    for name, text in {"d1/log.csv": "id,is_reward_granted\n1,TRUE\n", "d 2/log.csv": "is_reward_granted,id\nno,2\n"}.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True)
+        (tmp_path / "landing" / name).write_text(text)
+    counts = stream_csv_ingest(spark, f"{tmp_path}/landing", str(tmp_path))
+    assert rows_of(counts) == [("d 2/log.csv", 1, 0, 0, None), ("d1/log.csv", 1, 0, 1, None)]
 
 
 def test_landed_files_are_loaded_once(file_by_file, tmp_path, monkeypatch):

@@ -1,9 +1,11 @@
 """Parquet tables: written whole, or grown by numbered batches that are visible entirely or not at all."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -29,24 +31,40 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 class BatchTable:
-    """An append-only table with one folder per batch. The first batch fixes its columns.
+    """An append-only table with one folder per batch, numbered from 0. The first batch fixes its columns.
 
     A batch counts only once its marker exists in ``_commits``. A writer that stops half-way therefore
     leaves the earlier table readable, and committing a number twice changes nothing. There must be
     only one writer at a time. ``schema`` is needed only to read a table that may have no batch yet.
+
+    Every ``batches_per_snapshot`` batches are merged into a snapshot, as many snapshots into a larger
+    one, and so on, so the folders that a read opens grow with the logarithm of the commits. Files are
+    ``sorted_by`` some columns, so that a filter on those skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        sorted_by: Sequence[str] = (),
+        batches_per_snapshot: int = 16,
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._sorted_by = sorted_by
+        self._batches_per_snapshot = batches_per_snapshot
         self._files = FileStore(spark, path)
-        if schema is None and (batches := self._committed(_BATCH)):
-            self._schema = spark.read.parquet(self._folder(_BATCH, batches[-1])).schema
+        if schema is None and self.has(0):
+            self._schema = spark.read.parquet(self._folder(_BATCH, 0)).schema
 
     def next_number(self) -> int:
-        """The number after that of the last batch; 0 for a new table."""
-        return max(self._committed(_BATCH), default=-1) + 1
+        """The number after that of the last batch; 0 for a new table. It is found by bisection, without a listing."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda number: not self.has(number))
 
     def has(self, number: int) -> bool:
         """Whether a batch is committed."""
@@ -56,15 +74,41 @@ class BatchTable:
         """Add rows as batch ``number`` unless that batch exists, and return the stored batch."""
         if not self.has(number):
             self._write(_BATCH, number, rows)
+        if (span := self._span(number)) > 1 and not self._files.exists(self._marker(_SNAPSHOT, number)):
+            merged = self._combine(self._folders(number + 1 - span, number + 1), F.lit(True))
+            self._write(_SNAPSHOT, number, merged.repartitionByRange(*self._sorted_by) if self._sorted_by else merged)
         return self.batch(number)
 
     def batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
-        return self._scan(_BATCH, [number])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch, which a replay of that batch needs."""
-        return self._scan(_BATCH, self._committed(_BATCH, before))
+        return self._scan([self._folder(_BATCH, number)])
+
+    def read(self, before: int | None = None, only: Column | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch, which a replay of that batch needs.
+
+        With ``only``, it is read as if the rows that fail this condition had never been written.
+        """
+        end = self.next_number() if before is None else before
+        return self._combine(self._folders(0, end), F.lit(True) if only is None else only)
+
+    def _combine(self, folders: Sequence[str], only: Column) -> DataFrame:
+        return self._scan(folders).where(only)
+
+    def _span(self, number: int) -> int:
+        """How many batches the snapshot after a batch covers."""
+        span = 1
+        while (number + 1) % (span * self._batches_per_snapshot) == 0:
+            span *= self._batches_per_snapshot
+        return span
+
+    def _folders(self, first: int, end: int) -> list[str]:
+        """The fewest folders that hold a range of batches, oldest first."""
+        folders = []
+        while (last := end - 1) >= first:
+            is_merged = self._span(last) > 1 and self._files.exists(self._marker(_SNAPSHOT, last))
+            folders.append(self._folder(_SNAPSHOT if is_merged else _BATCH, last))
+            end -= self._span(last) if is_merged else 1
+        return folders[::-1]
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self._path}/{kind}-{number:010d}"
@@ -72,60 +116,36 @@ class BatchTable:
     def _marker(self, kind: str, number: int) -> str:
         return f"{self._path}/_commits/{kind}-{number:010d}"
 
-    def _committed(self, kind: str, before: int | None = None) -> list[int]:
-        markers = (name.partition("-") for name in self._files.listing(f"{self._path}/_commits"))
-        numbers = sorted(int(number) for marked, _, number in markers if marked == kind)
-        return [number for number in numbers if before is None or number < before]
-
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
         self._schema = self._schema or rows.schema
-        rows.select(self._schema.names).write.mode("overwrite").parquet(self._folder(kind, number))
+        ordered = rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
+        ordered.select(self._schema.names).write.mode("overwrite").parquet(self._folder(kind, number))
         self._files.write(self._marker(kind, number))
 
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if self._schema is None:
             raise FileNotFoundError(f"No batch has been committed to {self._path}")
-        if not numbers:
+        if not folders:
             return literal_table(self._spark, [], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(self._folder(kind, number) for number in numbers))
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
 
 class KeyedTable(BatchTable):
     """A table with one row per non-null key, in which a batch replaces the rows whose keys it holds.
 
-    A commit writes only the changed rows and readers lay them over the last snapshot, so an upsert
-    costs what it changes. A new snapshot is written after ``batches_per_snapshot`` batches.
+    A commit writes only the changed rows, at most one per key, and readers lay them over the oldest
+    folder, so an upsert costs what it changes.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        schema: StructType | None = None,
-        batches_per_snapshot: int = 64,
-    ) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *options: Any, **named: Any) -> None:
+        super().__init__(spark, path, *options, **named)
         self._key = list(key)
-        self._batches_per_snapshot = batches_per_snapshot
 
-    def commit(self, number: int, rows: DataFrame) -> DataFrame:
-        """Upsert rows, at most one per key, as batch ``number``, and return the stored batch."""
-        stored = super().commit(number, rows)
-        if number - max(self._committed(_SNAPSHOT), default=0) >= self._batches_per_snapshot:
-            self._write(_SNAPSHOT, number, self.read(before=number + 1))
-        return stored
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of every key, or the row that was current before a batch."""
-        batches = self._committed(_BATCH, before)
-        snapshots = self._committed(_SNAPSHOT, before)
-        kind, start = (_SNAPSHOT, snapshots[-1:]) if snapshots else (_BATCH, batches[:1])
-        base = self._scan(kind, start)
-        if start == batches[-1:]:
+    def _combine(self, folders: Sequence[str], only: Column) -> DataFrame:
+        base = self._scan(folders[:1]).where(only)
+        if len(folders) < 2:
             return base
-        later = self._scan(_BATCH, [number for number in batches if number > start[0]])
-        # Batch numbers are padded, so file paths sort in the order of the commits.
-        changed = keep_last(later.withColumn("_file", F.col("_metadata.file_path")), self._key, ["_file"])
+        age = F.regexp_extract("_metadata.file_path", r"([0-9]+)/[^/]+\z", 1)
+        later = self._scan(folders[1:]).withColumn("_age", age).where(only)
         unchanged = base.join(later.select(self._key), self._key, "left_anti")
-        return changed.drop("_file").unionByName(unchanged)
+        return keep_last(later, self._key, ["_age"]).drop("_age").unionByName(unchanged)

@@ -15,7 +15,7 @@ from vouchguard.plans.updates import VERSION, as_originals, winning_updates
 from vouchguard.registry import job
 from vouchguard.sources.loading import load_tables
 from vouchguard.sources.tables import BatchTable, KeyedTable, literal_table
-from vouchguard.streaming.runner import bound_lateness, run_into, run_stream, stream_table
+from vouchguard.streaming.runner import among, run_into, run_stream, stream_table, with_bucket
 from vouchguard.workspace import output_path, run_together
 
 
@@ -47,7 +47,6 @@ def stream_referrer_burst_alerts(
     changes = (
         stream_table(spark, input_dir, "user_referrals")
         .where("referrer_id IS NOT NULL AND referral_at IS NOT NULL")
-        .transform(bound_lateness, "referral_at")
         .groupBy("referrer_id", F.window("referral_at", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("referrals"), F.min("referral_at").alias("first"), F.max("referral_at").alias("last"))
         .where(F.col("referrals") >= min_referrals)
@@ -96,7 +95,8 @@ def stream_referral_payment_match(
     """Pair referrals with their payments, whichever arrives first, in ``<output_dir>/payment_matches``.
 
     Spark's stream-stream join would keep all referrals of one transaction id in one task. Instead both
-    sides are stored, and each micro-batch is joined to the stored rows that are near it in time.
+    sides are stored, and each micro-batch is joined to the stored rows that lie in the buckets of its own
+    ids, and in periods within reach of its own.
     """
     folder = output_path(spark, output_dir, "payment_matches")
     reach = within_days * DAY
@@ -106,13 +106,14 @@ def stream_referral_payment_match(
     payments = stream_table(spark, input_dir, "paid_transactions").selectExpr(
         "transaction_id", "unix_micros(transaction_at) AS at"
     )
-    both = union_all([referrals.dropna(), payments.dropna()])
-    arrivals = BatchTable(spark, f"{folder}/arrivals", both.schema)
+    both = with_bucket(union_all([referrals.dropna(), payments.dropna()]), "transaction_id")
+    both = both.withColumn("period", F.expr(f"int(at div {max(reach, DAY)})"))
+    arrivals = BatchTable(spark, f"{folder}/arrivals", both.schema, sorted_by=["period", "bucket"])
     matches = BatchTable(spark, f"{folder}/matches")
 
     def match(new: DataFrame, number: int) -> None:
-        earliest, latest = new.agg(F.min("at"), F.max("at")).fillna(0).first()
-        near = arrivals.read(before=number).where(F.col("at").between(earliest - reach, latest + reach))
+        within_reach = new.selectExpr("explode(sequence(period - 1, period + 1)) AS period")
+        near = arrivals.read(before=number, only=among(within_reach, "period") & among(new, "bucket") if number else None)
         if is_small(new):
             near = near.join(F.broadcast(new), "transaction_id", "left_semi")
         matches.commit(number, _new_pairs(new, near, reach))
@@ -140,20 +141,22 @@ def stream_status_counts(spark: SparkSession, input_dir: str, output_dir: str |
     """Keep the number of referrals in each status current as updates arrive, in ``<output_dir>/status_counts``.
 
     Edition 0 of the counts is that of user_referrals. Each micro-batch publishes the next by moving
-    the referrals whose version it replaces; nothing is recounted.
+    the referrals whose version it replaces; it reads only their buckets, and nothing is recounted.
     """
     folder = output_path(spark, output_dir, "status_counts")
     tables = load_tables(spark, input_dir, ["user_referrals", "user_referral_statuses"])
     statuses = status_lookup(tables["user_referral_statuses"])
-    versions = KeyedTable(spark, f"{folder}/versions", ["referral_id"])
+    versions = KeyedTable(spark, f"{folder}/versions", ["referral_id"], sorted_by=["bucket"])
     editions = BatchTable(spark, f"{folder}/counts")
 
     def with_status(rows: DataFrame) -> DataFrame:
-        return enrich(rows, [statuses], fact_key="referral_id").select("referral_id", *VERSION, "referral_status")
+        named = enrich(rows, [statuses], fact_key="referral_id").select("referral_id", *VERSION, "referral_status")
+        return with_bucket(named, "referral_id")
 
     def move_referrals(updates: DataFrame, number: int) -> None:
         edition = number + 1
-        winners = versions.commit(edition, winning_updates(versions.read(before=edition), with_status(updates)))
+        held = versions.read(before=edition, only=among(with_bucket(updates, "referral_id"), "bucket"))
+        winners = versions.commit(edition, winning_updates(held.drop("bucket"), with_status(updates)))
         editions.commit(edition, _count_moves(winners, editions.batch(number)))
 
     nothing_replaced = F.when(F.lit(False), F.struct(*VERSION, "referral_status"))

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchguard.functions.times import DAY, HOUR, slot_start
+from vouchguard.functions.times import DAY, HOUR
 from vouchguard.operators.joins import lookup_join
 from vouchguard.plans.cleaning import grant_states, is_denial, is_grant
 from vouchguard.plans.enrichment import load_enriched
 from vouchguard.plans.verdicts import is_successful
 from vouchguard.registry import job
 from vouchguard.sources.tables import BatchTable, KeyedTable
-from vouchguard.streaming.runner import bound_lateness, run_into, stream_table
-from vouchguard.workspace import output_path, scratch
+from vouchguard.streaming.runner import among, run_into, stream_table, with_bucket
+from vouchguard.workspace import output_path, scratch, store
 
 _BEFORE_ALL_TIME = -(2**62)
 
@@ -38,8 +38,8 @@ def _id_bitmaps(entries: DataFrame, counted: Mapping[str, Column]) -> DataFrame:
     """
     own_bit = F.expr("shiftleft(1L, CAST(id & 63 AS INT))")
     bitmaps = [F.bit_or(F.when(condition, own_bit).otherwise(0)).alias(name) for name, condition in counted.items()]
-    in_hours = bound_lateness(entries.withColumn("hour_start", slot_start("created_at", HOUR)), "hour_start")
-    return in_hours.groupBy("hour_start", F.shiftright("id", 6).alias("id_run")).agg(*bitmaps)
+    hour = F.expr(f"int((unix_micros(created_at) - pmod(unix_micros(created_at), {HOUR})) div {HOUR}) AS hour")
+    return entries.groupBy(hour, F.shiftright("id", 6).alias("id_run")).agg(*bitmaps)
 
 
 @job
@@ -55,15 +55,14 @@ def stream_log_hourly_counts(spark: SparkSession, input_dir: str, output_dir: st
     changes = _id_bitmaps(stream_table(spark, input_dir, "user_referral_logs").where("created_at IS NOT NULL"), counted)
 
     def per_hour(runs: DataFrame) -> DataFrame:
-        return runs.groupBy("hour_start").agg(*(F.sum(F.bit_count(name)).alias(name) for name in counted))
+        start = F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start")
+        return runs.groupBy(start).agg(*(F.sum(F.bit_count(name)).alias(name) for name in counted))
 
-    bitmaps = KeyedTable(spark, f"{folder}/bitmaps", ["hour_start", "id_run"], changes.schema)
+    bitmaps = KeyedTable(spark, f"{folder}/bitmaps", ["hour", "id_run"], changes.schema, sorted_by=["hour"])
     hours = KeyedTable(spark, f"{folder}/hours", ["hour_start"], per_hour(changes).schema)
 
     def recount(changed: DataFrame, number: int) -> None:
-        (earliest,) = changed.agg(F.min(F.unix_micros("hour_start"))).fillna(0).first()
-        recent = bitmaps.read(before=number + 1).where(F.col("hour_start") >= F.timestamp_micros(F.lit(earliest)))
-        hours.commit(number, per_hour(recent).join(changed.select("hour_start").distinct(), "hour_start"))
+        hours.commit(number, per_hour(bitmaps.read(before=number + 1, only=among(changed, "hour") if number else None)))
 
     run_into(changes, folder, bitmaps, then=recount)
     return hours.read()
@@ -81,7 +80,8 @@ def stream_overdue_grants(
     """
     folder = output_path(spark, output_dir, "overdue_grants")
     key = ["referral_id"]
-    watched = load_enriched(spark, input_dir, ["user_referral_statuses"]).where(is_successful()).select(key)
+    successful = load_enriched(spark, input_dir, ["user_referral_statuses"]).where(is_successful()).select(key)
+    watched = store(with_bucket(successful, "referral_id").sortWithinPartitions("bucket"))
     # Entries without a referral still move the clock. They go under an id that no referral can have.
     changes = (
         stream_table(spark, input_dir, "user_referral_logs")
@@ -93,22 +93,26 @@ def stream_overdue_grants(
             F.min(F.when(is_grant(), F.col("created_at"))).alias("first_granted_at"),
             F.unix_micros(F.max("created_at")).alias("clock"),
         )
+        .transform(with_bucket, "referral_id")
     )
-    deadlines = KeyedTable(spark, f"{folder}/deadlines", key, changes.schema)
+    deadlines = KeyedTable(spark, f"{folder}/deadlines", key, changes.schema, sorted_by=["due"])
     clocks = BatchTable(spark, f"{folder}/clock", StructType.fromDDL("clock bigint"))
-    alerts = KeyedTable(spark, f"{folder}/alerts", key, _alerts(changes, clock=0).schema)
+    alerts = KeyedTable(spark, f"{folder}/alerts", key, _alerts(changes, clock=0).schema, sorted_by=["bucket"])
 
     def update_alerts(changed: DataFrame, number: int) -> None:
         before = clocks.batch(number - 1).first().clock if number else _BEFORE_ALL_TIME
         now = clocks.commit(number, changed.agg(F.greatest(F.max("clock"), F.lit(before)).alias("clock"))).first().clock
-        falling_due = deadlines.read(before=number).where(F.col("due").between(before, now - 1))
         with scratch(spark) as keep:
-            affected = keep(changed.unionByName(falling_due.join(changed, key, "left_anti"))) if number else changed
-            of_watched = lookup_join(affected, watched, key, spread_by="referral_id", how="left_semi")
+            passed = keep(deadlines.read(before=number, only=F.col("due").between(before, now - 1)))
+            # A late entry can only make a deadline earlier. If it moved one of these, that was handled then.
+            handled = alerts.read(before=number, only=among(passed, "bucket")).select(key).union(changed.select(key))
+            affected = keep(changed.unionByName(passed.join(handled, key, "left_anti")))
+            nearby = watched.where(among(affected, "bucket"))
+            of_watched = lookup_join(affected, nearby, key, spread_by="referral_id", how="left_semi")
             alerts.commit(number, _alerts(of_watched, now))
 
     run_into(changes, folder, deadlines, then=update_alerts)
-    return alerts.read().where("is_open").drop("is_open")
+    return alerts.read().where("is_open").drop("is_open", "bucket")
 
 
 def _alerts(deadlines: DataFrame, clock: int) -> DataFrame:
@@ -118,4 +122,5 @@ def _alerts(deadlines: DataFrame, clock: int) -> DataFrame:
         "timestamp_micros(due) AS due_at",
         "first_granted_at AS late_granted_at",
         "(unix_micros(first_granted_at) <= due) IS NOT TRUE AS is_open",
+        "bucket",
     )

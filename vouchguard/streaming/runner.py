@@ -1,13 +1,13 @@
 """Read tables as streams and run a handler on each micro-batch, exactly once in effect.
 
-Rows count however late they are, unless the session bounds that. State therefore grows, and is kept
-in RocksDB rather than on the heap. Handlers commit to stored tables under the micro-batch's number,
-which makes the replay after a stop harmless.
+Rows count however late they are. State therefore grows, and is kept in RocksDB rather than on the heap.
+Handlers commit to stored tables under the micro-batch's number, which makes the replay after a stop harmless.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from vouchguard.operators.cleaning import normalize_nulls
@@ -23,8 +23,8 @@ FILES_PER_BATCH_SETTING = "spark.vouchguard.stream.filesPerBatch"
 # An interval such as "1 minute" keeps a job running. Unset, it ends when the waiting files are done.
 INTERVAL_SETTING = "spark.vouchguard.stream.interval"
 
-# A delay such as "45 days" lets the jobs that count per period forget older periods, and ignore later rows.
-MAX_LATENESS_SETTING = "spark.vouchguard.stream.maxLateness"
+# Stored rows are sorted into so many buckets by key, and a micro-batch reads only those of its own keys.
+_BUCKETS = 16384
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,10 +52,18 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return normalize_nulls(stream_reader(spark).schema(declared_schema(name)).parquet(f"{folder}/{name}.{{parquet}}"))
 
 
-def bound_lateness(stream: DataFrame, time: str) -> DataFrame:
-    """Put a watermark on the column ``time`` if the session says how late rows can be."""
-    delay = stream.sparkSession.conf.get(MAX_LATENESS_SETTING, None)
-    return stream.withWatermark(time, delay) if delay else stream
+def with_bucket(rows: DataFrame, key: str) -> DataFrame:
+    """Add the ``bucket`` of a key."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("int"))
+
+
+def among(rows: DataFrame, name: str) -> Column:
+    """A filter that scans can use: the int column ``name`` has one of the values that it has in the rows.
+
+    The values are collected, so they must come from a small range, like buckets or the hours of the calendar.
+    """
+    (values,) = rows.select(F.array_join(F.collect_set(name).cast("array<string>"), ", ")).first()
+    return F.expr(f"{name} IN ({values or 'NULL'})")
 
 
 def run_stream(stream: DataFrame, folder: str, handler: Handler) -> None:
