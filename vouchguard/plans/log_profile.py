@@ -1,88 +1,119 @@
 """A profile of the reward log that is extended month by month instead of being computed anew."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchguard.functions.sqltext import identifier
-from vouchguard.functions.times import midnight, month_label, utc_month
+from vouchguard.functions.times import DAY, UNKNOWN_MONTH, month_label, utc_month
 from vouchguard.operators.cells import IS_FILLED, SLOTS, Cells
-from vouchguard.operators.joins import lookup_join, union_all
-from vouchguard.operators.skew import reusable
+from vouchguard.operators.joins import union_all
 from vouchguard.registry import job
 from vouchguard.sources.loading import load_table
 from vouchguard.sources.tables import BatchTable, write_table
-from vouchguard.workspace import output_path
+from vouchguard.workspace import Keep, output_path, scratch
 
 _VALUE = ["column_no", *SLOTS]
 
-# A row is either a distinct value with the month of its first sight, or a month's counts for a column.
-_STATE_SCHEMA = "month date, column_no int, whole bigint, real double, text string, cells bigint, nulls bigint"
-_IS_VALUE = "cells IS NULL"
+# A month is the number of its first day since the epoch. Rows without a time come after all months.
+_NO_MONTH = 2**31 - 1
+
+# A row is a value with the earliest month in which it was seen so far, a column's totals for a month as
+# they were when it was last merged, or a change to the number of values that are new in a month.
+_STATE_SCHEMA = (
+    "month int, column_no int, whole bigint, real double, text string, "
+    "cells bigint, nulls bigint, digest bigint, new_values bigint"
+)
+_IS_TALLY = "new_values IS NOT NULL"
 
 
 class MonthlyProfile:
-    """The running profile of a log, with the state to extend it kept in ``folder``.
+    """The running profile of a log that only grows, with the state to extend it kept in ``folder``.
 
-    The latest ``open_months`` months and the rows without a time can still grow, so each run measures
-    them afresh. Earlier months are closed: they are added to the state once, in a single commit, and
-    never read again. Rows that arrive for a closed month aren't counted, so keep as many months open
-    as rows can be late.
+    Each run counts the log's rows by month, from the column ``at`` alone, and merges the months that have
+    gained rows, however late those came, in a single commit. Months may be dropped from the log as a
+    whole once they are merged.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, at: str, open_months: int) -> None:
-        if open_months < 1:
-            raise ValueError("At least the latest month must stay open")
+    def __init__(self, spark: SparkSession, folder: str, at: str) -> None:
         self._folder = folder
         self._at = at
-        self._open_months = open_months
+        self._month = F.coalesce(F.unix_date(utc_month(at)), F.lit(_NO_MONTH)).alias("month")
         self._state = BatchTable(spark, f"{folder}/state", StructType.fromDDL(_STATE_SCHEMA))
 
     def take_in(self, log: DataFrame) -> DataFrame:
-        """Extend the profile by the months of the log that it lacks, store it and return it."""
-        at = F.col(self._at)
-        if self._state.has(0):
-            (first_open,) = self._state.read().where(f"NOT {_IS_VALUE}").agg(F.add_months(F.max("month"), 1)).first()
-            log = log.where(at.isNull() | (at >= midnight(first_open)))
-        months = log.where(at.isNotNull()).select(utc_month(at).alias("month")).distinct()
-        latest = [month for (month,) in months.orderBy(F.desc("month")).take(self._open_months + 1)]
-        if len(latest) > self._open_months:
-            open_from = midnight(latest[self._open_months - 1])
-            self._state.commit(self._state.next_number(), self._additions(log.where(at < open_from)))
-            log = log.where(at.isNull() | (at >= open_from))
-        totals = _running_totals(self._state.read().unionByName(self._additions(log)))
+        """Extend the profile by the rows of the log that it lacks, store it and return it."""
+        if months := self._grown_months(log):
+            with scratch(log.sparkSession) as keep:
+                self._state.commit(self._state.next_number(), self._additions(log.where(self._within(months)), keep))
+        totals = _running_totals(self._state.read().where(_IS_TALLY))
         profile = Cells({"log": log}).named(totals).select("log_month", "column_name", *totals.columns[2:])
         return write_table(profile, f"{self._folder}/profile")
 
-    def _additions(self, rows: DataFrame) -> DataFrame:
-        """What some log rows add to the state."""
-        month = utc_month(self._at)
+    def _extent(self) -> list[Column]:
+        return [F.count("*").alias("cells"), F.bit_xor(F.xxhash64(self._at)).alias("digest")]
+
+    def _grown_months(self, log: DataFrame) -> list[int]:
+        """The months with more rows than were merged. One that changed in another way is an error."""
+        tallies = self._state.read().where("cells IS NOT NULL").groupBy("month")
+        merged = {month: extent for month, *extent in tallies.agg(F.max("cells"), F.max_by("digest", "cells")).collect()}
+        present = {month: extent for month, *extent in log.groupBy(self._month).agg(*self._extent()).collect()}
+        changed = sorted(month for month, extent in present.items() if extent != merged.get(month))
+        if partial := [month for month in changed if month in merged and present[month][0] <= merged[month][0]]:
+            raise ValueError(f"The log lacks rows that were profiled before, in {', '.join(map(_label, partial))}")
+        return changed
+
+    def _within(self, months: Collection[int]) -> Column:
+        """The rows of some months, with ranges of time by which a scan can skip the others."""
+        at = identifier(self._at)
+        spans = [
+            f"{at} BETWEEN timestamp_micros({month * DAY}) AND timestamp_micros({(month + 31) * DAY})"
+            if month != _NO_MONTH
+            else f"{at} IS NULL"
+            for month in months
+        ]
+        return F.expr(" OR ".join(spans)) & self._month.isin(*months)
+
+    def _additions(self, rows: DataFrame, keep: Keep) -> DataFrame:
+        """What the rows of some whole months add to the state. A value's first month can only move back."""
         nulls = F.array(*(F.count_if(F.isnull(identifier(name))) for name in rows.columns))
         counts = (
-            rows.groupBy(month.alias("month"))
-            .agg(F.count("*").alias("cells"), nulls.alias("nulls"))
-            .select("month", "cells", F.posexplode("nulls").alias("column_no", "nulls"))
+            rows.groupBy(self._month)
+            .agg(*self._extent(), nulls.alias("nulls"))
+            .selectExpr("month", "cells", "digest", "posexplode(nulls) AS (column_no, nulls)", "0L AS new_values")
+        )
+        seen = Cells({"log": rows}).rows(month=self._month).where(IS_FILLED)
+        known = self._state.read().where(f"NOT {_IS_TALLY}").select(*_VALUE, F.col("month").alias("known_month"))
+        moved = keep(
+            union_all([seen, known])
+            .groupBy(*_VALUE)
+            .agg(F.min("month").alias("month"), F.min("known_month").alias("known_month"))
+            .where("known_month IS NULL OR month < known_month")
         )
-        cells = Cells({"log": rows}).rows(month=month)
-        first_sights = cells.where(IS_FILLED).groupBy(*_VALUE).agg(F.min("month").alias("month"))
-        return union_all([self._unknown(first_sights) if self._state.has(0) else first_sights, counts])
+        shifts = (
+            moved.selectExpr("column_no", "stack(2, month, 1L, known_month, -1L) AS (month, new_values)")
+            .dropna()
+            .groupBy("month", "column_no")
+            .agg(F.sum("new_values").alias("new_values"))
+        )
+        return union_all([moved, counts, shifts])
+
 
-    def _unknown(self, sights: DataFrame) -> DataFrame:
-        # Within a struct, the empty slots of two equal values compare as equal.
-        value = F.struct(*_VALUE).alias("value")
-        known = self._state.read().where(_IS_VALUE).select(value)
-        seen = reusable(sights).select("month", value)
-        return lookup_join(seen, known, ["value"], spread_by="value", how="left_anti").select("month", "value.*")
+def _label(month: int) -> str:
+    return UNKNOWN_MONTH if month == _NO_MONTH else f"{date(1970, 1, 1) + timedelta(month):%Y-%m}"
 
 
-def _running_totals(state: DataFrame) -> DataFrame:
-    months = state.groupBy("month", "column_no").agg(
-        F.sum("cells").alias("cells"), F.sum("nulls").alias("nulls"), F.expr(f"count_if({_IS_VALUE}) AS new_values")
+def _running_totals(tallies: DataFrame) -> DataFrame:
+    months = tallies.groupBy("month", "column_no").agg(
+        F.max("cells").alias("cells"), F.max_by("nulls", "cells").alias("nulls"), F.sum("new_values").alias("new_values")
     )
-    so_far = Window.partitionBy("column_no").orderBy(F.asc_nulls_last("month"))
+    so_far = Window.partitionBy("column_no").orderBy("month")
     return months.select(
         "column_no",
-        month_label(F.col("month")).alias("log_month"),
+        month_label(F.date_from_unix_date(F.nullif("month", F.lit(_NO_MONTH)))).alias("log_month"),
         F.sum("cells").over(so_far).alias("row_count"),
         F.sum("nulls").over(so_far).alias("null_count"),
         F.sum("new_values").over(so_far).alias("distinct_value_count"),
@@ -91,13 +122,11 @@ def _running_totals(state: DataFrame) -> DataFrame:
 
 
 @job
-def profile_incremental_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, open_months: int = 1
-) -> DataFrame:
+def profile_incremental_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the reward log's profile current: running counts and new values per UTC month and column.
 
-    State and profile lie in ``<output_dir>/reward_log_profile``. A later run reads only the log rows of
-    new months and of the ``open_months`` latest ones that it had seen; raise that number if rows come late.
+    State and profile lie in ``<output_dir>/reward_log_profile``. A later run profiles only the months
+    that are new or have gained rows.
     """
-    profile = MonthlyProfile(spark, output_path(spark, output_dir, "reward_log_profile"), "created_at", open_months)
+    profile = MonthlyProfile(spark, output_path(spark, output_dir, "reward_log_profile"), "created_at")
     return profile.take_in(load_table(spark, input_dir, "user_referral_logs"))
