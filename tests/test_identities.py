@@ -1,15 +1,12 @@
 """Identity resolution on people who are made up for the test."""
 
-from collections import defaultdict
-from itertools import combinations
-from typing import NamedTuple
-
-from pyspark.sql import functions as F
+import math
+import random
+from collections import Counter, defaultdict
 
 from tests.support import rows_of, run_sql, write_tables
 from vouchguard.plans.cleaning_sql import CLEANED
 from vouchguard.plans.identities import name_key, resolve_referee_identities
-from vouchguard.sources.loading import load_tables
 
 # Referral id, name, phone and the lead that the referral names. Ids start with the true person.
 REFEREES = [
@@ -24,12 +21,22 @@ REFEREES = [
     ("flo 1", "Flo", "old number", None),
     ("gus 1", "Gus Li", "family", None),
     *((f"common{number} 1", "Sam Lee", f"55{number}", None) for number in range(3)),
+    *((f"namesake{number} 1", "Maria Garcia", f"66{number}", None) for number in range(2)),
+    *((f"zeb {number}", "Zebulon Quixotemarsh", f"77{number}", None) for number in range(3)),
+    ("john 1", "John Smith", "888", None),
+    ("john 2", "Jon Smith", "888", None),
+    ("tim 1", "Tim Child", "999", None),
+    ("dan 1", "Dan Wu", "twins", None),
+    ("jan 1", "Jan Wu", "twins", None),
+    ("hashed 1", "a" * 32, "000", None),
 ]
 MEMBERS = [
     ("flo member", "Florence Ito", "old number"),
     ("flo member", "Florence Ito", "new number"),
     ("gus member", "GUS LI", "family"),
     ("hal member", "Hal Li", "family"),
+    ("rosa member", "Rosa Parent", "999"),
+    ("hashed member", "b" * 32, "000"),
 ]
 
 
@@ -54,56 +61,45 @@ def test_people_are_linked_and_shared_numbers_link_nobody(either_spark, tmp_path
     for _, record_id, person_id, _ in resolved:
         found[person_id].add(record_id)
         truth[record_id.split()[0]].add(record_id)
-    assert len(resolved) == len(REFEREES) + 3 + 2
+    assert len(resolved) == len(REFEREES) + 5 + 2
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, truth.values()))
     assert all(records == len(found[person_id]) for _, _, person_id, records in resolved)
 
 
-class Sighting(NamedTuple):
-    record: str
-    name: str | None = None
-    phone: str | None = None
-    lead: str | None = None
-
-
-def sightings_in(tables):
-    def contacts(table, record_id, name, phone, *others):
-        return rows_of(tables[table].select(record_id, name_key(name), F.trim(phone), *others).dropna(subset=record_id))
-
-    leads = {lead_id for (lead_id,) in rows_of(tables["lead_log"].select("lead_id").dropna())}
-    found = {Sighting(f"lead:{lead_id}", lead=lead_id) for lead_id in leads}
-    for user_id, name, phone in contacts("user_logs", "user_id", "name", "phone_number"):
-        found.add(Sighting(f"member:{user_id}", name, phone))
-    columns = ["referral_id", "referee_name", "referee_phone", "referral_source", "referee_id"]
-    for referral_id, name, phone, source, lead_id in contacts("user_referrals", *columns):
-        known_lead = lead_id if source == "Lead" and lead_id in leads else None
-        found.add(Sighting(f"referee:{referral_id}", name, phone, known_lead))
-    return found
-
-
-def are_one_person(one, other, everyone):
-    same_name, same_phone, same_lead = (own and own == theirs for own, theirs in zip(one[1:], other[1:], strict=True))
-    if same_lead or (same_name and same_phone):
-        return True
-    if not (same_name or same_phone):
-        return False
-    alike = [seen for seen in everyone if (seen.name == one.name if same_name else seen.phone == one.phone)]
-    if len({seen.record for seen in alike if seen.record.startswith("member:")}) > 1:
-        return False
-    if same_name:
-        return len({seen.phone for seen in alike} - {None}) <= 2
-    return len({seen.name for seen in alike if seen.record.startswith("referee:")} - {None}) <= 1
-
-
-def test_persons_are_those_that_comparing_all_pairs_finds(spark, awkward_dir):
-    everyone = sightings_in(load_tables(spark, awkward_dir, ["user_referrals", "user_logs", "lead_log"]))
-    persons = {seen.record: {seen.record} for seen in everyone}
-    for one, other in combinations(everyone, 2):
-        if other.record not in persons[one.record] and are_one_person(one, other, everyone):
-            merged = persons[one.record] | persons[other.record]
-            persons.update(dict.fromkeys(merged, merged))
-    expected = [(*record.split(":"), min(person), len(person)) for record, person in persons.items()]
-    assert rows_of(resolve_referee_identities(spark, awkward_dir)) == sorted(expected)
+def planted_people():
+    """Records as (person, name, phone, referrer): families on one phone, namesakes, slips and changed numbers."""
+    pick = random.Random(0)
+
+    def word(syllables):
+        return "".join(pick.choice("bdfgklmnprstvz") + pick.choice("aeiou") for _ in range(syllables)).title()
+
+    def slipped(name):
+        at = pick.choice([place for place in range(1, len(name) - 1) if " " not in name[place - 1 : place + 2]])
+        return name[:at] + pick.choice([name[at + 1], "x" + name[at + 1], name[at + 1] + name[at]]) + name[at + 2 :]
+
+    common_first, common_last = ([word(3) for _ in range(12)] for _ in range(2))
+    for family in range(150):
+        is_common = family % 2
+        last, phone = pick.choice(common_last) if is_common else word(5), f"home {family}"
+        for first in pick.sample(common_first if is_common else [word(4) for _ in range(3)], pick.randrange(1, 4)):
+            person, name, referrer = f"{family}{first}", f"{first} {last}", f"member {family}"
+            yield person, name, phone, referrer
+            yield person, pick.choice([slipped(name), f"{last.upper()}, {first}"]), phone, None
+            yield person, name, pick.choice([f"new {person}", "desk"]), pick.choice([referrer, referrer, None])
+
+
+def test_precision_and_recall_on_planted_people(spark, tmp_path):
+    columns = ("referral_id", "referee_name", "referee_phone", "referrer_id")
+    rows = [(f"{person} {number}", *contact) for number, (person, *contact) in enumerate(planted_people())]
+    tables = {"user_referrals": [dict(zip(columns, row, strict=True)) for row in rows], "user_logs": [], "lead_log": []}
+    resolved = rows_of(resolve_referee_identities(spark, write_tables(tmp_path, tables)))
+    labels = [(record_id.split()[0], person_id) for _, record_id, person_id, _ in resolved]
+
+    def pairs(groups):
+        return sum(math.comb(size, 2) for size in Counter(groups).values())
+
+    assert pairs(labels) / pairs(found for _, found in labels) >= 0.98
+    assert pairs(labels) / pairs(true for true, _ in labels) >= 0.85
 
 
 def test_every_record_gets_a_person_and_the_front_desk_is_not_one(spark, sample_dir):

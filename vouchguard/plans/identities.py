@@ -2,15 +2,17 @@
 
 Records are tied by clues, and a person is everything that chains of ties connect:
 
-* the same name and the same phone;
 * a referral of a lead, and that lead;
-* the same phone, if it is personal: it has at most one referee's name and at most one member;
-* the same name, if it is rare: it has at most two phones, as after a change of number, and one member.
+* the same phone, and names that are one slip of the finger apart;
+* the same phone, if nothing shows a second person on it: no other member, no name that clearly differs;
+* the same name, if it is too rare for a namesake to be likely on that phone, with that referrer, or at all.
 
-Family and front-desk numbers and common names therefore tie nobody by themselves. Every record gets
-a person, and no two records are ever compared with each other.
+Family and front-desk numbers and common names therefore tie nobody by themselves. A name that the export
+has hashed can be equal to another, but can't be read, so it clearly differs from none. Every record gets
+a person. Within a clue, records are only ever compared with the first, however many they are.
 """
 
+import math
 import re
 import unicodedata
 from functools import cache
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.operators.graphs import connected_components
-from vouchguard.operators.joins import lookup_join, union_all
+from vouchguard.operators.joins import Lookup, enrich, lookup_join, union_all
 from vouchguard.plans.enrichment import referred_lead
 from vouchguard.registry import job
 from vouchguard.sources.loading import Tables, load_tables
@@ -28,7 +30,25 @@ from vouchguard.workspace import store
 # Name keys of what people type when they have no name to give.
 _NON_NAMES = ("", "a n", "na", "nan", "none", "null", "unknown")
 
-_MAX_PHONES_PER_NAME = 2
+_CLUE = ["kind", "clue"]
+_IS_HASHED = "name RLIKE '^[0-9a-f]{32}$'"
+
+# Until it is seen in other names, a word is guessed to be rare by one bit for each letter, and by so many more.
+_BITS_PER_WORD = 2
+
+# Added to the names seen, so that among a few, one repeat doesn't make a word common.
+_SMOOTHING_NAMES = 200
+
+# Even the smallest programme draws on so many people, any of whom may be a namesake.
+_UNSEEN_PEOPLE = 4000
+
+# A name ties records if the odds against a namesake have so many bits. A hashed name, of which nothing is
+# known, is given two to spare.
+_SURE_BITS = 5
+_HASHED_SPARE_BITS = 2
+
+# A word may have one slip if it has so many letters.
+_LETTERS_PER_SLIP = 4
 
 
 @cache
@@ -49,7 +69,7 @@ def name_key(name: Column | str) -> Column:
 
 
 def _sightings(tables: Tables) -> DataFrame:
-    """Every name, phone and lead id under which a record appears. Its ``node`` reads like member:1f44."""
+    """Every name, phone, lead and referrer under which a record appears. Its ``node`` reads like member:1f44."""
 
     def record(record_type: str, record_id: str) -> list[Column]:
         return [F.lit(record_type).alias("record_type"), F.concat(F.lit(f"{record_type}:"), record_id).alias("node")]
@@ -62,54 +82,114 @@ def _sightings(tables: Tables) -> DataFrame:
     leads = tables["lead_log"].where("lead_id IS NOT NULL").select("lead_id").distinct()
     return union_all(
         [
-            referees.select(*record("referee", "referral_id"), *contact("referee_name", "referee_phone"), "lead_id"),
+            referees.select(
+                *record("referee", "referral_id"), *contact("referee_name", "referee_phone"), "lead_id", "referrer_id"
+            ),
             members.select(*record("member", "user_id"), *contact("name", "phone_number")),
             leads.select(*record("lead", "lead_id"), "lead_id"),
         ]
     )
 
 
+def _name_bits(contacts: DataFrame, people: int) -> DataFrame:
+    """How rare each ``name`` is, in ``bits``: the sum for its words, by how many other names hold them."""
+    names = contacts.select("name").distinct()
+    word = F.explode(F.array_distinct(F.split("name", " "))).alias("word")
+    words = store(names.where(f"NOT {_IS_HASHED}").select("name", word))
+    counted = lookup_join(words, words.groupBy("word").count(), ["word"], spread_by="name")
+    guess = F.pow(0.5, F.least(F.length("word"), F.lit(64)) + _BITS_PER_WORD)
+    share = (F.col("count") - 1) / (people + _SMOOTHING_NAMES) + guess * _UNSEEN_PEOPLE / (people + _UNSEEN_PEOPLE)
+    return counted.groupBy("name").agg(F.sum(-F.log2(share)).alias("bits"))
+
+
+def _describe(shared: DataFrame) -> DataFrame:
+    """Per clue, its first record as ``dst``, its parts, and what speaks for or against a single person behind it."""
+
+    def is_single(value: str) -> str:
+        return f"min({value}) <=> max({value})"
+
+    short = f"if(contains(name, ' ') OR {_IS_HASHED}, NULL, name)"
+    full = "if(contains(name, ' '), name, NULL)"
+    hashed_referee = f"if({_IS_HASHED} AND record_type = 'referee', name, NULL)"
+    is_short_for_full = f"contains(' ' || min({full}), ' ' || min({short})) IS NOT FALSE"
+    return shared.groupBy(*_CLUE).agg(
+        F.min("node").alias("dst"),
+        *(F.min(part).alias(part) for part in ("name", "phone", "referrer_id")),
+        F.count_distinct("phone").alias("phones"),
+        F.expr(is_single("if(record_type = 'member', node, NULL)")).alias("has_one_member_at_most"),
+        F.expr(" AND ".join([*map(is_single, (short, full, hashed_referee)), is_short_for_full])).alias("names_agree"),
+        F.expr("bool_or(record_type = 'lead') AS has_lead"),
+    )
+
+
 def _ties(sightings: DataFrame) -> DataFrame:
     """Edges from each record to the first record that shares a trusted clue with it."""
-    # The variant is what must not vary much for a clue to be trusted.
     clues = sightings.selectExpr(
-        "record_type",
-        "node",
-        """stack(4,
-            'name and phone', name || '/' || phone, NULL,
-            'lead', lead_id, NULL,
-            'phone', phone, if(record_type = 'referee', name, NULL),
-            'name', name, phone
-        ) AS (kind, clue, variant)""",
+        "*",
+        """stack(5,
+            'lead', lead_id,
+            'name and phone', name || '/' || phone,
+            'phone', phone,
+            'name', name,
+            'name and referrer', name || '/' || referrer_id
+        ) AS (kind, clue)""",
     ).where("clue IS NOT NULL")
-    key = ["kind", "clue"]
     # Most clues occur once. Counting is cheap, and spares them the closer look.
-    repeated = clues.groupBy(*key).count().where("count > 1")
-    shared = store(lookup_join(clues, repeated, key, spread_by="node", how="left_semi"))
-    member = "if(record_type = 'member', node, NULL)"
-    trusted = (
-        shared.groupBy(*key)
-        .agg(
-            F.min("node").alias("dst"),
-            F.count_distinct("variant").alias("variants"),
-            F.expr(f"min({member}) <=> max({member}) AS has_one_member_at_most"),
-            F.expr("bool_or(record_type = 'lead') AS has_lead"),
-        )
-        .where(
-            f"""CASE kind
-                WHEN 'lead' THEN has_lead
-                WHEN 'phone' THEN has_one_member_at_most AND variants <= 1
-                WHEN 'name' THEN has_one_member_at_most AND variants <= {_MAX_PHONES_PER_NAME}
-                ELSE true END"""
-        )
+    repeated = clues.groupBy(*_CLUE).count().where("count > 1")
+    shared = store(lookup_join(clues, repeated, _CLUE, spread_by="node", how="left_semi"))
+
+    contacts = store(sightings.where("name IS NOT NULL").select("name", "phone").distinct())
+    people = contacts.count()
+    crowds = [
+        Lookup(contacts.groupBy("phone").agg(F.count("*").alias("names_on_phone")), "phone"),
+        Lookup(sightings.groupBy("referrer_id").agg(F.count("*").alias("referees")), "referrer_id"),
+    ]
+    weighed = enrich(store(_describe(shared)), [Lookup(_name_bits(contacts, people), "name"), *crowds], fact_key="clue")
+    everyone = math.log2(people + _UNSEEN_PEOPLE)
+    # Each further phone is one more chance for a namesake, and so is each pair of names on a shared phone.
+    spare_bits = f"nvl(bits - {_SURE_BITS}, {everyone + _HASHED_SPARE_BITS}) - log2(greatest(phones - 1, 1))"
+    trusted = weighed.where(
+        f"""CASE kind
+            WHEN 'lead' THEN has_lead
+            WHEN 'phone' THEN has_one_member_at_most AND names_agree
+            WHEN 'name' THEN has_one_member_at_most AND {spare_bits} >= {everyone}
+            WHEN 'name and referrer' THEN {spare_bits} >= log2(referees)
+            WHEN 'name and phone' THEN names_on_phone = 1 OR {spare_bits} >= 2 * log2(names_on_phone - 1) END"""
+    )
+    hubs = store(trusted.select(*_CLUE, "dst"))
+    return lookup_join(shared, hubs, _CLUE, spread_by="node", how="inner").selectExpr("node AS src", "dst")
+
+
+def _ties_despite_slips(sightings: DataFrame) -> DataFrame:
+    """Edges between names on one phone that differ by a missing, added, wrong or swapped letter in one word.
+
+    Two such words become equal if at most one letter is struck from each. So a phone's names are split
+    into blocks by each shortened word together with the rest of the name, which keeps the blocks small
+    even on a front-desk number.
+    """
+    readable = sightings.where(f"phone IS NOT NULL AND NOT {_IS_HASHED}")
+    shortened = "array_distinct(transform(sequence(1, length(word) + 1), at -> xxhash64(overlay(word, '', at, 1))))"
+    blocked = store(
+        readable.groupBy("phone", F.split("name", " ").alias("words"))
+        .agg(F.min("node").alias("node"))
+        .selectExpr("*", "aggregate(words, 0L, (digest, word) -> digest ^ xxhash64(word)) AS digest")
+        .selectExpr("phone", "node", "digest", "explode(array_distinct(words)) AS word")
+        .selectExpr("phone", "node", "word", "digest ^ xxhash64(word) AS rest", f"explode({shortened}) AS stem")
+    )
+    block = ["phone", "rest", "stem"]
+    hubs = blocked.groupBy(*block).agg(F.expr("max(struct(length(word), word, node)) AS hub")).where(F.count("*") > 1)
+    is_swap = "array_sort(split(word, '')) = array_sort(split(hub.word, ''))"
+    return (
+        lookup_join(blocked, hubs, block, spread_by="node", how="inner")
+        .where(f"length(hub.word) >= {_LETTERS_PER_SLIP} AND (levenshtein(word, hub.word, 1) >= 0 OR {is_swap})")
+        .selectExpr("node AS src", "hub.node AS dst")
     )
-    return lookup_join(shared, trusted, key, spread_by="node", how="inner").selectExpr("node AS src", "dst")
 
 
 def resolve_identities(tables: Tables) -> DataFrame:
     """One row per referee, lead and member, with a ``person_id`` and that person's number of records."""
     sightings = store(_sightings(tables))
-    linked = connected_components(_ties(sightings))
+    linked = connected_components(_ties(sightings).unionByName(_ties_despite_slips(sightings)))
     persons = linked.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("person_records"))
     described = lookup_join(linked, persons, ["component"], spread_by="node")
     records = sightings.groupBy("node").agg(F.first("record_type").alias("record_type"))
