@@ -18,7 +18,7 @@ from vouchguard.learning.behaviour import (
 from vouchguard.learning.forecast import forecast_daily_counts, forecast_referral_volume
 from vouchguard.learning.fraud import learn_fraud_score
 from vouchguard.learning.rule_mining import mine_rules, suggest_audit_rules
-from vouchguard.learning.success import learn_referral_success
+from vouchguard.learning.success import SuccessModel, learn_referral_success, load_referrals
 from vouchguard.plans.verdicts_sql import JUDGED
 
 TABLES = awkward_tables()
@@ -57,7 +57,7 @@ def test_fraud_scores_rank_later_findings(spark, data_dir, tmp_path, scale, leas
     held_out = findings[findings.split == "test"]
     area = area_under_roc(held_out.is_fraud.astype(bool), held_out.fraud_score)
     assert area >= least_area
-    assert spark.read.parquet(f"{tmp_path}/fraud_score/quality").first().area_under_roc == pytest.approx(area, abs=1e-3)
+    assert spark.read.parquet(f"{tmp_path}/fraud_score/quality").first().area_under_roc == pytest.approx(area, abs=1e-9)
 
 
 def test_later_findings_do_not_sway_fraud_scores(spark_at_scale, awkward_dir, tmp_path):
@@ -78,6 +78,14 @@ def test_success_predictions_rank_and_match_later_outcomes(spark, data_dir, tmp_
     assert (tmp_path / "referral_success/model").is_dir()
 
 
+def test_the_stored_folder_alone_scores_new_referrals(spark, awkward_dir, tmp_path):
+    expected = learn_referral_success(spark, awkward_dir, str(tmp_path))
+    new = [row for row in TABLES["user_referrals"] if row["referral_at"] and row["referral_at"] >= CUTOFF]
+    referrals = load_referrals(spark, write_tables(tmp_path / "input", TABLES | {"user_referrals": new}))
+    scored = SuccessModel(spark, f"{tmp_path}/referral_success").score(referrals)
+    assert_same_scores(scored.select(expected.columns), expected)
+
+
 def test_later_outcomes_do_not_sway_success_predictions(spark, awkward_dir, tmp_path):
     outcome = {"user_referral_status_id": 2, "referral_reward_id": None, "transaction_id": None, "updated_at": None}
     hidden = with_changes(tmp_path, "user_referrals", "referral_at", CUTOFF, lambda _: outcome)
@@ -156,6 +164,13 @@ def test_later_referrals_do_not_sway_the_forecast(spark, awkward_dir, tmp_path):
     assert_same_scores(*(forecast_referral_volume(spark, folder).drop("actual") for folder in (fewer, awkward_dir)))
 
 
+@pytest.mark.parametrize("days", [7, 30, 77, 84, 500])
+def test_a_steady_history_of_any_length_is_carried_on(spark, days):
+    history = spark.range(1, days + 1).selectExpr("'a' AS club", "DATE '2026-02-01' - int(id) AS referral_day", "9 AS actual")
+    forecasts = [row[-1] for row in rows_of(forecast_daily_counts(history, date(2026, 2, 1), 28))]
+    assert np.mean(forecasts) == pytest.approx(9, rel=0.08)
+
+
 def test_a_falling_forecast_stops_at_zero(spark):
     columns = ["'a' AS club", "DATE '2026-02-01' - int(id) AS referral_day", "id AS actual"]
     history = spark.range(1, 141).selectExpr(*columns)

@@ -1,7 +1,9 @@
 """A baseline of daily referrals per club, against which surges and missing exports stand out."""
 
+from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,22 +17,29 @@ _WEEK = 7
 # A referral counts half as much towards weekday and club shares with every so many days of age.
 _HALF_LIFE_DAYS = 120
 
-# The weekly level follows a line through at most so many weeks, and is flat if there are too few.
-_TREND_WEEKS = 52
-_MIN_TREND_WEEKS = 12
+# The level and its trend have a longer memory, since a campaign moves them more than it moves the shares.
+_TREND_HALF_LIFE_WEEKS = 52
 
+# Added to the spread of the weeks, this shrinks the slope by half after five weeks and by a tenth after twelve.
+_SLOPE_PENALTY = 12
 
-def _weekly_level(history: DataFrame) -> Column:
-    """The chain's expected referrals in the week of ``day_no``. Weeks without referrals count as 0."""
+
+def _weekly_level(history: DataFrame, weekday_shares: Sequence[float]) -> Column:
+    """The chain's expected referrals in the week of ``day_no``, from a weighted line through all weeks.
+
+    The first week counts for the part of it that the history covers. A week without any referral in the
+    whole chain is taken for a missing export, not for a level of 0.
+    """
     week = F.floor(F.col("day_no") / _WEEK)
-    (first_day,) = history.agg(F.coalesce(F.min("day_no"), F.lit(-1))).first()
-    weeks = min(-first_day // _WEEK, _TREND_WEEKS)
-    days = weeks * _WEEK or -first_day
-    middle = -(weeks + 1) / 2
-    recent = history.where(F.col("day_no") >= -days)
-    total, moment = recent.agg(F.sum("actual"), F.sum(F.col("actual") * (week - middle))).first()
-    slope = (moment or 0) * 12 / (weeks**3 - weeks) if weeks >= _MIN_TREND_WEEKS else 0.0
-    return F.greatest((total or 0) * _WEEK / days + slope * (week - middle), F.lit(0.0))
+    if not (totals := sorted(history.groupBy(week).agg(F.sum("actual"), F.min("day_no")).collect())):
+        return F.lit(0.0)
+    weeks, referrals, first_days = np.array(totals).T
+    covered = np.ones(len(weeks))
+    covered[0] = sum(weekday_shares[first_days[0] % _WEEK :])
+    decay = np.exp2((weeks - weeks[-1]) / _TREND_HALF_LIFE_WEEKS)
+    middle, level = np.average(weeks, weights=decay * covered), decay @ referrals / (decay @ covered)
+    slope = decay * referrals @ (weeks - middle) / (decay * covered @ (weeks - middle) ** 2 + _SLOPE_PENALTY)
+    return F.greatest(float(level) + float(slope) * (week - float(middle)), F.lit(0.0))
 
 
 def forecast_daily_counts(counts: DataFrame, start: date, days: int) -> DataFrame:
@@ -45,13 +54,13 @@ def forecast_daily_counts(counts: DataFrame, start: date, days: int) -> DataFram
     weekday = F.pmod("day_no", F.lit(_WEEK))
     by_weekday = dict(history.groupBy(weekday).agg(weight).collect())
     whole = sum(by_weekday.values()) or 1.0
-    weekday_share = F.get(F.lit([by_weekday.get(day, 0.0) / whole for day in range(_WEEK)]), weekday)
+    shares = [by_weekday.get(day, 0.0) / whole for day in range(_WEEK)]
     expected = (
         history.groupBy("club")
         .agg((weight / whole).alias("club_share"))
         .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("referral_day", F.date_add(F.lit(start), F.col("day_no")))
-        .withColumn("forecast", _weekly_level(history) * weekday_share * F.col("club_share"))
+        .withColumn("forecast", _weekly_level(history, shares) * F.get(F.lit(shares), weekday) * F.col("club_share"))
     )
     compared = expected.join(counts, ["club", "referral_day"], "left").fillna(0, ["actual"])
     return compared.select("club", "referral_day", "actual", "forecast")

@@ -3,15 +3,14 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchguard.operators.scans import running_sum, scan_in_ranges
 from vouchguard.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-_SCORE_LEVELS = 100_000
-
 
 def fit_and_store(stages: Pipeline, training: DataFrame, path: str) -> PipelineModel:
     """Fit a model, store it in the place of an earlier one, and return the stored model."""
@@ -22,13 +21,13 @@ def fit_and_store(stages: Pipeline, training: DataFrame, path: str) -> PipelineM
 def report_quality(scored: DataFrame, label: str, score: str, path: str) -> DataFrame:
     """Store and log how well a score from 0 to 1 ranks a boolean label, with the area under the ROC curve.
 
-    Scores are counted in 100,000 levels, which bounds the size of the ranking; ties count half.
+    The area is exact, with ties counting half. The distinct scores are ranked in ranges, by many tasks.
     """
-    levels = scored.groupBy(F.lit(score).alias("score"), F.floor(F.col(score) * _SCORE_LEVELS).alias("level")).agg(
+    levels = scored.groupBy(F.col(score).alias("level")).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"), F.sum(score).alias("total")
     )
-    outranked = F.sum("negatives").over(Window.partitionBy("score").orderBy("level")) - F.col("negatives") / 2
-    quality = levels.withColumn("outranked", outranked).selectExpr(
+    ranked = scan_in_ranges(levels, [], ["level"], negatives_so_far=running_sum(F.col("negatives")))
+    quality = ranked.withColumn("outranked", F.expr("negatives_so_far - negatives / 2")).selectExpr(
         "coalesce(sum(positives), 0) AS positives",
         "coalesce(sum(negatives), 0) AS negatives",
         "try_divide(sum(total), sum(positives + negatives)) AS mean_score",

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +17,7 @@ from vouchguard.operators.joins import Lookup, enrich
 from vouchguard.plans.enrichment import load_enriched
 from vouchguard.plans.verdicts import is_successful
 from vouchguard.registry import job
+from vouchguard.sources.tables import write_table
 from vouchguard.workspace import output_path, store
 
 log = logging.getLogger(__name__)
@@ -27,16 +28,17 @@ _FOLDS = 10
 _CLUB_SMOOTHING = 30
 _REFERRER_SMOOTHING = 8
 
+_RECORD_KEYS = ("referrer_homeclub", "referrer_id")
 _FEATURES = ("referral_source", "referral_source_category", "is_member", "club_odds", "referrer_odds")
 
 
-def _track_record(training: DataFrame, key: str) -> Lookup:
-    """Per key, its successes and referrals without each fold in turn, and last without none."""
+def _track_record(training: DataFrame, key: str) -> DataFrame:
+    """Per key, its successes and referrals without each fold in turn, and last with all folds."""
     tallies = (
         f"struct(count_if(fold != {fold} AND is_successful) AS successes, count_if(fold != {fold}) AS referrals)"
         for fold in range(_FOLDS + 1)
     )
-    return Lookup(training.groupBy(key).agg(F.expr(f"array({', '.join(tallies)})").alias(f"{key}_record")), key)
+    return training.groupBy(key).agg(F.expr(f"array({', '.join(tallies)})").alias(f"{key}_record"))
 
 
 def _smoothed_rate(key: str, prior: Column, weight: int) -> Column:
@@ -48,33 +50,63 @@ def _log_odds(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
 
 
-def _load_dated_referrals(spark: SparkSession, input_dir: str, held_out_from: date) -> DataFrame:
-    """Each referral that has a time, with its outcome and its ``fold``. Held-out referrals are the last fold."""
-    fold = F.when(F.col("referral_at") < midnight(held_out_from), F.pmod(F.hash("referral_id"), F.lit(_FOLDS)))
-    enriched = load_enriched(spark, input_dir, ["user_logs", "lead_log", "user_referral_statuses"])
-    return enriched.where("referral_at IS NOT NULL").select(
+def load_referrals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each referral with what was known when it was made, and its outcome so far."""
+    return load_enriched(spark, input_dir, ["user_logs", "lead_log", "user_referral_statuses"]).select(
         "referral_id",
+        "referral_at",
         "referral_source",
         "referral_source_category",
-        "referrer_id",
-        "referrer_homeclub",
+        *_RECORD_KEYS,
         F.isnotnull("referrer_record_id").alias("is_member"),
         is_successful().alias("is_successful"),
-        fold.otherwise(_FOLDS).alias("fold"),
     )
 
 
-def _with_features(referrals: DataFrame, training: DataFrame, overall_rate: Column) -> DataFrame:
-    """The referrals with a ``label`` and the features, among them the smoothed odds of club and referrer."""
-    club_rate = _smoothed_rate("referrer_homeclub", overall_rate, _CLUB_SMOOTHING)
-    referrer_rate = _smoothed_rate("referrer_id", club_rate, _REFERRER_SMOOTHING)
-    records = [_track_record(training, key) for key in ("referrer_homeclub", "referrer_id")]
-    return (
-        enrich(referrals, records, fact_key="referral_id")
-        .withColumns({"club_odds": _log_odds(club_rate), "referrer_odds": _log_odds(referrer_rate)})
-        .withColumn("label", F.col("is_successful").cast("double"))
-        .select("referral_id", "is_successful", "fold", "label", *_FEATURES)
-    )
+class SuccessModel:
+    """Everything that was learned, in one folder: the ``totals``, the clubs' and referrers' records, the ``model``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        """Open a stored model."""
+        self._folder = folder
+        self._records = [Lookup(spark.read.parquet(f"{folder}/{key}_records"), key) for key in _RECORD_KEYS]
+        successes, referrals = spark.read.parquet(f"{folder}/totals").first()
+        self._overall_rate = F.lit((successes + 1) / (referrals + 2))
+        self._has_both_outcomes = 0 < successes < referrals
+
+    @classmethod
+    def fit(cls, referrals: DataFrame, folder: str) -> "SuccessModel":
+        """Learn from referrals as :func:`load_referrals` gives them, in the place of any earlier model.
+
+        A training referral sees the records without its own fold, so its outcome never predicts itself.
+        """
+        training = referrals.withColumn("fold", F.pmod(F.hash("referral_id"), F.lit(_FOLDS)))
+        write_table(training.selectExpr("count_if(is_successful) AS successes", "count(*) AS referrals"), f"{folder}/totals")
+        for key in _RECORD_KEYS:
+            write_table(_track_record(training, key), f"{folder}/{key}_records")
+        model = cls(referrals.sparkSession, folder)
+        if model._has_both_outcomes:
+            examples = store(model._with_odds(training).withColumn("label", F.col("is_successful").cast("double")))
+            hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1024)
+            stages = Pipeline(stages=[hasher, LogisticRegression(regParam=0.01, tol=1e-5)])
+            fit_and_store(stages, examples, f"{folder}/model")
+        else:
+            log.warning("The training referrals don't show both outcomes; predicting their overall rate")
+        return model
+
+    def score(self, referrals: DataFrame) -> DataFrame:
+        """Add the ``success_probability`` of referrals that weren't learned from, using only the stored folder."""
+        if not self._has_both_outcomes:
+            return referrals.withColumn("success_probability", self._overall_rate)
+        examples = self._with_odds(referrals.withColumn("fold", F.lit(_FOLDS)))
+        scored = PipelineModel.load(f"{self._folder}/model").transform(examples)
+        return scored.select(*referrals.columns, vector_to_array("probability")[1].alias("success_probability"))
+
+    def _with_odds(self, referrals: DataFrame) -> DataFrame:
+        club_rate = _smoothed_rate("referrer_homeclub", self._overall_rate, _CLUB_SMOOTHING)
+        referrer_rate = _smoothed_rate("referrer_id", club_rate, _REFERRER_SMOOTHING)
+        odds = _log_odds(club_rate).alias("club_odds"), _log_odds(referrer_rate).alias("referrer_odds")
+        return enrich(referrals, self._records, fact_key="referral_id").select(*referrals.columns, *odds)
 
 
 @job
@@ -83,28 +115,13 @@ def learn_referral_success(
 ) -> DataFrame:
     """Predict the success of the referrals made from ``held_out_from`` on, having learned from earlier ones.
 
-    A logistic regression weighs the source with the earlier success of the club and of the referrer. A
-    training referral sees those records without its own fold, so its outcome never predicts itself.
-    Model and quality are stored in ``<output_dir>/referral_success``.
+    A logistic regression weighs the source with the earlier success of the club and of the referrer.
+    ``<output_dir>/referral_success`` holds its quality, and all that ``SuccessModel`` needs to score new referrals.
     """
     folder = output_path(spark, output_dir, "referral_success")
-    is_training = F.col("fold") < _FOLDS
-    referrals = store(_load_dated_referrals(spark, input_dir, held_out_from))
-    training = referrals.where(is_training)
-    successes, total = training.agg(F.count_if("is_successful"), F.count("*")).first()
-    overall_rate = F.lit((successes + 1) / (total + 2))
-    if successes in (0, total):
-        log.warning("The referrals before %s don't show both outcomes; predicting their overall rate", held_out_from)
-        return _predictions(referrals.where(~is_training), overall_rate)
-
-    rows = store(_with_features(referrals, training, overall_rate))
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1024)
-    stages = Pipeline(stages=[hasher, LogisticRegression(regParam=0.01, tol=1e-5)])
-    model = fit_and_store(stages, rows.where(is_training), f"{folder}/model")
-    scored = _predictions(model.transform(rows.where(~is_training)), vector_to_array("probability")[1])
-    report_quality(scored, "is_successful", "success_probability", f"{folder}/quality")
-    return scored
-
-
-def _predictions(held_out: DataFrame, probability: Column) -> DataFrame:
-    return held_out.select("referral_id", "is_successful", probability.alias("success_probability"))
+    referrals = store(load_referrals(spark, input_dir))
+    is_earlier = F.col("referral_at") < midnight(held_out_from)
+    scored = SuccessModel.fit(referrals.where(is_earlier), folder).score(referrals.where(~is_earlier))
+    predictions = store(scored.select("referral_id", "is_successful", "success_probability"))
+    report_quality(predictions, "is_successful", "success_probability", f"{folder}/quality")
+    return predictions
