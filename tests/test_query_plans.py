@@ -6,13 +6,15 @@ import pytest
 
 from tests.support import AT_SCALE, physical_plan, session_with
 from vouchguard.operators.profiling import profile_tables
+from vouchguard.plans.cleaning import collapse_reward_log
 from vouchguard.plans.enrichment import prepare_lookups
 from vouchguard.plans.ledger import reward_log_bursts
 from vouchguard.plans.report import report_rows
 from vouchguard.plans.verdicts import referral_verdicts
 from vouchguard.sources.catalog import SOURCES
-from vouchguard.sources.csv_lines import parse_lines, read_export
+from vouchguard.sources.csv_lines import file_headers, parse_lines, read_export
 from vouchguard.sources.loading import load_tables
+from vouchguard.workspace import store
 
 # The JVM interprets any method with more bytecode than this, however often it runs.
 COMPILABLE_BYTES = 8000
@@ -54,3 +56,16 @@ def test_raw_lines_are_parsed_where_they_lie(spark, sample_dir):
 
 def test_ordinary_groups_are_shuffled_once_for_all_their_steps(spark, sample_dir):
     assert physical_plan(reward_log_bursts(spark, sample_dir)).count("Exchange") == 1
+
+
+def test_neither_samples_nor_headers_are_found_by_sorting(spark, sample_dir):
+    plans = [physical_plan(profile(spark, sample_dir))]
+    file_headers(read_export(spark, sample_dir), keep=lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    assert len(plans) == 3
+    assert not re.search(r"Sort \[|SortAggregate|Window", "".join(plans))
+
+
+def test_collapsing_the_log_sorts_only_its_grants(spark_at_scale, sample_dir):
+    branches = physical_plan(collapse_reward_log(spark_at_scale, sample_dir)).split("FileScan")[:-1]
+    assert sorted(("SortAggregate" in branch, "- Filter " in branch) for branch in branches) == [(False, False), (True, True)]
+    assert "".join(branches).count("Exchange") == 2

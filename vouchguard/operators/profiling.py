@@ -9,9 +9,9 @@ from vouchguard.functions.nulls import without_marker
 from vouchguard.functions.parsing import NOTATIONS, parse_as
 from vouchguard.functions.sqltext import literal
 from vouchguard.functions.times import clock_from_micros
+from vouchguard.jvm import least_values
 from vouchguard.operators.cells import IS_FILLED, SLOTS, Cells, cell_text, is_number_type, is_time_type, slot_sql
 from vouchguard.operators.cleaning import normalize_nulls
-from vouchguard.operators.dedupe import keep_top
 from vouchguard.operators.joins import lookup_join
 from vouchguard.workspace import store
 
@@ -59,32 +59,10 @@ def _statistics(decimals: Mapping[int, str] | None = None) -> list[Column]:
     ]
 
 
-def _most_frequent(
-    value_counts: DataFrame, column: Sequence[str], count: int, carried: Sequence[str] = ()
-) -> DataFrame:
-    """Per column, the array ``top`` of its most frequent values. ``carried`` fields are constant in a column."""
-    # Null is ranked last rather than filtered out: a filter would be pushed below the shuffle of the
-    # value counts, which Spark could then no longer share with the statistics.
-    order = [F.expr(IS_FILLED).desc(), F.desc("cell_count"), *SLOTS]
-    ranked = keep_top(value_counts, column, order, count, "value_rank")
-    top = f"array_sort(collect_list(struct(value_rank, cell_count, {_CELL} AS cell)) FILTER (WHERE {IS_FILLED}))"
-    return ranked.groupBy(*column).agg(F.expr(top).alias("top"), *(F.first(name).alias(name) for name in carried))
-
-
-def _column_summaries(cells: Cells, count: int) -> DataFrame:
-    """Per column that has cells, its statistics and its ``count`` most frequent values.
-
-    Values are dealt out to ``count`` lots. A value that is rarer than the most frequent one of every lot
-    can't be among the top, which spares most values the sort.
-    """
-    lot = f"pmod(hash({', '.join(SLOTS)}), {count})"
-    peaks = (f"max(if({IS_FILLED} AND {lot} = {number}, cell_count, 0))" for number in range(count))
-    entry_count = F.expr(f"array_min(array({', '.join(peaks)})) AS entry_count")
-    decimals = {number: kind for number, (_, _, kind) in enumerate(cells.columns) if kind.startswith("decimal")}
-    value_counts = cells.value_counts()
-    statistics = value_counts.groupBy("column_no").agg(entry_count, *_statistics(decimals))
-    contenders = value_counts.join(F.broadcast(statistics), "column_no").where("cell_count >= entry_count")
-    return _most_frequent(contenders, ["column_no"], count, statistics.drop("column_no", "entry_count").columns)
+def _most_frequent(count: int) -> Column:
+    """An aggregate of one column's value counts: the array ``top`` of its most frequent values, smaller ones first."""
+    standing = F.expr(f"struct(NOT {IS_FILLED} AS is_null, -cell_count AS rarity, {_CELL} AS cell)")
+    return F.filter(least_values(standing, count), lambda value: ~value["is_null"]).alias("top")
 
 
 def _profile_rows(columns: DataFrame) -> DataFrame:
@@ -117,8 +95,9 @@ def profile_tables(tables: Mapping[str, DataFrame], markers_are_null: bool = Tru
     Null markers and NaN count as null. Switch that off for cleaned tables, in which 'Null' is a capitalised name.
     """
     cells = _cells_without_markers(tables) if markers_are_null else Cells(tables)
-    summaries = F.broadcast(_column_summaries(cells, SAMPLE_SIZE))
-    return _profile_rows(cells.catalogue().join(summaries, "column_no", "left"))
+    decimals = {number: kind for number, (_, _, kind) in enumerate(cells.columns) if kind.startswith("decimal")}
+    summaries = cells.value_counts().groupBy("column_no").agg(*_statistics(decimals), _most_frequent(SAMPLE_SIZE))
+    return _profile_rows(cells.catalogue().join(F.broadcast(summaries), "column_no", "left"))
 
 
 def profile_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -168,13 +147,13 @@ def estimate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def top_text_values(tables: Mapping[str, DataFrame], count: int = SAMPLE_SIZE) -> DataFrame:
     """The most frequent values of every text column, with their share of its filled cells."""
     cells = _cells_without_markers(tables, text_only=True)
-    tops = _column_summaries(cells, count).select("column_no", "filled_count", F.inline("top"))
-    ranked = tops.selectExpr(
+    tops = cells.value_counts().groupBy("column_no").agg(*_statistics(), _most_frequent(count))
+    ranked = tops.selectExpr("*", "posexplode(top) AS (place, found)").selectExpr(
         "column_no",
-        "value_rank",
-        "cell.text AS value",
-        "cell_count AS value_count",
-        "cell_count / filled_count AS share",
+        "place + 1 AS value_rank",
+        "found.cell.text AS value",
+        "-found.rarity AS value_count",
+        "-found.rarity / filled_count AS share",
     )
     return cells.named(ranked)
 
@@ -194,15 +173,11 @@ def profile_untyped(fields: DataFrame, columns: DataFrame) -> DataFrame:
         options = {name: slot_sql(slot, f"try_cast(text AS {name})", name) for name in [*NOTATIONS, "string"]}
         return f"CASE data_type {' '.join(f'WHEN {literal(name)} THEN {sql}' for name, sql in options.items())} END"
 
-    counts = (
-        lookup_join(texts, types, _COLUMN, spread_by="text", how="inner")
-        .withColumn("text", without_marker("text"))
-        .groupBy(*_COLUMN, *(F.expr(typed_slot(slot)).alias(slot) for slot in SLOTS))
-        .agg(F.sum("cell_count").alias("cell_count"))
-    )
-    return _profile_rows(
-        columns.join(types, _COLUMN, "left")
-        .join(counts.groupBy(*_COLUMN).agg(*_statistics()).drop("row_count"), _COLUMN, "left")
-        .join(_most_frequent(counts, _COLUMN, SAMPLE_SIZE), _COLUMN, "left")
-        .fillna("string", ["data_type"])
-    )
+    typed = lookup_join(texts, types, _COLUMN, spread_by="text", how="inner").withColumn("text", without_marker("text"))
+    values = typed.select(*_COLUMN, "data_type", *(F.expr(typed_slot(slot)).alias(slot) for slot in SLOTS), "cell_count")
+    # Only in a typed column can different texts be one value.
+    merged = values.where("data_type != 'string'").groupBy(*values.columns[:-1]).agg(F.sum("cell_count"))
+    counts = values.where("data_type = 'string'").union(merged)
+    summaries = counts.groupBy(*_COLUMN).agg(*_statistics(), _most_frequent(SAMPLE_SIZE))
+    described = columns.join(types, _COLUMN, "left").join(summaries.drop("row_count"), _COLUMN, "left")
+    return _profile_rows(described.fillna("string", ["data_type"]))

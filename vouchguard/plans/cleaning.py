@@ -64,6 +64,15 @@ def grant_states(entries: DataFrame, overall: Mapping[str, str] | None = None) -
     )
 
 
+def collapse_whole_log(entries: DataFrame) -> DataFrame:
+    """:func:`grant_states` for a stored log. The greatest of some texts takes a sort, so only the grants get one."""
+    # In a struct, the entries without a referral meet each other in the join.
+    keyed = entries.withColumn("user_referral_id", F.struct("user_referral_id"))
+    payments = grant_states(keyed.where(is_grant())).select("user_referral_id", "source_transaction_id")
+    states = grant_states(keyed).drop("source_transaction_id").join(payments, "user_referral_id", "left")
+    return states.withColumn("user_referral_id", F.col("user_referral_id.user_referral_id"))
+
+
 def rewards_with_days(referral_rewards: DataFrame) -> DataFrame:
     """The rewards with the number of free days in their wording, null if it has none."""
     return referral_rewards.withColumn("num_reward_days", first_number("reward_value"))
@@ -73,7 +82,7 @@ _CLEANERS = {
     "user_logs": first_member_records,
     "lead_log": first_lead_records,
     "paid_transactions": unique_payments,
-    "user_referral_logs": grant_states,
+    "user_referral_logs": collapse_whole_log,
     "referral_rewards": rewards_with_days,
 }
 
@@ -110,7 +119,7 @@ def dedupe_leads(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def collapse_reward_log(spark: SparkSession, input_dir: str) -> DataFrame:
     """The reward log as one row per referral: was the reward ever granted, when, and for which payment."""
-    return grant_states(load_table(spark, input_dir, "user_referral_logs"))
+    return collapse_whole_log(load_table(spark, input_dir, "user_referral_logs"))
 
 
 @job

@@ -14,7 +14,7 @@ from vouchguard.functions.parsing import parse_id
 from vouchguard.functions.times import known_zone, local_clock
 from vouchguard.operators.cleaning import capitalise
 from vouchguard.operators.joins import Lookup, enrich
-from vouchguard.plans.cleaning import clean_tables, is_grant
+from vouchguard.plans.cleaning import clean_tables, grant_states, is_grant
 from vouchguard.registry import job
 from vouchguard.sources.loading import Tables, load_tables
 
@@ -128,9 +128,9 @@ def referred_lead() -> Column:
 
 def prepare_lookups(tables: Tables) -> Tables:
     """Clean the loaded sources for :func:`enrich_referrals`, which needs only the grants of the large reward log."""
-    if "user_referral_logs" in tables:
-        tables = {**tables, "user_referral_logs": tables["user_referral_logs"].where(is_grant())}
-    return clean_tables(tables)
+    log = "user_referral_logs"
+    cleaned = clean_tables({name: rows for name, rows in tables.items() if name != log})
+    return cleaned | {log: grant_states(tables[log].where(is_grant()))} if log in tables else cleaned
 
 
 def enrich_referrals(referrals: DataFrame, cleaned: Tables, extra: Sequence[Lookup] = ()) -> DataFrame:

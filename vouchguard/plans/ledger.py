@@ -80,9 +80,9 @@ def repeated_grants(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     )
     first_grants = granted.select(*key, "first_granted_at")
-    denials = entries.where(is_denial()).select(*key, "id", "created_at").distinct()
+    denials = entries.where(is_denial()).select(*key, "id", "created_at")
     denied_later = (
-        lookup_join(denials, first_grants, key, spread_by="id", how="inner")
+        lookup_join(denials.distinct(), first_grants, key, spread_by="id", how="inner", key_source=denials)
         .where("created_at > first_granted_at")
         .groupBy(*key)
         .agg(F.count("*").alias("later_denials"))
