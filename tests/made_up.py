@@ -184,4 +184,15 @@ def awkward_tables(seed=0, size=300):
             for referral_id in ids[::2]
         ],
     }
-    return tables | {"export_lines": make.export_lines(tables)}
+    tables["export_lines"] = make.export_lines(tables)
+    record_ids = [record["id"] for record in tables["user_logs"][: size // 2]] + [9 * size, 9 * size + 1]
+    payment_ids = [f"x{make.random.randrange(2 * size)}" for _ in range(size // 3)]
+    changes = {
+        "member_updates": [make.member_record(make.pick(record_ids)) for _ in range(size // 2)],
+        "payment_updates": [make.payment(key, referred_at.get(key)) for key in payment_ids + payment_ids[:9]],
+        "reward_log_updates": [*map(make.log_entry, range(4 * size, 9 * size // 2)), *tables["user_referral_logs"][:9]],
+    }
+    for name, rows in changes.items():
+        exported = [{"update_id": n, "exported_at": instant("2026-03-02"), **row} for n, row in enumerate(rows)]
+        tables[name] = make.with_copies(exported)
+    return tables

@@ -7,7 +7,9 @@ import pytest
 from tests.made_up import awkward_tables
 from tests.support import assert_matches_sql, instant, rows_of, statement_of, write_tables
 from vouchguard.plans.log_profile import profile_incremental_merge
+from vouchguard.plans.lookup_updates import audit_refresh_from_lookups
 from vouchguard.plans.updates import audit_incremental_refresh, referral_status_history, referral_upsert
+from vouchguard.sources.catalog import LOOKUP_UPDATES, SOURCES
 from vouchguard.sources.files import FileStore
 from vouchguard.sources.tables import KeyedTable
 
@@ -66,26 +68,65 @@ def test_a_second_history_doubles_no_period(spark, awkward_dir, tmp_path):
     assert_matches_sql(history, statement_of(referral_status_history), awkward_dir)
 
 
-def test_the_log_profile_is_extended_without_the_rows_of_closed_months(spark, awkward_dir, tmp_path):
+def profile_log(spark, tmp_path, rows):
+    return profile_incremental_merge(spark, write_tables(tmp_path / "input", {"user_referral_logs": rows}), str(tmp_path))
+
+
+def test_the_log_profile_is_extended_without_the_rows_of_earlier_months(spark, awkward_dir, tmp_path):
     def take_in(start, end):
         log = TABLES["user_referral_logs"]
         rows = [row for row in log if not row["created_at"] or instant(start) <= row["created_at"] < instant(end)]
-        folder = write_tables(tmp_path / "input", {"user_referral_logs": rows})
-        return profile_incremental_merge(spark, folder, str(tmp_path))
+        return profile_log(spark, tmp_path, rows)
 
     take_in("2025-01-01", "2025-02-01")
     take_in("2025-01-01", "2025-03-10")
-    for _ in range(2):
-        assert_matches_sql(take_in("2025-03-01", "2026-01-01"), statement_of(profile_incremental_merge), awkward_dir)
-    assert_matches_sql(take_in("2025-01-01", "2026-01-01"), statement_of(profile_incremental_merge), awkward_dir)
-    assert len(list(Path(tmp_path, "reward_log_profile/state").glob("batch-*"))) == 2
-
-
-def test_late_rows_count_while_their_month_is_open(spark, awkward_dir, tmp_path):
-    log = TABLES["user_referral_logs"]
-    on_time = [row for row in log if not row["created_at"] or row["created_at"].month != 3 or row["id"] % 2]
-    for rows in (on_time, log):
-        folder = write_tables(tmp_path / "input", {"user_referral_logs": rows})
-        profile = profile_incremental_merge(spark, folder, str(tmp_path), open_months=2)
-    assert len(on_time) < len(log)
-    assert_matches_sql(profile, statement_of(profile_incremental_merge), awkward_dir)
+    for start in ("2025-03-01", "2025-03-01", "2025-01-01"):
+        assert_matches_sql(take_in(start, "2026-01-01"), statement_of(profile_incremental_merge), awkward_dir)
+    assert len(list(Path(tmp_path, "reward_log_profile/state").glob("batch-*"))) == 3
+    with pytest.raises(ValueError, match="lacks rows .* in 2025-03$"):
+        take_in("2025-03-10", "2026-01-01")
+
+
+def test_rows_count_however_late_they_come_even_after_one_from_the_future(spark, tmp_path):
+    log = [{"id": -1, "created_at": instant("2099-01-01"), "user_referral_id": "r1"}, *TABLES["user_referral_logs"]]
+    for arrived in (1, 200, 900, len(log)):
+        profile = profile_log(spark, tmp_path, log[:arrived])
+        assert_matches_sql(profile, statement_of(profile_incremental_merge), tmp_path / "input")
+
+
+def test_lookup_updates_in_any_order_and_after_a_stop_give_the_same_report(spark, awkward_dir, tmp_path, monkeypatch):
+    def refresh(part):
+        folder = write_tables(tmp_path / "input", TABLES | {name: TABLES[name][part] for name in LOOKUP_UPDATES.values()})
+        return audit_refresh_from_lookups(spark, folder, str(tmp_path), refreshes=1)
+
+    refresh(slice(0, None, 3))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("vouchguard.plans.lookup_updates.numbered_rows", None)
+        refresh(slice(1, None, 3))
+    assert_matches_sql(refresh(slice(2, None, 3)), statement_of(audit_refresh_from_lookups), awkward_dir)
+    refresh(slice(None))
+    stored = KeyedTable(spark, f"{tmp_path}/refreshed_report/report", ["referral_id"])
+    assert stored.batch(stored.next_number() - 1).isEmpty()
+
+
+def test_only_referrals_whose_member_payment_or_grant_changed_are_judged_again(spark, tmp_path):
+    ids = ["denied", "gains record", "granted", "loses record", "paid late", "untouched"]
+    tables = dict.fromkeys(SOURCES, []) | {
+        "user_referrals": [dict.fromkeys(["referral_id", "referrer_id", "transaction_id"], key) for key in ids],
+        "user_logs": [{"id": n, "user_id": "loses record", "homeclub": club} for n, club in enumerate(["East", "West"])],
+        "member_updates": [{"update_id": 1, "id": 0, "user_id": "gains record", "homeclub": "North"}],
+        "payment_updates": [{"update_id": n, "transaction_id": "paid late", "transaction_type": f"v{n}"} for n in (2, 1)],
+        "reward_log_updates": [
+            {"update_id": n, "id": n, "user_referral_id": key, "is_reward_granted": flag}
+            for n, (key, flag) in enumerate([("granted", "TRUE"), ("denied", "FALSE")])
+        ],
+    }
+    report = audit_refresh_from_lookups(spark, write_tables(tmp_path / "input", tables), str(tmp_path), refreshes=1)
+    shown = ["referral_details_id", "referral_id", "referrer_homeclub", "transaction_type"]
+    assert report.count() == 6
+    assert rows_of(KeyedTable(spark, f"{tmp_path}/refreshed_report/report", ["referral_id"]).batch(1).select(shown)) == [
+        (2, "gains record", "North", "No Transaction"),
+        (3, "granted", "Unknown", "No Transaction"),
+        (4, "loses record", "West", "No Transaction"),
+        (5, "paid late", "Unknown", "V2"),
+    ]

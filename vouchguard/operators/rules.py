@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from vouchguard.functions.sqltext import identifier, literal, literals
 
+# The name of the outcome in which no rule holds.
+FALLBACK = "residual"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -70,6 +73,19 @@ class RuleSet:
         checked = rows.select(key, F.expr(f"stack({len(rule.needs)}, {outcomes}) AS (cause, is_met)"))
         return checked.where("is_met IS NOT TRUE").select(key, "cause", F.isnull("is_met").alias("is_unknown"))
 
+    def tally(self, rows: DataFrame) -> DataFrame:
+        """For each ``rule`` and the fallback, the rows that it ``matches``, and those that it ``decides``."""
+        ranked = [rule.name for rule in (*self.valid, *self.invalid)]
+        branches = " ".join(f"WHEN {identifier(name)} THEN {literal(name)}" for name in ranked)
+        decider = f"CASE {branches} ELSE {literal(FALLBACK)} END"
+        holds = {name: identifier(name) for name in ranked} | {FALLBACK: f"{decider} = {literal(FALLBACK)}"}
+        cells = (
+            f"struct({literal(name)}, count_if({condition}), count_if({decider} = {literal(name)}))"
+            for name, condition in holds.items()
+        )
+        counted = rows.select(self.flags()).selectExpr(f"array({', '.join(cells)}) AS cells")
+        return counted.selectExpr("inline(cells) AS (rule, matches, decides)")
+
     def overlap(self, rows: DataFrame) -> DataFrame:
         """For every ordered pair of rules, how many rows meet both, and their share of the first rule's."""
 

@@ -10,10 +10,31 @@ from pyspark.sql import functions as F
 
 from vouchguard.functions.times import micros_between, slot_start
 from vouchguard.operators.joins import lookup_join, union_all
-from vouchguard.operators.scans import last_known, running_sum, scan, scan_in_ranges, split_hot_groups
+from vouchguard.operators.scans import (
+    Scan,
+    last_known,
+    next_row,
+    previous_row,
+    running_count,
+    running_sum,
+    scan,
+    scan_in_ranges,
+    split_hot_groups,
+)
 from vouchguard.operators.skew import reusable
 
 
+def periods(states: DataFrame, by: Sequence[str], at: str, values: Sequence[str], scan_groups: Scan) -> DataFrame:
+    """Each group's longest stretches with the same ``values``: ``period_no``, ``started_at`` and ``ended_at``.
+
+    A group has at most one state per instant. A period ends where the next starts, and the last never does.
+    """
+    compared = scan_groups(states, by, [at], _before=previous_row(*values))
+    changes = compared.where(~F.col("_before").eqNullSafe(F.struct(*values))).drop("_before")
+    numbered = scan_groups(changes, by, [at], period_no=running_count(), _after=next_row(at))
+    return numbered.select(*by, "period_no", *values, F.col(at).alias("started_at"), F.col("_after")[at].alias("ended_at"))
+
+
 def as_of_join(events: DataFrame, versions: DataFrame, by: Sequence[str], event_at: str, version_at: str) -> DataFrame:
     """Add to each event the columns of the latest version at or before it, or nulls.
 

@@ -6,14 +6,15 @@ maximum, so it doesn't depend on how updates are batched, ordered or repeated.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchguard.operators.dedupe import keep_last
 from vouchguard.operators.joins import enrich, lookup_join
-from vouchguard.operators.scans import Scan, next_row, previous_row, running_count, within_groups
-from vouchguard.operators.temporal import as_of_join
+from vouchguard.operators.scans import Scan, within_groups
+from vouchguard.operators.temporal import as_of_join, periods
 from vouchguard.plans.cleaning import is_grant
 from vouchguard.plans.enrichment import RULE_SOURCES, enrich_referrals, prepare_lookups, status_lookup
 from vouchguard.plans.report import REPORT_COLUMNS, REPORT_NUMBER, numbered_rows, report_numbers
@@ -51,36 +52,31 @@ def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
     table.commit(table.next_number(), winning_updates(table.read(), updates).withColumn("action", action))
 
 
-def _in_order_of_arrival(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
-    first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
-    if first is not None:
-        width = (last - first) // batches + 1
-        for start in range(first, last + 1, width):
-            yield updates.where(F.col("update_id").between(start, min(start + width - 1, last)))
+def in_order_of_arrival(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Cut updates into so many ranges of ``update_id``, of which some may be empty."""
+    first, last = updates.agg(F.min("update_id"), F.max("update_id")).fillna(0).first()
+    for start, end in pairwise(first + (last + 1 - first) * number // batches for number in range(batches + 1)):
+        yield updates.where(F.col("update_id").between(start, end - 1)) if start < end else updates.limit(0)
 
 
-def _dated_versions(tables: Tables) -> DataFrame:
-    columns = ["referral_id", *VERSION, "user_referral_status_id"]
-    versions = as_originals(tables["user_referrals"]).select(columns).union(tables["referral_updates"].select(columns))
+def dated_versions(tables: Tables) -> DataFrame:
+    """The original and the exported versions of all referrals, as far as they tell when they were made."""
+    versions = as_originals(tables["user_referrals"]).unionByName(tables["referral_updates"].drop("exported_at"))
     return versions.where("updated_at IS NOT NULL")
 
 
+def _dated_statuses(tables: Tables) -> DataFrame:
+    return dated_versions(tables).select("referral_id", *VERSION, "user_referral_status_id")
+
+
 def _status_per_instant(versions: DataFrame) -> DataFrame:
     """The status that each referral had from each instant at which it was changed."""
     return keep_last(versions, ["referral_id", "updated_at"], ["update_id"]).drop("update_id")
 
 
 def _status_periods(versions: DataFrame, scan: Scan) -> DataFrame:
-    by, order = ["referral_id"], ["updated_at"]
-    compared = scan(_status_per_instant(versions), by, order, before=previous_row("user_referral_status_id"))
-    changes = compared.where("before IS DISTINCT FROM struct(user_referral_status_id)").drop("before")
-    return scan(changes, by, order, period_no=running_count(), after=next_row("updated_at")).selectExpr(
-        "referral_id",
-        "period_no",
-        "user_referral_status_id",
-        "updated_at AS valid_from",
-        "after.updated_at AS valid_to",
-    )
+    found = periods(_status_per_instant(versions), ["referral_id"], "updated_at", ["user_referral_status_id"], scan)
+    return found.withColumnsRenamed({"started_at": "valid_from", "ended_at": "valid_to"})
 
 
 class StoredReport:
@@ -126,7 +122,7 @@ def referral_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
     tables = load_tables(spark, input_dir, VERSIONED_TABLES)
     table = KeyedTable(spark, output_path(spark, output_dir, "referrals"), ["referral_id"])
     table.commit(0, as_originals(tables["user_referrals"]).withColumn("action", F.lit("kept")))
-    for updates in _in_order_of_arrival(tables["referral_updates"], batches):
+    for updates in in_order_of_arrival(tables["referral_updates"], batches):
         merge_updates(table, updates)
     return table.read()
 
@@ -170,7 +166,7 @@ def audit_verdict_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def referral_status_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each referral's periods of one status in ``<output_dir>/status_history``; ``valid_to`` is exclusive."""
-    versions = _dated_versions(load_tables(spark, input_dir, VERSIONED_TABLES))
+    versions = _dated_statuses(load_tables(spark, input_dir, VERSIONED_TABLES))
     history = within_groups(versions, ["referral_id"], _status_periods)
     return write_table(history, output_path(spark, output_dir, "status_history"))
 
@@ -182,7 +178,7 @@ def status_at_grant(spark: SparkSession, input_dir: str) -> DataFrame:
     entries = tables["user_referral_logs"].where(is_grant())
     grants = entries.selectExpr("id AS log_id", "user_referral_id", "created_at AS granted_at").dropna().distinct()
     names = {"referral_id": "user_referral_id", "updated_at": "version_at"}
-    versions = _status_per_instant(_dated_versions(tables)).withColumnsRenamed(names)
+    versions = _status_per_instant(_dated_statuses(tables)).withColumnsRenamed(names)
     in_force = as_of_join(grants, versions, ["user_referral_id"], "granted_at", "version_at")
     described = enrich(in_force, [status_lookup(tables["user_referral_statuses"])], fact_key="log_id")
     return described.select(*in_force.columns, is_successful().alias("was_successful"))

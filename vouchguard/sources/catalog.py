@@ -57,9 +57,19 @@ SOURCES = {
     "user_referral_statuses": {"id": "bigint", "description": "string", "created_at": "timestamp"},
 }
 
+# The table that holds the nightly changes to each lookup that has any.
+LOOKUP_UPDATES = {
+    "user_logs": "member_updates",
+    "paid_transactions": "payment_updates",
+    "user_referral_logs": "reward_log_updates",
+}
+
+_EXPORT_COLUMNS = {"update_id": "bigint", "exported_at": "timestamp"}
+
 TABLES = {
     **SOURCES,
-    "referral_updates": {"update_id": "bigint", "exported_at": "timestamp", **_REFERRAL_COLUMNS},
+    "referral_updates": {**_EXPORT_COLUMNS, **_REFERRAL_COLUMNS},
+    **{updates: {**_EXPORT_COLUMNS, **SOURCES[source]} for source, updates in LOOKUP_UPDATES.items()},
     "referral_reviews": {"referral_id": "string", "reviewed_at": "timestamp", "is_fraud": "boolean"},
     "export_lines": {"line_id": "bigint", "source_table": "string", "file_name": "string", "line_text": "string"},
 }
