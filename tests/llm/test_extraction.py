@@ -20,8 +20,9 @@ MENU = "<ul><li><a href=/a>Home</a><li><a href='/b'>News</a><li><a href=\"/c?x=>
 PAGES = {
     "landmarks": (
         f"<!DOCTYPE html><html><head><title>a < b</title><style>p{{}}</style><script>var t='</p><p>x';</script></head>"
-        f"<body><header><h1>Site</h1><p>{NOISE}</p></header><nav>{MENU}</nav><!-- <p>note</p> --><article>{BODY}</article>"
-        f"<aside><article><p>{NOISE}</p></article></aside><p>{NOISE}</p><footer>{NOISE}</footer></body></html>",
+        f"<body><header><h1>Site</h1><p>{NOISE}</p></header><nav>{MENU}</nav><!-- <p>note</p> -->"
+        f"<article>{BODY}</article><aside><article><p>{NOISE}</p></article></aside><p>{NOISE}</p>"
+        f"<footer>{NOISE}</footer></body></html>",
         TEXT,
     ),
     "named parts": (
@@ -29,14 +30,14 @@ PAGES = {
         f"<div class=side_bar><div class=widget><p>{NOISE}</p></div></div></div><div class=site-footer>&copy; Us</div>",
         TEXT,
     ),
-    "no names": (f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>&copy; 2020. All rights reserved.</div>", TEXT),
-    "table layout": (f"<table><tr><td>{MENU}<td><h1>Title</h1>{ONE}<br> <br>{TWO}<tr><td><a href=/>Top</a></table>", TEXT),
+    "no names": (f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>All rights reserved.</div>", TEXT),
+    "table layout": (f"<table><tr><td>{MENU}<td><h1>Title</h1>{ONE}<br> <br>{TWO}<tr><td><a href=/>Top</a>", TEXT),
     "a form around all": (f"<form><nav>{MENU}</nav><div>{BODY}</div></form>", TEXT),
     "unclosed menu": (f"<nav>{MENU}<main>{BODY}</main>", TEXT),
     "clutter within": (
         f"<article><header><h1>Title</h1><p>By Someone</p></header><p>{ONE}</p><div class=ad><p>{NOISE}</p></div>"
-        f"<form><p>{NOISE}</p><button>Go</button></form><p hidden>no</p><p>{TWO}<span style='display: none'>no</span></p>"
-        f"<footer>Filed under things</footer></article>",
+        f"<form><p>{NOISE}</p><button>Go</button></form><p hidden>no</p>"
+        f"<p>{TWO}<span style='display: none'>no</span></p><footer>Filed under things</footer></article>",
         TEXT,
     ),
     "long comments": (
@@ -52,6 +53,8 @@ PAGES = {
     ),
     "very long": ("<div>" * 3000 + "<article>" + f"<p>{ONE}" * 8000, "\n\n".join([ONE] * 8000)),
     "only boilerplate": (f"<nav>{MENU}</nav><footer>{NOISE}</footer>", ""),
+    "a few words": (f"<nav>{MENU}</nav><div>Back soon</div>", "Back soon"),
+    "anchored heading": (f"<article><h2 id=social-life>Social life</h2>{ONE}", f"Social life\n\n{ONE}"),
     "plain text": (ONE, ONE),
     "empty": ("", ""),
     "null": (None, ""),
@@ -90,11 +93,13 @@ def test_neighbours_keep_a_line_that_would_go_by_itself(spark):
 
 def test_a_fitted_classifier_extracts_held_out_pages_of_a_site_with_its_own_habits(spark):
     def page(seed):
-        story = [" ".join(words(prose(seed * 9 + part, random.Random(seed + part).randrange(3, 70)))) for part in range(4)]
+        story = [" ".join(words(prose(seed * size, size))) for size in random.Random(seed).sample(range(3, 70), 4)]
         teaser = f"<article><div>{prose(-seed, 30)}</div></article>"
         return f"{MENU}{teaser}<form><p>{'<p>'.join(story)}</form>{teaser}", "\n\n".join(story)
 
-    known, held_out = (spark.createDataFrame(map(page, range(at, at + 30)), "html string, story string") for at in (1, 31))
+    known, held_out = (
+        spark.createDataFrame(map(page, seeds), "html string, story string") for seeds in (range(1, 31), range(31, 61))
+    )
     labelled = known.select("story", F.inline(page_blocks())).withColumn("is_content", F.contains("story", "text"))
     assert extract_main_text(held_out, fit_classifier(labelled)).where("text = story").count() == 30
 

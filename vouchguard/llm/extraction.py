@@ -51,6 +51,7 @@ MARKUP_PRIOR = Classifier(
         "outside_content": -3.5,
         "link_share": -7.0,
         "length": 3.5,
+        "text_share": 2.5,
         "is_paragraph": 1.0,
         "is_title": 2.0,
         "ends_sentence": 0.5,
@@ -73,7 +74,8 @@ class Smoothness:
 def page_blocks(html: Column | str = "html") -> Column:
     """The array of a page's blocks, as :func:`~vouchguard.llm.html_blocks.read_blocks` gives them."""
     features = pa.struct(dict.fromkeys(Features._fields, pa.float32()))
-    kind = pa.list_(pa.struct({"text": pa.string(), "features": features, "distance": pa.int32(), "sibling": pa.int32()}))
+    block = pa.struct({"text": pa.string(), "features": features, "distance": pa.int32(), "sibling": pa.int32()})
+    kind = pa.list_(block)
 
     def read(pages: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(map(read_blocks, pages[part].to_pylist()), kind) for part in slices(pages)])
@@ -82,7 +84,7 @@ def page_blocks(html: Column | str = "html") -> Column:
 
 
 def fit_classifier(labelled: DataFrame, penalty: float = 1e-3) -> Classifier:
-    """Learn the weights from blocks that have their ``features`` and a boolean ``is_content``, where that isn't null."""
+    """Learn the weights from blocks with their ``features`` and a boolean ``is_content``, where that isn't null."""
     examples = labelled.select("features.*", F.col("is_content").cast("double").alias("label")).dropna()
     vectors = VectorAssembler(inputCols=list(Features._fields), outputCol="features").transform(examples)
     model = LogisticRegression(regParam=penalty).fit(vectors)
@@ -104,7 +106,8 @@ def _label(graphs: pa.Array) -> pa.Array:
     labels = []
     for start, end in pairwise(offsets.tolist()):
         edges = [(node - 1, node, to_previous[start + node]) for node in range(1, end - start)]
-        edges += [(other, node, to_sibling[start + node]) for node, other in enumerate(siblings[start:end]) if other >= 0]
+        kin = enumerate(siblings[start:end])
+        edges += [(sibling, node, to_sibling[start + node]) for node, sibling in kin if sibling >= 0]
         labels += source_side(terminal[start:end], edges)
     return pa.ListArray.from_arrays(offsets, pa.array(labels, pa.bool_()))
 
@@ -121,4 +124,5 @@ def extract_main_text(
     parsed = pages.select(others, F.explode(F.array(page_blocks())).alias("blocks"))
     cut = F.arrow_udf(_label, "array<boolean>")(_capacities(F.col("blocks"), classifier, smoothness))
     labelled = parsed.select("row", F.col("blocks.text").alias("texts"), F.explode(F.array(cut)).alias("is_content"))
-    return labelled.selectExpr("row.*", r"array_join(filter(texts, (text, place) -> is_content[place]), '\n\n') AS text")
+    content = F.filter("texts", lambda _, place: F.col("is_content")[place])
+    return labelled.select("row.*", F.array_join(content, "\n\n").alias("text"))

@@ -64,6 +64,7 @@ class Features(NamedTuple):
     outside_content: float
     link_share: float
     length: float
+    text_share: float
     is_paragraph: float
     is_title: float
     ends_sentence: float
@@ -95,6 +96,9 @@ def _marks(tag: str, attribute_text: str) -> int:
         return 0 if tag in ("html", "body") else _HIDDEN
     if tag not in _BLOCKS or tag == "body":
         return _LINK if tag == "a" and "href" in attributes else 0
+    if tag in _HEADINGS:
+        # A heading's id is an anchor made of its own words.
+        attributes.pop("id", None)
     named = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
     names = {part.lower() for part in _NAME_PART.findall(named)}
     if tag == "header" or "header" in names:
@@ -207,9 +211,11 @@ def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a whole page, in order, with references decoded and white space collapsed."""
     page = _Page(html)
     _inherit_marks(page.elements)
-    present = 0
-    for element, *_ in page.runs:
-        present |= 0 if element.marks & _BOILERPLATE else element.marks
+    present = plain_chars = 0
+    for element, text, linked, _ in page.runs:
+        if not element.marks & _BOILERPLATE:
+            present |= element.marks
+            plain_chars += len(text) - linked
     blocks, last_child = [], {}
     for element, text, linked, distance in page.runs:
         marks = element.marks
@@ -222,6 +228,7 @@ def read_blocks(html: str) -> list[Block]:
             outside_content=float(present & ~marks & _CONTENT > 0),
             link_share=linked / len(text),
             length=math.sqrt(min(len(text) / _LONG_BLOCK, 1)),
+            text_share=min((len(text) - linked) / max(plain_chars, 1), 1),
             is_paragraph=float(element.tag in _PARAGRAPHS),
             is_title=float(element.tag == "h1"),
             ends_sentence=float(text.rstrip("\"')”»").endswith((".", "!", "?", "。"))),
