@@ -18,9 +18,9 @@ ODD_TEXTS = [
     "one",
     "two words",
     "  leading and  trailing   ",
-    "no break em 　 wide \u0085 next \x1c sep \x00 nul",
+    "no\u00a0break\u2003em \u3000 wide \u0085 next \x1c sep \x00 nul",
     "日本語の文章には空白がありません。" * 9,
-    "👩‍👩‍👧 🙂🙂 é ﬁ İ ΑΒΓ ▁ ▁▁x a▁b � \U0010ffff",
+    "👩\u200d👩\u200d👧 🙂🙂 e\u0301 ﬁ İ ΑΒΓ ▁ ▁▁x a▁b \ufffd \U0010ffff",
     "<s> </s> <unk> <0x41> <|endoftext|> a  <|endoftext|>b it's!  !! 12.5% we'll\n\n\nthere;\r\n  }\r\n",
     "a" * 700,
     " " * 70 + "x" + "-" * 90,

@@ -28,7 +28,8 @@ def folder(data_dir):
 
 
 def table(folder, name, *columns):
-    return sorted(tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pylist())
+    stored = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return sorted(tuple(row.values()) for row in stored.to_pylist())
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,8 @@ def texts(folder):
 
 def test_document_shards(spark, folder, texts):
     found = rows_of(jobs.document_shards(spark, folder))
-    assert [row[:4] for row in found] == [(key, len(t.encode()) + 8, zlib.crc32(t.encode()), "rows") for key, t in texts]
+    expected = [(key, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows") for key, text in texts]
+    assert [row[:4] for row in found] == expected
     assert sorted(slot * 24 + shard for *_, shard, slot, _ in found) == list(range(len(texts)))
 
 
@@ -56,7 +58,8 @@ def test_page_texts_are_the_articles(spark, folder):
         inner = "".join(re.findall(r"<article>(.*?)(?:</article>|\Z)", page or "", re.DOTALL))
         return "\n\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", inner))))
 
-    expected = [(key, url, text := article(page), len(text)) for key, url, page in table(folder, "pages", "page_id", "url", "html")]
+    pages = table(folder, "pages", "page_id", "url", "html")
+    expected = [(key, url, text := article(page), len(text)) for key, url, page in pages]
     assert rows_of(jobs.page_texts(spark, folder)) == expected
 
 

@@ -41,7 +41,8 @@ def pieces(mix):
 @pytest.mark.parametrize("slots", [1, 2, 7, 64, 100])
 def test_points_are_ranked_as_their_reversed_digits(spark, slots):
     by_point = sorted(range(slots), key=lambda slot: f"{slot:08b}"[::-1])
-    assert rows_of(spark.range(slots).select(van_der_corput("id", slots).alias("point"), "id")) == list(enumerate(by_point))
+    points = spark.range(slots).select(van_der_corput("id", slots).alias("point"), "id")
+    assert rows_of(points) == list(enumerate(by_point))
 
 
 def test_each_source_gives_its_target_and_finishes_an_epoch_before_the_next(mix):
@@ -50,7 +51,7 @@ def test_each_source_gives_its_target_and_finishes_an_epoch_before_the_next(mix)
         assert row["target"] == pytest.approx(TARGETS[row["source"]])
         taken[row["source"]].append(row["taken"])
     assert {source: sum(amounts) for source, amounts in taken.items()} == TARGETS
-    assert {source: set(amounts) for source, amounts in taken.items()} == {"B": {50}, "a": {50}, "é": {0, 25}, None: {25, 50}}
+    assert [set(taken[source]) for source in TARGETS] == [{50}, {50}, {0, 25}, {25, 50}]
 
 
 def test_blocks_are_full_but_for_the_last_of_a_source(pieces):

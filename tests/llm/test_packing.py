@@ -49,7 +49,8 @@ def test_several_lengths_cost_less_than_the_longest_alone():
 
 def test_groups_pack_tightly_and_alike_under_any_partitioning(spark, spark_at_scale):
     pick = random.Random(1)
-    sizes = [(key, int(pick.lognormvariate(5, 1.2))) for key in range(3000)] + [(0, 77)] * 1500 + [(-1, 1024), (-2, 2048)]
+    sizes = [(key, int(pick.lognormvariate(5, 1.2))) for key in range(3000)]
+    sizes += [(0, 77)] * 1500 + [(-1, 1024), (-2, 2048)]
     first, second = (
         pack_sequences(session.createDataFrame(sizes, "doc_id long, n long"), COSTS, F.col("n"), group_size=500)
         for session in (spark, spark_at_scale)

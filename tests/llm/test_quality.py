@@ -65,14 +65,15 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     texts = [" ".join(CLEAN), FAILING["shouting"], FAILING["teasers"], "TOO SHORT", "too short"]
     ledger = write_ledger(documents(spark, enumerate(texts)), str(tmp_path))
     assert "text" not in ledger.columns
-    kept = [rows_of(apply_policy(ledger, policy).where("kept").select("doc_id")) for policy in (MINIMAL, STANDARD, STRICT)]
-    assert kept == [[(0,), (1,), (2,)], [(0,), (2,)], [(0,)]]
+    kept = (apply_policy(ledger, policy).where("kept").select("doc_id") for policy in (MINIMAL, STANDARD, STRICT))
+    assert list(map(rows_of, kept)) == [[(0,), (1,), (2,)], [(0,), (2,)], [(0,)]]
     assert rows_of(ablate_rules(ledger).where("failing > 0")) == [
         ("shouting", True, 2, 1, 60, 0),
         ("teasers", False, 1, 1, 60, 0),
         ("too_few_words", True, 2, 1, 2, 0),
     ]
-    assert rows_of(ablate_rules(ledger.where("doc_id > 2")).where("rule = 'shouting'")) == [("shouting", True, 1, 0, 0, 1)]
+    among_short_texts = ablate_rules(ledger.where("doc_id > 2"))
+    assert rows_of(among_short_texts.where("rule = 'shouting'")) == [("shouting", True, 1, 0, 0, 1)]
     changes = rows_of(compare_policies(ledger, MINIMAL, STRICT))
     assert changes == [(False, False, 2, 4), (True, False, 2, 120), (True, True, 1, 60)]
 

@@ -51,7 +51,7 @@ def tangled_rows():
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 9), max_size=80))
 def test_previous_smaller_values(values):
-    expected = [max((at for at in range(place) if values[at] < value), default=-1) for place, value in enumerate(values)]
+    expected = [max((at for at in range(end) if values[at] < value), default=-1) for end, value in enumerate(values)]
     assert previous_smaller(np.array(values, int), np.arange(len(values))).tolist() == expected
 
 
@@ -89,7 +89,8 @@ def test_tables_without_a_window(spark, rows):
 def test_stripping_keeps_characters_whole_and_drops_emptied_documents(spark):
     passage = prose(5, 60)
     rows = [(1, f"ä{passage}é"), (2, f"one Ĥ{passage}è two"), (3, passage), (4, None), (5, " "), (6, prose(6, 60))]
-    docs = with_clashing_columns(documents(spark, rows), "age", "kept", "removed").withColumn("n_chars", F.length("text"))
+    docs = with_clashing_columns(documents(spark, rows), "age", "kept", "removed")
+    docs = docs.withColumn("n_chars", F.length("text"))
     stripped = strip_repeats(docs)
     assert stripped.dtypes == docs.dtypes
     expected = [rows[0], (2, "one Ĥè two"), *rows[3:]]

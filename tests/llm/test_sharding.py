@@ -17,7 +17,8 @@ from vouchguard.llm.sharding import FeistelPermutation, assign_shards, write_sha
 def test_the_permutation_hits_every_number_once_and_can_be_undone(spark, size):
     permutation = FeistelPermutation(size, seed=size)
     moved = spark.range(size).select("id", permutation.apply(F.col("id")).alias("position"))
-    numbers, positions, back = zip(*rows_of(moved.withColumn("back", permutation.invert(F.col("position")))), strict=True)
+    returned = moved.withColumn("back", permutation.invert(F.col("position")))
+    numbers, positions, back = zip(*rows_of(returned), strict=True)
     assert sorted(positions) == list(numbers) == list(back)
 
 

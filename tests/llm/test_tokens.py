@@ -19,7 +19,7 @@ from vouchguard.llm.vocabularies import vocabulary_path
 def jumbled_rows():
     """Random strings of the characters at which tokenizers are most likely to differ, made up for the test."""
     pick = random.Random(0)
-    parts = [*"  \n\r\t.,!?'#&*-sa1Zéà日🙂▁  \u0085　\x1f", "the", "ing", "'ll", "    ", "<|endoftext|>", "<s>"]
+    parts = [*"  \n\r\t.,!?'#&*-sa1Zéà日🙂▁\u00a0\u2028\u0085\u3000\x1f", "the", "ing", "'ll", "    ", "<|endoftext|>", "<s>"]
     return [(key, "".join(pick.choices(parts, k=pick.randrange(40)))) for key in range(1000, 4000)]
 
 
@@ -36,7 +36,8 @@ def test_counts_equal_those_of_the_library(spark):
     pieces = [model.id_to_piece(number) for number in range(model.get_piece_size())]
     rows = awkward_rows() + jumbled_rows() + [(-start, "".join(pieces[start::400])) for start in range(400)]
     counted = count_tokens(with_clashing_columns(documents(spark, rows), "n_tokens"), path)
-    assert rows_of(counted.select("doc_id", "n_tokens")) == in_order((key, len(model.encode(text or ""))) for key, text in rows)
+    expected = in_order((key, len(model.encode(text or ""))) for key, text in rows)
+    assert rows_of(counted.select("doc_id", "n_tokens")) == expected
     assert count_tokens(documents(spark, []), path).isEmpty()
 
 
@@ -67,7 +68,8 @@ def test_any_sequence_is_read_without_a_copy_and_only_listed_files_count(spark_a
     assert {(len(ids), len(mask), ids.dtype.name) for ids, mask in read} == {(2, 2, "uint16")}
     assert sum(mask.false_count > 0 for _, mask in read) <= manifest.count()
     encoded = Tokenizer.from_file(path).encode_batch([text or "" for text in ODD_TEXTS * 9])
-    assert [token for ids, mask in read for token in ids[np.asarray(mask)]] == [t for e in encoded for t in [*e.ids, 50256]]
+    expected = [token for encoding in encoded for token in [*encoding.ids, 50256]]
+    assert [token for ids, mask in read for token in ids[np.asarray(mask)]] == expected
     with pytest.raises(IndexError):
         sequences[len(sequences)]
 

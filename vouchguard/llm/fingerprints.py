@@ -182,7 +182,8 @@ def _extensions(hasher: Hasher, *columns: pa.Array) -> pa.Array:
     agreeing, possible = np.zeros_like(left_starts), np.minimum(left_ends - left_starts, right_ends - right_starts)
     while (agreeing < possible).any():
         tried = (agreeing + possible + 1) // 2
-        agrees = (left.spans(left_starts, left_starts + tried) == right.spans(right_starts, right_starts + tried)).all(0)
+        ours, theirs = left.spans(left_starts, left_starts + tried), right.spans(right_starts, right_starts + tried)
+        agrees = (ours == theirs).all(axis=0)
         agreeing, possible = np.where(agrees, tried, agreeing), np.where(agrees, possible, tried - 1)
     return pa.ListArray.from_arrays(_list_offsets(columns[2]), agreeing)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vouchguard.llm.columns import byte_count
 from vouchguard.llm.extraction import extract_main_text
+from vouchguard.llm.fingerprints import common_extensions, fingerprint, likeness
 from vouchguard.llm.mixing import Recipe, cycling_weights, mix_sources, tokens_taken
 from vouchguard.llm.near_duplicates import Likeness, near_duplicate_groups
 from vouchguard.llm.packing import pack_sequences, training_costs
@@ -90,6 +91,28 @@ def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     return pack_sequences(read_documents(spark, input_dir), SEQUENCE_COSTS)
 
 
+def compare_versions(versions: DataFrame) -> DataFrame:
+    """How like each document's ``text`` is to an ``edited`` version, and for contrast to the ``next_text``.
+
+    The likenesses come from the fingerprints alone; ``first_change`` is the exact place where the edit starts.
+    """
+    from_the_start = F.expr("array(struct(0 AS left, 0 AS right))")
+    hashes = F.struct(
+        fingerprint("text").alias("fingerprint"),
+        fingerprint("edited").alias("edited_fingerprint"),
+        fingerprint("next_text").alias("next_fingerprint"),
+        common_extensions("text", "edited", from_the_start)[0].alias("first_change"),
+    )
+    n_chars = F.zeroifnull(F.length("text")).cast("long").alias("n_chars")
+    hashed = versions.select("doc_id", n_chars, F.sha2("edited", 256).alias("edited_sha256"), F.inline(F.array(hashes)))
+    return hashed.select(
+        *hashed.drop("next_fingerprint", "first_change").columns,
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+        "first_change",
+    )
+
+
 def token_file_index(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -104,9 +104,9 @@ def _lay_out(sources: DataFrame, block_size: int) -> DataFrame:
         .where("quota > 0")
         .selectExpr("*", f"(quota - 1) div {block_size} + 1 AS blocks", "(quota - 1) div source_size + 1 AS epochs")
     )
-    tokens = F.col("epochs") * F.col("source_size")
-    ends = scan_in_ranges(planned, [], ["source"], end_block=running_sum(F.col("blocks")), end_token=running_sum(tokens))
-    firsts = {"first_block": F.col("end_block") - F.col("blocks"), "first_token": F.col("end_token") - tokens}
+    blocks, tokens = F.col("blocks"), F.col("epochs") * F.col("source_size")
+    ends = scan_in_ranges(planned, [], ["source"], end_block=running_sum(blocks), end_token=running_sum(tokens))
+    firsts = {"first_block": F.col("end_block") - blocks, "first_token": F.col("end_token") - tokens}
     return store(ends.withColumns(firsts).select("source", "quota", "epochs", "end_block", *firsts))
 
 
@@ -143,7 +143,8 @@ def _schedule(layout: DataFrame) -> DataFrame:
 
 def _cut_into_blocks(documents: DataFrame, layout: DataFrame, recipe: Recipe) -> DataFrame:
     """The pieces of documents in each ``block``. A source's last block ends where its quota does."""
-    passes = _with_sources(documents.where("size > 0"), layout).selectExpr("*", "explode(sequence(0, epochs - 1)) AS epoch")
+    placed = _with_sources(documents.where("size > 0"), layout)
+    passes = placed.selectExpr("*", "explode(sequence(0, epochs - 1)) AS epoch")
     shuffled = passes.withColumn("ticket", F.xxhash64(F.lit(recipe.seed), "epoch", "locator"))
     order = ["first_block", "epoch", "ticket", "size", "row_id"]
     laid = scan_in_ranges(shuffled.drop("epochs", "end_block"), [], order, total=running_sum(F.col("size")))

@@ -94,7 +94,7 @@ def _neighbourhoods(nodes: DataFrame, tile_size: int, keep: Keep) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``text`` of each wanted ``node``, which is half the size of its set. Repeats of a row never reach the join."""
+    """The ``text`` of each wanted ``node``, half the size of its set. Repeats of a row never reach the join."""
     once = docs.select(locator().alias("locator"), "text").dropDuplicates(["locator"])
     return once.join(wanted, "locator").select("node", whole_text().alias("text"))
 

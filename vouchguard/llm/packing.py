@@ -81,7 +81,8 @@ def best_fit(sizes: Sequence[int], costs: Costs) -> Packing:
 def _pack_group(costs: Costs, groups: int, key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
     pieces = pieces.sort_by("number")
     bins, offsets, lengths = map(np.array, best_fit(pieces["n_tokens"].to_pylist(), costs))
-    places = {"sequence_id": bins * groups + key[0].as_py(), "sequence_offset": offsets, "sequence_length": lengths[bins]}
+    sequence_ids = bins * groups + key[0].as_py()
+    places = {"sequence_id": sequence_ids, "sequence_offset": offsets, "sequence_length": lengths[bins]}
     return pa.table({name: pieces[name] for name in ("doc_id", "doc_offset", "n_tokens")} | places)
 
 
@@ -110,5 +111,6 @@ def pack_sequences(docs: DataFrame, costs: Costs, size: Column | None = None, gr
 def packing_summary(packed: DataFrame) -> DataFrame:
     """For each length in use: its sequences, their tokens and their padding."""
     sequences = F.count_if(F.col("sequence_offset") == 0).alias("sequences")
-    totals = packed.dropna(subset="sequence_id").groupBy("sequence_length").agg(sequences, F.sum("n_tokens").alias("tokens"))
+    by_length = packed.dropna(subset="sequence_id").groupBy("sequence_length")
+    totals = by_length.agg(sequences, F.sum("n_tokens").alias("tokens"))
     return totals.selectExpr("*", "sequences * sequence_length - tokens AS padding")

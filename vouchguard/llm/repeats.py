@@ -164,7 +164,9 @@ def _without_repeats(
     return by_block.cogroup(repeats.groupBy("block")).applyInArrow(partial(_cut_out, whole_characters), schema)
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 1 << 21, max_copies: int = 1024) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 50, block_bytes: int = 1 << 21, max_copies: int = 1024
+) -> DataFrame:
     """Replace ``text`` by its ``n_bytes``, the ``removed`` spans of its UTF-8 bytes, and the ``kept`` bytes.
 
     A byte is removed if it lies in ``min_length`` bytes that a document with a smaller ``doc_id`` also
@@ -176,7 +178,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 1 <
     return _without_repeats(docs.drop(*added), min_length, False, block_bytes, max_copies).select("row.*", *added)
 
 
-def strip_repeats(docs: DataFrame, min_length: int = 100, block_bytes: int = 1 << 21, max_copies: int = 1024) -> DataFrame:
+def strip_repeats(
+    docs: DataFrame, min_length: int = 100, block_bytes: int = 1 << 21, max_copies: int = 1024
+) -> DataFrame:
     """The documents with the repeats that :func:`remove_repeats` finds cut out of their texts.
 
     A character that a repeat covers only in part stays. A document that loses all its words goes; one

@@ -55,7 +55,7 @@ def previous_smaller(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return found
 
 
-def _common_prefixes(words: np.ndarray, ranks: np.ndarray, one: np.ndarray, other: np.ndarray, depth: int) -> np.ndarray:
+def _shared_bytes(words: np.ndarray, ranks: np.ndarray, one: np.ndarray, other: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes two suffixes share, up to ``depth``."""
     lengths = np.full(len(one), depth)
     unsettled = np.flatnonzero(ranks[one] != ranks[other])
@@ -81,5 +81,5 @@ def longest_previous_factors(data: np.ndarray, ages: np.ndarray, is_start: np.nd
         places = np.flatnonzero(factors[in_order] < depth)
         earlier = previous_smaller(ages[in_order], places)
         later, earlier = in_order[places[earlier >= 0]], in_order[earlier[earlier >= 0]]
-        factors[later] = np.maximum(factors[later], _common_prefixes(words, ranks, later, earlier, depth))
+        factors[later] = np.maximum(factors[later], _shared_bytes(words, ranks, later, earlier, depth))
     return factors
