@@ -86,12 +86,14 @@ def test_records_split_back_into_their_fields(spark):
 
 def test_an_open_quote_ends_with_its_line_and_other_broken_quoting_is_text(spark):
     # Lines corrupted on purpose for this test.
-    assert_maps(spark, split_csv(F.col(VALUE)), {'a,"b,""c': ["a", 'b,"c'], 'a"b,"': ['a"b', ""], '"a"b,c': ['"a"b', "c"]})
+    expected = {'a,"b,""c': ["a", 'b,"c'], 'a"b,"': ['a"b', ""], '"a"b,c': ['"a"b', "c"]}
+    assert_maps(spark, split_csv(F.col(VALUE)), expected)
 
 
 def test_doubles_have_their_fewest_digits_and_no_exponent(spark):
     pick = random.Random(2)
-    numbers = [2.0, -0.5, 1e7, -12345678.9, 0.0001, 0.00001234, 1e15, 1e16, -1.5e300, 0.0, 0.00001, 1e20, 2e23, 0.1 + 0.2]
+    numbers = [2.0, -0.5, 1e7, -12345678.9, 0.0001, 0.00001234, 1e15, 1e16, -1.5e300]
+    numbers += [0.0, 0.00001, 1e20, 2e23, 0.1 + 0.2]
     numbers += [round(pick.uniform(-1, 1), 6) * 10 ** pick.randrange(-6, 12) for _ in range(200)]
     expected = {number: np.format_float_positional(number, trim="0") for number in numbers}
     assert (expected[0.00001], expected[1e20]) == ("0.00001", "100000000000000000000.0")

@@ -69,7 +69,8 @@ def test_a_second_history_doubles_no_period(spark, awkward_dir, tmp_path):
 
 
 def profile_log(spark, tmp_path, rows):
-    return profile_incremental_merge(spark, write_tables(tmp_path / "input", {"user_referral_logs": rows}), str(tmp_path))
+    folder = write_tables(tmp_path / "input", {"user_referral_logs": rows})
+    return profile_incremental_merge(spark, folder, str(tmp_path))
 
 
 def test_the_log_profile_is_extended_without_the_rows_of_earlier_months(spark, awkward_dir, tmp_path):
@@ -96,7 +97,8 @@ def test_rows_count_however_late_they_come_even_after_one_from_the_future(spark,
 
 def test_lookup_updates_in_any_order_and_after_a_stop_give_the_same_report(spark, awkward_dir, tmp_path, monkeypatch):
     def refresh(part):
-        folder = write_tables(tmp_path / "input", TABLES | {name: TABLES[name][part] for name in LOOKUP_UPDATES.values()})
+        updates = {name: TABLES[name][part] for name in LOOKUP_UPDATES.values()}
+        folder = write_tables(tmp_path / "input", TABLES | updates)
         return audit_refresh_from_lookups(spark, folder, str(tmp_path), refreshes=1)
 
     refresh(slice(0, None, 3))
@@ -110,12 +112,12 @@ def test_lookup_updates_in_any_order_and_after_a_stop_give_the_same_report(spark
 
 
 def test_only_referrals_whose_member_payment_or_grant_changed_are_judged_again(spark, tmp_path):
-    ids = ["denied", "gains record", "granted", "loses record", "paid late", "untouched"]
+    ids = ["denied", "gains record", "granted", "loses record", "paid", "untouched"]
     tables = dict.fromkeys(SOURCES, []) | {
         "user_referrals": [dict.fromkeys(["referral_id", "referrer_id", "transaction_id"], key) for key in ids],
-        "user_logs": [{"id": n, "user_id": "loses record", "homeclub": club} for n, club in enumerate(["East", "West"])],
+        "user_logs": [{"id": n, "user_id": "loses record", "homeclub": club} for n, club in enumerate(["Bay", "West"])],
         "member_updates": [{"update_id": 1, "id": 0, "user_id": "gains record", "homeclub": "North"}],
-        "payment_updates": [{"update_id": n, "transaction_id": "paid late", "transaction_type": f"v{n}"} for n in (2, 1)],
+        "payment_updates": [{"update_id": n, "transaction_id": "paid", "transaction_type": f"v{n}"} for n in (2, 1)],
         "reward_log_updates": [
             {"update_id": n, "id": n, "user_referral_id": key, "is_reward_granted": flag}
             for n, (key, flag) in enumerate([("granted", "TRUE"), ("denied", "FALSE")])
@@ -124,9 +126,10 @@ def test_only_referrals_whose_member_payment_or_grant_changed_are_judged_again(s
     report = audit_refresh_from_lookups(spark, write_tables(tmp_path / "input", tables), str(tmp_path), refreshes=1)
     shown = ["referral_details_id", "referral_id", "referrer_homeclub", "transaction_type"]
     assert report.count() == 6
-    assert rows_of(KeyedTable(spark, f"{tmp_path}/refreshed_report/report", ["referral_id"]).batch(1).select(shown)) == [
+    stored = KeyedTable(spark, f"{tmp_path}/refreshed_report/report", ["referral_id"])
+    assert rows_of(stored.batch(1).select(shown)) == [
         (2, "gains record", "North", "No Transaction"),
         (3, "granted", "Unknown", "No Transaction"),
         (4, "loses record", "West", "No Transaction"),
-        (5, "paid late", "Unknown", "V2"),
+        (5, "paid", "Unknown", "V2"),
     ]

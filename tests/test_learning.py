@@ -166,7 +166,8 @@ def test_later_referrals_do_not_sway_the_forecast(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("days", [7, 30, 77, 84, 500])
 def test_a_steady_history_of_any_length_is_carried_on(spark, days):
-    history = spark.range(1, days + 1).selectExpr("'a' AS club", "DATE '2026-02-01' - int(id) AS referral_day", "9 AS actual")
+    columns = ["'a' AS club", "DATE '2026-02-01' - int(id) AS referral_day", "9 AS actual"]
+    history = spark.range(1, days + 1).selectExpr(*columns)
     forecasts = [row[-1] for row in rows_of(forecast_daily_counts(history, date(2026, 2, 1), 28))]
     assert np.mean(forecasts) == pytest.approx(9, rel=0.08)
 

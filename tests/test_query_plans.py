@@ -67,5 +67,6 @@ def test_neither_samples_nor_headers_are_found_by_sorting(spark, sample_dir):
 
 def test_collapsing_the_log_sorts_only_its_grants(spark_at_scale, sample_dir):
     branches = physical_plan(collapse_reward_log(spark_at_scale, sample_dir)).split("FileScan")[:-1]
-    assert sorted(("SortAggregate" in branch, "- Filter " in branch) for branch in branches) == [(False, False), (True, True)]
+    kinds = [("SortAggregate" in branch, "- Filter " in branch) for branch in branches]
+    assert sorted(kinds) == [(False, False), (True, True)]
     assert "".join(branches).count("Exchange") == 2

@@ -125,11 +125,13 @@ def test_a_small_batch_reads_far_less_than_the_stored_history(spark, tmp_path, j
 
     def made_up(number):
         ids = dict.fromkeys(["referral_id", "user_referral_id", "transaction_id"], f"{pick.getrandbits(128):x}")
-        times = dict.fromkeys(["referral_at", "updated_at", "transaction_at", "created_at"], start + timedelta(hours=number))
+        time = start + timedelta(hours=number)
+        times = dict.fromkeys(["referral_at", "updated_at", "transaction_at", "created_at"], time)
         return {"id": pick.getrandbits(60), "update_id": number, "user_referral_status_id": 1, **ids, **times}
 
     def bytes_read():
-        return sum(counts.getBytesRead() for counts in java_class(spark, "org.apache.hadoop.fs.FileSystem").getAllStatistics())
+        statistics = java_class(spark, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(counts.getBytesRead() for counts in statistics)
 
     history, streamed = list(map(made_up, range(100_000))), STREAMED_TABLES[job]
     standing = {"user_referrals": history[:9], "user_referral_statuses": [{"id": 1, "description": "Berhasil"}]}
@@ -143,7 +145,8 @@ def test_a_small_batch_reads_far_less_than_the_stored_history(spark, tmp_path, j
 
 
 def test_files_of_one_name_in_different_folders_keep_their_own_headers(spark, tmp_path):
-    for name, text in {"d1/log.csv": "id,is_reward_granted\n1,TRUE\n", "d 2/log.csv": "is_reward_granted,id\nno,2\n"}.items():
+    files = {"d1/log.csv": "id,is_reward_granted\n1,TRUE\n", "d 2/log.csv": "is_reward_granted,id\nno,2\n"}
+    for name, text in files.items():
         (tmp_path / "landing" / name).parent.mkdir(parents=True)
         (tmp_path / "landing" / name).write_text(text)
     counts = stream_csv_ingest(spark, f"{tmp_path}/landing", str(tmp_path))

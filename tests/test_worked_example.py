@@ -169,7 +169,9 @@ CASES = {
     ),
     "dedupe_leads": case((1, "L1", "Online"), (5, "L2", "Online"), shown="id; lead_id; source_category"),
     "referral_reward_days": case(
-        *((key, 1, 7) for key in ("r1", "r2", "r4", "r6")), ("r5", 2, 0), *((key, None, 0) for key in ("r3", "r7", "r8"))
+        *((key, 1, 7) for key in ("r1", "r2", "r4", "r6")),
+        ("r5", 2, 0),
+        *((key, None, 0) for key in ("r3", "r7", "r8")),
     ),
     "referral_local_times": case(
         ("r1", "Asia/Tokyo", *[clock("03-01T19:00")] * 2, clock("03-03T19:00"), clock("03-01T20:00")),
@@ -205,7 +207,9 @@ CASES = {
     ),
     "grant_delay_percentiles": case(("North", 2, 129_600.0, 164_160.0, 171_936.0, 172_800.0)),
     "reward_log_lateness": case((0, 5, 0.0), (1, 1, 86_400.0), (2, 1, 165_600.0)),
-    "reward_days_running_total": case(("r1", "ann", at("03-03T10:00"), 7, 7, 0), ("r4", "bob", at("04-01T20:00"), 7, 7, 7)),
+    "reward_days_running_total": case(
+        ("r1", "ann", at("03-03T10:00"), 7, 7, 0), ("r4", "bob", at("04-01T20:00"), 7, 7, 7)
+    ),
     "reused_transactions": case(("t1", 2, 1, "r1", 7, True)),
     "duplicate_submissions": case(("r2", "r1", 7, 2, 2)),
     "repeat_referees": case(("r2", "pB", 2, "r1", "r1", 0.0, True), ("r8", "pC", 2, "r5", "r5", 0.0, False)),

@@ -28,7 +28,8 @@ def double_text(number: Column) -> Column:
         digits = F.regexp_replace(scientific, r"e.*|\D", "")
         point = F.split_part(scientific, F.lit("e"), F.lit(2)).cast("int") + 1
         zeros_before, zeros_after = F.repeat(F.lit("0"), 1 - point), F.repeat(F.lit("0"), point + 1 - F.length(digits))
-        unsigned = F.overlay(F.concat(zeros_before, digits, zeros_after), F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
+        padded = F.concat(zeros_before, digits, zeros_after)
+        unsigned = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
         return F.concat(F.regexp_extract(scientific, "^-?", 0), unsigned)
 
     roundings = F.transform(F.lit([f"%.{decimals}e" for decimals in range(17)]), lambda style: F.printf(style, number))

@@ -81,7 +81,8 @@ class SuccessModel:
         A training referral sees the records without its own fold, so its outcome never predicts itself.
         """
         training = referrals.withColumn("fold", F.pmod(F.hash("referral_id"), F.lit(_FOLDS)))
-        write_table(training.selectExpr("count_if(is_successful) AS successes", "count(*) AS referrals"), f"{folder}/totals")
+        totals = training.selectExpr("count_if(is_successful) AS successes", "count(*) AS referrals")
+        write_table(totals, f"{folder}/totals")
         for key in _RECORD_KEYS:
             write_table(_track_record(training, key), f"{folder}/{key}_records")
         model = cls(referrals.sparkSession, folder)

@@ -146,7 +146,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
                 return store(union_all([*found, edges.toDF("node", "component")]))
             uncut = keep(_label_ends(edges, _first_reached(edges, seed, keep)).where("src_label = dst_label"))
             is_settled = F.expr("src_label.upstream = src_label.downstream")
-            found.append(uncut.where(is_settled).selectExpr("src AS node", "src_label.upstream AS component").distinct())
+            settled = uncut.where(is_settled).selectExpr("src AS node", "src_label.upstream AS component")
+            found.append(settled.distinct())
             edges = uncut.where(~is_settled).select("src", "dst")
 
 

@@ -1,6 +1,6 @@
 """Column profiles of any tables, each table read once however many columns it has."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,7 +174,8 @@ def profile_untyped(fields: DataFrame, columns: DataFrame) -> DataFrame:
         return f"CASE data_type {' '.join(f'WHEN {literal(name)} THEN {sql}' for name, sql in options.items())} END"
 
     typed = lookup_join(texts, types, _COLUMN, spread_by="text", how="inner").withColumn("text", without_marker("text"))
-    values = typed.select(*_COLUMN, "data_type", *(F.expr(typed_slot(slot)).alias(slot) for slot in SLOTS), "cell_count")
+    slots = (F.expr(typed_slot(slot)).alias(slot) for slot in SLOTS)
+    values = typed.select(*_COLUMN, "data_type", *slots, "cell_count")
     # Only in a typed column can different texts be one value.
     merged = values.where("data_type != 'string'").groupBy(*values.columns[:-1]).agg(F.sum("cell_count"))
     counts = values.where("data_type = 'string'").union(merged)

@@ -32,7 +32,8 @@ def periods(states: DataFrame, by: Sequence[str], at: str, values: Sequence[str]
     compared = scan_groups(states, by, [at], _before=previous_row(*values))
     changes = compared.where(~F.col("_before").eqNullSafe(F.struct(*values))).drop("_before")
     numbered = scan_groups(changes, by, [at], period_no=running_count(), _after=next_row(at))
-    return numbered.select(*by, "period_no", *values, F.col(at).alias("started_at"), F.col("_after")[at].alias("ended_at"))
+    ends = F.col(at).alias("started_at"), F.col("_after")[at].alias("ended_at")
+    return numbered.select(*by, "period_no", *values, *ends)
 
 
 def as_of_join(events: DataFrame, versions: DataFrame, by: Sequence[str], event_at: str, version_at: str) -> DataFrame:

@@ -12,7 +12,8 @@ moments AS (
     SELECT v.*, instant, epoch_us(instant) || '/' || v.referral_id AS moment_id
     FROM instants i ASOF JOIN dated_versions v ON v.referral_id = i.referral_id AND instant >= v.updated_at),
 payments_then AS (
-    SELECT p.* REPLACE (moment_id AS transaction_id) FROM moments m JOIN payments p ON p.transaction_id = m.transaction_id
+    SELECT p.* REPLACE (moment_id AS transaction_id)
+    FROM moments m JOIN payments p ON p.transaction_id = m.transaction_id
     WHERE transaction_at IS NULL OR transaction_at <= instant),
 entries_then AS (
     SELECT e.* REPLACE (moment_id AS user_referral_id) FROM moments JOIN entries e ON user_referral_id = referral_id

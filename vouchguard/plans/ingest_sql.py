@@ -82,8 +82,9 @@ FROM ({REFERRAL_AUDIT_REPORT})
 
 
 def _row_text(source: str) -> str:
+    columns = SOURCES[source].items()
     time_text = "replace(strftime({}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
-    texts = ((time_text if kind == "timestamp" else "{}::VARCHAR").format(name) for name, kind in SOURCES[source].items())
+    texts = (time_text.format(name) if kind == "timestamp" else f"{name}::TEXT" for name, kind in columns)
     return " || ' | ' || ".join(f"coalesce({text}, '')" for text in texts)
 
 

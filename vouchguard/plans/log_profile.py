@@ -59,7 +59,8 @@ class MonthlyProfile:
     def _grown_months(self, log: DataFrame) -> list[int]:
         """The months with more rows than were merged. One that changed in another way is an error."""
         tallies = self._state.read().where("cells IS NOT NULL").groupBy("month")
-        merged = {month: extent for month, *extent in tallies.agg(F.max("cells"), F.max_by("digest", "cells")).collect()}
+        latest = tallies.agg(F.max("cells"), F.max_by("digest", "cells"))
+        merged = {month: extent for month, *extent in latest.collect()}
         present = {month: extent for month, *extent in log.groupBy(self._month).agg(*self._extent()).collect()}
         changed = sorted(month for month, extent in present.items() if extent != merged.get(month))
         if partial := [month for month in changed if month in merged and present[month][0] <= merged[month][0]]:
@@ -108,7 +109,9 @@ def _label(month: int) -> str:
 
 def _running_totals(tallies: DataFrame) -> DataFrame:
     months = tallies.groupBy("month", "column_no").agg(
-        F.max("cells").alias("cells"), F.max_by("nulls", "cells").alias("nulls"), F.sum("new_values").alias("new_values")
+        F.max("cells").alias("cells"),
+        F.max_by("nulls", "cells").alias("nulls"),
+        F.sum("new_values").alias("new_values"),
     )
     so_far = Window.partitionBy("column_no").orderBy("month")
     return months.select(

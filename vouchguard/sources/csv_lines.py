@@ -55,7 +55,8 @@ def file_headers(lines: DataFrame, keep: Keep = store) -> DataFrame:
     filled_line = "if(line_text != '', line_id, NULL)"
     counts = F.expr(f"min({filled_line}) AS line_id"), F.expr(f"greatest(count({filled_line}) - 1, 0) AS data_lines")
     firsts = keep(lines.groupBy(*FILE).agg(*counts))
-    found = union_all([lookup_join(lines, firsts, LINE, spread_by="line_id", how="inner"), firsts.where("line_id IS NULL")])
+    fetched = lookup_join(lines, firsts, LINE, spread_by="line_id", how="inner")
+    found = union_all([fetched, firsts.where("line_id IS NULL")])
     header = F.coalesce(split_csv(F.col("line_text")), F.array()).alias("header")
     return keep(found.select(*FILE, F.col("line_id").alias("header_line_id"), header, "data_lines"))
 

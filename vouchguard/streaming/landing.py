@@ -39,7 +39,8 @@ def ingest_landed_files(
             quarantine.commit(number, parsed.where("defect IS NOT NULL"))
 
     text = stream_reader(spark).options(**TEXT_OPTIONS).text(landing_dir)
-    run_stream(file_lines(text, _SOURCE, path_below(spark, landing_dir) if file_name is None else file_name), folder, load)
+    name = path_below(spark, landing_dir) if file_name is None else file_name
+    run_stream(file_lines(text, _SOURCE, name), folder, load)
     return (
         union_all([entries.read(), quarantine.read()])
         .groupBy("file_name")

@@ -113,7 +113,8 @@ def stream_referral_payment_match(
 
     def match(new: DataFrame, number: int) -> None:
         within_reach = new.selectExpr("explode(sequence(period - 1, period + 1)) AS period")
-        near = arrivals.read(before=number, only=among(within_reach, "period") & among(new, "bucket") if number else None)
+        is_near = among(within_reach, "period") & among(new, "bucket") if number else None
+        near = arrivals.read(before=number, only=is_near)
         if is_small(new):
             near = near.join(F.broadcast(new), "transaction_id", "left_semi")
         matches.commit(number, _new_pairs(new, near, reach))
