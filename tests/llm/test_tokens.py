@@ -19,7 +19,8 @@ from vouchguard.llm.vocabularies import vocabulary_path
 def jumbled_rows():
     """Random strings of the characters at which tokenizers are most likely to differ, made up for the test."""
     pick = random.Random(0)
-    parts = [*"  \n\r\t.,!?'#&*-sa1Zéà日🙂▁\u00a0\u2028\u0085\u3000\x1f", "the", "ing", "'ll", "    ", "<|endoftext|>", "<s>"]
+    parts = [*"  \n\r\t.,!?'#&*-sa1Zéà日🙂▁\u00a0\u2028\u0085\u3000\x1f"]
+    parts += ["the", "ing", "'ll", "    ", "<|endoftext|>", "<s>"]
     return [(key, "".join(pick.choices(parts, k=pick.randrange(40)))) for key in range(1000, 4000)]
 
 

@@ -125,4 +125,4 @@ def extract_main_text(
     cut = F.arrow_udf(_label, "array<boolean>")(_capacities(F.col("blocks"), classifier, smoothness))
     labelled = parsed.select("row", F.col("blocks.text").alias("texts"), F.explode(F.array(cut)).alias("is_content"))
     content = F.filter("texts", lambda _, place: F.col("is_content")[place])
-    return labelled.select("row.*", F.array_join(content, "\n\n").alias("text"))
+    return labelled.select("row", F.array_join(content, "\n\n").alias("text")).select("row.*", "text")
