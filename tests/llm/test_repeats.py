@@ -101,6 +101,7 @@ def test_stripping_keeps_characters_whole_and_drops_emptied_documents(spark):
 
 def test_texts_are_shuffled_once(spark, tmp_path):
     documents(spark, tangled_rows()).write.parquet(str(tmp_path / "docs"))
-    result = remove_repeats(spark.read.parquet(str(tmp_path / "docs")))
+    result = remove_repeats(spark.read.parquet(str(tmp_path / "docs")), block_bytes=4000)
     result.collect()
-    assert physical_plan(result).partition("Initial Plan")[0].count("FileScan") == 1
+    plan = physical_plan(result).partition("Initial Plan")[0]
+    assert [plan.count(node) for node in ("FileScan", "ReusedExchange", "- Exchange")] == [1, 2, 6]

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +22,10 @@ from vouchguard.llm.anchors import MAIL, Routing, window_starts
 from vouchguard.llm.arrays import Texts, as_binary, as_bytes, offsets_of, owners, ranges
 from vouchguard.llm.columns import WORD, byte_count, whole_row
 from vouchguard.llm.suffix_arrays import WORD_BYTES, longest_previous_factors
+from vouchguard.operators.skew import shuffle_partitions
 
 # A piece of a block still has its ``bytes`` while it waits to be sorted. Without them it is a found repeat.
-_PIECES = "bucket long, block long, start long, end long, age long, bytes binary, is_salted boolean"
+_PIECES = "bucket int, block long, start long, end long, age long, bytes binary, is_salted boolean"
 _CUT = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _BUCKETS_PER_BLOCK = 2
@@ -65,7 +66,7 @@ def _cut_pieces(routing: Routing, key: Key, block: pa.Table, answers: pa.Table)
     ends = runs.ends + routing.length - 1
     return pa.table(
         {
-            "bucket": ((runs.keys >> 1) % (_BUCKETS_PER_BLOCK * routing.blocks)).astype(np.int64),
+            "bucket": ((runs.keys >> 1) % (_BUCKETS_PER_BLOCK * routing.blocks)).astype(np.int32),
             "block": np.full(len(ends), key[0].as_py()),
             "start": runs.starts,
             "end": ends,
@@ -140,6 +141,14 @@ def _without_repeats(
     # blocks, those are about as many as the registry gets anyway.
     blocks = max(min(math.ceil(total / block_bytes), math.isqrt(total) // 4), 1)
     routing = Routing(min_length, blocks, max_copies)
+    partitions = min(blocks, shuffle_partitions(docs.sparkSession))
+
+    def dealt(rows: DataFrame, key: str) -> GroupedData:
+        """Group by a small number. Dealt out in turn, the groups load all tasks alike, as hashing wouldn't."""
+        return rows.withColumn(key, F.col(key).cast("int")).repartitionById(partitions, key).groupBy(key)
+
+    def find(rows: pa.Table) -> pa.Table:
+        return _find_repeats(min_length, rows)
 
     aged = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
@@ -147,21 +156,18 @@ def _without_repeats(
         F.col("text").cast("binary"),
         whole_row(docs.drop("text")).alias("row"),
     )
-    by_block = aged.groupBy("block")
+    by_block = dealt(aged, "block")
     announced = by_block.applyInArrow(lambda key, block: routing.announce(key[0].as_py(), _texts(block)), MAIL)
-    answers = announced.groupBy("receiver").applyInArrow(lambda key, mail: routing.answer(key[0].as_py(), mail), MAIL)
-    pieces = by_block.cogroup(answers.groupBy("receiver")).applyInArrow(partial(_cut_pieces, routing), _PIECES)
-
-    def find(rows: pa.Table) -> pa.Table:
-        return _find_repeats(min_length, rows)
+    answers = dealt(announced, "receiver").applyInArrow(lambda key, mail: routing.answer(key[0].as_py(), mail), MAIL)
+    pieces = by_block.cogroup(dealt(answers, "receiver")).applyInArrow(partial(_cut_pieces, routing), _PIECES)
 
     # The firsts of the salted buckets meet in a second sort, dealt out by their own bytes.
     meeting_place = F.expr(f"pmod(if(bytes IS NULL, block, xxhash64(bytes)), {blocks})")
-    found = pieces.groupBy("bucket").applyInArrow(find, _PIECES).withColumn("bucket", meeting_place)
-    repeats = found.groupBy("bucket").applyInArrow(find, _PIECES).select("block", "start", "end")
+    found = dealt(pieces, "bucket").applyInArrow(find, _PIECES).withColumn("bucket", meeting_place)
+    repeats = dealt(found, "bucket").applyInArrow(find, _PIECES).select("block", "start", "end")
 
     schema = StructType([aged.schema["row"], *StructType.fromDDL(_CUT)])
-    return by_block.cogroup(repeats.groupBy("block")).applyInArrow(partial(_cut_out, whole_characters), schema)
+    return by_block.cogroup(dealt(repeats, "block")).applyInArrow(partial(_cut_out, whole_characters), schema)
 
 
 def remove_repeats(
