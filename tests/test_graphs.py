@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from statistics import mean
 
@@ -42,29 +43,41 @@ def tangled_edges(seed):
     return [*edges, *pairwise(range(400, 700)), (402, 400), (699, 600)]
 
 
-def test_a_long_chain_is_one_component(spark):
-    chain = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
-    assert rows_of(connected_components(chain).groupBy("component").count().select("count")) == [(20_001,)]
+CIRCLES = [range(first, first + 3) for first in range(0, 600, 3)] + [range(1000, 1200)]
+ROUND_THE_CIRCLES = [edge for circle in CIRCLES for edge in pairwise([*circle, circle[0]])]
+BETWEEN_CIRCLES = [(first, first + 3) for first in range(0, 600, 3) if first % 15]
 
+# Each search with its session, its edges and the groups that it must find.
+SEARCHES = {
+    "a long chain": (connected_components, "spark", list(pairwise(range(20_000))), {frozenset(range(20_000))}),
+    "many circles": (strong_components, "spark", ROUND_THE_CIRCLES + BETWEEN_CIRCLES, set(map(frozenset, CIRCLES))),
+} | {
+    f"{search.__name__} of a tangle in {session}": (search, session, edges, mutual_groups(edges + ways_back))
+    for search, edges, ways_back in [
+        (connected_components, tangled_edges(1), [edge[::-1] for edge in tangled_edges(1)]),
+        (strong_components, tangled_edges(2), []),
+    ]
+    for session in ("spark", "spark_at_scale")
+}
 
-def test_many_small_circles_in_a_row_and_a_long_one(spark):
-    circles = [range(first, first + 3) for first in range(0, 600, 3)] + [range(1000, 1200)]
-    edges = [edge for circle in circles for edge in pairwise([*circle, circle[0]])]
-    edges += [(first, first + 3) for first in range(0, 600, 3) if first % 15]
-    components = strong_components(spark.createDataFrame(edges, "src int, dst int"))
-    assert labelled_groups(components) == set(map(frozenset, circles))
 
+@pytest.fixture(scope="module")
+def found_groups(request):
+    """All searches, started side by side, since their small passes leave most cores idle."""
 
-def test_connected_components(either_spark):
-    edges = tangled_edges(1)
-    components = connected_components(either_spark.createDataFrame(edges, "src int, dst int"))
-    assert labelled_groups(components) == mutual_groups(edges + [edge[::-1] for edge in edges])
+    def run(search, session, edges):
+        return labelled_groups(search(session.createDataFrame(edges, "src int, dst int")))
 
+    with ThreadPoolExecutor(len(SEARCHES)) as pool:
+        yield {
+            name: pool.submit(run, search, request.getfixturevalue(session), edges)
+            for name, (search, session, edges, _) in SEARCHES.items()
+        }
 
-def test_strong_components(either_spark):
-    edges = tangled_edges(2)
-    components = strong_components(either_spark.createDataFrame(edges, "src int, dst int"))
-    assert labelled_groups(components) == mutual_groups(edges)
+
+@pytest.mark.parametrize("name", SEARCHES)
+def test_components_are_those_of_a_plain_search(found_groups, name):
+    assert found_groups[name].result() == SEARCHES[name][-1]
 
 
 def test_roots_are_found_at_any_depth_and_cycles_have_none(either_spark):
