@@ -60,6 +60,6 @@ def test_an_empty_table_has_no_shards(spark):
 def test_written_shards_are_read_in_the_order_of_their_slots(spark_at_scale, tmp_path):
     assigned = assign_shards(documents(spark_at_scale, [(number, "x") for number in range(101)]), 2)
     assert Counter(rows_of(write_shards(assigned, str(tmp_path)).select("shard"))) == {(0,): 51, (1,): 50}
-    files = sorted(Path(tmp_path, "shard=0").glob("*.parquet"))
+    files = sorted(Path(tmp_path, "shards/shard=0").glob("*.parquet"))
     assert len(files) > 1
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(51))

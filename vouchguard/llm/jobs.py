@@ -18,7 +18,7 @@ from vouchguard.llm.sharding import assign_shards
 from vouchguard.llm.token_counts import count_tokens
 from vouchguard.llm.token_files import read_token_files, write_token_files
 from vouchguard.llm.vocabularies import vocabulary_path
-from vouchguard.workspace import output_path, store
+from vouchguard.workspace import fresh_folder, output_path, store
 
 TRAINING_MIX = Recipe(cycling_weights((5, 2, 1)), budget=1.5, max_epochs=2)
 SEQUENCE_COSTS = training_costs((512, 1024, 2048, 4096, 8192))
@@ -50,7 +50,7 @@ def document_shards(spark: SparkSession, input_dir: str, shards: int = 24, seed:
 def quality_verdicts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the quality ledger in ``<output_dir>/quality_ledger``, and judge each document by the standard policy."""
     docs = read_documents(spark, input_dir).select("doc_id", "text")
-    judged = apply_policy(write_ledger(docs, output_path(spark, output_dir, "quality_ledger")))
+    judged = apply_policy(write_ledger(docs, output_dir or fresh_folder(spark)))
     base_failed = (~MINIMAL.keeps()).alias("base_failed")
     return judged.select("doc_id", *MEASUREMENTS[:5], base_failed, "kept", "failure_bits", "policy_version")
 

@@ -136,9 +136,9 @@ def quality_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return measured.withColumn("failure_bits", reduce(Column.bitwiseOR, failures, F.expr("0L")))
 
 
-def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Store the ledger of some documents, and return the stored table."""
-    return write_table(quality_ledger(docs, rules), path)
+def write_ledger(docs: DataFrame, folder: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Store the ledger of some documents in ``<folder>/quality_ledger``, and return the stored table."""
+    return write_table(quality_ledger(docs, rules), f"{folder}/quality_ledger")
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

@@ -98,10 +98,10 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str
     return placed.selectExpr("row.*", f"CAST(position % {shards} AS INT) AS shard", f"position div {shards} AS slot")
 
 
-def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Store the result of :func:`assign_shards` with one folder per shard, whose files follow the slots by name.
+def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
+    """Store the result of :func:`assign_shards` in ``<folder>/shards``, with one folder per shard.
 
-    A shard is written by as many tasks as its size calls for.
+    A shard is written by as many tasks as its size calls for, and its files follow the slots by name.
     """
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    return write_table(ordered, path, ["shard"])
+    return write_table(ordered, f"{folder}/shards", ["shard"])
