@@ -76,6 +76,12 @@ def test_small_blocks_and_salted_anchors_give_the_exact_result(spark_at_scale, l
     assert found == in_order(removed_by_search(rows, length))
 
 
+def test_long_periodic_texts_under_salted_anchors(spark):
+    rows = [(key, f"{key} " + "again " * (30_000 + key) + prose(key, 20)) for key in range(8)]
+    found = removed_by_spark(documents(spark, rows), 50, block_bytes=100_000, max_copies=64)
+    assert found == in_order(removed_by_search(rows, 50))
+
+
 def test_awkward_rows_give_the_exact_result(spark):
     rows = awkward_rows() + tangled_rows()
     assert removed_by_spark(documents(spark, rows), 50) == in_order(removed_by_search(rows, 50))

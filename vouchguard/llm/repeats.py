@@ -25,7 +25,8 @@ from vouchguard.llm.suffix_arrays import WORD_BYTES, longest_previous_factors
 from vouchguard.operators.skew import shuffle_partitions
 
 # A piece of a block still has its ``bytes`` while it waits to be sorted. Without them it is a found repeat.
-_PIECES = "bucket int, block long, start long, end long, age long, bytes binary, is_salted boolean"
+# If it has ``shifts``, it stands for the equal pieces that lie so far from its ``start`` and ``end``.
+_PIECES = "bucket int, block long, start long, end long, age long, bytes binary, is_salted boolean, shifts array<long>"
 _CUT = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _BUCKETS_PER_BLOCK = 2
@@ -73,10 +74,22 @@ def _cut_pieces(routing: Routing, key: Key, block: pa.Table, answers: pa.Table)
             "age": block["age"].take(_owner(texts.offsets, runs.starts)),
             "bytes": _copy(texts.data, runs.starts, ends),
             "is_salted": runs.keys % 2 == 1,
+            "shifts": pa.nulls(len(ends), pa.list_(pa.int64())),
         }
     )
 
 
+def _distinct_windows(parts: pa.Table, data: np.ndarray, starts: np.ndarray, length: int) -> pa.Table:
+    """Give single windows their bytes. Those that are equal within a document share their fate, and one row."""
+    copied = np.lib.stride_tricks.sliding_window_view(data, length)[starts].ravel()
+    windows = as_binary(copied, length * np.arange(len(starts) + 1)).cast(pa.binary())
+    keyed = parts.select(["bucket", "block", "age", "start"]).append_column("bytes", windows)
+    once = keyed.group_by(["bucket", "block", "age", "bytes"], use_threads=False).aggregate([("start", "list")])
+    zeros = np.zeros(len(once), np.int64)
+    own = {"start": zeros, "end": zeros + length, "is_salted": zeros > 0, "shifts": once["start_list"]}
+    return pa.table(dict(zip(once.column_names, once.columns, strict=True)) | own, parts.schema)
+
+
 def _find_repeats(length: int, rows: pa.Table) -> pa.Table:
     """The repeats in a bucket, and as new pieces the salted windows that are the first of their kind in it."""
     found, pieces = rows.filter(rows["bytes"].is_null()), rows.filter(rows["bytes"].is_valid())
@@ -87,16 +100,18 @@ def _find_repeats(length: int, rows: pa.Table) -> pa.Table:
     ages = np.unique(pieces["age"].to_numpy(), return_inverse=True)[1].astype(np.int32)
     is_repeat = longest_previous_factors(data, ages[piece_of_byte], is_start, length) == length
 
-    def parts(starts: np.ndarray, ends: np.ndarray, content: pa.Array) -> pa.Table:
+    def parts(starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         numbers = _owner(offsets, starts)
-        shift = pieces["start"].to_numpy()[numbers] - offsets[numbers]
-        own = {"start": starts + shift, "end": ends + shift, "bytes": content, "is_salted": np.zeros(len(ends), bool)}
-        return pa.table({name: pieces[name].take(numbers) for name in ("bucket", "block", "age")} | own, rows.schema)
+        origins = pieces["start"].to_numpy()[numbers] - offsets[numbers]
+        own = {"start": origins + starts, "end": origins + ends, "bytes": pa.nulls(len(ends), pa.binary())}
+        inherited = {name: pieces[name].take(numbers) for name in rows.column_names if name not in own}
+        return pa.table(inherited | own, rows.schema)
 
     starts, ends = _marked_runs(is_repeat, offsets)
-    firsts = np.flatnonzero(is_start & ~is_repeat & pieces["is_salted"].to_numpy()[piece_of_byte])
-    repeats = parts(starts, ends + length - 1, pa.nulls(len(starts), pa.binary()))
-    return pa.concat_tables([found, repeats, parts(firsts, firsts + length, _copy(data, firsts, firsts + length))])
+    results = [found, parts(starts, ends + length - 1)]
+    if len(firsts := np.flatnonzero(is_start & ~is_repeat & pieces["is_salted"].to_numpy()[piece_of_byte])):
+        results.append(_distinct_windows(parts(firsts, firsts + length), data, firsts, length))
+    return pa.concat_tables(results)
 
 
 def _spare_split_characters(is_removed: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -164,7 +179,12 @@ def _without_repeats(
     # The firsts of the salted buckets meet in a second sort, dealt out by their own bytes.
     meeting_place = F.expr(f"pmod(if(bytes IS NULL, block, xxhash64(bytes)), {blocks})")
     found = dealt(pieces, "bucket").applyInArrow(find, _PIECES).withColumn("bucket", meeting_place)
-    repeats = dealt(found, "bucket").applyInArrow(find, _PIECES).select("block", "start", "end")
+    repeats = (
+        dealt(found, "bucket")
+        .applyInArrow(find, _PIECES)
+        .selectExpr("block", "start", "end", "explode(coalesce(shifts, array(0L))) AS shift")
+        .selectExpr("block", "start + shift AS start", "end + shift AS end")
+    )
 
     schema = StructType([aged.schema["row"], *StructType.fromDDL(_CUT)])
     return by_block.cogroup(dealt(repeats, "block")).applyInArrow(partial(_cut_out, whole_characters), schema)
@@ -178,7 +198,8 @@ def remove_repeats(
     A byte is removed if it lies in ``min_length`` bytes that a document with a smaller ``doc_id`` also
     holds. All texts are judged as they came in. Repeats within a text stay, rows that share an id take
     nothing from each other, and a null id ranks last. For a null text, ``kept`` is null. ``block_bytes``
-    and ``max_copies`` bound the memory of a task and have no bearing on the result.
+    and ``max_copies`` bound the memory of a task and have no bearing on the result; only rows that
+    are equal in both id and text can't be parted, and share a block however many they are.
     """
     added = StructType.fromDDL(_CUT).names
     return _without_repeats(docs.drop(*added), min_length, False, block_bytes, max_copies).select("row.*", *added)
