@@ -69,6 +69,13 @@ def test_declared_line_breaks_are_kept_even_where_a_record_spans_tasks(spark, tm
     assert (rewards.rdd.getNumPartitions() > 3) == (split == "200")
 
 
+def test_types_are_inferred_across_line_breaks_and_short_records(spark, tmp_path):
+    (tmp_path / "other.csv").write_text('a,b,c\n1\n2,"x\ny",2.5\n')
+    (table,) = read_tables(spark, str(tmp_path), ["other"], line_breaks_in=["other"]).values()
+    assert table.dtypes == [("a", "int"), ("b", "string"), ("c", "double")]
+    assert rows_of(table) == [(1, None, None), (2, "x\ny", 2.5)]
+
+
 @pytest.mark.parametrize("open_quotes", [1, 2])
 def test_an_open_quote_is_an_error_where_records_may_span_lines(spark, tmp_path, open_quotes):
     with pytest.raises(DamagedFileError, match="Line 3 of .*referral_rewards.csv has a quote"):

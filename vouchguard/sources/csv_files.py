@@ -15,6 +15,7 @@ from vouchguard.functions.sqltext import identifier
 from vouchguard.jvm import parse_csv_records, split_bytes
 from vouchguard.sources.csv_records import data_records, has_odd_quotes
 from vouchguard.sources.files import FileStore
+from vouchguard.sources.tables import literal_table
 
 # Quotes are doubled inside quoted fields, a backslash is plain text, and spaces belong to the value.
 _DIALECT = {
@@ -48,7 +49,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, l
         fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
         reader = reader.schema(StructType(fields))
     if line_breaks and not spark.read.text(path).where(has_odd_quotes("value")).isEmpty():
-        rows = parse_csv_records(reader.option("header", False), data_records(spark, path)).toDF(*header)
+        reader, records = reader.option("header", False), data_records(spark, path)
+        if schema is None:
+            # Spark takes the number of columns from the first record, and a real one might be cut short.
+            blank = literal_table(spark, [[",".join(['""'] * len(header))]], records.schema)
+            reader = reader.schema(parse_csv_records(reader, blank.union(records)).schema)
+        rows = parse_csv_records(reader, records).toDF(*header)
     else:
         rows = reader.csv(path)
     return rows if schema is None else rows.to(schema)
