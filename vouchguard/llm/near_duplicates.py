@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchguard.llm.arrays import as_binary, scramble, slices
@@ -25,6 +25,9 @@ from vouchguard.workspace import Keep, scratch, store
 
 _SIGNED = "n_shingles long, set_key binary, bands array<long>"
 
+# Nodes that would just fill one tile are spread over so many.
+_SPREAD = 4
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -32,8 +35,8 @@ class Likeness:
 
     They are linked if their sets of shingles have a Jaccard similarity of ``percent`` or more. There are
     so many bands that a pair just at that limit shares none with about the chance ``miss_rate``; closer
-    pairs are missed far less often. A tile holds about ``tile_size`` nodes, fewer if their sets are larger
-    than that; it bounds the memory of a task and has no bearing on the result.
+    pairs are missed far less often. A tile holds up to about ``tile_size`` nodes, fewer if their sets are
+    larger than that; it bounds the memory of a task and has no bearing on the result.
     """
 
     words_per_shingle: int = 5
@@ -82,6 +85,11 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     )
 
 
+def _tiles_for(share: Column) -> Column:
+    """How many tiles some nodes get: enough to hold them, and for middling groups more, so that no task lags."""
+    return F.ceil(F.greatest(share, _SPREAD * F.sqrt(share)))
+
+
 def _neighbourhoods(nodes: DataFrame, tile_size: int, keep: Keep) -> DataFrame:
     """Each ``node`` with each ``leader`` of its buckets, the ``share`` of a tile that it fills, and the ``tiles``."""
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
@@ -89,7 +97,7 @@ def _neighbourhoods(nodes: DataFrame, tile_size: int, keep: Keep) -> DataFrame:
     led = lookup_join(buckets, keep(leaders), ["bucket"], spread_by="node", how="inner")
     shares = nodes.select("node", (F.greatest("n_shingles", F.lit(tile_size)) / tile_size**2).alias("share"))
     members = keep(led.select("leader", "node").distinct().join(shares, "node"))
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("tiles")).where("tiles > 1")
+    sizes = members.groupBy("leader").agg(_tiles_for(F.sum("share")).alias("tiles")).where("tiles > 1")
     return keep(lookup_join(members, keep(sizes), ["leader"], spread_by="node").fillna({"tiles": 1}))
 
 
@@ -138,8 +146,8 @@ def _links_between_tiles(
     parts = placed.groupBy("leader", "component").agg(F.sum("share").alias("share"))
     layouts = parts.groupBy("leader").agg(
         F.expr("max_by(component, share) AS main"),
-        F.expr("ceil(sum(share) - max(share)) AS stray_tiles"),
-        F.expr("ceil(max(share)) AS main_tiles"),
+        _tiles_for(F.sum("share") - F.max("share")).alias("stray_tiles"),
+        _tiles_for(F.max("share")).alias("main_tiles"),
     )
     tiled = lookup_join(placed, keep(layouts.where("stray_tiles > 0")), ["leader"], spread_by="node", how="inner")
     tile = "if(component = main, stray_tiles + pmod(xxhash64(node), main_tiles), pmod(xxhash64(node), stray_tiles))"
