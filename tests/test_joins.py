@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import AT_SCALE, largest_partition_share, physical_plan, rows_of, session_with
 from vouchguard.operators.dedupe import collapse_log, keep_first, keep_last, keep_top
 from vouchguard.operators.joins import Lookup, RepeatedKeyError, check_joins, enrich, lookup_join, require_unique
-from vouchguard.operators.skew import find_hot_keys
+from vouchguard.operators.skew import find_hot_keys, find_hot_keys_of_each, with_tie_breaker
 
 
 def skewed_rows(spark, size=30_000):
@@ -49,6 +49,33 @@ def test_a_hot_key_gets_slices_in_proportion_to_its_rows(spark_at_scale):
     assert sorted(find_hot_keys(rows, ["key"]).slices.values()) == [20, 80]
 
 
+def test_several_keys_are_searched_at_once_and_do_not_mingle(spark_at_scale):
+    rows = spark_at_scale.range(8000).selectExpr("id", "greatest(id, 3999) AS wide", "greatest(id, 999) AS narrow")
+    found = find_hot_keys_of_each(rows, [["wide"], ["id"], ["narrow"], ["wide", "narrow"]])
+    assert [hot and list(hot.slices.values()) for hot in found] == [[80], None, [20], [20]]
+
+
+def test_enrichment_samples_the_facts_once_however_many_lookups_there_are(spark_at_scale):
+    context, names = spark_at_scale.sparkContext, ["a", "b", "c"]
+    facts = skewed_rows(spark_at_scale).selectExpr("id", *(f"key AS {name}" for name in names))
+    lookups = [Lookup(even_keys(spark_at_scale).toDF(name, f"payload_{name}"), name) for name in names]
+    jobs = []
+    for count in (1, 3):
+        context.setLocalProperty("spark.jobGroup.id", f"{count} lookups")
+        enriched = enrich(facts, lookups[:count], fact_key="id")
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{count} lookups")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+    assert largest_partition_share(enriched) < 0.3
+
+
+def test_a_tie_breaker_lets_a_sort_part_equal_rows(spark_at_scale):
+    rows = skewed_rows(spark_at_scale).select("key")
+    parted = with_tie_breaker(rows, ["key"], "tie").repartitionByRange("key", "tie")
+    assert rows_of(parted.select("key")) == rows_of(rows)
+    assert largest_partition_share(parted) < 0.3
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="key"):
         lookup_join(skewed_rows(spark), spark.range(5).selectExpr("int(id) AS key"), ["key"], spread_by="id")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from vouchguard.operators.cleaning import Placeholder, fill_placeholders
-from vouchguard.operators.skew import HotKeys, find_hot_keys, is_small
+from vouchguard.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of_each, is_small
 from vouchguard.sources.tables import literal_table
-from vouchguard.workspace import run_together
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
+HotKeySearch = Callable[[DataFrame, Sequence[str]], HotKeys | None]
 
 
 class RepeatedKeyError(ValueError):
@@ -49,7 +49,14 @@ def _join_scattering_nulls(rows: DataFrame, lookup: DataFrame, key: str, spread_
     return joined.select(key, *joined.drop(key, "_key").columns)
 
 
-def choose_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> Join:
+def choose_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    search: HotKeySearch = find_hot_keys,
+) -> Join:
     """Measure two tables and give a function that joins them, or others with the same keys and like sizes.
 
     A small lookup is broadcast. If only the rows are small, their keys are broadcast to thin out the
@@ -66,7 +73,7 @@ def choose_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
         wanted = F.broadcast(rows.select(on))
         return lambda many, one: many.join(one.join(wanted, on, "left_semi"), on, how)
     keeps_unmatched = how in ("left", "left_anti")
-    hot = None if on == [spread_by] else find_hot_keys(rows if keeps_unmatched else rows.dropna(subset=on), on)
+    hot = None if on == [spread_by] else search(rows if keeps_unmatched else rows.dropna(subset=on), on)
     if hot is None:
         return lambda many, one: many.join(one, on, how)
     if hot.is_only_null and key_types == [StringType()]:
@@ -93,10 +100,15 @@ def lookup_join(
 
 
 def enrich(facts: DataFrame, lookups: Sequence[Lookup], fact_key: str) -> DataFrame:
-    """Left-join each lookup to the facts and fill in its placeholders; every fact stays one row."""
-    choices = [partial(choose_join, facts, lookup.table, [lookup.on], spread_by=fact_key) for lookup in lookups]
+    """Left-join each lookup to the facts and fill in its placeholders; every fact stays one row.
+
+    One pass over the facts finds the hot keys for all lookups that are too large to be broadcast.
+    """
+    shuffled = [(lookup.on,) for lookup in lookups if lookup.on != fact_key and not is_small(lookup.table)]
+    hot = dict(zip(shuffled, find_hot_keys_of_each(facts, shuffled), strict=True))
     joined = facts
-    for lookup, join in zip(lookups, run_together(facts.sparkSession, choices), strict=True):
+    for lookup in lookups:
+        join = choose_join(facts, lookup.table, [lookup.on], fact_key, search=lambda _, on: hot[tuple(on)])
         joined = join(joined, lookup.table)
     return fill_placeholders(joined, {name: value for item in lookups for name, value in item.placeholders.items()})
 

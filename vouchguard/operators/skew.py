@@ -80,17 +80,42 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys, null included, that have half the rows of an average shuffle partition or more, if any do."""
-    if is_small(rows):
-        return None
+    return find_hot_keys_of_each(rows, [keys])[0]
+
+
+def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys | None]:
+    """:func:`find_hot_keys` for several sets of key columns, from one pass over the rows."""
+    if not key_sets or is_small(rows):
+        return [None] * len(key_sets)
     spark = rows.sparkSession
-    sample = rows.select(*keys).sample(float(spark.conf.get(SAMPLE_SETTING, "0.01")), seed=0)
-    counts = sample.selectExpr(f"{_key_hash(keys)} AS key_hash").rollup("key_hash").count()
+    columns = dict.fromkeys(name for keys in key_sets for name in keys)
+    sample = rows.select(*columns).sample(float(spark.conf.get(SAMPLE_SETTING, "0.01")), seed=0)
+    hashes = sample.selectExpr(f"posexplode(array({', '.join(map(_key_hash, key_sets))})) AS (key_set, key_hash)")
+    counts = hashes.groupingSets([["key_set", "key_hash"], ["key_set"]], "key_set", "key_hash").count()
     frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    sampled = dict(frequent.take(_MAX_HOT_KEYS + 1))
-    rows_per_partition = sampled.pop(None, 0) / shuffle_partitions(spark)
+    sampled: list[dict[int | None, int]] = [{} for _ in key_sets]
+    for key_set, value, count in frequent.take(len(key_sets) * (_MAX_HOT_KEYS + 1)):
+        sampled[key_set][value] = count
+    return [_hot_among(*pair, shuffle_partitions(spark)) for pair in zip(key_sets, sampled, strict=True)]
+
+
+def _hot_among(keys: Sequence[str], counts: Mapping[int | None, int], partitions: int) -> HotKeys | None:
+    """The hot ones among the sampled ``counts`` of hashes, in which the size of the sample stands under None."""
+    rows_per_partition = counts.get(None, 0) / partitions
     slices = {
         value: math.ceil(_SLICES_PER_PARTITION * count / rows_per_partition)
-        for value, count in sampled.items()
-        if count >= rows_per_partition / 2
+        for value, count in counts.items()
+        if value is not None and count >= rows_per_partition / 2
     }
     return HotKeys(keys, slices) if slices else None
+
+
+def with_tie_breaker(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a last sort key ``name``, by which a sort into ranges can part even equal rows of a hot key.
+
+    If a key is hot, the rows are numbered and stored, so that a retried task sees the same numbers.
+    Otherwise the column is 0 and costs nothing.
+    """
+    if find_hot_keys(rows, keys) is None:
+        return rows.withColumn(name, F.lit(0))
+    return store(rows.withColumn(name, F.monotonically_increasing_id()))
