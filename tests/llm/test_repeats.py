@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import altered, awkward_rows, documents, prose, with_clashing_columns
-from tests.support import in_order, physical_plan, records_of, rows_of
+from tests.support import in_order, largest_partition_share, physical_plan, records_of, rows_of
 from vouchguard.llm.repeats import remove_repeats, strip_repeats
 from vouchguard.llm.suffix_arrays import longest_previous_factors, previous_smaller
 
@@ -87,6 +87,16 @@ def test_awkward_rows_give_the_exact_result(spark):
     assert removed_by_spark(documents(spark, rows), 50) == in_order(removed_by_search(rows, 50))
 
 
+@pytest.mark.parametrize("repeated", [(500, f"{prose(21, 30)} {prose(22, 9)}"), (None, None)], ids=["text", "null"])
+def test_a_row_that_fills_most_of_the_table_is_spread_over_tasks(spark_at_scale, repeated):
+    rows = tangled_rows() + [repeated] * 1500 + [(repeated[0], prose(22, 9))]
+    docs = with_clashing_columns(documents(spark_at_scale, rows), "row_id", "bytes", "copies")
+    assert removed_by_spark(docs, 50, block_bytes=20_000) == in_order(removed_by_search(rows, 50))
+    stripped = strip_repeats(docs, block_bytes=20_000)
+    assert stripped.dtypes == docs.dtypes
+    assert largest_partition_share(stripped) < 0.4
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, ""), (2, "short"), (3, "short")]])
 def test_tables_without_a_window(spark, rows):
     assert removed_by_spark(documents(spark, rows), 50) == list(removed_by_search(rows, 50))

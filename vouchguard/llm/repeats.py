@@ -20,9 +20,11 @@ from pyspark.sql.types import StructType
 
 from vouchguard.llm.anchors import MAIL, Routing, window_starts
 from vouchguard.llm.arrays import Texts, as_binary, as_bytes, offsets_of, owners, ranges
-from vouchguard.llm.columns import WORD, byte_count, whole_row
+from vouchguard.llm.columns import WORD, byte_count, locator, whole_row
 from vouchguard.llm.suffix_arrays import WORD_BYTES, longest_previous_factors
+from vouchguard.operators.joins import lookup_join
 from vouchguard.operators.skew import shuffle_partitions
+from vouchguard.workspace import store
 
 # A piece of a block still has its ``bytes`` while it waits to be sorted. Without them it is a found repeat.
 # If it has ``shifts``, it stands for the equal pieces that lie so far from its ``start`` and ``end``.
@@ -31,6 +33,9 @@ _CUT = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary
 
 _BUCKETS_PER_BLOCK = 2
 
+# About what a row takes up in a block besides its text.
+_ROW_BYTES = 32
+
 Key = tuple[pa.Scalar, ...]
 
 
@@ -145,17 +150,9 @@ def _cut_out(whole_characters: bool, block: pa.Table, repeats: pa.Table) -> pa.T
     )
 
 
-def _without_repeats(
-    docs: DataFrame, min_length: int, whole_characters: bool, block_bytes: int, max_copies: int
-) -> DataFrame:
-    """Each ``row`` but for its text, with the columns that :func:`remove_repeats` describes."""
-    if min_length < WORD_BYTES:
-        raise ValueError(f"A repeat must have at least {WORD_BYTES} bytes")
-    total = docs.select(F.sum(byte_count())).first()[0] or 0
-    # An anchor that is in every block sends its registry a record from each. With at most this many
-    # blocks, those are about as many as the registry gets anyway.
-    blocks = max(min(math.ceil(total / block_bytes), math.isqrt(total) // 4), 1)
-    routing = Routing(min_length, blocks, max_copies)
+def _cut_in_blocks(docs: DataFrame, routing: Routing, whole_characters: bool) -> DataFrame:
+    """Find and cut out the repeats. Rows that are equal in id and text share a block."""
+    blocks = routing.blocks
     partitions = min(blocks, shuffle_partitions(docs.sparkSession))
 
     def dealt(rows: DataFrame, key: str) -> GroupedData:
@@ -163,7 +160,7 @@ def _without_repeats(
         return rows.withColumn(key, F.col(key).cast("int")).repartitionById(partitions, key).groupBy(key)
 
     def find(rows: pa.Table) -> pa.Table:
-        return _find_repeats(min_length, rows)
+        return _find_repeats(routing.length, rows)
 
     aged = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
@@ -190,6 +187,30 @@ def _without_repeats(
     return by_block.cogroup(dealt(repeats, "block")).applyInArrow(partial(_cut_out, whole_characters), schema)
 
 
+def _without_repeats(
+    docs: DataFrame, min_length: int, whole_characters: bool, block_bytes: int, max_copies: int
+) -> DataFrame:
+    """Each ``row`` but for its text, with the columns that :func:`remove_repeats` describes."""
+    if min_length < WORD_BYTES:
+        raise ValueError(f"A repeat must have at least {WORD_BYTES} bytes")
+    by_id = docs.groupBy("doc_id").agg(F.sum(byte_count()).alias("bytes"), F.count("*").alias("copies"))
+    overflows = f"copies > 1 AND bytes + {_ROW_BYTES} * copies > {block_bytes}"
+    total, crowds = by_id.selectExpr("nvl(sum(bytes), 0)", f"count_if({overflows})").first()
+    # An anchor that is in every block sends its registry a record from each. With at most this many
+    # blocks, those are about as many as the registry gets anyway.
+    blocks = max(min(math.ceil(total / block_bytes), math.isqrt(total) // 4), 1)
+    routing = Routing(min_length, blocks, max_copies)
+    if not crowds:
+        return _cut_in_blocks(docs, routing, whole_characters)
+
+    # Some row may be repeated more often than a block can hold, so one of each kind is cut for all.
+    located = docs.select(locator().alias("locator"), "doc_id", "text", whole_row(docs.drop("text")).alias("row"))
+    cut = _cut_in_blocks(located.drop("row").dropDuplicates(["locator"]), routing, whole_characters)
+    results = store(cut.select("row.locator", *StructType.fromDDL(_CUT).names))
+    rows = store(located.select("locator", "row", F.monotonically_increasing_id().alias("row_id")))
+    return lookup_join(rows, results, ["locator"], spread_by="row_id", how="inner").drop("locator", "row_id")
+
+
 def remove_repeats(
     docs: DataFrame, min_length: int = 50, block_bytes: int = 1 << 21, max_copies: int = 1024
 ) -> DataFrame:
@@ -198,8 +219,8 @@ def remove_repeats(
     A byte is removed if it lies in ``min_length`` bytes that a document with a smaller ``doc_id`` also
     holds. All texts are judged as they came in. Repeats within a text stay, rows that share an id take
     nothing from each other, and a null id ranks last. For a null text, ``kept`` is null. ``block_bytes``
-    and ``max_copies`` bound the memory of a task and have no bearing on the result; only rows that
-    are equal in both id and text can't be parted, and share a block however many they are.
+    and ``max_copies`` bound the memory of a task and have no bearing on the result. Repeated rows
+    all stay and get the same result, however many they are.
     """
     added = StructType.fromDDL(_CUT).names
     return _without_repeats(docs.drop(*added), min_length, False, block_bytes, max_copies).select("row.*", *added)
