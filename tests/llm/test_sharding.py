@@ -63,3 +63,11 @@ def test_written_shards_are_read_in_the_order_of_their_slots(spark_at_scale, tmp
     files = sorted(Path(tmp_path, "shards/shard=0").glob("*.parquet"))
     assert len(files) > 1
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(51))
+
+
+def test_a_row_that_fills_most_of_the_table_is_sorted_by_many_tasks(spark, spark_at_scale):
+    rows = [(key, f"text {key}") for key in range(500)] + [(250, "the same again")] * 2000
+    assigned = assign_shards(documents(spark_at_scale, rows), 7)
+    ranges = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in assigned.inputFiles()]
+    assert max(ranges) < 0.35 * len(rows)
+    assert rows_of(assigned) == rows_of(assign_shards(documents(spark, rows[::-1], partitions=2), 7))

@@ -58,6 +58,16 @@ def test_files_give_back_the_ids_of_the_library_in_order(spark_at_scale, tmp_pat
     assert [row["start"] for row in found] == list(accumulate(map(len, ids), initial=0))[:-1]
 
 
+def test_a_row_that_fills_most_of_the_table_is_spread_over_files(spark_at_scale, tmp_path):
+    rows = [(key, f"text {key}") for key in range(500)] + [(250, "the same again")] * 2000
+    path = vocabulary_path("byte_bpe_50k.json")
+    manifest = write_token_files(documents(spark_at_scale, rows), str(tmp_path), path, end_id=0)
+    assert max(row["n_documents"] for row in records_of(manifest)) < 0.35 * len(rows)
+    found = rows_of(read_token_files(spark_at_scale, str(tmp_path)).select("start", "doc_id", "n_tokens"))
+    assert [key for _, key, _ in found] == sorted(key for key, _ in rows)
+    assert [start for start, *_ in found] == list(accumulate((size for *_, size in found), initial=0))[:-1]
+
+
 def test_any_sequence_is_read_without_a_copy_and_only_listed_files_count(spark_at_scale, tmp_path):
     path, folder = vocabulary_path("byte_bpe_50k.json"), str(tmp_path / "with space")
     write_token_files(documents(spark_at_scale, [(1, "an earlier edition")]), folder, path, 50256, 2)

@@ -96,16 +96,17 @@ def pack_sequences(docs: DataFrame, costs: Costs, size: Column | None = None, gr
     """
     longest = max(costs)
     tokens = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-    pieces = store(docs.select(F.col("doc_id").cast("long"), tokens.alias("size")))
+    sized = docs.select(F.col("doc_id").cast("long"), tokens.alias("size"))
+    pieces = store(sized.withColumn("row_id", F.monotonically_increasing_id()))
     pieces = pieces.selectExpr("*", f"explode(sequence(0L, greatest(size - 1, 0L), {longest}L)) AS doc_offset")
-    pieces = pieces.selectExpr("doc_id", "doc_offset", f"least(size - doc_offset, {longest}L) AS n_tokens")
+    pieces = pieces.selectExpr("doc_id", "doc_offset", "row_id", f"least(size - doc_offset, {longest}L) AS n_tokens")
 
-    order = ["n_tokens", "doc_id", "doc_offset"]
+    order = ["n_tokens", "doc_id", "doc_offset", "row_id"]
     numbered, total = number_rows(pieces.where("n_tokens > 0"), order, "number", start=0, in_order=False)
     groups = max(math.ceil(total / group_size), 1)
-    dealt = numbered.withColumn("group", F.col("number") % groups).groupBy("group")
+    dealt = numbered.drop("row_id").withColumn("group", F.col("number") % groups).groupBy("group")
     packed = dealt.applyInArrow(lambda key, group: _pack_group(costs, groups, key, group), _PACKED)
-    return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
+    return packed.unionByName(pieces.where("n_tokens = 0").drop("row_id"), allowMissingColumns=True)
 
 
 def packing_summary(packed: DataFrame) -> DataFrame:

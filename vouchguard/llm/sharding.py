@@ -15,6 +15,7 @@ from pyspark.sql.types import AtomicType, VariantType
 from vouchguard.functions.sqltext import identifier
 from vouchguard.llm.columns import whole_row
 from vouchguard.operators.numbering import number_rows
+from vouchguard.operators.skew import with_tie_breaker
 from vouchguard.sources.tables import write_table
 
 # Each of these changes first one half of a number and then the other.
@@ -91,9 +92,11 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    order = {f"key_{place}": F.col(identifier(name)) for place, name in enumerate(key)} | {"tie": F.xxhash64(*plain)}
+    keys = {f"key_{place}": F.col(identifier(name)) for place, name in enumerate(key)}
+    order = keys | {"tie": F.xxhash64(*plain)}
     keyed = rows.select(whole_row(rows.drop("shard", "slot")).alias("row"), *map(Column.alias, order.values(), order))
-    numbered, total = number_rows(keyed, list(order), "number", start=0, in_order=False)
+    parted = with_tie_breaker(keyed, list(keys or order), "copy")
+    numbered, total = number_rows(parted, [*order, "copy"], "number", start=0, in_order=False)
     placed = numbered.select("row", FeistelPermutation(total, seed).apply(F.col("number")).alias("position"))
     return placed.selectExpr("row.*", f"CAST(position % {shards} AS INT) AS shard", f"position div {shards} AS slot")
 

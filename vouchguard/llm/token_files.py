@@ -34,7 +34,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from vouchguard.llm.arrays import as_binary, offsets_of, owners, slices, split_between
 from vouchguard.llm.columns import whole_text
 from vouchguard.llm.vocabularies import CHUNKED_BYTES, byte_pairs_in
-from vouchguard.operators.skew import shuffle_partitions
+from vouchguard.operators.skew import shuffle_partitions, with_tie_breaker
 from vouchguard.sources.files import FileStore
 from vouchguard.sources.tables import write_table
 
@@ -166,8 +166,9 @@ def write_token_files(
     """
     folder = FileStore(docs.sparkSession, path).address(path)
     write = partial(_write_file, folder, Path(tokenizer_path).read_text(encoding="utf-8"), end_id, sequence_length)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", F.xxhash64("text"))
-    ordered = texts.sortWithinPartitions("doc_id", F.xxhash64("text")).withColumn("text", whole_text())
+    texts = with_tie_breaker(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"], "copy")
+    ranged = texts.repartitionByRange("doc_id", F.xxhash64("text"), "copy").drop("copy")
+    ordered = ranged.sortWithinPartitions("doc_id", F.xxhash64("text")).withColumn("text", whole_text())
     # This window sees one row per task.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = {f"first_{unit}": F.zeroifnull(F.sum(f"n_{unit}s").over(earlier)) for unit in ("token", "sequence")}
