@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpora import altered, awkward_rows, documents, prose, with_clashing_columns, words
 from tests.support import in_order, rows_of
+from vouchguard.llm import near_duplicates
 from vouchguard.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from vouchguard.llm.shingles import min_max_signatures, shingle_sets
 
@@ -61,6 +62,25 @@ def test_neighbourhoods_that_are_cut_into_tiles_lose_no_link(spark_at_scale):
     assert rows_of(found) == groups_by_all_pairs(rows, STRICT)
 
 
+def test_texts_that_only_share_a_template_are_not_held_against_other_tiles(spark, monkeypatch):
+    def page(subject, ending):
+        parts = [("template", 82), (f"subject{subject}", 5), (f"ending{ending}", 7 + ending % 2)]
+        return " ".join(f"{name}-{place}" for name, count in parts for place in range(count))
+
+    def watched(placed, *others):
+        compared.append(placed.select("node").distinct().count())
+        return compare(placed, *others)
+
+    compare, compared = near_duplicates._links_between_tiles, []
+    monkeypatch.setattr(near_duplicates, "_links_between_tiles", watched)
+    # The last 40 pages form pairs on one subject, each with exactly 85 of 100 shingles in common.
+    rows = [(key, page(key if key < 200 else key - key % 2, key)) for key in range(240)]
+    found = rows_of(near_duplicate_groups(documents(spark, rows), replace(STRICT, tile_size=24)))
+    assert found == groups_by_all_pairs(rows, STRICT)
+    assert sum(kept for *_, kept in found) == 220
+    assert compared == [40]
+
+
 def test_the_threshold_itself_links(spark):
     sizes = [("a", 85), ("a", 100), ("b", 84), ("b", 100)]
     texts = [" ".join(f"{family}{word}" for word in range(size + 2)) for family, size in sizes]

@@ -5,7 +5,8 @@
    neighbourhood, so two candidates always meet in one, and no pair of them is ever written down.
 3. Tasks compare the whole sets of a neighbourhood, and report one link per node that they connect.
 4. A neighbourhood too large for a task is cut into tiles. Once the links within tiles are known,
-   only the nodes still outside its main component are held against the other tiles.
+   only the nodes still outside its main component are held against the other tiles, and of those
+   only the ones whose shingles occur often enough elsewhere to make a link possible.
 """
 
 import math
@@ -91,11 +92,11 @@ def _tiles_for(share: Column) -> Column:
 
 
 def _neighbourhoods(nodes: DataFrame, tile_size: int, keep: Keep) -> DataFrame:
-    """Each ``node`` with each ``leader`` of its buckets, the ``share`` of a tile that it fills, and the ``tiles``."""
+    """Each ``node`` with each ``leader`` of its buckets: its size, the ``share`` of a tile, and the ``tiles``."""
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader")).where(F.count("*") > 1)
     led = lookup_join(buckets, keep(leaders), ["bucket"], spread_by="node", how="inner")
-    shares = nodes.select("node", (F.greatest("n_shingles", F.lit(tile_size)) / tile_size**2).alias("share"))
+    shares = nodes.selectExpr("node", "n_shingles", f"greatest(n_shingles, {tile_size}) / {tile_size**2} AS share")
     members = keep(led.select("leader", "node").distinct().join(shares, "node"))
     sizes = members.groupBy("leader").agg(_tiles_for(F.sum("share")).alias("tiles")).where("tiles > 1")
     return keep(lookup_join(members, keep(sizes), ["leader"], spread_by="node").fillna({"tiles": 1}))
@@ -135,14 +136,45 @@ def _links_within_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness
     return _confirm(members.join(texts, "node").withColumn("cell", F.explode(F.expr(cells))), likeness)
 
 
-def _links_between_tiles(
-    members: DataFrame, texts: DataFrame, components: DataFrame, likeness: Likeness, keep: Keep
-) -> DataFrame:
+def _private_shingles(texts: DataFrame, words_per_shingle: int) -> DataFrame:
+    """For each ``node`` with a shingle that no other has: how many such shingles it has, as ``n_private``."""
+
+    def as_lists(texts: pa.Array) -> pa.Array:
+        parts = (shingle_sets(texts[part], words_per_shingle) for part in slices(texts))
+        return pa.concat_arrays([pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64)) for sets in parts])
+
+    shingles = texts.select("node", F.explode(F.arrow_udf(as_lists, "array<long>")("text")).alias("shingle"))
+    private = shingles.groupBy("shingle").agg(F.min("node").alias("node")).where(F.count("*") == 1)
+    return private.groupBy("node").agg(F.count("*").alias("n_private"))
+
+
+def _unsettled(members: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
+    """The members, each with its ``component``, of the neighbourhoods that still hold several components."""
+    placed = keep(members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    divided = placed.groupBy("leader").agg(F.expr("min(component) < max(component) AS is_divided")).where("is_divided")
+    return keep(lookup_join(placed, keep(divided), ["leader"], spread_by="node", how="left_semi"))
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
+    """The members but for those that provably link with no other, such as pages that only share a template.
+
+    A private shingle is in no intersection. So a node does best with a partner that has all its other
+    shingles and is as small as any in the neighbourhood. If that wouldn't be a link, there is none.
+    """
+    private = _private_shingles(texts.join(members, "node", "left_semi"), likeness.words_per_shingle)
+    bounded = members.join(private, "node", "left").withColumn("overlap", F.expr("n_shingles - nvl(n_private, 0)"))
+    hopeful = keep(bounded.where(f"100 * overlap >= {likeness.percent} * n_shingles"))
+    smallest = keep(hopeful.groupBy("leader").agg(F.min("n_shingles").alias("smallest")))
+    paired = lookup_join(hopeful, smallest, ["leader"], spread_by="node", how="inner")
+    able = paired.where(f"100 * overlap >= {likeness.percent} * (n_shingles + smallest - overlap)")
+    return keep(able.select(members.columns))
+
+
+def _links_between_tiles(placed: DataFrame, texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     """Hold the strays, which lie outside their neighbourhood's main component, against all its other nodes.
 
     Strays fill the first tiles and the main component the rest. A cell is a tile of strays with another tile.
     """
-    placed = keep(members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     parts = placed.groupBy("leader", "component").agg(F.sum("share").alias("share"))
     layouts = parts.groupBy("leader").agg(
         F.expr("max_by(component, share) AS main"),
@@ -167,8 +199,8 @@ def _first_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
         texts = keep(_candidate_texts(docs, wanted))
         components = connected_components(_links_within_tiles(members, texts, likeness))
         crowded = members.where("tiles > 1")
-        if not crowded.isEmpty():
-            further = _links_between_tiles(crowded, texts, components, likeness, keep)
+        if not crowded.isEmpty() and not (unsettled := _unsettled(crowded, components, keep)).isEmpty():
+            further = _links_between_tiles(_able_to_link(unsettled, texts, likeness, keep), texts, likeness, keep)
             components = connected_components(components.toDF("src", "dst").unionByName(further))
 
         grouped = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
