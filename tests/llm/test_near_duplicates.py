@@ -12,6 +12,7 @@ from tests.support import in_order, rows_of
 from vouchguard.llm import near_duplicates
 from vouchguard.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from vouchguard.llm.shingles import min_max_signatures, shingle_sets
+from vouchguard.workspace import store
 
 STRICT = Likeness(words_per_shingle=3, percent=85)
 
@@ -62,23 +63,51 @@ def test_neighbourhoods_that_are_cut_into_tiles_lose_no_link(spark_at_scale):
     assert rows_of(found) == groups_by_all_pairs(rows, STRICT)
 
 
-def test_texts_that_only_share_a_template_are_not_held_against_other_tiles(spark, monkeypatch):
-    def page(subject, ending):
-        parts = [("template", 82), (f"subject{subject}", 5), (f"ending{ending}", 7 + ending % 2)]
-        return " ".join(f"{name}-{place}" for name, count in parts for place in range(count))
+def page(subject, ending):
+    parts = [("template", 82), (f"subject{subject}", 5), (f"ending{ending}", 7 + ending % 2)]
+    return " ".join(f"{name}-{place}" for name, count in parts for place in range(count))
+
+
+def pages_on_one_template():
+    """The last 40 pages form pairs on one subject, each with exactly 85 of 100 shingles in common."""
+    return [(key, page(key if key < 200 else key - key % 2, key)) for key in range(240)]
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of nodes in each comparison between tiles."""
 
     def watched(placed, *others):
-        compared.append(placed.select("node").distinct().count())
+        counts.append(placed.select("node").distinct().count())
         return compare(placed, *others)
 
-    compare, compared = near_duplicates._links_between_tiles, []
+    compare, counts = near_duplicates._links_between_tiles, []
     monkeypatch.setattr(near_duplicates, "_links_between_tiles", watched)
-    # The last 40 pages form pairs on one subject, each with exactly 85 of 100 shingles in common.
-    rows = [(key, page(key if key < 200 else key - key % 2, key)) for key in range(240)]
+    return counts
+
+
+def test_texts_that_only_share_a_template_are_not_held_against_other_tiles(spark, compared):
+    rows = pages_on_one_template()
     found = rows_of(near_duplicate_groups(documents(spark, rows), replace(STRICT, tile_size=24)))
     assert found == groups_by_all_pairs(rows, STRICT)
     assert sum(kept for *_, kept in found) == 220
-    assert compared == [40]
+    # Only a pair that met in no tile is left.
+    assert compared in ([0], [2], [4])
+
+
+def test_revisions_of_pages_on_one_template_are_not_held_against_other_tiles(spark, compared):
+    rows = [(key, page(key // 2, key // 2) + " revised" * (key % 2)) for key in range(240)]
+    found = rows_of(near_duplicate_groups(documents(spark, rows), replace(STRICT, tile_size=24)))
+    assert found == groups_by_all_pairs(rows, STRICT)
+    assert sum(kept for *_, kept in found) == 120
+    assert compared == [0]
+
+
+def test_unlinked_pairs_right_at_the_threshold_are_not_ruled_out(spark_at_scale):
+    rows = [(0, key, key, len(shingles(text, 3)), text) for key, text in pages_on_one_template()]
+    nodes = spark_at_scale.createDataFrame(rows, "leader long, node long, component long, n_shingles long, text string")
+    able = near_duplicates._able_to_link(nodes.drop("text"), nodes.select("node", "text"), STRICT, store)
+    assert rows_of(able.select("node")) == [(key,) for key in range(200, 240)]
 
 
 def test_the_threshold_itself_links(spark):

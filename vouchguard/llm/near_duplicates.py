@@ -6,7 +6,7 @@
 3. Tasks compare the whole sets of a neighbourhood, and report one link per node that they connect.
 4. A neighbourhood too large for a task is cut into tiles. Once the links within tiles are known,
    only the nodes still outside its main component are held against the other tiles, and of those
-   only the ones whose shingles occur often enough elsewhere to make a link possible.
+   only the ones that share enough shingles with other components to make a new link possible.
 """
 
 import math
@@ -136,33 +136,40 @@ def _links_within_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness
     return _confirm(members.join(texts, "node").withColumn("cell", F.explode(F.expr(cells))), likeness)
 
 
-def _private_shingles(texts: DataFrame, words_per_shingle: int) -> DataFrame:
-    """For each ``node`` with a shingle that no other has: how many such shingles it has, as ``n_private``."""
+def _outside_overlaps(texts: DataFrame, words_per_shingle: int, keep: Keep) -> DataFrame:
+    """For each ``node`` with shingles that also occur outside its ``component``: how many, as ``overlap``."""
 
     def as_lists(texts: pa.Array) -> pa.Array:
         parts = (shingle_sets(texts[part], words_per_shingle) for part in slices(texts))
         return pa.concat_arrays([pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64)) for sets in parts])
 
-    shingles = texts.select("node", F.explode(F.arrow_udf(as_lists, "array<long>")("text")).alias("shingle"))
-    private = shingles.groupBy("shingle").agg(F.min("node").alias("node")).where(F.count("*") == 1)
-    return private.groupBy("node").agg(F.count("*").alias("n_private"))
+    shingle = F.explode(F.arrow_udf(as_lists, "array<long>")("text")).alias("shingle")
+    shingles = keep(texts.select("node", "component", shingle))
+    shared = lookup_join(shingles, keep(_divided(shingles, "shingle")), ["shingle"], spread_by="node", how="left_semi")
+    return shared.groupBy("node").agg(F.count("*").alias("overlap"))
+
+
+def _divided(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in more than one ``component``."""
+    spans = rows.groupBy(key).agg(F.expr("min(component) < max(component) AS is_divided"))
+    return spans.where("is_divided").select(key)
 
 
 def _unsettled(members: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
     """The members, each with its ``component``, of the neighbourhoods that still hold several components."""
     placed = keep(members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    divided = placed.groupBy("leader").agg(F.expr("min(component) < max(component) AS is_divided")).where("is_divided")
-    return keep(lookup_join(placed, keep(divided), ["leader"], spread_by="node", how="left_semi"))
+    return keep(lookup_join(placed, keep(_divided(placed, "leader")), ["leader"], spread_by="node", how="left_semi"))
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
-    """The members but for those that provably link with no other, such as pages that only share a template.
+    """The members but for those that provably link with no other component, such as pages on one template.
 
-    A private shingle is in no intersection. So a node does best with a partner that has all its other
-    shingles and is as small as any in the neighbourhood. If that wouldn't be a link, there is none.
+    A shingle that only one component has, be it in many revisions of a page, is in no intersection that
+    still matters. So a node does best with a partner that has all its other shingles and is as small as
+    any in the neighbourhood. If that wouldn't be a link, there is none.
     """
-    private = _private_shingles(texts.join(members, "node", "left_semi"), likeness.words_per_shingle)
-    bounded = members.join(private, "node", "left").withColumn("overlap", F.expr("n_shingles - nvl(n_private, 0)"))
+    placed = texts.join(members.select("node", "component").distinct(), "node")
+    bounded = members.join(_outside_overlaps(placed, likeness.words_per_shingle, keep), "node")
     hopeful = keep(bounded.where(f"100 * overlap >= {likeness.percent} * n_shingles"))
     smallest = keep(hopeful.groupBy("leader").agg(F.min("n_shingles").alias("smallest")))
     paired = lookup_join(hopeful, smallest, ["leader"], spread_by="node", how="inner")
