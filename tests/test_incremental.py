@@ -7,7 +7,7 @@ import pytest
 from tests.made_up import awkward_tables
 from tests.support import assert_matches_sql, instant, rows_of, statement_of, write_tables
 from vouchguard.plans.log_profile import profile_incremental_merge
-from vouchguard.plans.lookup_updates import audit_refresh_from_lookups
+from vouchguard.plans.lookup_updates import audit_refresh_all, audit_refresh_from_lookups
 from vouchguard.plans.updates import audit_incremental_refresh, referral_status_history, referral_upsert
 from vouchguard.sources.catalog import LOOKUP_UPDATES, SOURCES
 from vouchguard.sources.files import FileStore
@@ -133,3 +133,23 @@ def test_only_referrals_whose_member_payment_or_grant_changed_are_judged_again(s
         (4, "loses record", "West", "No Transaction"),
         (5, "paid", "Unknown", "V2"),
     ]
+
+
+def test_one_report_follows_referrals_and_lookups_across_runs_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop_at_the_report(table, number, rows):
+        if "fraud_reason" in rows.columns:
+            raise InterruptedError
+        return commit(table, number, rows)
+
+    # The referrals change first, so the later lookups must reach them by their new keys.
+    only_referrals = write_tables(tmp_path / "input", TABLES | dict.fromkeys(LOOKUP_UPDATES.values(), []))
+    report, commit = audit_refresh_all(spark, only_referrals, str(tmp_path)), KeyedTable.commit
+    assert_matches_sql(report, statement_of(audit_incremental_refresh), awkward_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "commit", stop_at_the_report)
+        audit_refresh_all(spark, awkward_dir, str(tmp_path))
+    report = audit_refresh_all(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(report, statement_of(audit_refresh_all), awkward_dir)
+    stored = KeyedTable(spark, f"{tmp_path}/live_report/report", ["referral_id"])
+    assert 0 < stored.batch(2).count() < report.count()
+    assert stored.batch(3).isEmpty()

@@ -4,6 +4,7 @@ Of the versions of a member record or a payment, that with the highest ``update_
 entries are only ever added. So the outcome doesn't depend on how updates are batched, ordered or repeated.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from vouchguard.operators.joins import Lookup, enrich, lookup_join
 from vouchguard.plans.cleaning import is_grant
 from vouchguard.plans.enrichment import prepare_lookups
 from vouchguard.plans.report import REPORT_NUMBER, numbered_rows, report_numbers
-from vouchguard.plans.updates import as_originals, in_order_of_arrival
+from vouchguard.plans.updates import as_originals, in_order_of_arrival, winning_updates
 from vouchguard.registry import job
 from vouchguard.sources.catalog import LOOKUP_UPDATES, SOURCES, key_column
 from vouchguard.sources.loading import Tables, load_tables
@@ -29,6 +30,11 @@ _REFERENCES = {
 }
 
 
+def _touched_by(referrals: DataFrame, touched: Sequence[Lookup]) -> DataFrame:
+    """The referrals that lead to any of the flagged keys."""
+    return enrich(referrals, touched, fact_key="referral_id").where(F.coalesce(*_REFERENCES)).select(referrals.columns)
+
+
 class RefreshedReport:
     """The audit report of fixed referrals in ``<folder>/report``, with the changed lookup rows stored beside it.
 
@@ -59,13 +65,14 @@ class RefreshedReport:
 
     def _apply(self, number: int, updates: Tables) -> None:
         commits = [partial(self._keep_winners, name, number, updates[name]) for name in _REFERENCES]
-        touched = run_together(self._spark, commits)
-        referrals = self._sources["user_referrals"]
-        flagged = enrich(referrals, touched, fact_key="referral_id")
-        affected = store(flagged.where(F.coalesce(*_REFERENCES)).select(referrals.columns))
+        affected, numbers = self._affected(number, updates, run_together(self._spark, commits))
         current = self._sources | {name: self._current(name, number + 1).drop("update_id") for name in _REFERENCES}
+        self._report.commit(number + 1, numbered_rows(store(affected), prepare_lookups(current), numbers))
+
+    def _affected(self, number: int, updates: Tables, touched: Sequence[Lookup]) -> tuple[DataFrame, DataFrame]:
+        """The referrals that a refresh must judge, and a table that holds their numbers in the report."""
         numbers = self._report.batch(0).select("referral_id", REPORT_NUMBER)
-        self._report.commit(number + 1, numbered_rows(affected, prepare_lookups(current), numbers))
+        return _touched_by(self._sources["user_referrals"], touched), numbers
 
     def _current(self, name: str, refreshes: int) -> DataFrame:
         """A source's rows after so many refreshes, each with the ``update_id`` that it came by, if any."""
@@ -93,6 +100,24 @@ class RefreshedReport:
         return Lookup(keys.withColumn(name, F.lit(True)), referral_key)
 
 
+class FullyRefreshedReport(RefreshedReport):
+    """A :class:`RefreshedReport` that also takes updates of ``user_referrals``, and numbers new referrals last."""
+
+    def __init__(self, spark: SparkSession, folder: str, sources: Tables) -> None:
+        super().__init__(spark, folder, sources)
+        self._changes["user_referrals"] = KeyedTable(spark, f"{folder}/user_referrals", ["referral_id"])
+
+    def _affected(self, number: int, updates: Tables, touched: Sequence[Lookup]) -> tuple[DataFrame, DataFrame]:
+        held = self._current("user_referrals", number)
+        winners = winning_updates(held, updates["user_referrals"]).withColumn("is_new", F.isnull("replaced"))
+        changed = self._changes["user_referrals"].commit(number, winners.drop("replaced"))
+        others = _touched_by(held, touched).join(changed.select("referral_id"), "referral_id", "left_anti")
+        numbers = self._report.read().select("referral_id", REPORT_NUMBER)
+        (last_number,) = numbers.agg(F.max(REPORT_NUMBER)).first()
+        added = report_numbers(changed.where("is_new"), start=(last_number or 0) + 1)
+        return others.unionByName(changed.drop("is_new")).drop("update_id"), numbers.unionByName(added)
+
+
 @job
 def audit_refresh_from_lookups(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, refreshes: int = 2
@@ -108,3 +133,18 @@ def audit_refresh_from_lookups(
     for parts in zip(*(in_order_of_arrival(tables[name], refreshes) for name in LOOKUP_UPDATES.values()), strict=True):
         report.refresh(dict(zip(LOOKUP_UPDATES, parts, strict=True)))
     return report.read()
+
+
+@job
+def audit_refresh_all(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the report in ``<output_dir>/live_report`` current as referrals, members, payments and grants change.
+
+    A run judges only the referrals that changed, that are new, or whose member, payment or grants changed.
+    Updates that an earlier run took in change nothing, and a run that was stopped is finished by the next.
+    """
+    exports = {"user_referrals": "referral_updates", **LOOKUP_UPDATES}
+    tables = load_tables(spark, input_dir, [*SOURCES, *exports.values()])
+    folder = output_path(spark, output_dir, "live_report")
+    report = FullyRefreshedReport(spark, folder, {name: tables[name] for name in SOURCES})
+    report.refresh({source: tables[name] for source, name in exports.items()})
+    return report.read()

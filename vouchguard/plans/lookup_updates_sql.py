@@ -1,6 +1,7 @@
 """DuckDB SQL for the report after all changes to its lookups."""
 
 from vouchguard.plans.report_sql import REFERRAL_AUDIT_REPORT
+from vouchguard.plans.updates_sql import AUDIT_INCREMENTAL_REFRESH
 
 
 def _newest(source: str, updates: str, key: str) -> str:
@@ -9,12 +10,18 @@ def _newest(source: str, updates: str, key: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY update_id DESC NULLS LAST) = 1"""
 
 
-AUDIT_REFRESH_FROM_LOOKUPS = f"""
+def _after_lookup_updates(statement: str) -> str:
+    return f"""
 WITH changed_members AS ({_newest("user_logs", "member_updates", "id")}),
 changed_payments AS ({_newest("paid_transactions", "payment_updates", "transaction_id")}),
 longer_log AS (FROM user_referral_logs UNION ALL BY NAME FROM reward_log_updates)
 FROM (
     WITH user_logs AS (FROM changed_members), paid_transactions AS (FROM changed_payments),
     user_referral_logs AS (FROM longer_log)
-    FROM ({REFERRAL_AUDIT_REPORT}))
+    FROM ({statement}))
 """
+
+
+AUDIT_REFRESH_FROM_LOOKUPS = _after_lookup_updates(REFERRAL_AUDIT_REPORT)
+
+AUDIT_REFRESH_ALL = _after_lookup_updates(AUDIT_INCREMENTAL_REFRESH)
