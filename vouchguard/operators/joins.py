@@ -4,12 +4,12 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from vouchguard.operators.cleaning import Placeholder, fill_placeholders
-from vouchguard.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of_each, is_small
+from vouchguard.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of_each, is_small, shuffle_partitions
 from vouchguard.sources.tables import literal_table
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
@@ -49,6 +49,14 @@ def _join_scattering_nulls(rows: DataFrame, lookup: DataFrame, key: str, spread_
     return joined.select(key, *joined.drop(key, "_key").columns)
 
 
+def _key_types(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> list[DataType]:
+    """The types of the join columns, which must be the same on both sides for their hashes to agree."""
+    key_types = [rows.schema[name].dataType for name in on]
+    if [kind.simpleString() for kind in key_types] != [lookup.schema[name].dataType.simpleString() for name in on]:
+        raise TypeError(f"The two sides of the join on {', '.join(on)} differ in the types of these columns")
+    return key_types
+
+
 def choose_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -64,9 +72,7 @@ def choose_join(
     doesn't split a skewed join whose other side comes straight from an aggregation, as lookups do.
     """
     on = list(on)
-    key_types = [rows.schema[name].dataType for name in on]
-    if [kind.simpleString() for kind in key_types] != [lookup.schema[name].dataType.simpleString() for name in on]:
-        raise TypeError(f"The two sides of the join on {', '.join(on)} differ in the types of these columns")
+    key_types = _key_types(rows, lookup, on)
     if is_small(lookup):
         return lambda many, one: many.join(F.broadcast(one), on, how)
     if is_small(rows):
@@ -110,6 +116,50 @@ def enrich(facts: DataFrame, lookups: Sequence[Lookup], fact_key: str) -> DataFr
     for lookup in lookups:
         join = choose_join(facts, lookup.table, [lookup.on], fact_key, search=lambda _, on: hot[tuple(on)])
         joined = join(joined, lookup.table)
+    return _fill_gaps(joined, lookups)
+
+
+def enrich_wide(facts: DataFrame, lookups: Sequence[Lookup], fact_key: str) -> DataFrame:
+    """:func:`enrich` for facts that are dear to move and cheap to read again: they are shuffled once at most.
+
+    The facts are dealt into one slot per shuffle partition, by ``fact_key``. Only their keys go to the large
+    lookups, which send a copy of a row to each slot that asks for it. So a hot key costs one row per slot.
+    """
+    large: dict[str, list[DataFrame]] = {}
+    small = []
+    for lookup in lookups:
+        _key_types(facts, lookup.table, [lookup.on])
+        if is_small(lookup.table):
+            small.append(lookup)
+        else:
+            large.setdefault(lookup.on, []).append(lookup.table)
+    if len(large) < 2 or is_small(facts):
+        return enrich(facts, lookups, fact_key)
+
+    slots = shuffle_partitions(facts.sparkSession)
+    slot = F.pmod(F.hash(fact_key), F.lit(slots))
+    joined = facts.withColumn("_slot", slot).repartitionById(slots, "_slot")
+    for on, tables in large.items():
+        if on == fact_key:
+            answers = [table.withColumn("_slot", slot) for table in tables]
+        else:
+            answers = [_rows_asked_for(facts, tables, on, slot)]
+        for answer in answers:
+            joined = joined.join(answer.repartitionById(slots, "_slot"), [on, "_slot"], "left")
+    for lookup in small:
+        joined = joined.join(F.broadcast(lookup.table), lookup.on, "left")
+    return _fill_gaps(joined.drop("_slot"), lookups)
+
+
+def _rows_asked_for(facts: DataFrame, tables: Sequence[DataFrame], on: str, slot: Column) -> DataFrame:
+    """What the tables hold for each key of the facts, once for every ``_slot`` in which the key occurs."""
+    asked = facts.where(F.isnotnull(on)).groupBy(on).agg(F.collect_set(slot).alias("_slot"))
+    for table in tables:
+        asked = asked.join(table, on, "left")
+    return asked.withColumn("_slot", F.explode("_slot"))
+
+
+def _fill_gaps(joined: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return fill_placeholders(joined, {name: value for item in lookups for name, value in item.placeholders.items()})
 
 

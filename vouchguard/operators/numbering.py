@@ -1,12 +1,15 @@
-"""Gapless row numbers without a single-partition window."""
+"""Gapless row numbers without a single-partition window, and a stored table that makes use of them."""
 
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchguard.functions.sqltext import identifier
+from vouchguard.operators.joins import lookup_join, union_all
+from vouchguard.sources.tables import COMPACT, KeyedTable
 from vouchguard.workspace import checkpoint, store
 
 # The documented layout of monotonically_increasing_id: a partition number above 33 bits of row number.
@@ -46,3 +49,28 @@ def number_rows(
     firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)
     number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[{_PARTITION}] + {_ROW_IN_PARTITION}")
     return Numbered(placed.select(number.alias(name), "*").drop("_place"), sum(sizes.values()))
+
+
+class NumberedTable(KeyedTable):
+    """A :class:`KeyedTable` whose key is a row number.
+
+    The replaced numbers take one bit each, so a read can broadcast them, and leave all rows where they lie,
+    long after the keys themselves have become too many for that.
+    """
+
+    _codec = COMPACT
+
+    def __init__(self, spark: SparkSession, path: str, number: str) -> None:
+        super().__init__(spark, path, [number])
+        self._number = identifier(number)
+
+    def _combine(self, folders: Sequence[str], only: Column) -> DataFrame:
+        if len(folders) < 2:
+            return super()._combine(folders, only)
+        layers = union_all(self._scan([folder]).withColumn("_age", F.lit(age)) for age, folder in enumerate(folders))
+        rows = layers.where(only).withColumn("_word", F.expr(f"shiftright({self._number}, 6)"))
+        bit = f"shiftleft(1L, int({self._number} & 63))"
+        later_bits = F.array(*(F.expr(f"bit_or({bit}) FILTER (WHERE _age > {age})") for age in range(len(folders))))
+        replaced = store(rows.where("_age > 0").groupBy("_word").agg(later_bits.alias("_replaced")))
+        marked = lookup_join(rows, replaced, ["_word"], spread_by="_word")
+        return marked.where(f"(nvl(_replaced[_age], 0) & {bit}) = 0").drop("_word", "_age", "_replaced")

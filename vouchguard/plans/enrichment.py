@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vouchguard.functions.parsing import parse_id
 from vouchguard.functions.times import known_zone, local_clock
 from vouchguard.operators.cleaning import capitalise
-from vouchguard.operators.joins import Lookup, enrich
+from vouchguard.operators.joins import Lookup, enrich_wide
 from vouchguard.plans.cleaning import clean_tables, grant_states, is_grant
 from vouchguard.registry import job
 from vouchguard.sources.loading import Tables, load_tables
@@ -110,7 +110,7 @@ def status_lookup(statuses: DataFrame) -> Lookup:
     return Lookup(names, "user_referral_status_id", {"referral_status": UNKNOWN, "is_status_known": False})
 
 
-# In joining order: the large lookups that add the least width first, so that shuffled rows stay narrow.
+# In joining order: the large lookups that add the least width first, so that sorted rows stay narrow.
 _LOOKUPS = {
     "user_referral_logs": _grant_lookup,
     "lead_log": _lead_lookup,
@@ -136,7 +136,7 @@ def prepare_lookups(tables: Tables) -> Tables:
 def enrich_referrals(referrals: DataFrame, cleaned: Tables, extra: Sequence[Lookup] = ()) -> DataFrame:
     """Join whichever cleaned sources are given onto the referrals. Times stay UTC instants.
 
-    The ``extra`` lookups are joined first. If the last is by referral_id, it shares the grants' shuffle.
+    The ``extra`` lookups are joined as well. However many there are, the referrals are shuffled once at most.
     """
     fixed_categories = F.create_map(*(F.lit(text) for pair in SOURCE_CATEGORIES.items() for text in pair))
     keyed = referrals.withColumns(
@@ -148,7 +148,8 @@ def enrich_referrals(referrals: DataFrame, cleaned: Tables, extra: Sequence[Look
         }
     )
     lookups = [lookup(cleaned[name]) for name, lookup in _LOOKUPS.items() if name in cleaned]
-    joined = enrich(capitalise(keyed, ["referral_source", "referee_name"]), [*extra, *lookups], fact_key="referral_id")
+    facts = capitalise(keyed, ["referral_source", "referee_name"])
+    joined = enrich_wide(facts, [*extra, *lookups], fact_key="referral_id")
     if "lead_log" not in cleaned:
         return joined
     return joined.withColumn("referral_source_category", F.coalesce("fixed_category", "lead_category"))

@@ -15,6 +15,9 @@ from vouchguard.sources.files import FileStore
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
+# The codec for tables of ids and hashes. They hold few repeats, so Snappy leaves them at nearly their full size.
+COMPACT = "zstd"
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few constant rows, such as column names, held in the plan so that no Python worker is needed."""
@@ -23,10 +26,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
     """Write rows in the place of any earlier edition of the table, and return the stored table."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -42,6 +45,8 @@ class BatchTable:
     ``sorted_by`` some columns, so that a filter on those skips most of their pages.
     """
 
+    _codec: str | None = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -119,7 +124,8 @@ class BatchTable:
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
         self._schema = self._schema or rows.schema
         ordered = rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
-        ordered.select(self._schema.names).write.mode("overwrite").parquet(self._folder(kind, number))
+        writer = ordered.select(self._schema.names).write.mode("overwrite")
+        writer.parquet(self._folder(kind, number), compression=self._codec)
         self._files.write(self._marker(kind, number))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

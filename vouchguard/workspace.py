@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchguard.session import default_settings
 from vouchguard.sources.files import FileStore
-from vouchguard.sources.tables import write_table
+from vouchguard.sources.tables import COMPACT, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -62,14 +62,19 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or fresh_folder(spark)}/{name}"
 
 
-def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
     """Compute rows once and go on from a Parquet copy, which has a known size and prunable columns.
 
     A job's result may still read the copy, so it stays, unless it is made within :func:`temporary_stages`.
     """
     spark = rows.sparkSession
     parent = spark.conf.get(_STAGE_FOLDER_SETTING, None) or _application_folder(spark)
-    return write_table(rows, f"{parent}/stage-{uuid.uuid4().hex}", partition_by)
+    return write_table(rows, f"{parent}/stage-{uuid.uuid4().hex}", partition_by, codec)
+
+
+def store_compact(rows: DataFrame) -> DataFrame:
+    """Like :func:`store`, for rows that consist mostly of ids and hashes."""
+    return store(rows, codec=COMPACT)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
