@@ -6,12 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import largest_partition_share, rows_of
+from tests.support import assert_matches_sql, largest_partition_share, rows_of, statement_of, write_tables
 from vouchguard.operators.joins import Lookup, enrich, enrich_wide
 from vouchguard.operators.numbering import NumberedTable
+from vouchguard.operators.sieve import sieve
+from vouchguard.plans import lookup_updates
 from vouchguard.plans.enrichment import prepare_lookups
 from vouchguard.plans.report import report_rows
-from vouchguard.sources.catalog import SOURCES
+from vouchguard.sources.catalog import LOOKUP_UPDATES, SOURCES
 from vouchguard.sources.loading import load_tables
 from vouchguard.sources.tables import KeyedTable
 
@@ -55,3 +57,28 @@ def test_a_numbered_table_is_compact_and_read_without_a_shuffle(spark, tmp_path,
     assert rows_of(rows) == rows_of(KeyedTable(spark, str(tmp_path), ["id"]).read())
     part = next(Path(tmp_path).glob("batch-*0/*.parquet"))
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(2**18, 5), (1, 5000)])
+def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark_at_scale, monkeypatch, words, most_others):
+    monkeypatch.setattr("vouchguard.operators.sieve._WORDS", words)
+    rows = spark_at_scale.range(5000).selectExpr("id", "if(id % 2 = 0, NULL, string(id)) AS text")
+    wanted = {"id": rows.where("id % 10 = 0").select("id"), "text": rows.where("id % 7 = 0").select("text")}
+    found = {number for number, _ in rows_of(sieve(rows, wanted))}
+    expected = {number for number in range(5000) if number % 10 == 0 or number % 14 == 7}
+    assert expected <= found
+    assert len(found - expected) <= most_others
+
+
+def test_a_refresh_cleans_only_the_lookup_rows_that_its_referrals_need(spark_at_scale, tmp_path, monkeypatch):
+    keys = [f"key {number}" for number in range(300)]
+    tables = dict.fromkeys([*SOURCES, *LOOKUP_UPDATES.values()], []) | {
+        "user_referrals": [dict.fromkeys(["referral_id", "referrer_id", "transaction_id"], key) for key in keys],
+        "user_logs": [{"id": number, "user_id": key, "homeclub": key} for number, key in enumerate(keys)],
+        "paid_transactions": [{"transaction_id": key, "transaction_type": key} for key in keys],
+        "payment_updates": [{"update_id": 1, "transaction_id": "key 7", "transaction_type": "changed"}],
+    }
+    cleaned, folder, job = [], write_tables(tmp_path, tables), lookup_updates.audit_refresh_from_lookups
+    monkeypatch.setattr(lookup_updates, "prepare_lookups", lambda rows: cleaned.append(rows) or prepare_lookups(rows))
+    assert_matches_sql(job(spark_at_scale, folder, refreshes=1), statement_of(job), folder)
+    assert [cleaned[-1][name].count() for name in ("user_logs", "paid_transactions")] == [1, 1]
