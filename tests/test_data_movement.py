@@ -10,12 +10,13 @@ from tests.support import assert_matches_sql, largest_partition_share, rows_of,
 from vouchguard.operators.joins import Lookup, enrich, enrich_wide
 from vouchguard.operators.numbering import NumberedTable
 from vouchguard.operators.sieve import sieve
-from vouchguard.plans import lookup_updates
+from vouchguard.plans import identities, lookup_updates
 from vouchguard.plans.enrichment import prepare_lookups
 from vouchguard.plans.report import report_rows
 from vouchguard.sources.catalog import LOOKUP_UPDATES, SOURCES
 from vouchguard.sources.loading import load_tables
 from vouchguard.sources.tables import KeyedTable
+from vouchguard.workspace import store_compact
 
 
 @pytest.fixture
@@ -30,6 +31,13 @@ def shuffles(capsys):
     return columns_moved
 
 
+def watch_stores(monkeypatch, module):
+    """A list that gathers the results which a module stores."""
+    results = []
+    monkeypatch.setattr(module, "store_compact", lambda rows: results.append(rows) or store_compact(rows))
+    return results
+
+
 def test_the_audit_shuffles_whole_referrals_once(spark_at_scale, awkward_dir, shuffles):
     tables = load_tables(spark_at_scale, awkward_dir, SOURCES)
     moved = shuffles(report_rows(tables["user_referrals"], prepare_lookups(tables)))
@@ -82,3 +90,15 @@ def test_a_refresh_cleans_only_the_lookup_rows_that_its_referrals_need(spark_at_
     monkeypatch.setattr(lookup_updates, "prepare_lookups", lambda rows: cleaned.append(rows) or prepare_lookups(rows))
     assert_matches_sql(job(spark_at_scale, folder, refreshes=1), statement_of(job), folder)
     assert [cleaned[-1][name].count() for name in ("user_logs", "paid_transactions")] == [1, 1]
+
+
+def test_strangers_send_neither_clues_nor_shortened_names_through_a_shuffle(
+    spark_at_scale, tmp_path, monkeypatch, shuffles
+):
+    referrals = [{"referral_id": f"{n}", "referee_name": f"Guest{n} Doe", "referee_phone": f"{n}"} for n in range(40)]
+    folder = write_tables(tmp_path, {"user_referrals": referrals, "user_logs": [], "lead_log": []})
+    stored = watch_stores(monkeypatch, identities)
+    assert [row[3] for row in rows_of(identities.resolve_referee_identities(spark_at_scale, folder))] == [1] * 40
+    clues, blocks = (next(rows for rows in stored if name in rows.columns) for name in ("clue", "stem"))
+    assert not any("clue" in columns for columns in shuffles(clues))
+    assert clues.isEmpty() and blocks.isEmpty()

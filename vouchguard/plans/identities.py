@@ -25,7 +25,7 @@ from vouchguard.operators.joins import Lookup, enrich, lookup_join, union_all
 from vouchguard.plans.enrichment import referred_lead
 from vouchguard.registry import job
 from vouchguard.sources.loading import Tables, load_tables
-from vouchguard.workspace import store
+from vouchguard.workspace import store_compact
 
 # Name keys of what people type when they have no name to give.
 _NON_NAMES = ("", "a n", "na", "nan", "none", "null", "unknown")
@@ -95,7 +95,7 @@ def _name_bits(contacts: DataFrame, people: int) -> DataFrame:
     """How rare each ``name`` is, in ``bits``: the sum for its words, by how many other names hold them."""
     names = contacts.select("name").distinct()
     word = F.explode(F.array_distinct(F.split("name", " "))).alias("word")
-    words = store(names.where(f"NOT {_IS_HASHED}").select("name", word))
+    words = store_compact(names.where(f"NOT {_IS_HASHED}").select("name", word))
     counted = lookup_join(words, words.groupBy("word").count(), ["word"], spread_by="name")
     guess = F.pow(0.5, F.least(F.length("word"), F.lit(64)) + _BITS_PER_WORD)
     share = (F.col("count") - 1) / (people + _SMOOTHING_NAMES) + guess * _UNSEEN_PEOPLE / (people + _UNSEEN_PEOPLE)
@@ -122,29 +122,46 @@ def _describe(shared: DataFrame) -> DataFrame:
     )
 
 
-def _ties(sightings: DataFrame) -> DataFrame:
-    """Edges from each record to the first record that shares a trusted clue with it."""
-    clues = sightings.selectExpr(
-        "*",
+def _clues(sightings: DataFrame, *carried: str) -> DataFrame:
+    """One row per clue of a sighting, with a ``kind_bit`` and only those parts by which its kind is weighed."""
+    return sightings.selectExpr(
+        *carried,
         """stack(5,
-            'lead', lead_id,
-            'name and phone', name || '/' || phone,
-            'phone', phone,
-            'name', name,
-            'name and referrer', name || '/' || referrer_id
-        ) AS (kind, clue)""",
+            1, 'lead', lead_id, NULL, NULL, NULL,
+            2, 'name and phone', name || '/' || phone, name, phone, NULL,
+            4, 'phone', phone, name, NULL, NULL,
+            8, 'name', name, name, phone, NULL,
+            16, 'name and referrer', name || '/' || referrer_id, name, phone, referrer_id
+        ) AS (kind_bit, kind, clue, name, phone, referrer_id)""",
     ).where("clue IS NOT NULL")
-    # Most clues occur once. Counting is cheap, and spares them the closer look.
-    repeated = clues.groupBy(*_CLUE).count().where("count > 1")
-    shared = store(lookup_join(clues, repeated, _CLUE, spread_by="node", how="left_semi"))
 
-    contacts = store(sightings.where("name IS NOT NULL").select("name", "phone").distinct())
+
+def _shared_clues(sightings: DataFrame) -> DataFrame:
+    """The clues that occur more than once. Most don't, and are told by their hashes without moving any text.
+
+    A single clue whose hash meets another's stays in. It then ties its record only to itself.
+    """
+    hashes = _clues(sightings, "sighting").groupBy(F.xxhash64(*_CLUE))
+    single = hashes.agg(*(F.min(name).alias(name) for name in ("sighting", "kind_bit"))).where(F.count("*") == 1)
+    # The five bits of each of twelve sightings fit into one number.
+    dozen, place = F.expr("sighting DIV 12").alias("dozen"), "int(sighting % 12 * 5)"
+    flags = store_compact(single.groupBy(dozen).agg(F.expr(f"bit_or(shiftleft(bigint(kind_bit), {place})) AS flags")))
+    flagged = lookup_join(sightings.select("*", dozen), flags, ["dozen"], spread_by="dozen")
+    clues = _clues(flagged, "record_type", "node", f"shiftright(nvl(flags, 0), {place}) AS unshared")
+    return clues.where("(unshared & kind_bit) = 0").drop("unshared", "kind_bit")
+
+
+def _ties(sightings: DataFrame) -> DataFrame:
+    """Edges from each record to the first record that shares a trusted clue with it."""
+    shared = store_compact(_shared_clues(sightings))
+    contacts = store_compact(sightings.where("name IS NOT NULL").select("name", "phone").distinct())
     people = contacts.count()
     crowds = [
         Lookup(contacts.groupBy("phone").agg(F.count("*").alias("names_on_phone")), "phone"),
         Lookup(sightings.groupBy("referrer_id").agg(F.count("*").alias("referees")), "referrer_id"),
     ]
-    weighed = enrich(store(_describe(shared)), [Lookup(_name_bits(contacts, people), "name"), *crowds], fact_key="clue")
+    described = store_compact(_describe(shared))
+    weighed = enrich(described, [Lookup(_name_bits(contacts, people), "name"), *crowds], fact_key="clue")
     everyone = math.log2(people + _UNSEEN_PEOPLE)
     # Each further phone is one more chance for a namesake, and so is each pair of names on a shared phone.
     spare_bits = f"nvl(bits - {_SURE_BITS}, {everyone + _HASHED_SPARE_BITS}) - log2(greatest(phones - 1, 1))"
@@ -156,7 +173,7 @@ def _ties(sightings: DataFrame) -> DataFrame:
             WHEN 'name and referrer' THEN {spare_bits} >= log2(referees)
             WHEN 'name and phone' THEN names_on_phone = 1 OR {spare_bits} >= 2 * log2(names_on_phone - 1) END"""
     )
-    hubs = store(trusted.select(*_CLUE, "dst"))
+    hubs = store_compact(trusted.select(*_CLUE, "dst"))
     return lookup_join(shared, hubs, _CLUE, spread_by="node", how="inner").selectExpr("node AS src", "dst")
 
 
@@ -165,11 +182,13 @@ def _ties_despite_slips(sightings: DataFrame) -> DataFrame:
 
     Two such words become equal if at most one letter is struck from each. So a phone's names are split
     into blocks by each shortened word together with the rest of the name, which keeps the blocks small
-    even on a front-desk number.
+    even on a front-desk number. Phones with a single name have nothing to compare and are left out.
     """
-    readable = sightings.where(f"phone IS NOT NULL AND NOT {_IS_HASHED}")
+    named = sightings.where(f"phone IS NOT NULL AND NOT {_IS_HASHED}").select("phone", "name", "node")
+    contested = named.groupBy("phone").agg(F.expr("min(name) != max(name) AS differ")).where("differ").select("phone")
+    readable = lookup_join(named, contested, ["phone"], spread_by="node", how="left_semi")
     shortened = "array_distinct(transform(sequence(1, length(word) + 1), at -> xxhash64(overlay(word, '', at, 1))))"
-    blocked = store(
+    blocked = store_compact(
         readable.groupBy("phone", F.split("name", " ").alias("words"))
         .agg(F.min("node").alias("node"))
         .selectExpr("*", "aggregate(words, 0L, (digest, word) -> digest ^ xxhash64(word)) AS digest")
@@ -188,7 +207,7 @@ def _ties_despite_slips(sightings: DataFrame) -> DataFrame:
 
 def resolve_identities(tables: Tables) -> DataFrame:
     """One row per referee, lead and member, with a ``person_id`` and that person's number of records."""
-    sightings = store(_sightings(tables))
+    sightings = store_compact(_sightings(tables).withColumn("sighting", F.monotonically_increasing_id()))
     linked = connected_components(_ties(sightings).unionByName(_ties_despite_slips(sightings)))
     persons = linked.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("person_records"))
     described = lookup_join(linked, persons, ["component"], spread_by="node")
