@@ -6,12 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, largest_partition_share, rows_of, statement_of, write_tables
+from tests.support import assert_matches_sql, instant, largest_partition_share, rows_of, statement_of, write_tables
+from vouchguard.learning import evidence
 from vouchguard.operators.joins import Lookup, enrich, enrich_wide
 from vouchguard.operators.numbering import NumberedTable
 from vouchguard.operators.sieve import sieve
 from vouchguard.plans import identities, lookup_updates
-from vouchguard.plans.enrichment import prepare_lookups
+from vouchguard.plans.enrichment import enrich_referrals, prepare_lookups
 from vouchguard.plans.report import report_rows
 from vouchguard.sources.catalog import LOOKUP_UPDATES, SOURCES
 from vouchguard.sources.loading import load_tables
@@ -102,3 +103,43 @@ def test_strangers_send_neither_clues_nor_shortened_names_through_a_shuffle(
     clues, blocks = (next(rows for rows in stored if name in rows.columns) for name in ("clue", "stem"))
     assert not any("clue" in columns for columns in shuffles(clues))
     assert clues.isEmpty() and blocks.isEmpty()
+
+
+@pytest.fixture(scope="module")
+def gathered(spark_at_scale, tmp_path_factory):
+    """The evidence about a few referrals, and the tables of counts that were joined for it, by their keys."""
+    columns = ("referral_id", "referrer_id", "referee_phone", "transaction_id", "referral_at")
+    referrals = [
+        ("r1", "ana", "desk", "twice", instant("2025-01-01 10:05")),
+        ("r2", "ana", "desk", "twice", instant("2025-01-01 10:55")),
+        ("r3", "bo", "desk", "once", None),
+        ("r4", "ana", "own", None, instant("2025-01-01 11:00")),
+        ("r5", None, "other", "unclaimed", instant("2025-01-01 10:05")),
+        ("r6", "bo", None, None, None),
+    ]
+    tables = dict.fromkeys([*SOURCES, "referral_reviews"], [])
+    tables["user_referrals"] = [dict(zip(columns, row, strict=True)) for row in referrals]
+    folder, counts = write_tables(tmp_path_factory.mktemp("evidence"), tables), {}
+
+    def watch(rows, cleaned, extra):
+        counts.update({lookup.on: lookup.table for lookup in extra})
+        return enrich_referrals(rows, cleaned, extra)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(evidence, "enrich_referrals", watch)
+        return evidence.load_evidence(spark_at_scale, folder, evidence.HELD_OUT_FROM), counts
+
+
+def test_phones_and_payments_used_once_are_counted_without_being_looked_up(gathered):
+    found, counts = gathered
+    assert rows_of(counts["referee_phone"]) == [("desk", 3, 2)]
+    assert rows_of(counts["transaction_id"]) == [("twice", 2, 1)]
+    shown = found.select("referral_id", "phone_referrals", "phone_referrers", "payment_claims", "payment_claimants")
+    assert rows_of(shown) == [
+        ("r1", 3, 2, 2, 1),
+        ("r2", 3, 2, 2, 1),
+        ("r3", 3, 2, 1, 1),
+        ("r4", 1, 1, 0, 0),
+        ("r5", 1, 0, 1, 0),
+        ("r6", 0, 0, 0, 0),
+    ]
