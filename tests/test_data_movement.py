@@ -143,3 +143,17 @@ def test_phones_and_payments_used_once_are_counted_without_being_looked_up(gathe
         ("r5", 1, 0, 1, 0),
         ("r6", 0, 0, 0, 0),
     ]
+
+
+def test_only_hours_with_several_referrals_are_looked_up(gathered):
+    found, counts = gathered
+    assert rows_of(counts["referrer_hour"].select("referrer_hour.referrer_id", "referrals_in_hour")) == [("ana", 2)]
+    shown = ["referral_id", "referrals_in_hour", "referrer_referrals", "referrer_busiest_hour", "referrer_burst_share"]
+    assert rows_of(found.select(shown)) == [
+        ("r1", 2, 3, 2, 1 - 2 / 3),
+        ("r2", 2, 3, 2, 1 - 2 / 3),
+        ("r3", 0, 2, 2, 0.5),
+        ("r4", 1, 3, 2, 1 - 2 / 3),
+        ("r5", 0, 0, 0, 0),
+        ("r6", 0, 2, 2, 0.5),
+    ]

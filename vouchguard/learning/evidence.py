@@ -59,7 +59,7 @@ def _count_or_own(count: str, *needed: str) -> Column:
 
 def _with_single_uses(enriched: DataFrame) -> DataFrame:
     """Fill in the counts that the lookups leave out, since no other referral has the same value."""
-    counts = {}
+    counts = {"referrals_in_hour": _count_or_own("referrals_in_hour", "referrer_id", "referral_at")}
     for value, (uses, users) in _SHARED_VALUES.items():
         counts |= {uses: _count_or_own(uses, value), users: _count_or_own(users, value, "referrer_id")}
     return enriched.withColumns(counts)
@@ -73,14 +73,17 @@ def _referrer_hour() -> Column:
 
 def _activity(referrals: DataFrame) -> list[Lookup]:
     """How busy each referrer and ``referrer_hour`` is, and how widely each phone and payment is shared."""
-    hours = referrals.groupBy("referrer_id", "referrer_hour").agg(F.count("*").alias("referrals_in_hour"))
+    hour = slot_start("referral_at", HOUR).alias("referral_at")
+    referred = referrals.where("referrer_id IS NOT NULL")
+    hours = reusable(referred.groupBy("referrer_id", hour).agg(F.count("*").alias("referrals_in_hour")))
+    bursts = hours.where("referrals_in_hour > 1").select(_referrer_hour().alias("referrer_hour"), "referrals_in_hour")
     referrers = hours.groupBy("referrer_id").agg(
         F.sum("referrals_in_hour").alias("referrer_referrals"),
         F.max("referrals_in_hour").alias("referrer_busiest_hour"),
         (1 - F.count("*") / F.sum("referrals_in_hour")).alias("referrer_burst_share"),
     )
     return [
-        Lookup(hours.dropna().drop("referrer_id"), "referrer_hour", {"referrals_in_hour": 0}),
+        Lookup(reusable(bursts.dropna()), "referrer_hour"),
         Lookup(referrers, "referrer_id", dict.fromkeys(referrers.columns[1:], 0)),
         *(_sharing(referrals, value, *counts) for value, counts in _SHARED_VALUES.items()),
     ]
